@@ -8,7 +8,8 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def json_integer(text: str, key: str) -> Column:
     """The 64-bit integer under a top-level key; null for any other value and for text that isn't one JSON object."""
-    # Spark stops reading after the first value. Inside brackets, whatever follows it is an error or a second element.
-    bracketed = F.concat(F.lit("["), F.col(text), F.lit("]"))
-    is_one_value = F.array_size(F.from_json(bracketed, "array<string>", STRICT)) == 1
+    # Spark ignores whatever follows the first value. In '[text, marker]' the marker comes second only if nothing does.
+    marker = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(","), marker, F.lit("]")), "array<string>", STRICT)
+    is_one_value = F.get(listed, 1) == marker
     return F.when(is_one_value, F.from_json(text, f"`{key}` bigint", STRICT)[key])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
+MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 
 
 def is_valid_rating(rating: str = "rating") -> Column:
@@ -21,4 +22,10 @@ def rating_fault(rating: str = "rating") -> Column:
 
 def clip_to_scale(prediction: Column) -> Column:
     """Pull a prediction that lies beyond the scale back to its nearest end."""
-    return F.least(F.greatest(prediction, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    too_low, too_high = prediction < LOWEST_RATING, prediction > HIGHEST_RATING
+    return F.when(too_low, LOWEST_RATING).when(too_high, HIGHEST_RATING).otherwise(prediction)
+
+
+def as_rating(prediction: Column) -> Column:
+    """A prediction fit to be shown: clipped, and the middle of the scale if a model had nothing to learn from."""
+    return F.coalesce(clip_to_scale(prediction), F.lit(MIDDLE_RATING))

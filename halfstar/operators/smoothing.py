@@ -107,24 +107,28 @@ def _per_series(kernel: Callable[..., np.ndarray], span: float) -> Column:
 def _influence(xs: np.ndarray, at: np.ndarray, span: float) -> np.ndarray:
     """The weight of each point in each fit, indexed by series, position in ``at`` and point.
 
-    The quadratic is built from polynomials that are orthogonal under the tricube weights. That stays accurate
-    where the normal equations would not: far from a tight cluster of points, as a stray year makes it.
+    The quadratic is built from polynomials made orthogonal, twice over, under the tricube weights. That stays
+    accurate where the normal equations would not: far from a tight cluster of points, as a stray year makes it.
     """
-    offsets = xs[:, None, :] - at[:, :, None]
-    neighbours = math.floor(xs.shape[1] * span)
-    offsets /= np.sort(np.abs(offsets), axis=-1)[..., neighbours - 1, None]
-    weights = np.clip(1 - np.abs(offsets) ** 3, 0, None) ** 3
-
-    def total(values: np.ndarray | float) -> np.ndarray:
-        return (weights * values).sum(axis=-1, keepdims=True)
-
-    mass = total(1.0)
-    line_here = -total(offsets) / mass
-    line = offsets + line_here
-    spread = total(line * line)
-    lean = total(line * line * line) / spread
-    bend, bend_here = (values * (values - lean) - spread / mass for values in (line, line_here))
-    return weights * (1 / mass + line * line_here / spread + bend * bend_here / total(bend * bend))
+    distances = np.abs(xs[:, None, :] - at[:, :, None])
+    radius = np.sort(distances, axis=-1)[..., math.floor(xs.shape[1] * span) - 1, None]
+    weights = np.clip(1 - (distances / radius) ** 3, 0, None) ** 3
+
+    def inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("sap,sap,sap->sa", weights, left, right)[..., None]
+
+    # Each polynomial is held as its values at the points, its value at the fitted position and its squared length.
+    constant = np.ones_like(weights)
+    polynomials = [(constant, constant[..., :1], inner(constant, constant))]
+    centre = np.einsum("sap,sp->sa", weights, xs)[..., None] / polynomials[0][2]
+    for _ in range(2):
+        values, here, _ = polynomials[-1]
+        values, here = values * (xs[:, None, :] - centre), here * (at[..., None] - centre)
+        for lower, lower_here, length in polynomials * 2:
+            overlap = inner(values, lower) / length
+            values, here = values - overlap * lower, here - overlap * lower_here
+        polynomials.append((values, here, inner(values, values)))
+    return weights * sum(values * (here / length) for values, here, length in polynomials)
 
 
 def _fits(xs: np.ndarray, ys: np.ndarray, at: np.ndarray, span: float) -> np.ndarray:

@@ -4,20 +4,25 @@ from halfstar.plans.common_sql import DESCRIBED_RATINGS, RATINGS, union_all
 
 
 def _local_quadratic(pairs: str, position: str) -> str:
-    """The ``fit`` at each position, by Cramer's rule, from rows with a point's distance ``d`` and value ``y``."""
-    moments = ", ".join(f"sum(w * pow(d / h, {power})) AS s{power}" for power in range(5))
-    targets = ", ".join(f"sum(w * y * pow(d / h, {power})) AS t{power}" for power in range(3))
+    """The ``fit`` at each position, from rows with a point's distance ``d`` and value ``y``.
+
+    A least-squares quadratic is a weighted mean of the parabolas through every three points (Jacobi, 1841).
+    That is slow, but it loses no digits where the normal equations would.
+    """
     return f"""
-        SELECT {position},
-               (t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2))
-               / (s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2)) AS fit
-        FROM (
-            SELECT {position}, {moments}, {targets}
-            FROM (
-                SELECT *, list_sort(list(abs(d)) OVER here)[count(*) OVER here * 3 // 4] AS h,
-                       if(abs(d) < h, pow(1 - pow(abs(d) / h, 3), 3), 0) AS w
-                FROM {pairs} WINDOW here AS (PARTITION BY {position}))
-            GROUP BY {position} HAVING count(*) >= 7)"""
+        WITH near AS (
+            SELECT *, list_sort(list(abs(d)) OVER here)[count(*) OVER here * 3 // 4] AS h,
+                   pow(1 - pow(abs(d) / h, 3), 3) AS w
+            FROM {pairs} WINDOW here AS (PARTITION BY {position})
+            QUALIFY abs(d) < h AND count(*) OVER here >= 7),
+        parabolas AS (
+            SELECT {position}, a.w * b.w * c.w * pow((a.d - b.d) * (a.d - c.d) * (b.d - c.d), 2) AS weight,
+                   a.y * b.d * c.d / ((a.d - b.d) * (a.d - c.d))
+                   + b.y * a.d * c.d / ((b.d - a.d) * (b.d - c.d))
+                   + c.y * a.d * b.d / ((c.d - a.d) * (c.d - b.d)) AS value_here
+            FROM near a JOIN near b USING ({position}) JOIN near c USING ({position})
+            WHERE a.d < b.d AND b.d < c.d)
+        SELECT {position}, sum(weight * value_here) / sum(weight) AS fit FROM parabolas GROUP BY {position}"""
 
 
 _MEMBERS = union_all(
@@ -51,7 +56,7 @@ TIME_TREND_CURVES = f"""
     steps AS (SELECT *, CAST(unnest(range(80)) AS INTEGER) AS step FROM ends),
     pairs AS (
         SELECT *, low + step * (high - low) / 79 AS x, period - x AS d FROM steps JOIN points USING (dimension, measure))
-    {_local_quadratic("pairs", "dimension, measure, step, x")}"""
+    SELECT * FROM ({_local_quadratic("pairs", "dimension, measure, step, x")})"""
 
 MOVIE_RATING_TRENDS = f"""
     WITH points AS (
