@@ -9,11 +9,13 @@ Three things keep the work small:
 
 * The first stage needs only a count and a total per key. These two numbers give its effect at any lambda.
 * Later stages hold one array element per lambda, so a grid takes as many passes as a single lambda.
-* Stages with few keys are gathered in *blocks*. One pass sums the residuals per combination of each block's
+* Stages with few keys are gathered in *blocks*. One pass sums the residuals per combination of a block's
   keys, and the block's stages are fitted on these sums instead of on the rows.
 """
 
+import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array_of, double
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import KeyedRows, Lookup, attach
 from halfstar.operators.skew import HotKeys
 from halfstar.operators.summaries import labelled_union
 from halfstar.sources.scratch import materialise
@@ -78,6 +80,17 @@ class EffectModel:
         """The smaller model that stops after ``count`` stages; it needs no fit of its own."""
         return replace(self, stages=self.stages[:count])
 
+    def at(self, lambdas: Sequence[float]) -> "EffectModel":
+        """The model at just some of its lambdas, with tables that are narrower to match."""
+        stages = []
+        for fitted in self.stages:
+            frame, column = fitted.table.frame, fitted.stage.effects
+            if column in frame.columns:
+                narrow = frame.withColumn(column, F.array([self.effect(fitted.stage.name, lam) for lam in lambdas]))
+                fitted = replace(fitted, table=fitted.table.derive(narrow, len(self.lambdas) - len(lambdas)))
+            stages.append(fitted)
+        return replace(self, lambdas=tuple(lambdas), stages=tuple(stages))
+
     @property
     def tables(self) -> list[Lookup]:
         return [fitted.table for fitted in self.stages]
@@ -148,28 +161,23 @@ def fit_effects(
     keys = [key for key in dict.fromkeys(stage.key for stage in stages) if key in rows.columns]
     rows = rows.select(*keys, (F.col(weight) if weight else F.lit(1)).alias("_rows"), F.col(score).alias("_total"))
 
-    model = _fit_first_stage(rows, stages[0], lambdas, attributes)
-    fit = _Fit(model, rows, passes=len(stages) - 1)
-    for stage in stages[1:]:
-        if stage.block is None:
-            fit.add_stage(stage)
-    blocks = [list(block) for name, block in groupby(stages[1:], lambda stage: stage.block) if name]
-    if blocks:
-        fit.add_blocks(blocks)
+    with closing(_Fit(_fit_first_stage(rows, stages[0], lambdas, attributes), rows)) as fit:
+        for block, members in groupby(stages[1:], lambda stage: stage.block):
+            if block:
+                fit.add_block(list(members))
+            else:
+                for stage in members:
+                    fit.add_stage(stage, is_last=stage == stages[-1])
     return fit.model
 
 
 def _check(stages: Sequence[Stage], lambdas: Sequence[float]) -> None:
-    if not lambdas or min(lambdas) < 0:
-        raise ValueError("lambdas must be one or more numbers, none below 0")
+    if not lambdas or not all(0 <= lam < math.inf for lam in lambdas):
+        raise ValueError("lambdas must be one or more finite numbers, none below 0")
     if not stages or len({stage.name for stage in stages}) < len(stages):
         raise ValueError("a model needs one or more stages with different names")
-    in_block = [stage.block is not None for stage in stages[1:]]
-    if in_block != sorted(in_block):
-        raise ValueError("stages that belong to a block must come after those that don't")
-    block_keys = [stage.key for stage in stages[1:] if stage.block]
-    if len(set(block_keys)) < len(block_keys):
-        raise ValueError("stages that belong to blocks need different keys")
+    if not all(stage.name.isidentifier() for stage in stages):
+        raise ValueError("stage names become column names, so they must be plain identifiers")
 
 
 def _fit_first_stage(
@@ -187,72 +195,61 @@ def _fit_first_stage(
 
 
 class _Fit:
-    """Extends a one-stage model, stage by stage."""
+    """Extends a one-stage model. Tables are attached as late as they can be, to keep shuffled rows narrow."""
 
-    def __init__(self, model: EffectModel, rows: DataFrame, passes: int):
+    def __init__(self, model: EffectModel, source: DataFrame):
         self.model = model
-        self.rows = rows
-        self.first_tables = [model.stages[0].table]
-        if passes > 1 and not self.first_tables[0].is_small:
-            # This join takes a shuffle, so its narrow result is kept for the passes to come.
-            self.rows, self.first_tables = materialise(attach(rows, *self.first_tables)).frame, []
+        self._source = self._rows = source
+        self._unattached = model.tables
+        self._kept: list[KeyedRows] = []
+
+    def close(self) -> None:
+        for rows in reversed(self._kept):
+            rows.close()
 
-    def add_stage(self, stage: Stage) -> None:
+    def add_stage(self, stage: Stage, is_last: bool) -> None:
         """Fit a stage with many keys by a pass over the rows."""
-        rows = self._rows_with(self.model.stages[1:])
-        if len(self.model.lambdas) >= WIDE_GRID and stage.key in self.rows.columns:
-            rows = HotKeys.find(self.rows, stage.key).cluster(rows)
-        self._append(stage, rows, self._row_residuals())
-
-    def add_blocks(self, blocks: list[list[Stage]]) -> None:
-        """Fit all remaining stages, joining the large tables of earlier stages to the rows just once."""
-        key_sets = [[stage.key for stage in block] for block in blocks]
-        is_other_block = F.array([F.grouping(keys[0]) for keys in key_sets])
-        summaries = materialise(
-            self._rows_with(self.model.stages[1:])
-            .groupingSets(key_sets, *(key for keys in key_sets for key in keys))
-            .agg(
-                F.array_position(is_other_block, 0).alias("_block"),
-                F.sum("_rows").alias("_rows"),
-                array_of(self._row_residuals()).alias("_residuals"),
-            )
-        ).frame
-        stages_summarised = len(self.model.stages)
-        for number, (block, keys) in enumerate(zip(blocks, key_sets), start=1):
-            summary = summaries.where(F.col("_block") == number).select(*keys, "_rows", "_residuals")
-            earlier_blocks = self.model.stages[stages_summarised:]
-            if earlier_blocks:
-                summary = summary.unionByName(self._deductions(keys, earlier_blocks))
-            self._add_block(block, summary)
-
-    def _deductions(self, keys: list[str], stages: Sequence[FittedStage]) -> DataFrame:
-        """Summary rows that take out the effects of stages fitted since the summary was made."""
-        residuals = array_of(self._residuals("0", stages)).alias("_residuals")
-        return materialise(self._rows_with(stages).groupBy(keys).agg(F.lit(0).alias("_rows"), residuals)).frame
-
-    def _add_block(self, block: list[Stage], summary: DataFrame) -> None:
-        start = len(self.model.stages)
+        takes_shuffle = not all(table.is_small for table in self._unattached)
+        if takes_shuffle or stage.key not in self._rows.columns:
+            self._rows, self._unattached = attach(self._rows, *self._unattached), []
+        keyed = KeyedRows(self._rows, stage.key, self._source if stage.key in self._source.columns else None)
+        self._kept.append(keyed)
+        if len(self.model.lambdas) >= WIDE_GRID or (takes_shuffle and not is_last):
+            # This one shuffle serves the stage's sums, the join of its effects and all passes to come.
+            keyed.cluster(keep=not is_last)
+        table = self._append(stage, attach(keyed.rows, *self._unattached), self._row_residuals())
+        if table.is_small or is_last:
+            self._rows = keyed.rows
+            self._unattached.append(table)
+        else:
+            self._rows = keyed.attach(table)
+
+    def add_block(self, block: list[Stage]) -> None:
+        """Fit stages with few keys from one pass over the rows."""
+        rows, fitted_before = attach(self._rows, *self._unattached), len(self.model.stages)
+        if len(block) == 1:
+            self._unattached.append(self._append(block[0], rows, self._row_residuals()))
+            return
+        cells = rows.groupBy(*dict.fromkeys(stage.key for stage in block))
+        summary = materialise(cells.agg(F.sum("_rows").alias("_rows"), array_of(self._row_residuals()).alias("_left")))
         for stage in block:
-            fitted = self.model.stages[start:]
-            cells = attach(summary, *(earlier.table for earlier in fitted))
-            self._append(stage, cells, self._residuals("_residuals[{position}]", fitted))
+            earlier = self.model.stages[fitted_before:]
+            cells = attach(summary.frame, *(fitted.table for fitted in earlier))
+            self._unattached.append(self._append(stage, cells, self._residuals("_left[{position}]", earlier)))
+        summary.discard()
 
-    def _append(self, stage: Stage, rows: DataFrame, residuals: list[str]) -> None:
-        effects = (f"{residual} / (sum(_rows) + {double(lam)})" for residual, lam in zip(residuals, self.model.lambdas))
+    def _append(self, stage: Stage, rows: DataFrame, residuals: list[str]) -> Lookup:
+        effects = (f"{total} / (sum(_rows) + {double(lam)})" for total, lam in zip(residuals, self.model.lambdas))
         table = rows.groupBy(stage.key).agg(F.sum("_rows").alias(stage.reviews), array_of(effects).alias(stage.effects))
         fitted = FittedStage.from_arrays(stage, Lookup.store(table, stage.key))
         self.model = replace(self.model, stages=(*self.model.stages, fitted))
-
-    def _rows_with(self, stages: Sequence[FittedStage]) -> DataFrame:
-        return attach(self.rows, *self.first_tables, *(fitted.table for fitted in stages))
+        return fitted.table
 
     def _row_residuals(self) -> list[str]:
         return self._residuals(f"_total - _rows * {double(self.model.mean)}", self.model.stages)
 
     def _residuals(self, start: str, stages: Sequence[FittedStage]) -> list[str]:
         """Per lambda, the SQL that sums ``start`` less the effects of ``stages``."""
-        template = " - ".join([start, *(f"_rows * ({fitted.formula})" for fitted in stages)])
-        return [
-            f"sum({template.format(position=position, value=double(lam))})"
-            for position, lam in enumerate(self.model.lambdas)
-        ]
+        effects = " + ".join(fitted.formula for fitted in stages)
+        template = f"sum({start} - _rows * ({effects}))" if stages else f"sum({start})"
+        return [template.format(position=index, value=double(lam)) for index, lam in enumerate(self.model.lambdas)]

@@ -23,21 +23,11 @@ def rmse(error: Column | str) -> Column:
     return F.sqrt(F.avg(F.pow(error, 2)))
 
 
-def error_curves(
-    model: EffectModel,
-    rows: DataFrame,
-    depths: Mapping[int, int],
-    lambdas: Sequence[float] | None = None,
-    score: str = "rating",
-) -> DataFrame:
+def error_curves(model: EffectModel, rows: DataFrame, depths: Mapping[int, int], score: str = "rating") -> DataFrame:
     """``rmse`` and ``fallback_rows`` per ``model`` and ``lambda``, all from one pass over the rows.
 
     :param depths: for each model number, how many of the fitted stages it uses.
-    :param lambdas: the fitted lambdas to report; all by default.
     """
-    grid = array_of(
-        f"struct({model.lambdas.index(lam)} AS _position, {double(lam)} AS _lambda)" for lam in lambdas or model.lambdas
-    )
     results = []
     for number, depth in depths.items():
         part = model.first_stages(depth)
@@ -51,7 +41,7 @@ def error_curves(
     return (
         model.attach(rows)
         .unionByName(blank, allowMissingColumns=True)
-        .select("*", F.inline(grid))
+        .select("*", F.posexplode(array_of(map(double, model.lambdas))).alias("_position", "_lambda"))
         .groupBy("_position")
         .agg(F.first("_lambda").alias("lambda"), F.array(results).alias("results"))
         .select("lambda", F.inline("results"))

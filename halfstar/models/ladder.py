@@ -93,7 +93,7 @@ def validate_board(model: EffectModel, board: DataFrame, validation: DataFrame,
 
     ``is_best`` marks the lowest validation error, the simpler model on ties. Model 1 has no lambda.
     """
-    errors = error_curves(model, with_review_periods(validation), STAGES_PER_MODEL, lambdas_on(board))
+    errors = error_curves(model.at(lambdas_on(board)), with_review_periods(validation), STAGES_PER_MODEL)
     errors = errors.select("model", "lambda", F.col("rmse").alias("validation_rmse"))
     error, nine_rows = F.col("validation_rmse"), Window.partitionBy()
     place = F.row_number().over(nine_rows.orderBy("_behind", "model", "regularised"))

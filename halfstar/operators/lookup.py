@@ -4,15 +4,14 @@ A lookup table is measured before it is used. If it is small it is broadcast and
 If not, both sides are shuffled, and the rows of hot keys are salted over many tasks.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.operators.skew import HotKeys
+from halfstar.operators.skew import SALT, HotKeys
 from halfstar.sources.scratch import ScratchTable, materialise
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
@@ -53,9 +52,10 @@ class Lookup:
     def is_small(self) -> bool:
         return self.metrics["bytes"] <= broadcast_limit(self.frame.sparkSession)
 
-    def derive(self, frame: DataFrame) -> "Lookup":
-        """A projection of this table that is no wider, and so needs no measuring of its own."""
-        return replace(self, frame=frame, scratch=None)
+    def derive(self, frame: DataFrame, values_dropped: int = 0) -> "Lookup":
+        """A projection that is narrower by at least so many values a row, and so needs no measuring of its own."""
+        size = self.metrics["bytes"] - values_dropped * WORD_BYTES * self.metrics["rows"]
+        return Lookup(frame, self.key, {**self.metrics, "bytes": size})
 
     def discard(self) -> None:
         """Free the scratch table behind a stored lookup."""
@@ -64,42 +64,57 @@ class Lookup:
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Add the columns of each lookup in turn; null where it lacks the key. No row is added or lost."""
+    """Add the columns of each lookup; null where it lacks the key. No row is added or lost.
+
+    A lookup's key may be a column that an earlier lookup adds. Joins that shuffle go first where they can, so
+    that the rows are still narrow when they move.
+    """
     joined = rows
-    for lookup in lookups:
+    for lookup in sorted(lookups, key=lambda lookup: lookup.is_small or lookup.key not in rows.columns):
         if lookup.is_small:
             joined = _left_join(joined, F.broadcast(lookup.frame), lookup, [])
         else:
             hot = HotKeys.find(rows if lookup.key in rows.columns else joined, lookup.key)
-            joined = _left_join(hot.salt(joined), hot.replicate(lookup.frame), lookup, hot.salt_columns)
+            joined = _shuffle_join(hot.salt(joined), lookup, hot)
     return joined
 
 
-class RepeatedJoin:
-    """Rows to which an iterative fit attaches a new lookup on the same key again and again.
+class KeyedRows:
+    """Rows that a fit groups or joins by the same key more than once; close it when the fit is done.
 
-    If the lookups are too large to broadcast, the rows are shuffled and sorted once and kept that way, so that
-    each iteration moves only the lookup. Lost partitions are rebuilt from ``rows``.
+    The rows are shuffled at most once and then kept that way, so that further joins move only the lookup.
+    Partitions lost with an executor are rebuilt from ``rows``.
+
+    :param keys_from: a table with the same keys as ``rows`` that is cheaper to scan for hot keys.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, keys_from: DataFrame | None = None):
         self._rows = rows
         self._key = key
+        self._keys_from = rows if keys_from is None else keys_from
         self._hot: HotKeys | None = None
-        self._clustered: DataFrame | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop(SALT)
+
+    def cluster(self, keep: bool = True) -> None:
+        """Shuffle the rows by the key without waiting for a large lookup. Don't ``keep`` them for a single use."""
+        if self._hot is None:
+            self._hot = HotKeys.find(self._keys_from, self._key)
+            self._rows = self._hot.cluster(self._rows)
+            if keep:
+                self._rows = self._rows.sortWithinPartitions(self._key, *self._hot.salt_columns).persist()
 
     def attach(self, lookup: Lookup) -> DataFrame:
         if lookup.is_small:
-            return attach(self._rows, lookup)
-        if self._clustered is None:
-            self._hot = HotKeys.find(self._rows, self._key)
-            ordered = self._hot.cluster(self._rows).sortWithinPartitions(self._key, *self._hot.salt_columns)
-            self._clustered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-        return _left_join(self._clustered, self._hot.replicate(lookup.frame), lookup, self._hot.salt_columns)
+            return attach(self.rows, lookup)
+        self.cluster()
+        return _shuffle_join(self._rows, lookup, self._hot)
 
     def close(self) -> None:
-        if self._clustered is not None:
-            self._clustered.unpersist()
+        if self._hot is not None and self._rows.is_cached:
+            self._rows.unpersist()
 
 
 def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
@@ -107,6 +122,11 @@ def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
     return Lookup.store(rows.select(key).distinct().withColumn(flag, F.lit(True)), key)
 
 
+def _shuffle_join(salted: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
+    # The hint keeps Spark from broadcasting, on the strength of small files, a table that was measured to be large.
+    return _left_join(salted, hot.replicate(lookup.frame).hint("merge"), lookup, hot.salt_columns)
+
+
 def _left_join(rows: DataFrame, table: DataFrame, lookup: Lookup, salts: list[str]) -> DataFrame:
     partners = {name: f"_partner_{name}" for name in (lookup.key, *salts)}
     key, partner = F.col(lookup.key), F.col(partners[lookup.key])
@@ -127,4 +147,8 @@ def _size_metrics(frame: DataFrame, key: str) -> dict[str, Column]:
             row_bytes.append(f"coalesce((array_size(`{column.name}`) + 2L) * {WORD_BYTES}, 0)")
         elif not isinstance(column.dataType, FIXED_WIDTH_TYPES):
             raise TypeError(f"can't measure lookup column {column.name} of type {column.dataType.simpleString()}")
-    return {"bytes": F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"), "null_keys": F.count_if(F.isnull(key))}
+    return {
+        "rows": F.count("*"),
+        "bytes": F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"),
+        "null_keys": F.count_if(F.isnull(key)),
+    }

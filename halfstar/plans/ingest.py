@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.sources import delimited
-from halfstar.sources.outputs import OutputFolder, Release
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import MOVIE_COLUMNS, read_table, table_path
 
 
@@ -23,23 +23,15 @@ def ingest_movies(spark: SparkSession, path: str, output_dir: str | None = None)
     return OutputFolder.for_job(spark, "ingest_movies", output_dir).publish({"movies": movies}, metrics).table("movies")
 
 
-def write_delivery(release: Release, ratings_path: str, movies_path: str) -> Release:
-    """Add a delivery to an unfinished release.
-
-    The tables are 'rated_movies', the 'catalogue' with one row per id, and 'rating_quarantine' and
-    'movie_quarantine'. The manifest counts the ``unlisted_ratings``, whose movie the catalogue lacks.
-    """
-    rating_lines = delimited.read_lines(release.spark, ratings_path)
-    movie_lines = delimited.read_lines(release.spark, movies_path)
-    catalogue = Lookup.store(delimited.latest_movies(movie_lines), "movie_id")
-    tables = {
-        "rated_movies": attach(delimited.parse_ratings(rating_lines), catalogue),
-        "catalogue": catalogue.frame,
+def parse_delivery(spark: SparkSession, ratings_path: str, movies_path: str) -> dict[str, DataFrame]:
+    """Both files as tables: 'ratings', the 'catalogue' with one row per id, and a quarantine for each file."""
+    rating_lines, movie_lines = (delimited.read_lines(spark, path) for path in (ratings_path, movies_path))
+    return {
+        "ratings": delimited.parse_ratings(rating_lines),
+        "catalogue": delimited.latest_movies(movie_lines),
         "rating_quarantine": delimited.rejected_rating_lines(rating_lines),
         "movie_quarantine": delimited.rejected_movie_lines(movie_lines),
     }
-    release.write(tables, {"rated_movies": {"unlisted_ratings": F.count_if(F.isnull("title"))}})
-    return release
 
 
 def delivery_paths(data_dir: str) -> tuple[str, str]:
@@ -48,9 +40,15 @@ def delivery_paths(data_dir: str) -> tuple[str, str]:
 
 
 def load_rated_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the delivered ratings with their movie's title and genres, both null for an unlisted movie."""
-    release = OutputFolder.for_job(spark, "load_rated_movies", output_dir).draft()
-    return write_delivery(release, *delivery_paths(data_dir)).commit().table("rated_movies")
+    """Store the delivered ratings, with their movie's title and genres, as 'rated_movies'.
+
+    Both are null for a movie that the catalogue lacks; the manifest counts these ``unlisted_ratings``.
+    """
+    tables = parse_delivery(spark, *delivery_paths(data_dir))
+    catalogue = Lookup.store(tables.pop("catalogue"), "movie_id")
+    tables["rated_movies"] = attach(tables.pop("ratings"), catalogue)
+    metrics = {"rated_movies": {"unlisted_ratings": F.count_if(F.isnull("title"))}}
+    return OutputFolder.for_job(spark, "load_rated_movies", output_dir).publish(tables, metrics).table("rated_movies")
 
 
 def rating_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each stage publishes releases in its own subfolder of the output folder:
 
-    delivery    the parsed and joined ratings, the catalogue and the quarantined lines
-    sets        training, test and validation
+    delivery    the parsed ratings, the catalogue and the quarantined lines
+    sets        training, test and validation, with titles and genres
     report      the data sets behind the exploratory figures
     tuning      the tuning curves, the test board and the models at their tuned lambdas
     validation  the validation board and the best model
@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from halfstar.models import ladder
 from halfstar.models.ladder import LAMBDA_GRID, RMSE_GOAL
 from halfstar.models.storage import load_model, write_model
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.splits import HOLDOUT_SHARE, SUBSETS, Lottery, split_three_ways
 from halfstar.operators.summaries import labelled_union, with_mean
 from halfstar.plans import dimensions
 from halfstar.plans.holdouts import WARM_KEYS
-from halfstar.plans.ingest import delivery_paths, write_delivery
+from halfstar.plans.ingest import delivery_paths, parse_delivery
 from halfstar.session import map_concurrently
 from halfstar.sources import files
 from halfstar.sources.outputs import OutputFolder, Release
@@ -60,9 +61,9 @@ class Study:
 
     @cached_property
     def delivery(self) -> Release:
-        paths = (self.ratings_path, self.movies_path)
-        inputs = [(path, files.listing(self.folder.spark, path)) for path in paths]
-        return self._stage("delivery", inputs, lambda release: write_delivery(release, *paths))
+        spark, paths = self.folder.spark, (self.ratings_path, self.movies_path)
+        inputs = [(path, files.listing(spark, path)) for path in paths]
+        return self._stage("delivery", inputs, lambda release: release.write(parse_delivery(spark, *paths)))
 
     @cached_property
     def sets(self) -> Release:
@@ -83,7 +84,7 @@ class Study:
     def validation(self) -> Release:
         return self._stage("validation", [self.tuning.notes["made_from"], self.goal], self._write_validation)
 
-    def _stage(self, name: str, inputs: list, write: Callable[[Release], object]) -> Release:
+    def _stage(self, name: str, inputs: list, write: Callable[[Release], None]) -> Release:
         folder, made_from = self.folder.subfolder(name), hashlib.sha256(json.dumps(inputs).encode()).hexdigest()
         release = folder.latest()
         if release and release.notes.get("made_from") == made_from:
@@ -94,9 +95,10 @@ class Study:
         return release.commit(made_from=made_from)
 
     def _write_sets(self, release: Release) -> None:
-        ratings = self.delivery.table("rated_movies")
+        ratings = self.delivery.table("ratings")
         sets = split_three_ways(Lottery.by_digest(ratings, DIGEST_KEYS, draws=2), "rating", WARM_KEYS, self.share)
-        release.write({name: rows.drop("drawn_first") for name, rows in sets.items()})
+        catalogue = Lookup.measure(self.delivery.table("catalogue"), "movie_id")
+        release.write({name: attach(rows.drop("drawn_first"), catalogue) for name, rows in sets.items()})
         check_sets(ratings, {name: release.table(name) for name in SUBSETS})
 
     def _write_report(self, release: Release) -> None:
@@ -139,7 +141,7 @@ def check_sets(ratings: DataFrame, sets: dict[str, DataFrame]) -> None:
     """
     rows = labelled_union(sets, "subset")
     row_hash = F.xxhash64(*RATING_COLUMNS).cast("decimal(20, 0)")
-    sides = labelled_union({"input": ratings, "sets": rows.drop("subset")}, "side").groupBy("side")
+    sides = labelled_union({"input": ratings, "sets": rows.select(ratings.columns)}, "side").groupBy("side")
     checksums = sides.agg(F.count("*"), F.sum(row_hash)).drop("side")
     ids = rows.unpivot("subset", list(WARM_KEYS), "key", "id").groupBy("key", "id")
     cold = ids.agg(F.every(F.col("subset") == "validation").alias("is_cold")).agg(F.count_if("is_cold"))

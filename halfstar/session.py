@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One fit of the full model generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One sketch per genre and year; with more groups than this, Spark sorts the rows instead of hashing them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 MAX_CONCURRENT_JOBS = 8
 

@@ -50,7 +50,7 @@ def test_blocks_change_the_work_but_not_the_effects(spark):
         model = fit_effects(rows, [Stage(f"s{number}", f"k{number}", block) for number, block in enumerate(blocks)], [3])
         return model.predict(rows, 3).orderBy("id").toPandas().prediction
 
-    np.testing.assert_allclose(predictions(None, "a", "b", "b", "c"), predictions(*[None] * 5), atol=1e-12)
+    np.testing.assert_allclose(predictions(None, "a", "b", "b", None), predictions(*[None] * 5), atol=1e-12)
 
 
 @pytest.mark.parametrize(
@@ -59,7 +59,7 @@ def test_blocks_change_the_work_but_not_the_effects(spark):
         ([Stage("dish", "dish")], []),
         ([Stage("dish", "dish")], [-1]),
         ([Stage("dish", "dish"), Stage("dish", "guest")], [1]),
-        ([Stage("a", "dish"), Stage("b", "guest", "block"), Stage("c", "dish")], [1]),
+        ([Stage("main dish", "dish")], [1]),
     ],
 )
 def test_senseless_models_are_refused(meals, stages, lambdas):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import skew
-from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, RepeatedJoin, attach
+from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, KeyedRows, Lookup, attach
 from halfstar.operators.skew import HotKeys, number_copies
 from tests.support import bag, physical_plan
 
@@ -69,7 +69,7 @@ def test_even_keys_need_no_salt(spark):
 
 def test_a_repeated_join_shuffles_its_rows_once(spark, no_broadcasts):
     rows = spark.range(ROWS, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
-    join = RepeatedJoin(rows, "key")
+    join = KeyedRows(rows, "key")
     try:
         for factor in (2, 3):
             table = spark.range(900).selectExpr("id AS key", f"id * {factor} AS value")

@@ -38,7 +38,7 @@ def test_changed_inputs_are_not_taken_for_finished_work(spark, odd_dir, tmp_path
     assert Study(*paths, folder).delivery.path == first.path
     with open(paths[0], "a") as ratings:
         ratings.write("1::2::3::4\n")
-    assert Study(*paths, folder).delivery.rows("rated_movies") == first.rows("rated_movies") + 1
+    assert Study(*paths, folder).delivery.rows("ratings") == first.rows("ratings") + 1
 
 
 def test_the_report_describes_the_pool_and_a_rerun_replaces_it(spark, sample_dir, tmp_path):
