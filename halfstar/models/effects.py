@@ -1,44 +1,41 @@
-"""Regularised effect models, fitted for a whole grid of lambdas at once.
+"""Regularised effect models: what a fitted one holds, and how it predicts.
 
 A model predicts the overall mean plus one effect per stage. Stages are fitted in order, each on what the
 earlier ones leave::
 
     effect(key) = sum over the key's rows of (score - mean - earlier effects) / (rows + lambda)
 
-Three things keep the work small:
-
-* The first stage needs only a count and a total per key. These two numbers give its effect at any lambda.
-* Later stages hold one array element per lambda, so a grid takes as many passes as a single lambda.
-* Stages with few keys are gathered in *blocks*. One pass sums the residuals per combination of a block's
-  keys, and the block's stages are fitted on these sums instead of on the rows.
+A model holds its effects for a whole grid of lambdas. :mod:`halfstar.models.fitting` makes it.
 """
 
-import math
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import array_of, double
-from halfstar.operators.lookup import KeyedRows, Lookup, attach
-from halfstar.operators.skew import HotKeys
+from halfstar.functions.sql import double
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.summaries import labelled_union
-from halfstar.sources.scratch import materialise
-
-# From this many lambdas on, a key's partial sums outweigh the handful of rows that they would replace.
-WIDE_GRID = 8
 
 
 @dataclass(frozen=True)
 class Stage:
-    """One effect per value of column ``key``. Neighbouring stages that name the same ``block`` share a summary."""
+    """One effect per value of ``column``, or per value of ``derive(column)``, such as the year of a timestamp.
+
+    Neighbouring stages that name the same ``block`` are fitted in one pass over the rows. That is for stages
+    whose keys have few combinations.
+    """
 
     name: str
-    key: str
+    column: str
     block: str | None = None
+    derive: Callable[[Column], Column] | None = None
+
+    @property
+    def key(self) -> str:
+        """The key column of the stage's table."""
+        return self.name if self.derive else self.column
 
     @property
     def reviews(self) -> str:
@@ -50,6 +47,9 @@ class Stage:
         """The array column with a key's effect at each lambda."""
         return f"{self.name}_effects"
 
+    def key_of_row(self) -> Column:
+        return self.derive(F.col(self.column)).alias(self.key) if self.derive else F.col(self.column)
+
 
 @dataclass(frozen=True)
 class FittedStage:
@@ -91,13 +91,15 @@ class EffectModel:
             stages.append(fitted)
         return replace(self, lambdas=tuple(lambdas), stages=tuple(stages))
 
-    @property
-    def tables(self) -> list[Lookup]:
-        return [fitted.table for fitted in self.stages]
+    def attach(self, rows: DataFrame, *other_tables: Lookup) -> DataFrame:
+        """Add every stage's columns to the rows; they are null where a key was never fitted.
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add every stage's columns to the rows; they are null where a key was never fitted."""
-        return attach(rows, *self.tables)
+        Joining ``other_tables`` in the same call lets all shuffles happen while the rows are still narrow.
+        """
+        derived = [fitted for fitted in self.stages if fitted.stage.derive]
+        rows = attach(rows, *(fitted.table for fitted in self.stages if not fitted.stage.derive), *other_tables)
+        rows = rows.withColumns({fitted.stage.key: fitted.stage.key_of_row() for fitted in derived})
+        return attach(rows, *(fitted.table for fitted in derived))
 
     def predict(self, rows: DataFrame, lam: float) -> DataFrame:
         """Add the ``prediction``, and whether it ``fell_back`` to the bare mean."""
@@ -105,7 +107,8 @@ class EffectModel:
         return self.attach(rows).select(*rows.columns, *results)
 
     def effect(self, name: str, lam: float) -> Column:
-        return F.expr(self.stage(name).formula.format(position=self.lambdas.index(lam), value=double(lam)))
+        """The effect of the row's key in one stage; null if the key was never fitted."""
+        return F.expr(self.stage(name).formula.format(position=self._position(lam), value=double(lam)))
 
     def effect_table(self, name: str, **lambdas: float) -> DataFrame:
         """One row per key of a stage: the key, its ``reviews``, and an effect column per named lambda."""
@@ -128,7 +131,7 @@ class EffectModel:
 
     def prediction(self, lam: float) -> Column:
         """The mean plus all effects, unclipped. It is all or nothing: one unknown key leaves the bare mean."""
-        return F.expr(self.prediction_sql(self.lambdas.index(lam), double(lam)))
+        return F.expr(self.prediction_sql(self._position(lam), double(lam)))
 
     def partial_prediction(self, lam: float) -> Column:
         """The mean plus those effects that are known."""
@@ -139,117 +142,7 @@ class EffectModel:
         """Whether the row has a key that was never fitted."""
         return F.expr(" OR ".join(["false", *(f"{fitted.stage.reviews} IS NULL" for fitted in self.stages)]))
 
-
-def fit_effects(
-    rows: DataFrame,
-    stages: Sequence[Stage],
-    lambdas: Sequence[float],
-    score: str = "rating",
-    attributes: DataFrame | None = None,
-    weight: str | None = None,
-) -> EffectModel:
-    """Fit the stages in order, for every lambda. One lambda is shared by all stages of a fit.
-
-    :param score: a numeric column without nulls.
-    :param attributes: one row per key of the first stage, holding keys of later stages (a movie's genres,
-        say). They ride along with the first stage's table, which spares the rows a join of their own.
-    :param weight: for rows that are summaries already, the column with the number of rows that each stands
-        for; ``score`` is then their sum.
-    """
-    lambdas = tuple(dict.fromkeys(map(float, lambdas)))
-    _check(stages, lambdas)
-    keys = [key for key in dict.fromkeys(stage.key for stage in stages) if key in rows.columns]
-    rows = rows.select(*keys, (F.col(weight) if weight else F.lit(1)).alias("_rows"), F.col(score).alias("_total"))
-
-    with closing(_Fit(_fit_first_stage(rows, stages[0], lambdas, attributes), rows)) as fit:
-        for block, members in groupby(stages[1:], lambda stage: stage.block):
-            if block:
-                fit.add_block(list(members))
-            else:
-                for stage in members:
-                    fit.add_stage(stage, is_last=stage == stages[-1])
-    return fit.model
-
-
-def _check(stages: Sequence[Stage], lambdas: Sequence[float]) -> None:
-    if not lambdas or not all(0 <= lam < math.inf for lam in lambdas):
-        raise ValueError("lambdas must be one or more finite numbers, none below 0")
-    if not stages or len({stage.name for stage in stages}) < len(stages):
-        raise ValueError("a model needs one or more stages with different names")
-    if not all(stage.name.isidentifier() for stage in stages):
-        raise ValueError("stage names become column names, so they must be plain identifiers")
-
-
-def _fit_first_stage(
-    rows: DataFrame, stage: Stage, lambdas: tuple[float, ...], attributes: DataFrame | None
-) -> EffectModel:
-    total = f"{stage.name}_total"
-    totals = rows.groupBy(stage.key).agg(F.sum("_rows").alias(stage.reviews), F.sum("_total").alias(total))
-    if attributes is not None:
-        totals = totals.join(attributes, stage.key, "left")
-    table = Lookup.store(totals, stage.key, reviews=F.sum(stage.reviews), total=F.sum(total))
-    reviews = table.metrics["reviews"] or 0
-    mean = float(table.metrics["total"]) / reviews if reviews else None
-    formula = f"({total} - {stage.reviews} * {double(mean)}) / ({stage.reviews} + {{value}})"
-    return EffectModel(mean, reviews, lambdas, (FittedStage(stage, table, formula),))
-
-
-class _Fit:
-    """Extends a one-stage model. Tables are attached as late as they can be, to keep shuffled rows narrow."""
-
-    def __init__(self, model: EffectModel, source: DataFrame):
-        self.model = model
-        self._source = self._rows = source
-        self._unattached = model.tables
-        self._kept: list[KeyedRows] = []
-
-    def close(self) -> None:
-        for rows in reversed(self._kept):
-            rows.close()
-
-    def add_stage(self, stage: Stage, is_last: bool) -> None:
-        """Fit a stage with many keys by a pass over the rows."""
-        takes_shuffle = not all(table.is_small for table in self._unattached)
-        if takes_shuffle or stage.key not in self._rows.columns:
-            self._rows, self._unattached = attach(self._rows, *self._unattached), []
-        keyed = KeyedRows(self._rows, stage.key, self._source if stage.key in self._source.columns else None)
-        self._kept.append(keyed)
-        if len(self.model.lambdas) >= WIDE_GRID or (takes_shuffle and not is_last):
-            # This one shuffle serves the stage's sums, the join of its effects and all passes to come.
-            keyed.cluster(keep=not is_last)
-        table = self._append(stage, attach(keyed.rows, *self._unattached), self._row_residuals())
-        if table.is_small or is_last:
-            self._rows = keyed.rows
-            self._unattached.append(table)
-        else:
-            self._rows = keyed.attach(table)
-
-    def add_block(self, block: list[Stage]) -> None:
-        """Fit stages with few keys from one pass over the rows."""
-        rows, fitted_before = attach(self._rows, *self._unattached), len(self.model.stages)
-        if len(block) == 1:
-            self._unattached.append(self._append(block[0], rows, self._row_residuals()))
-            return
-        cells = rows.groupBy(*dict.fromkeys(stage.key for stage in block))
-        summary = materialise(cells.agg(F.sum("_rows").alias("_rows"), array_of(self._row_residuals()).alias("_left")))
-        for stage in block:
-            earlier = self.model.stages[fitted_before:]
-            cells = attach(summary.frame, *(fitted.table for fitted in earlier))
-            self._unattached.append(self._append(stage, cells, self._residuals("_left[{position}]", earlier)))
-        summary.discard()
-
-    def _append(self, stage: Stage, rows: DataFrame, residuals: list[str]) -> Lookup:
-        effects = (f"{total} / (sum(_rows) + {double(lam)})" for total, lam in zip(residuals, self.model.lambdas))
-        table = rows.groupBy(stage.key).agg(F.sum("_rows").alias(stage.reviews), array_of(effects).alias(stage.effects))
-        fitted = FittedStage.from_arrays(stage, Lookup.store(table, stage.key))
-        self.model = replace(self.model, stages=(*self.model.stages, fitted))
-        return fitted.table
-
-    def _row_residuals(self) -> list[str]:
-        return self._residuals(f"_total - _rows * {double(self.model.mean)}", self.model.stages)
-
-    def _residuals(self, start: str, stages: Sequence[FittedStage]) -> list[str]:
-        """Per lambda, the SQL that sums ``start`` less the effects of ``stages``."""
-        effects = " + ".join(fitted.formula for fitted in stages)
-        template = f"sum({start} - _rows * ({effects}))" if stages else f"sum({start})"
-        return [template.format(position=index, value=double(lam)) for index, lam in enumerate(self.model.lambdas)]
+    def _position(self, lam: float) -> int:
+        if lam not in self.lambdas:
+            raise ValueError(f"the model was fitted for the lambdas {self.lambdas}, not for {lam}")
+        return self.lambdas.index(lam)

@@ -14,17 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.calendar import REVIEW_PERIODS, review_periods
+from halfstar.functions.calendar import utc_hour, utc_week, utc_year
 from halfstar.functions.catalogue import release_year
-from halfstar.models.effects import EffectModel, Stage, fit_effects
+from halfstar.models.effects import EffectModel, Stage
 from halfstar.models.evaluation import TIE_TOLERANCE, error_curves, mark_best
+from halfstar.models.fitting import fit_effects
 
 STAGES = (
     Stage("movie", "movie_id"),
     Stage("user", "user_id"),
     Stage("genres", "genres", block="catalogue"),
     Stage("release_year", "release_year", block="catalogue"),
-    *(Stage(period, period, block="calendar") for period in REVIEW_PERIODS),
+    Stage("review_year", "rated_at", block="calendar", derive=utc_year),
+    Stage("review_week", "rated_at", block="calendar", derive=utc_week),
+    Stage("review_hour", "rated_at", block="calendar", derive=utc_hour),
 )
 STAGES_PER_MODEL = {1: 0, 2: 1, 3: 2, 4: 3, 5: 7}
 MOVIE_MODEL, USER_MODEL, GENRE_MODEL, FULL_MODEL = 2, 3, 4, 5
@@ -43,21 +46,15 @@ def movie_keys(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", "genres", release_year().alias("release_year"))
 
 
-def with_review_periods(ratings: DataFrame) -> DataFrame:
-    """Add the model keys that the time of the review supplies."""
-    return ratings.withColumns(review_periods())
-
-
 def fit_ladder(
     ratings: DataFrame, movies: DataFrame | None, lambdas: Sequence[float], up_to: int = FULL_MODEL
 ) -> EffectModel:
     """Fit model number ``up_to``, and with it the smaller ones. The catalogue is needed from model 4 on.
 
-    The fitted movies' catalogue keys stay with the model, so rows to be scored need only their review periods.
+    The fitted movies' catalogue keys stay with the model, so it scores plain ratings.
     """
     attributes = movie_keys(movies) if up_to >= GENRE_MODEL else None
-    rows = with_review_periods(ratings) if up_to == FULL_MODEL else ratings
-    return fit_effects(rows, STAGES[: STAGES_PER_MODEL[up_to]], lambdas, attributes=attributes)
+    return fit_effects(ratings, STAGES[: STAGES_PER_MODEL[up_to]], lambdas, attributes=attributes)
 
 
 def fit_movies_and_users(ratings: DataFrame, *lambdas: float) -> EffectModel:
@@ -67,7 +64,7 @@ def fit_movies_and_users(ratings: DataFrame, *lambdas: float) -> EffectModel:
 
 def ladder_curves(model: EffectModel, test: DataFrame) -> DataFrame:
     """Every model's ``rmse`` on the test rows at every fitted ``lambda``, with ``is_best`` on its tuned one."""
-    curves = error_curves(model, with_review_periods(test), STAGES_PER_MODEL)
+    curves = error_curves(model, test, STAGES_PER_MODEL)
     return mark_best(curves.drop("fallback_rows"), "model")
 
 
@@ -93,7 +90,7 @@ def validate_board(model: EffectModel, board: DataFrame, validation: DataFrame,
 
     ``is_best`` marks the lowest validation error, the simpler model on ties. Model 1 has no lambda.
     """
-    errors = error_curves(model.at(lambdas_on(board)), with_review_periods(validation), STAGES_PER_MODEL)
+    errors = error_curves(model.at(lambdas_on(board)), validation, STAGES_PER_MODEL)
     errors = errors.select("model", "lambda", F.col("rmse").alias("validation_rmse"))
     error, nine_rows = F.col("validation_rmse"), Window.partitionBy()
     place = F.row_number().over(nine_rows.orderBy("_behind", "model", "regularised"))

@@ -81,7 +81,7 @@ def with_forest_features(rows: DataFrame, model: EffectModel, context: Lookup, l
     """Add ``FOREST_FEATURES``, with stand-ins for whatever is unknown."""
     features = {**_effect_features(model, lam), **review_periods()}
     defaults = {**dict.fromkeys(CONTEXT_FEATURES, UNKNOWN), "genres_effect": 0.0}
-    return attach(rows, context, *model.tables).withColumns(features).fillna(defaults)
+    return model.attach(rows, context).withColumns(features).fillna(defaults)
 
 
 def fit_linear(rows: DataFrame, label: Column, features: Sequence[str] = EFFECT_FEATURES) -> LinearFit:

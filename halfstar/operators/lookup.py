@@ -57,6 +57,10 @@ class Lookup:
         size = self.metrics["bytes"] - values_dropped * WORD_BYTES * self.metrics["rows"]
         return Lookup(frame, self.key, {**self.metrics, "bytes": size})
 
+    def part(self, frame: DataFrame, key: str) -> "Lookup":
+        """Some of the table's rows and columns under another key. The whole table's size stands in for theirs."""
+        return Lookup(frame, key, {**self.metrics, "null_keys": 1})
+
     def discard(self) -> None:
         """Free the scratch table behind a stored lookup."""
         if self.scratch:
@@ -117,11 +121,6 @@ class KeyedRows:
             self._rows.unpersist()
 
 
-def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
-    """The distinct keys of ``rows``. Attached to other rows, ``flag`` is true where the key occurs, else null."""
-    return Lookup.store(rows.select(key).distinct().withColumn(flag, F.lit(True)), key)
-
-
 def _shuffle_join(salted: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
     # The hint keeps Spark from broadcasting, on the strength of small files, a table that was measured to be large.
     return _left_join(salted, hot.replicate(lookup.frame).hint("merge"), lookup, hot.salt_columns)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,33 +55,40 @@ def with_descending_ranks(rows: DataFrame, **scores: Column) -> DataFrame:
     return attach(scored, *ranks).select(*rows.columns, *scores)
 
 
-def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float]:
-    """Linearly interpolated quantiles of the column's non-null values; empty if it has none.
+class Quantile(NamedTuple):
+    value: float
+    rows_up_to: int
+
+
+def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[Quantile]:
+    """Linearly interpolated quantiles of the column's non-null values, each with the number of values up to it.
 
     They are read off the frequency table. A rating scale's is tiny and is collected; that of a continuous
-    score is searched where it lies.
+    score is searched where it lies. A column without values has no quantiles.
     """
     counts = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("value")).count()
     lowest = counts.orderBy("value").take(MAX_COLLECTED_VALUES + 1)
     if not lowest:
         return []
     if len(lowest) <= MAX_COLLECTED_VALUES:
-        size = sum(count for _, count in lowest)
-        run_ends = list(zip(accumulate(count for _, count in lowest), (value for value, _ in lowest)))
+        values, frequencies = zip(*lowest)
+        size, runs = sum(frequencies), list(map(Quantile, values, accumulate(frequencies)))
     else:
-        runs = with_total_before(counts, [F.asc("value")], F.col("count"), "start")
-        size = runs.agg(F.sum("count")).first()[0]
-        start, end = F.col("start"), F.col("start") + F.col("count")
-        wanted = F.array([F.lit(math.floor(share * (size - 1))) for share in shares])
-        is_needed = F.exists(wanted, lambda position: (start <= position + 1) & (position < end))
-        run_ends = sorted(runs.where(is_needed).select(end, "value").collect())
-
-    def value_at(position: int) -> float:
-        return next(value for run_end, value in run_ends if position < run_end)
-
-    quantiles = []
-    for share in shares:
-        position = share * (size - 1)
-        below, above = value_at(math.floor(position)), value_at(math.ceil(position))
-        quantiles.append(below + (above - below) * (position % 1))
-    return quantiles
+        size, runs = _runs_around(counts, shares)
+
+    def quantile_at(position: float) -> Quantile:
+        below = next(run for run in runs if math.floor(position) < run.rows_up_to)
+        above = next(run for run in runs if math.ceil(position) < run.rows_up_to)
+        return Quantile(below.value + (above.value - below.value) * (position % 1), below.rows_up_to)
+
+    return [quantile_at(share * (size - 1)) for share in shares]
+
+
+def _runs_around(counts: DataFrame, shares: Sequence[float]) -> tuple[int, list[Quantile]]:
+    """The number of rows, and of a long frequency table just the two values on either side of each share."""
+    runs = with_total_before(counts, [F.asc("value")], F.col("count"), "start")
+    size = runs.agg(F.sum("count")).first()[0]
+    start, end = F.col("start"), F.col("start") + F.col("count")
+    wanted = F.array([F.lit(math.floor(share * (size - 1))).cast("bigint") for share in shares])
+    is_needed = F.exists(wanted, lambda position: (start <= position + 1) & (position < end))
+    return size, sorted(Quantile(*run) for run in runs.where(is_needed).select("value", end).collect())

@@ -1,39 +1,51 @@
 """Spreading hot keys and large groups of copies over many tasks."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialise
+from halfstar.session import shuffle_partitions, tasks_for
+from halfstar.sources.tables import small_table
 
 SALT = "_salt"
 SAMPLE_SHARE = 0.01
-# A key is hot if it alone would fill more than this part of an average shuffle partition.
-HOT_PARTITION_SHARE = 0.5
+# A key is hot if it alone would make up more than this part of an average task.
+HOT_TASK_SHARE = 0.5
+# Its pieces are much smaller than that, because several of them may be hashed to the same task.
+PIECE_TASK_SHARE = 0.05
 COPIES_PER_CHUNK = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for one task, each with the number of tasks to spread it over.
+    """How to lay rows out by ``key``: over how many ``tasks``, and which keys are too large for one of them.
 
-    Every hot key holds over half a partition's worth of rows, so ``spreads`` has fewer than two rows per shuffle
-    partition however large the data is. That bound is what allows it to be broadcast.
+    ``spreads`` lists these hot keys, each with its number of salts. Every hot key holds over half a task's rows,
+    so there are fewer than two per shuffle partition however large the data is. That bound is what allows the
+    list to be collected and broadcast.
     """
 
     key: str
+    tasks: int
     spreads: DataFrame | None
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Estimate the keys' sizes from a sample. The sample steers the layout only, never a result."""
-        counts = rows.select(F.col(key).alias("_hot")).sample(SAMPLE_SHARE, seed=0).groupBy("_hot").count()
-        rows_per_partition = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-        tasks = F.ceil(F.col("count") / (rows_per_partition * HOT_PARTITION_SHARE)).cast("int")
-        hot = materialise(counts.select("_hot", tasks.alias("_tasks")).where(F.col("_tasks") > 1))
-        return cls(key, hot.frame if hot.metrics["rows"] else None)
+        spark = rows.sparkSession
+        sample = rows.select(F.col(key).alias("_hot")).sample(SAMPLE_SHARE, seed=0)
+        sizes = sample.rollup("_hot").agg(F.count("*").alias("size"), F.grouping("_hot").alias("is_total"))
+        most_hot_keys = math.ceil(shuffle_partitions(spark) / HOT_TASK_SHARE)
+        largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(1 + most_hot_keys)
+
+        sampled = largest.pop(0).size if largest else 0
+        tasks = tasks_for(spark, sampled / SAMPLE_SHARE)
+        loads = ((group["_hot"], group.size / sampled * tasks) for group in largest)
+        hot = [(value, math.ceil(load / PIECE_TASK_SHARE)) for value, load in loads if load > HOT_TASK_SHARE]
+        return cls(key, tasks, small_table(spark, hot, {**dict(sample.dtypes), "_salts": "int"}) if hot else None)
 
     @property
     def salt_columns(self) -> list[str]:
@@ -43,27 +55,29 @@ class HotKeys:
     def salt(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the key's salts.
 
-        The salt comes from the partition that the row is read in. Unlike a hash of the row, this parts exact
-        copies too; unlike a random number, it is the same when a lost task runs again.
+        The salt is a hash of the row's whole numbers plus the partition that the row is read in, which parts
+        exact copies too. Unlike a random number, it is the same when a lost task runs again.
         """
         if self.spreads is None:
             return rows
-        return self._with_tasks(rows).withColumn(SALT, F.spark_partition_id() % F.col("_tasks")).drop("_tasks")
+        numbers = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
+        position = F.hash(self.key, *numbers).cast("bigint") + F.spark_partition_id()
+        return self._with_salts(rows).withColumn(SALT, F.pmod(position, F.col("_salts")).cast("int")).drop("_salts")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat a lookup table's hot rows once per salt, so that every salted row finds its partner."""
         if self.spreads is None:
             return table
-        salts = F.sequence(F.lit(0), F.col("_tasks") - 1)
-        return self._with_tasks(table).withColumn(SALT, F.explode(salts)).drop("_tasks")
+        salts = F.sequence(F.lit(0), F.col("_salts") - 1)
+        return self._with_salts(table).withColumn(SALT, F.explode(salts)).drop("_salts")
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that an ordinary key lies in one partition and a hot key in several."""
-        return self.salt(rows).repartition(shuffle_partitions(rows.sparkSession), self.key, *self.salt_columns)
+        return self.salt(rows).repartition(self.tasks, self.key, *self.salt_columns)
 
-    def _with_tasks(self, frame: DataFrame) -> DataFrame:
+    def _with_salts(self, frame: DataFrame) -> DataFrame:
         joined = frame.join(F.broadcast(self.spreads), F.col(self.key).eqNullSafe(F.col("_hot")), "left")
-        return joined.withColumn("_tasks", F.coalesce("_tasks", F.lit(1))).drop("_hot")
+        return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot")
 
 
 def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:

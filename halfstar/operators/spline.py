@@ -36,7 +36,7 @@ def with_spline(points: DataFrame, columns: PointSums, knots: int = KNOTS) -> Da
     All three are null if there is just one x. The last two are null if too few points are left to show the noise.
     """
     shares = np.linspace(0, 1, points.limit(knots).count())
-    edges = np.array(exact_quantiles(points, columns.x, shares.tolist()), dtype=float)
+    edges = np.array([quantile.value for quantile in exact_quantiles(points, columns.x, shares.tolist())], dtype=float)
     if len(edges) < 2:
         return points.withColumns(dict.fromkeys(("fit", "std_error", "half_width"), F.expr(double(None))))
     interval = F.expr(" + ".join(["0", *(f"if(`{columns.x}` >= {double(edge)}, 1, 0)" for edge in edges[1:-1])]))

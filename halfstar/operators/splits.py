@@ -1,111 +1,37 @@
-"""Exact, repeatable, stratified splits, and hold-outs without cold starts.
+"""Stratified splits into training, test and validation sets, and hold-outs without cold starts.
 
-Every row gets a pseudo-random *ticket*, and a draw takes each stratum's lowest tickets. Ranking a stratum
-would put a quarter of the data into one task. Instead the last ticket to be drawn is located by counting
-tickets in ever narrower ranges; after that, drawing is a filter.
+A held-out row is *cold* if one of its keys, its user say, never occurs among the rows left for fitting. A model
+can say nothing about such a row, so it would only blur a comparison of models.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from fractions import Fraction
-from itertools import pairwise
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import array_of, double
-from halfstar.operators.lookup import attach, key_set
-from halfstar.operators.ranking import exact_quantiles
-from halfstar.operators.skew import number_copies, repeat_rows
+from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lottery import TICKET_BITS, Lottery, hashed_ticket, quartile_strata
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialise
+from halfstar.sources.tables import small_table
 
 HOLDOUT_SHARE = 0.1
-STRATUM_QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 SUBSETS = ("training", "test", "validation")
-TICKET_BITS = 60
-RANGES_PER_PASS = 2_048
-# With more rows than this still in question, storing them is cheaper than scanning all rows again.
-STORE_CANDIDATES_FROM = 1_000_000
-
-
-@dataclass(frozen=True)
-class Strata:
-    """The ranges between an outcome's distinct quartiles: upper ends included, the minimum in the first."""
-
-    outcome: str
-    ranges: tuple[tuple[float, float], ...]
-
-    @classmethod
-    def of(cls, rows: DataFrame, outcome: str) -> "Strata":
-        edges = sorted(set(exact_quantiles(rows, outcome, STRATUM_QUANTILES)))
-        return cls(outcome, tuple(pairwise(edges * 2 if len(edges) == 1 else edges)))
-
-    def index(self) -> Column:
-        """The row's stratum, counted from 0. A null outcome falls in the first."""
-        passed = (f"if(`{self.outcome}` > {double(lower)}, 1, 0)" for lower, _ in self.ranges[1:])
-        return F.expr(" + ".join(["0", *passed]))
+STRATA_COLUMNS = {
+    "stratum": "int",
+    "lower_edge": "double",
+    "upper_edge": "double",
+    "reviews": "bigint",
+    "quota": "bigint",
+}
 
 
 def strata_table(rows: DataFrame, outcome: str, share: float = HOLDOUT_SHARE) -> DataFrame:
     """Each stratum with its edges, its size and the ``quota`` that a draw takes from it."""
-    strata, part = Strata.of(rows, outcome), _fraction(share)
-    if not strata.ranges:
-        sizes = rows.sparkSession.createDataFrame([], "stratum int, lower_edge double, upper_edge double, reviews long")
-    else:
-        records = array_of(
-            f"struct({index + 1} AS stratum, {double(lower)} AS lower_edge, {double(upper)} AS upper_edge,"
-            f" count_if(_stratum = {index}) AS reviews)"
-            for index, (lower, upper) in enumerate(strata.ranges)
-        )
-        sizes = rows.select(strata.index().alias("_stratum")).agg(records.alias("strata")).select(F.inline("strata"))
-    return sizes.withColumn("quota", F.expr(f"(reviews * {part.numerator} + {part.denominator - 1}) div {part.denominator}"))
-
-
-@dataclass(frozen=True)
-class Lottery:
-    """Stored rows that hold one ticket per draw. ``tie_breaks`` orders, per draw, rows with the same ticket."""
-
-    rows: DataFrame
-    columns: tuple[str, ...]
-    tie_breaks: dict[int, list[Column]]
-
-    @classmethod
-    def seeded(cls, rows: DataFrame, seed: int, draws: int) -> "Lottery":
-        """Tickets hashed from the seed and the whole row. Each copy of a repeated row has its own."""
-        numbers = range(1, draws + 1)
-        hashes = {draw: F.xxhash64(F.lit(seed), F.lit(draw), "_copy", *rows.columns) for draw in numbers}
-        tickets = {_ticket(draw): F.shiftrightunsigned(hashes[draw], 64 - TICKET_BITS) for draw in numbers}
-        stored = materialise(number_copies(rows, "_copy").withColumns(tickets).drop("_copy")).frame
-        return cls(stored, tuple(rows.columns), {draw: [] for draw in numbers})
-
-    @classmethod
-    def by_digest(cls, rows: DataFrame, keys: Sequence[str], draws: int) -> "Lottery":
-        """Tickets in the order of the MD5 digest of 'draw|key|key|...', which any other tool can reproduce."""
-        digests = {draw: F.md5(F.concat_ws("|", F.lit(draw), *keys)) for draw in range(1, draws + 1)}
-        tickets = {
-            _ticket(draw): F.conv(F.substring(digest, 1, TICKET_BITS // 4), 16, 10).cast("bigint")
-            for draw, digest in digests.items()
-        }
-        stored = materialise(rows.withColumns(tickets)).frame
-        return cls(stored, tuple(rows.columns), {draw: [digest] for draw, digest in digests.items()})
-
-    def draw(self, number: int, outcome: str, share: float, flag: str) -> DataFrame:
-        """All rows, tickets included, with ``flag`` true on exactly ``share`` of each stratum, rounded up."""
-        strata = Strata.of(self.rows, outcome)
-        if not strata.ranges:
-            return self.rows.withColumn(flag, F.lit(False))
-        rows = self.rows.withColumns({"_stratum": strata.index(), "_ticket": F.col(_ticket(number))})
-        cuts = _find_cuts(rows.select("_stratum", "_ticket"), len(strata.ranges), _fraction(share))
-        ticket, last_ticket = F.col("_ticket"), _per_stratum([cut.high for cut in cuts])
-        marked = rows.withColumn(flag, ticket <= last_ticket)
-        parted_strata = [index for index, cut in enumerate(cuts) if cut.wanted < cut.size]
-        if parted_strata:
-            is_tied = F.col("_stratum").isin(parted_strata) & (ticket == last_ticket)
-            order = [*self.tie_breaks[number], outcome, *self.rows.columns]
-            marked = marked.where(~is_tied).unionByName(_part_ties(rows.where(is_tied), cuts, order, flag))
-        return marked.drop("_stratum", "_ticket")
+    strata = quartile_strata(rows, outcome)
+    records = [(number, *stratum, stratum.quota(share)) for number, stratum in enumerate(strata, start=1)]
+    return small_table(rows.sparkSession, records, STRATA_COLUMNS)
 
 
 def stratified_split(lottery: Lottery, outcome: str, share: float = HOLDOUT_SHARE) -> DataFrame:
@@ -113,11 +39,10 @@ def stratified_split(lottery: Lottery, outcome: str, share: float = HOLDOUT_SHAR
     return lottery.draw(1, outcome, share, "held_out").select(*lottery.columns, "held_out")
 
 
-def mark_warm(holdout: DataFrame, pool: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add ``flag``: whether each of the row's keys occurs in the pool, not necessarily in the same row."""
-    known = map_concurrently(pool.sparkSession, lambda key: key_set(pool, key, f"_known_{key}"), keys)
-    is_warm = F.expr(" AND ".join(f"`_known_{key}` IS NOT NULL" for key in keys))
-    return attach(holdout, *known).select(*holdout.columns, is_warm.alias(flag))
+def mark_cold_keys(holdout: DataFrame, pool: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``cold_<key>`` for each key, true if the pool lacks the row's value, and ``cold``, true if any is."""
+    all_rows = holdout.select(*keys, F.lit(True).alias("_held_out")).union(pool.select(*keys, F.lit(False)))
+    return _mark_cold(holdout, all_rows, "_held_out", keys)
 
 
 def warm_split(lottery: Lottery, outcome: str, keys: Sequence[str], share: float = HOLDOUT_SHARE) -> DataFrame:
@@ -125,9 +50,10 @@ def warm_split(lottery: Lottery, outcome: str, keys: Sequence[str], share: float
 
     A drawn row is 'validation' if each of its keys occurs among the undrawn rows. All others are 'pool'.
     """
-    undrawn, drawn = _guarded_draw(lottery, outcome, keys, share, "drawn")
-    subset = F.when(F.col("_warm"), "validation").otherwise("pool")
-    return undrawn.unionByName(drawn).select(*lottery.columns, "drawn", subset.alias("subset"))
+    rows = lottery.draw(1, outcome, share, "drawn").select(*lottery.columns, "drawn")
+    subset = F.when(F.col("cold"), "pool").otherwise("validation")
+    drawn = _mark_cold(rows.where("drawn"), rows, "drawn", keys).select(*rows.columns, subset.alias("subset"))
+    return rows.where("NOT drawn").withColumn("subset", F.lit("pool")).unionByName(drawn)
 
 
 def split_three_ways(
@@ -138,11 +64,12 @@ def split_three_ways(
     Validation is drawn as in :func:`warm_split`. Test is a second draw from the pool, with the pool's own
     strata and without a guard against cold starts.
     """
-    undrawn, drawn = _guarded_draw(lottery, outcome, keys, share, "drawn_first")
-    drawn = materialise(drawn).frame
-    pool = replace(lottery, rows=undrawn.unionByName(drawn.where("NOT _warm"))).draw(2, outcome, share, "_test")
-    sets = (pool.where("NOT _test"), pool.where("_test"), drawn.where("_warm"))
-    return {name: rows.select(*lottery.columns, "drawn_first") for name, rows in zip(SUBSETS, sets)}
+    rows = lottery.draw(1, outcome, share, "drawn_first")
+    drawn = materialise(_mark_cold(rows.where("drawn_first"), rows, "drawn_first", keys)).frame
+    pool = rows.where("NOT drawn_first").unionByName(drawn.where("cold").select(rows.columns))
+    pool = replace(lottery, rows=pool).draw(2, outcome, share, "_test")
+    sets = (pool.where("NOT _test"), pool.where("_test"), drawn.where("NOT cold"))
+    return {name: members.select(*lottery.columns, "drawn_first") for name, members in zip(SUBSETS, sets)}
 
 
 def hashed_subset(keys: Sequence[str], seed: int, share: float = HOLDOUT_SHARE) -> Column:
@@ -150,81 +77,17 @@ def hashed_subset(keys: Sequence[str], seed: int, share: float = HOLDOUT_SHARE)
 
     Exact quotas need all rows at once; this suits a stream, where no row may ever change its subset.
     """
-    position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 64 - TICKET_BITS) / 2**TICKET_BITS
+    position = hashed_ticket(F.lit(seed), *keys) / 2**TICKET_BITS
     training, test, validation = SUBSETS
     return F.when(position < share, validation).when(position < share + (1 - share) * share, test).otherwise(training)
 
 
-@dataclass(frozen=True)
-class _Cut:
-    """A stratum's tickets below ``low`` are drawn, and so are ``wanted`` of the ``size`` from ``low`` to ``high``."""
-
-    low: int = 0
-    high: int = 2**TICKET_BITS - 1
-    wanted: int | None = None
-    size: int = 0
-
-    @property
-    def is_settled(self) -> bool:
-        return self.wanted == self.size or self.low == self.high
-
-    def narrowed(self, ranges: list[Row], share: Fraction) -> "_Cut":
-        """The one of the counted ranges in which the quota runs out."""
-        wanted = math.ceil(share * sum(part.size for part in ranges)) if self.wanted is None else self.wanted
-        for part in sorted(ranges, key=lambda part: part.low):
-            if wanted <= part.size:
-                return _Cut(part.low, part.high, wanted, part.size)
-            wanted -= part.size
-        return _Cut(wanted=0)
-
-
-def _find_cuts(tickets: DataFrame, strata: int, share: Fraction) -> list[_Cut]:
-    """Each pass collects at most ``RANGES_PER_PASS`` counts per stratum; four passes settle 10^13 rows."""
-    cuts = [_Cut()] * strata
-    while unsettled := [index for index, cut in enumerate(cuts) if not cut.is_settled]:
-        low, high = _per_stratum([cut.low for cut in cuts]), _per_stratum([cut.high for cut in cuts])
-        width = _per_stratum([(cut.high - cut.low) // RANGES_PER_PASS + 1 for cut in cuts])
-        candidates = tickets.where(F.col("_stratum").isin(unsettled) & F.col("_ticket").between(low, high))
-        if sum(cuts[index].size for index in unsettled) > STORE_CANDIDATES_FROM:
-            tickets = candidates = materialise(candidates).frame
-        ranges = (
-            candidates.groupBy("_stratum", F.call_function("div", F.col("_ticket") - low, width).alias("_range"))
-            .agg(F.min("_ticket").alias("low"), F.max("_ticket").alias("high"), F.count("*").alias("size"))
-            .collect()
-        )
-        for index in unsettled:
-            cuts[index] = cuts[index].narrowed([part for part in ranges if part["_stratum"] == index], share)
-    return cuts
-
-
-def _part_ties(tied: DataFrame, cuts: list[_Cut], order: list[Column | str], flag: str) -> DataFrame:
-    """Draw only some of the rows that hold a stratum's last ticket. Copies are counted, not sorted."""
-    so_far = Window.partitionBy("_stratum").orderBy(*order)
-    counted = tied.groupBy(tied.columns).agg(F.count("*").alias("_copies"))
-    queued = counted.withColumn("_ahead", F.sum("_copies").over(so_far) - F.col("_copies"))
-    is_drawn = F.col("_ahead") + F.col("_copy") <= _per_stratum([cut.wanted for cut in cuts])
-    return materialise(repeat_rows(queued, "_copies", "_copy").select(*tied.columns, is_drawn.alias(flag))).frame
-
-
-def _guarded_draw(
-    lottery: Lottery, outcome: str, keys: Sequence[str], share: float, flag: str
-) -> tuple[DataFrame, DataFrame]:
-    """The undrawn and the drawn rows of the first draw; ``_warm`` marks the drawn rows that may stay drawn."""
-    marked = lottery.draw(1, outcome, share, flag)
-    undrawn = marked.where(~F.col(flag))
-    return undrawn.withColumn("_warm", F.lit(False)), mark_warm(marked.where(F.col(flag)), undrawn, keys, "_warm")
-
-
-def _per_stratum(values: list[int]) -> Column:
-    return F.get(array_of(f"{value}L" for value in values), "_stratum")
-
-
-def _ticket(draw: int) -> str:
-    return f"_ticket_{draw}"
-
-
-def _fraction(share: float) -> Fraction:
-    """The share as it was written: in binary floating point, a tenth of 30 would be rounded up to 4."""
-    if not 0 < share <= 1:
-        raise ValueError(f"the share must be above 0 and at most 1, not {share}")
-    return Fraction(share).limit_denominator(10**9)
+def _mark_cold(holdout: DataFrame, all_rows: DataFrame, held_out: str, keys: Sequence[str]) -> DataFrame:
+    """It looks up the cold keys, not the known ones: they are far fewer, so the join rarely needs a shuffle."""
+
+    def cold_keys(key: str) -> Lookup:
+        return Lookup.store(all_rows.groupBy(key).agg(F.every(held_out).alias(flags[key])).where(flags[key]), key)
+
+    flags = {key: f"cold_{key}" for key in keys}
+    marked = attach(holdout, *map_concurrently(holdout.sparkSession, cold_keys, keys))
+    return marked.fillna(False, list(flags.values())).withColumn("cold", F.expr(" OR ".join(flags.values())))

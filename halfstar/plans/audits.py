@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import release_year
 from halfstar.functions.stars import rating_fault
-from halfstar.operators.lookup import attach, key_set
+from halfstar.operators.splits import mark_cold_keys
 from halfstar.operators.summaries import labelled_union
-from halfstar.session import map_concurrently
 from halfstar.sources.tables import read_table, read_valid_ratings
 
 HOLDOUT_TABLES = ("probe_ratings", "quiz_ratings")
@@ -35,7 +34,9 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = pairs.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in counted))
 
     catalogue = read_table(spark, data_dir, "movies").select(
-        "movie_id", release_year().isNull().alias("lacks_year"), (F.coalesce("genres", F.lit("")) == "").alias("lacks_genres")
+        "movie_id",
+        release_year().isNull().alias("lacks_year"),
+        (F.coalesce("genres", F.lit("")) == "").alias("lacks_genres"),
     )
     counts = {name: _sum_where(name, F.lit(True)) for name in counted} | {
         "unlisted_movie": _sum_where("all_rows", F.isnull("lacks_year")),
@@ -50,29 +51,32 @@ def holdout_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hold-out table, how many rows the training ratings don't cover, and how many aren't independent.
 
     A row is *cold* if its movie or user is absent from training, *leaked* if training has the same user and
-    movie pair, and *shared* if the other hold-out has.
+    movie pair, and *shared* if the other hold-out has. The three tables meet in one aggregation per pair, so
+    repeated pairs never multiply as they would in a join.
     """
-    tables = {name: read_valid_ratings(spark, data_dir, name) for name in ("ratings", *HOLDOUT_TABLES)}
-    pairs = labelled_union(tables, "source").groupBy("user_id", "movie_id")
-    pairs = pairs.agg(*(F.count_if(F.col("source") == name).alias(name) for name in tables))
-    known = map_concurrently(spark, lambda key: key_set(tables["ratings"], key, f"has_{key}"), ("movie_id", "user_id"))
-    held_out = attach(pairs.where(F.greatest(*HOLDOUT_TABLES) > 0), *known)
+    ratings = read_valid_ratings(spark, data_dir)
+    holdouts = labelled_union({name: read_valid_ratings(spark, data_dir, name) for name in HOLDOUT_TABLES}, "holdout")
+    rows = mark_cold_keys(holdouts, ratings, ("movie_id", "user_id")).unionByName(ratings, allowMissingColumns=True)
+    pairs = rows.groupBy("user_id", "movie_id").agg(
+        *(F.count_if(F.col("holdout") == name).alias(name) for name in HOLDOUT_TABLES),
+        *(F.bool_or(flag).alias(flag) for flag in ("cold_movie_id", "cold_user_id", "cold")),
+        F.bool_or(F.isnull("holdout")).alias("in_training"),
+    )
 
     def findings(holdout: str, other: str) -> Column:
-        cold_movie, cold_user = F.isnull("has_movie_id"), F.isnull("has_user_id")
         conditions = {
             "reviews": F.lit(True),
-            "cold_movie_rows": cold_movie,
-            "cold_user_rows": cold_user,
-            "cold_rows": cold_movie | cold_user,
-            "leaked_rows": F.col("ratings") > 0,
+            "cold_movie_rows": F.col("cold_movie_id"),
+            "cold_user_rows": F.col("cold_user_id"),
+            "cold_rows": F.col("cold"),
+            "leaked_rows": F.col("in_training"),
             "shared_rows": F.col(other) > 0,
         }
         counts = (_sum_where(holdout, applies).alias(name) for name, applies in conditions.items())
         return F.struct(F.lit(holdout).alias("holdout"), *counts)
 
     both = F.array(findings(*HOLDOUT_TABLES), findings(*reversed(HOLDOUT_TABLES)))
-    return held_out.agg(both.alias("findings")).select(F.inline("findings"))
+    return pairs.agg(both.alias("findings")).select(F.inline("findings"))
 
 
 def _sum_where(column: str, condition: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.json import json_integer
 from halfstar.functions.sql import double
 from halfstar.models.converged import fit_jointly
-from halfstar.models.effects import EffectModel, Stage, fit_effects
+from halfstar.models.effects import EffectModel, Stage
+from halfstar.models.fitting import fit_effects
 from halfstar.models.ladder import DEFAULT_LAMBDA, FULL_MODEL, GENRE_MODEL, MOVIE_MODEL, USER_MODEL, fit_ladder
 from halfstar.operators.summaries import labelled_union
 from halfstar.plans.dimensions import TIME_DIMENSIONS

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators import splits
-from halfstar.operators.splits import HOLDOUT_SHARE, Lottery
+from halfstar.operators.lottery import Lottery
+from halfstar.operators.splits import HOLDOUT_SHARE
 from halfstar.operators.summaries import labelled_union
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import materialise
@@ -52,10 +53,11 @@ def return_cold_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes 'validation' and 'pool'; in the latter, ``subset`` tells the 'returned' rows from the rest.
     """
     ratings, quiz = read_valid_ratings(spark, data_dir), read_valid_ratings(spark, data_dir, "quiz_ratings")
-    marked = materialise(splits.mark_warm(quiz, ratings, WARM_KEYS, "warm")).frame
+    marked = materialise(splits.mark_cold_keys(quiz, ratings, WARM_KEYS)).frame
+    cold, warm = (marked.where(side).select(quiz.columns) for side in ("cold", "NOT cold"))
     tables = {
-        "pool": labelled_union({"pool": ratings, "returned": marked.where("NOT warm").drop("warm")}, "subset"),
-        "validation": marked.where("warm").drop("warm").withColumn("subset", F.lit("validation")),
+        "pool": labelled_union({"pool": ratings, "returned": cold}, "subset"),
+        "validation": warm.withColumn("subset", F.lit("validation")),
     }
     release = OutputFolder.for_job(spark, "return_cold_rows", output_dir).publish(tables)
     return release.table("pool").unionByName(release.table("validation"))

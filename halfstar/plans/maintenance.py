@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import is_valid_rating
-from halfstar.models.effects import fit_effects
+from halfstar.models.fitting import fit_effects
 from halfstar.models.ladder import DEFAULT_LAMBDA, MOVIE_AND_USER_STAGES
 from halfstar.operators.summaries import labelled_union, totals_by
 from halfstar.sources import delimited

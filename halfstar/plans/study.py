@@ -26,7 +26,8 @@ from halfstar.models import ladder
 from halfstar.models.ladder import LAMBDA_GRID, RMSE_GOAL
 from halfstar.models.storage import load_model, write_model
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.splits import HOLDOUT_SHARE, SUBSETS, Lottery, split_three_ways
+from halfstar.operators.lottery import Lottery
+from halfstar.operators.splits import HOLDOUT_SHARE, SUBSETS, split_three_ways
 from halfstar.operators.summaries import labelled_union, with_mean
 from halfstar.plans import dimensions
 from halfstar.plans.holdouts import WARM_KEYS

@@ -1,5 +1,6 @@
 """Creating a Spark session, reading its settings, and running independent jobs side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -21,6 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 MAX_CONCURRENT_JOBS = 8
+ROWS_PER_TASK = 1_000_000
 
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,6 +38,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks so many narrow rows deserve: enough for every core, and at most the session's shuffle partitions.
+
+    Spark can't merge the small partitions of a layout that later steps rely on, so they must not arise.
+    """
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK)))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item at once, so that small jobs don't leave the cluster idle.
 

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark can reach: HDFS, an object store or a local disk."""
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,13 @@ def listing(spark: SparkSession, pattern: str) -> list[FileInfo]:
     )
 
 
+def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match the pattern, in falling order. Each is fetched from the JVM only when it is asked for."""
+    file_system, location = locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)

@@ -2,9 +2,9 @@
 
 Each run of a job writes a new numbered release and marks it complete when every table is in place::
 
-    <output>/v000001/<table>/part-*.parquet
-    <output>/v000001/manifest.json      schemas, row counts and the job's notes
-    <output>/v000001/_COMPLETE
+    <output>/v00000001/<table>/part-*.parquet
+    <output>/v00000001/manifest.json      schemas, row counts and the job's notes
+    <output>/v00000001/_COMPLETE
 
 Readers take the newest complete release. A rerun therefore replaces the outputs without doubling rows, and
 a stopped run leaves the earlier release as it was. Nothing is overwritten or deleted, so how long old releases
@@ -13,7 +13,6 @@ stay is up to the folder's owner. One job at a time may write to a folder.
 
 import json
 import logging
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -30,6 +29,7 @@ log = logging.getLogger(__name__)
 
 MANIFEST = "manifest.json"
 COMPLETE_MARK = "_COMPLETE"
+NUMBER_DIGITS = 8
 EXPORT_OPTIONS = {
     "parquet": {},
     "orc": {},
@@ -96,7 +96,7 @@ class OutputFolder:
 
     def draft(self) -> Release:
         """Start a release. It is numbered after all others, so it never meets a stopped run's leftovers."""
-        path = self._release_path(max(self._numbers(), default=0) + 1)
+        path = self._release_path(next(self._numbers(), 0) + 1)
         files.make_folder(self.spark, path)
         return Release(self.spark, path)
 
@@ -110,7 +110,7 @@ class OutputFolder:
 
     def releases(self) -> Iterator[Release]:
         """The complete releases, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in self._numbers():
             path = self._release_path(number)
             if files.exists(self.spark, f"{path}/{COMPLETE_MARK}"):
                 yield Release(self.spark, path, **json.loads(files.read_text(self.spark, f"{path}/{MANIFEST}")))
@@ -125,12 +125,13 @@ class OutputFolder:
             raise FileNotFoundError(f"{self.path} holds no complete release")
         return release.table(name)
 
-    def _numbers(self) -> list[int]:
-        entries = files.listing(self.spark, files.literal_pattern(self.path))
-        return [int(entry.name[1:]) for entry in entries if re.fullmatch("v[0-9]{6,}", entry.name)]
+    def _numbers(self) -> Iterator[int]:
+        """The numbers of all releases, complete or not, highest first."""
+        pattern = f"{files.literal_pattern(self.path)}/v{'[0-9]' * NUMBER_DIGITS}"
+        return (int(name[1:]) for name in files.names_from_last(self.spark, pattern))
 
     def _release_path(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
+        return f"{self.path}/v{number:0{NUMBER_DIGITS}d}"
 
 
 def export(frame: DataFrame, path: str, file_format: str = "parquet") -> None:

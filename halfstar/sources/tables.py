@@ -6,8 +6,11 @@ inferred, so opening a table costs no Spark job.
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from halfstar.functions.stars import is_valid_rating
 
@@ -59,9 +62,13 @@ def read_ratings_and_movies(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:
-    """A handful of computed values, such as a fit's coefficients, as a one-partition table of literals."""
-    records = F.array([F.struct([F.lit(value) for value in row]) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{schema_text(columns)}>>")))
+    """A few computed values, such as a fit's coefficients, as a table in one partition.
+
+    Handed over through Arrow they become part of the plan, so reading them starts no Python worker.
+    """
+    schema = StructType.fromDDL(schema_text(columns))
+    table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def conform(frame: DataFrame, columns: Mapping[str, str], **source_names: str) -> DataFrame:

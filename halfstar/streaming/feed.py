@@ -4,11 +4,15 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.functions.stars import is_valid_rating, rating_fault
 from halfstar.sources import files
 from halfstar.sources.incremental import INITIAL_LOAD, IncrementalTables
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import FEED_COLUMNS, schema_text, table_path
 
 # Every event id is remembered for good, which is more than a heap holds. A session's own choices come first.
@@ -45,7 +49,22 @@ def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each event once. There is no watermark, because a redelivery may come after any delay."""
-    return feed.dropDuplicates(["event_id"])
+    return without_nearby_copies(feed).dropDuplicates(["event_id"])
+
+
+def without_nearby_copies(feed: DataFrame) -> DataFrame:
+    """Drop the copies of an event that lie in the same Arrow batch, before any shuffle.
+
+    On a stream, ``dropDuplicates`` has no such step of its own: a sender stuck in a retry loop would have every
+    one of its copies shuffled to the one task that remembers the event.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(first_of_each, feed.schema)
 
 
 def valid_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -66,7 +85,6 @@ def run_stream(
     The stream's checkpoint lies in the target's folder. After a stop, Spark offers the unfinished batch again
     under the same number, and the target takes it only if it hasn't got it yet.
     """
-    spark = events.sparkSession
 
     def store(batch: DataFrame, number: int) -> None:
         batch.persist()
@@ -77,16 +95,29 @@ def run_stream(
         finally:
             batch.unpersist()
 
+    _run(events.writeStream.foreachBatch(store), target.folder, pace)
+    if target.last_batch() is None:
+        target.add(INITIAL_LOAD, tables_of(events.sparkSession.createDataFrame([], events.schema)))
+
+
+def append_by(events: DataFrame, column: str, folder: OutputFolder, pace: Pace) -> DataFrame:
+    """Append the events to ``<folder>/ratings``, in one subfolder per value of ``column``, and return that table.
+
+    Spark's file sink lists each batch's files in a log, so Spark never reads those of an unfinished batch.
+    """
+    path = f"{folder.path}/ratings"
+    _run(events.writeStream.format("parquet").partitionBy(column).option("path", path), folder, pace)
+    return events.sparkSession.read.schema(events.schema).parquet(files.literal_pattern(path))
+
+
+def _run(writer: DataStreamWriter, folder: OutputFolder, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = events.writeStream.foreachBatch(store).trigger(**trigger)
-    with _defaults(spark, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{target.folder.path}/_stream").start()
+    with _defaults(folder.spark, STATE_SETTINGS):
+        query = writer.trigger(**trigger).option("checkpointLocation", f"{folder.path}/_stream").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if target.last_batch() is None:
-        target.add(INITIAL_LOAD, tables_of(spark.createDataFrame([], events.schema)))
 
 
 @contextmanager

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models.effects import Stage, fit_effects
+from halfstar.models.effects import Stage
 from halfstar.models.evaluation import refine_lambda
+from halfstar.models.fitting import fit_effects
 from halfstar.models.ladder import LAMBDA_GRID, MOVIE_AND_USER_STAGES, STAGES, fit_movies_and_users
 from halfstar.models.storage import IncompleteModelError, load_model, write_model
 from halfstar.plans import scoring, tuning

@@ -32,7 +32,9 @@ def test_ranks_equal_those_of_a_single_window(spark, many_ranges):
 @pytest.mark.parametrize("values", [[4.0], [1.0, 2.0], [0.5, 4.0, 4.0, 4.0, 5.0, 5.0], np.sin(np.arange(2_502) // 2)])
 def test_quantiles_are_exact_for_few_and_many_values(spark, many_ranges, values):
     rows = spark.createDataFrame([(float(value),) for value in values] + [(None,)], "score double")
-    assert exact_quantiles(rows, "score", SHARES) == pytest.approx(np.quantile(values, SHARES), abs=1e-12)
+    quantiles, counts = zip(*exact_quantiles(rows, "score", SHARES))
+    assert quantiles == pytest.approx(np.quantile(values, SHARES), abs=1e-12)
+    assert list(counts) == [sum(value <= quantile for value in values) for quantile in quantiles]
 
 
 def test_no_values_have_no_quantiles(spark):

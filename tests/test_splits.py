@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import splits
-from halfstar.operators.splits import Lottery, strata_table, stratified_split
+from halfstar.operators import lottery, splits
+from halfstar.operators.lottery import Lottery
+from halfstar.operators.splits import strata_table, stratified_split
 from halfstar.plans import holdouts
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import RATING_COLUMNS, read_valid_ratings
@@ -54,9 +55,10 @@ def test_a_cut_through_copies_takes_the_lower_rating_first(spark):
     assert bag(drawn.where("held_out").select("rating")) == {(1.0,): 3, (2.0,): 2, (3.0,): 6, (5.0,): 1}
 
 
-def test_narrowing_over_many_passes_finds_the_smallest_digests(spark, monkeypatch):
-    monkeypatch.setattr(splits, "RANGES_PER_PASS", 6)
-    monkeypatch.setattr(splits, "STORE_CANDIDATES_FROM", 100)
+@pytest.mark.parametrize("expected_within", [5, 0], ids=["cut where expected", "cut elsewhere"])
+def test_narrowing_over_many_passes_finds_the_smallest_digests(spark, monkeypatch, expected_within):
+    monkeypatch.setattr(lottery, "RANGES_PER_PASS", 6)
+    monkeypatch.setattr(lottery, "EXPECTED_WITHIN", expected_within)
     rows = spark.range(3_000).withColumn("rating", F.lit(4.0))
     drawn = stratified_split(Lottery.by_digest(rows, ["id"], draws=1), "rating", share=0.07).where("held_out")
     expected = sorted(range(3_000), key=lambda number: hashlib.md5(f"1|{number}".encode()).hexdigest())[:210]
@@ -70,6 +72,12 @@ def test_strata_between_interpolated_quartiles_may_be_empty(spark):
     assert set(bag(stratified_split(Lottery.seeded(rows, 1, draws=1), "rating"))) == {(1.0, True), (5.0, True)}
 
 
+def test_rows_without_an_outcome_are_kept_but_never_drawn(spark):
+    rows = spark.range(40).selectExpr("id", "if(id < 10, 3D, NULL) AS rating")
+    drawn = stratified_split(Lottery.seeded(rows, 1, draws=1), "rating", share=1)
+    assert bag(drawn.drop("id")) == {(3.0, True): 10, (None, False): 30}
+
+
 def test_equal_ratings_form_one_stratum(spark):
     assert set(bag(strata_table(spark.range(30).selectExpr("3D AS rating"), "rating"))) == {(1, 3.0, 3.0, 30, 3)}
 

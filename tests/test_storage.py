@@ -40,7 +40,7 @@ def test_a_stopped_run_is_never_read(spark, tmp_path):
     with pytest.raises(Exception, match="stopped on purpose"):
         folder.publish({"numbers": spark.range(9), "more": failing_table(spark)})
     assert folder.table("numbers").count() == 3
-    assert folder.publish({"numbers": spark.range(4)}).path.endswith("v000003")
+    assert folder.publish({"numbers": spark.range(4)}).path.endswith("v00000003")
 
 
 def test_a_folder_without_releases_has_no_tables(spark, tmp_path):
@@ -70,4 +70,4 @@ def test_increments_merge_once_and_are_compacted(spark, tmp_path):
         tables.add(batch, {"counts": rows, "log": rows})
     assert bag(tables.table("counts")) == dict.fromkeys([(0, 1), (1, 2), (2, 2), (3, 2), (4, 2), (5, 1)], 1)
     assert tables.table("log").count() == 10
-    assert {path.split("/")[-3] for path in tables.table("counts").inputFiles()} == {"v000004", "v000005"}
+    assert {path.split("/")[-3] for path in tables.table("counts").inputFiles()} == {"v00000004", "v00000005"}

@@ -8,7 +8,7 @@ from halfstar.plans.common_sql import FEED_EVENTS
 from halfstar.sources.incremental import IncrementalTables
 from halfstar.sources.outputs import OutputFolder, Release
 from halfstar.streaming import jobs, jobs_sql
-from halfstar.streaming.feed import STATE_SETTINGS, Pace
+from halfstar.streaming.feed import STATE_SETTINGS, Pace, without_nearby_copies
 from tests.odd_data import odd_tables
 from tests.support import SCALE, add_rows, assert_matches_sql, bag, write_tables
 
@@ -98,6 +98,15 @@ def test_subsets_do_not_depend_on_how_the_feed_arrives(spark, odd_dir, tmp_path)
     routed = run_as_the_feed_arrives(spark, jobs.stream_split_assignment, tmp_path)
     assert_matches_sql(routed.drop("subset"), f"SELECT * EXCLUDE (received_at) FROM {FEED_EVENTS}", odd_dir)
     assert bag(routed) == bag(jobs.stream_split_assignment(spark, odd_dir))
+    folders = {folder.name for folder in (tmp_path / "out" / "ratings").glob("subset=*")}
+    assert folders == {"subset=training", "subset=test", "subset=validation"}
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    feed = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS event_id")
+    thinned = without_nearby_copies(feed)
+    assert thinned.where("event_id = -1").count() < 20
+    assert thinned.distinct().count() == feed.distinct().count()
 
 
 def test_pairs_stay_together_and_fall_in_the_studys_shares(spark, tmp_path):
