@@ -62,6 +62,31 @@ def mark_best(curves: DataFrame, *by: str) -> DataFrame:
     return curves.withColumn("_lowest", is_lowest).withColumn("is_best", is_best).drop("_lowest")
 
 
+def paired_gains(errors: DataFrame, pairs: Sequence[tuple[str, str]], cluster: str) -> DataFrame:
+    """Per ``pair`` of error columns, counted from 0: the ``gain`` in RMSE from first to second, and its ``std_error``.
+
+    Two models err alike on most rows, so the difference is taken row by row and is known far better than either
+    RMSE. Rows of one ``cluster``, such as one user's, aren't independent; the standard error is therefore taken
+    from the clusters' sums, and is null if there is only one cluster.
+    """
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    clusters = errors.groupBy(cluster).agg(
+        F.count("*").cast("double").alias("_rows"), *(F.sum(F.col(name) * F.col(name)).alias(name) for name in columns)
+    )
+    rows, all_rows, count = F.col("_rows"), F.sum("_rows"), F.count("*")
+
+    def compare(before: str, after: str) -> Column:
+        drop = F.col(before) - F.col(after)
+        mean_drop = F.sum(drop) / all_rows
+        scatter = F.sum(drop * drop) - 2 * mean_drop * F.sum(drop * rows) + mean_drop * mean_drop * F.sum(rows * rows)
+        drop_error = F.sqrt(F.greatest(scatter, F.lit(0.0)) * F.try_divide(count, count - 1)) / all_rows
+        first, second = (F.sqrt(F.sum(name) / all_rows) for name in (before, after))
+        return F.struct((first - second).alias("gain"), F.try_divide(drop_error, first + second).alias("std_error"))
+
+    results = clusters.agg(F.array([compare(*pair) for pair in pairs]).alias("results"))
+    return results.select(F.posexplode("results").alias("pair", "result")).select("pair", "result.*")
+
+
 class RefinedLambda(NamedTuple):
     grid_lambda: float
     grid_rmse: float | None
@@ -69,7 +94,9 @@ class RefinedLambda(NamedTuple):
     rmse: float | None
 
 
-def refine_lambda(errors_at: Callable[[list[float]], Mapping[float, float | None]], grid: Sequence[float]) -> RefinedLambda:
+def refine_lambda(
+    errors_at: Callable[[list[float]], Mapping[float, float | None]], grid: Sequence[float]
+) -> RefinedLambda:
     """Search between and beyond a grid for a lambda that beats its neighbours ``LAMBDA_RESOLUTION`` away.
 
     A fit costs about the same for one lambda as for many, so each call of ``errors_at`` tries a whole batch:

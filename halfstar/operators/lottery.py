@@ -7,7 +7,7 @@ tickets in narrow ranges around the place where it is expected; after that, draw
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -58,7 +58,10 @@ def hashed_ticket(*values: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Lottery:
-    """Stored rows that hold one ticket per draw. ``tie_breaks`` orders, per draw, rows with the same ticket."""
+    """Rows that hold one ticket per draw besides their own ``columns``.
+
+    ``tie_breaks`` orders, per draw, rows with the same ticket.
+    """
 
     rows: DataFrame
     columns: tuple[str, ...]
@@ -69,8 +72,8 @@ class Lottery:
         """Tickets hashed from the seed and the whole row. Each copy of a repeated row has its own."""
         numbers = range(1, draws + 1)
         tickets = {_ticket(draw): hashed_ticket(F.lit(seed), F.lit(draw), "_copy", *rows.columns) for draw in numbers}
-        stored = materialise(number_copies(rows, "_copy").withColumns(tickets).drop("_copy")).frame
-        return cls(stored, tuple(rows.columns), {draw: [] for draw in numbers})
+        ticketed = number_copies(rows, "_copy").withColumns(tickets).drop("_copy")
+        return cls(ticketed, tuple(rows.columns), {draw: [] for draw in numbers})
 
     @classmethod
     def by_digest(cls, rows: DataFrame, keys: Sequence[str], draws: int) -> "Lottery":
@@ -80,8 +83,14 @@ class Lottery:
             _ticket(draw): F.conv(F.substring(digest, 1, TICKET_BITS // 4), 16, 10).cast("bigint")
             for draw, digest in digests.items()
         }
-        stored = materialise(rows.withColumns(tickets)).frame
-        return cls(stored, tuple(rows.columns), {draw: [digest] for draw, digest in digests.items()})
+        return cls(rows.withColumns(tickets), tuple(rows.columns), {draw: [digest] for draw, digest in digests.items()})
+
+    def stored(self, table: DataFrame | None = None) -> "Lottery":
+        """The same lottery read from a table, so that a draw's several scans don't work the tickets out again.
+
+        :param table: ``rows``, if the caller has written them already.
+        """
+        return replace(self, rows=materialise(self.rows).frame if table is None else table)
 
     def draw(self, number: int, outcome: str, share: float, flag: str) -> DataFrame:
         """All rows, tickets included, with ``flag`` true on exactly ``share`` of each stratum, rounded up.

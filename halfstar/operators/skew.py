@@ -1,6 +1,7 @@
 """Spreading hot keys and large groups of copies over many tasks."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,9 +76,21 @@ class HotKeys:
         """Shuffle rows so that an ordinary key lies in one partition and a hot key in several."""
         return self.salt(rows).repartition(self.tasks, self.key, *self.salt_columns)
 
+    def aggregate(self, rows: DataFrame, per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run an aggregation by the key whose partial results are wider than a usual key's rows.
+
+        Ordinary keys therefore have their rows shuffled, and only hot keys are summed up before their shuffle.
+        """
+        if self.spreads is None:
+            return per_key(rows.repartition(self.tasks, self.key))
+        ordinary = self._join_spreads(rows, "left_anti").repartition(self.tasks, self.key)
+        return per_key(ordinary).unionByName(per_key(self._join_spreads(rows, "left_semi")))
+
     def _with_salts(self, frame: DataFrame) -> DataFrame:
-        joined = frame.join(F.broadcast(self.spreads), F.col(self.key).eqNullSafe(F.col("_hot")), "left")
-        return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot")
+        return self._join_spreads(frame, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot")
+
+    def _join_spreads(self, frame: DataFrame, how: str) -> DataFrame:
+        return frame.join(F.broadcast(self.spreads), F.col(self.key).eqNullSafe(F.col("_hot")), how)
 
 
 def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:

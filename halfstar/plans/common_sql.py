@@ -6,6 +6,8 @@ between the two means something. They expect each table as a view of the same na
 
 ON_SCALE = "rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)"
 RELEASE_YEAR = "try_cast(regexp_extract(title, '(?s)([0-9]{4}).$', 1) AS INTEGER)"
+SERIES = r"""if(regexp_matches(title, ' \([0-9]{4}\)$'),
+    regexp_replace(split_part(left(title, -7), ': ', 1), ' ([2-9]|II|III|IV)$', ''), NULL)"""
 REVIEW_TIME = "make_timestamp(rated_at * 1000000)"
 EACH_GENRE = "unnest(coalesce(string_split(genres, '|'), [NULL]))"
 GRID = "list_transform(range(25), lambda step: step / 4)"

@@ -4,7 +4,10 @@ from halfstar.plans.common_sql import (
     DESCRIBED_PROBE,
     DESCRIBED_RATINGS,
     EACH_GENRE,
+    MODEL_DEPTHS,
+    PROBE,
     RATINGS,
+    SERIES,
     fitted,
     prediction,
     scored,
@@ -15,10 +18,30 @@ _ERRORS = f"""
     {fitted(RATINGS, "[0, 5]", 2)},
     errors AS (SELECT *, rating - {prediction(2)} AS error FROM {scored(DESCRIBED_PROBE, "[0, 5]", 2)})"""
 
+
+def _support_from(side: str) -> str:
+    return f"coalesce(CAST(pow(2, floor(log2({side}_reviews + 0.5))) AS BIGINT), 0) AS support_from"
+
+
+def _gain(model: int, compared_with: str, rival: int, rival_lambda: int) -> str:
+    before, after = (f"sum(pow(rating - {prediction(MODEL_DEPTHS[number])}, 2))" for number in (rival, model))
+    return f"""
+        SELECT {model} AS model, '{compared_with}' AS compared_with,
+               sqrt(sum(before) / sum(n)) - sqrt(sum(after) / sum(n)) AS gain,
+               sqrt(count(*) * var_samp(before - after - n * mean_drop)) / sum(n)
+                   / (sqrt(sum(before) / sum(n)) + sqrt(sum(after) / sum(n))) AS std_error,
+               gain > 1.96 * std_error AS is_clear
+        FROM (
+            SELECT *, sum(before - after) OVER () / sum(n) OVER () AS mean_drop
+            FROM (
+                SELECT count(*) FILTER (lam = 5) AS n, {before} FILTER (lam = {rival_lambda}) AS before,
+                       {after} FILTER (lam = 5) AS after
+                FROM probe GROUP BY user_id))"""
+
+
 ERRORS_BY_SUPPORT = f"WITH {_ERRORS} " + union_all(
     f"""
-    SELECT '{side}' AS dimension,
-           coalesce(CAST(pow(2, floor(log2({side}_reviews + 0.5))) AS BIGINT), 0) AS support_from,
+    SELECT '{side}' AS dimension, {_support_from(side)},
            count(*) FILTER (lam = 0) AS reviews,
            sqrt(avg(error * error) FILTER (lam = 0)) AS rmse_plain,
            sqrt(avg(error * error) FILTER (lam = 5)) AS rmse_shrunk
@@ -60,3 +83,34 @@ YEARLY_BACKTEST = f"""
     FROM dated JOIN overall USING (review_year)
          LEFT JOIN movie_fit USING (review_year, movie_id) LEFT JOIN user_fit USING (review_year, user_id)
     GROUP BY review_year, training_rows"""
+
+GAIN_SIGNIFICANCE = f"""
+    WITH {fitted(DESCRIBED_RATINGS, "[0, 5]", 7)},
+    probe AS MATERIALIZED {scored(DESCRIBED_PROBE, "[0, 5]", 7)}
+    {union_all(_gain(model, "previous_model", model - 1, 5) for model in range(2, 6))}
+    UNION ALL
+    {union_all(_gain(model, "unregularised", model, 0) for model in range(2, 6))}"""
+
+SERIES_EFFECT_GAIN = f"""
+    WITH {fitted(RATINGS, "[5]", 2)},
+    parts AS (
+        SELECT movie_id, {SERIES} AS series FROM movies WHERE series IS NOT NULL
+        QUALIFY count(*) OVER (PARTITION BY series) > 1),
+    by_series AS (
+        SELECT *, sum(residual) OVER same / (count(*) OVER same + 5) AS of_series
+        FROM left_0 LEFT JOIN parts USING (movie_id) WINDOW same AS (PARTITION BY series)),
+    by_movie AS (
+        SELECT *, sum(residual - of_series) OVER same / (count(*) OVER same + 5) AS of_movie
+        FROM by_series WINDOW same AS (PARTITION BY movie_id)),
+    by_user AS (
+        SELECT *, sum(residual - of_series - of_movie) OVER same / (count(*) OVER same + 5) AS of_user
+        FROM by_movie WINDOW same AS (PARTITION BY user_id))
+    SELECT parts.series IS NOT NULL AS in_series, {_support_from("movie")}, count(*) AS reviews,
+           sqrt(avg(pow(rating - mu - coalesce(movie_effect, 0) - coalesce(user_effect, 0), 2))) AS rmse_without_series,
+           sqrt(avg(pow(rating - mu - coalesce(of_series, 0) - coalesce(of_movie, 0) - coalesce(of_user, 0), 2)))
+               AS rmse_with_series
+    FROM {scored(PROBE, "[5]", 2)} LEFT JOIN parts USING (movie_id)
+         LEFT JOIN (SELECT DISTINCT movie_id, of_movie FROM by_movie) USING (movie_id)
+         LEFT JOIN (SELECT DISTINCT user_id, of_user FROM by_user) USING (user_id)
+         LEFT JOIN (SELECT DISTINCT series, of_series FROM by_series) s ON s.series IS NOT DISTINCT FROM parts.series
+    GROUP BY in_series, support_from"""

@@ -17,6 +17,7 @@ from halfstar.models.fitting import fit_effects
 from halfstar.models.ladder import DEFAULT_LAMBDA, FULL_MODEL, GENRE_MODEL, MOVIE_MODEL, USER_MODEL, fit_ladder
 from halfstar.operators.summaries import labelled_union
 from halfstar.plans.dimensions import TIME_DIMENSIONS
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import materialise
 from halfstar.sources.tables import read_ratings_and_movies, read_table, read_valid_ratings
 
@@ -44,16 +45,22 @@ def time_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA
     return model.stacked_effects(TIME_DIMENSIONS, "period", "int", effect_plain=0, effect_shrunk=lam)
 
 
-def converged_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+def converged_effects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAMBDA
+) -> DataFrame:
     """Each movie's and user's ``level`` (mean plus effect) from a joint fit, in which neither side goes first.
 
-    The iterations used and whether the fit settled are logged.
+    Writes 'levels'. The manifest reports the iterations used, whether the fit settled, and its error bound.
     """
     fit = fit_jointly(read_valid_ratings(spark, data_dir), lam)
-    message = "joint fit: %d iterations, settled: %s, every effect within %.2g stars"
-    log.log(logging.INFO if fit.settled else logging.WARNING, message, fit.iterations, fit.settled, fit.error_bound)
-    sides = {"movie": fit.movies.withColumnRenamed("movie_id", "id"), "user": fit.users.withColumnRenamed("user_id", "id")}
-    return labelled_union(sides, "stage").selectExpr("stage", "id", "reviews", f"{double(fit.mean)} + effect AS level")
+    if not fit.settled:
+        log.warning("the joint fit didn't settle: an effect may be off by %.2g stars", fit.error_bound)
+    movies, users = fit.movies.withColumnRenamed("movie_id", "id"), fit.users.withColumnRenamed("user_id", "id")
+    levels = labelled_union({"movie": movies, "user": users}, "stage")
+    levels = levels.selectExpr("stage", "id", "reviews", f"{double(fit.mean)} + effect AS level")
+    report = {"mu": fit.mean, "iterations": fit.iterations, "settled": fit.settled, "error_bound": fit.error_bound}
+    folder = OutputFolder.for_job(spark, "converged_effects", output_dir)
+    return folder.publish({"levels": levels}, **report).table("levels")
 
 
 def effects_of_any_table(
@@ -69,12 +76,18 @@ def effects_of_any_table(
     finite = rows.where(F.abs(value) < float("inf"))
     scored = finite.select(value.alias("score"), *(keys[stage.name].alias(stage.key) for stage in stages))
     model = fit_effects(materialise(scored).frame, stages, [lam], score="score")
-    return model.stacked_effects(list(keys), "stage_key", "string", effect=lam).withColumnRenamed("reviews", "row_count")
+    effects = model.stacked_effects(list(keys), "stage_key", "string", effect=lam)
+    return effects.withColumnRenamed("reviews", "row_count")
 
 
 def event_effect_model(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """The effects of item, user, event type and hour on the value of the events in an activity log."""
-    keys = {"item": json_integer("props", "k"), "user": F.col("user_id"), "type": F.col("event_type"), "hour": F.hour("ts")}
+    keys = {
+        "item": json_integer("props", "k"),
+        "user": F.col("user_id"),
+        "type": F.col("event_type"),
+        "hour": F.hour("ts"),
+    }
     return effects_of_any_table(read_table(spark, data_dir, "events"), "value", keys, lam, few_valued=("type", "hour"))
 
 

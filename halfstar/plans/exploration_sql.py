@@ -1,6 +1,6 @@
 """What the jobs of :mod:`halfstar.plans.exploration` return, in DuckDB SQL."""
 
-from halfstar.plans.common_sql import DESCRIBED_RATINGS, EACH_GENRE, RATINGS, STAGE_KEYS, union_all
+from halfstar.plans.common_sql import DESCRIBED_RATINGS, EACH_GENRE, RATINGS, SERIES, STAGE_KEYS, union_all
 
 _STATS = "count(*) AS reviews, avg(rating) AS mean_rating"
 _BY_GENRE = f"(SELECT *, {EACH_GENRE} AS genre FROM {DESCRIBED_RATINGS})"
@@ -47,10 +47,8 @@ SHRUNKEN_MOVIE_RANKING = f"""
                (sum(rating) + 5 * (SELECT avg(rating) FROM {RATINGS})) / (count(*) + 5) AS shrunk_rating
         FROM {DESCRIBED_RATINGS} GROUP BY movie_id, title)"""
 
-SEQUEL_RATINGS = rf"""
-    WITH in_series AS (
-        SELECT *, regexp_replace(split_part(left(title, -7), ': ', 1), ' ([2-9]|II|III|IV)$', '') AS series
-        FROM {DESCRIBED_RATINGS} WHERE regexp_matches(title, ' \([0-9]{{4}}\)$')),
+SEQUEL_RATINGS = f"""
+    WITH in_series AS (SELECT *, {SERIES} AS series FROM {DESCRIBED_RATINGS} WHERE series IS NOT NULL),
     opened AS (
         SELECT *, first_value(movie_id) OVER (PARTITION BY series ORDER BY release_year, movie_id) AS first_movie_id
         FROM in_series)

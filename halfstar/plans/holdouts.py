@@ -22,13 +22,12 @@ def rating_strata(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHA
 
 def stratified_holdout(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
     """Every rating, with ``held_out`` true on exactly a tenth of each stratum, which keeps the distribution."""
-    return splits.stratified_split(Lottery.seeded(read_valid_ratings(spark, data_dir), seed, draws=1), "rating", share)
+    return splits.stratified_split(_lottery(spark, data_dir, seed, draws=1), "rating", share)
 
 
 def warm_holdout(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
     """A stratified validation draw that gives back to the pool each row whose user or movie would be unknown."""
-    lottery = Lottery.seeded(read_valid_ratings(spark, data_dir), seed, draws=1)
-    return splits.warm_split(lottery, "rating", WARM_KEYS, share)
+    return splits.warm_split(_lottery(spark, data_dir, seed, draws=1), "rating", WARM_KEYS, share)
 
 
 def three_way_split(
@@ -38,8 +37,7 @@ def three_way_split(
 
     The manifest gives each set's size, and how many of its rows were ``given_back`` from the validation draw.
     """
-    lottery = Lottery.seeded(read_valid_ratings(spark, data_dir), seed, draws=2)
-    sets = splits.split_three_ways(lottery, "rating", WARM_KEYS, share)
+    sets = splits.split_three_ways(_lottery(spark, data_dir, seed, draws=2), "rating", WARM_KEYS, share)
     metrics = {name: {"given_back": F.count_if("drawn_first")} for name in ("training", "test")}
     release = OutputFolder.for_job(spark, "three_way_split", output_dir).draft()
     release.write(sets, metrics)
@@ -61,3 +59,7 @@ def return_cold_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     }
     release = OutputFolder.for_job(spark, "return_cold_rows", output_dir).publish(tables)
     return release.table("pool").unionByName(release.table("validation"))
+
+
+def _lottery(spark: SparkSession, data_dir: str, seed: int, draws: int) -> Lottery:
+    return Lottery.seeded(read_valid_ratings(spark, data_dir), seed, draws).stored()

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import utc_year
 from halfstar.plans.features import per_single_genre
+from halfstar.session import unless_set
+from halfstar.sources.scratch import materialise
 from halfstar.sources.tables import read_ratings_and_movies
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% would be six of them.
 SKETCH_BITS = 14
+# A task holds one sketch per genre and year. Beyond 128 of them Spark would by default sort the rows instead.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +39,13 @@ def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     years = rows.groupBy("genre", utc_year(F.col("rated_at")).alias("year"))
     years = years.agg(F.count("*").alias("reviews"), _sketch("user_id").alias("sketch"))
     periods = F.array(F.coalesce(F.col("year").cast("string"), F.lit("unknown")), F.lit("all"))
-    return (
+    reach = (
         years.withColumn("period", F.explode(periods))
         .groupBy("genre", "period")
         .agg(F.sum("reviews").alias("reviews"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
     )
+    with unless_set(spark, MANY_SKETCHES):
+        return materialise(reach).frame
 
 
 def _sketch(*columns: str) -> Column:

@@ -2,9 +2,10 @@
 
 Each stage publishes releases in its own subfolder of the output folder:
 
-    delivery    the parsed ratings, the catalogue and the quarantined lines
+    delivery    the parsed ratings with their tickets for the two draws, the catalogue and the quarantined lines
     sets        training, test and validation, with titles and genres
-    report      the data sets behind the exploratory figures
+    report      counts and means along every dimension, the profile, and the best and worst movies and genres
+    figures     everything that the exploratory figures show, trend lines and bands included
     tuning      the tuning curves, the test board and the models at their tuned lambdas
     validation  the validation board and the best model
 
@@ -17,7 +18,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from halfstar.operators.lottery import Lottery
 from halfstar.operators.splits import HOLDOUT_SHARE, SUBSETS, split_three_ways
 from halfstar.operators.summaries import labelled_union, with_mean
 from halfstar.plans import dimensions
+from halfstar.plans.figures import figure_layers
 from halfstar.plans.holdouts import WARM_KEYS
 from halfstar.plans.ingest import delivery_paths, parse_delivery
 from halfstar.session import map_concurrently
@@ -43,6 +45,11 @@ log = logging.getLogger(__name__)
 DIGEST_KEYS = ("user_id", "movie_id", "rated_at")
 REPORT_DIMENSIONS = ("rating", "movie", "user", "genre", *dimensions.TIME_DIMENSIONS)
 REPORT_MOVIES, REPORT_GENRES = 5, 10
+MEASURES = ("reviews", "mean_rating")
+# The sets that may be looked at before the final comparison.
+POOL = ("training", "test")
+# Small enough for a sum over 10^14 rows to fit in 64 bits.
+CHECKSUM_MODULUS = 65_521
 
 
 class SplitCheckError(Exception):
@@ -62,9 +69,8 @@ class Study:
 
     @cached_property
     def delivery(self) -> Release:
-        spark, paths = self.folder.spark, (self.ratings_path, self.movies_path)
-        inputs = [(path, files.listing(spark, path)) for path in paths]
-        return self._stage("delivery", inputs, lambda release: release.write(parse_delivery(spark, *paths)))
+        inputs = [(path, files.listing(self.folder.spark, path)) for path in (self.ratings_path, self.movies_path)]
+        return self._stage("delivery", inputs, self._write_delivery)
 
     @cached_property
     def sets(self) -> Release:
@@ -77,6 +83,11 @@ class Study:
         self._write_report(release)
         return release.commit()
 
+    @cached_property
+    def figures(self) -> Release:
+        """Written anew by every run, like the report."""
+        return self.folder.subfolder("figures").publish({"figures": figure_layers(self._pool_totals)})
+
     @cached_property
     def tuning(self) -> Release:
         return self._stage("tuning", [self.sets.notes["made_from"], list(self.grid)], self._write_tuning)
@@ -95,55 +106,74 @@ class Study:
         write(release)
         return release.commit(made_from=made_from)
 
+    def _ratings(self, *subsets: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, (self.sets.table(name).select(*RATING_COLUMNS) for name in subsets))
+
+    @property
+    def _catalogue(self) -> DataFrame:
+        return self.delivery.table("catalogue")
+
+    @cached_property
+    def _pool_totals(self) -> DataFrame:
+        """The totals that report and figures share. Hours come from training alone, all else from the pool."""
+        hours = dimensions.dimension_totals(self._ratings("training"), None, ["review_hour"])
+        others = [name for name in (*REPORT_DIMENSIONS, "genres") if name != "review_hour"]
+        totals = dimensions.dimension_totals(self._ratings(*POOL), self._catalogue, others)
+        return materialise(totals.unionByName(hours)).frame
+
+    def _write_delivery(self, release: Release) -> None:
+        tables = parse_delivery(release.spark, self.ratings_path, self.movies_path)
+        release.write({**tables, "ratings": _lottery(tables["ratings"]).rows})
+
     def _write_sets(self, release: Release) -> None:
-        ratings = self.delivery.table("ratings")
-        sets = split_three_ways(Lottery.by_digest(ratings, DIGEST_KEYS, draws=2), "rating", WARM_KEYS, self.share)
-        catalogue = Lookup.measure(self.delivery.table("catalogue"), "movie_id")
+        ticketed = self.delivery.table("ratings")
+        ratings = ticketed.select(*RATING_COLUMNS)
+        sets = split_three_ways(_lottery(ratings).stored(ticketed), "rating", WARM_KEYS, self.share)
+        catalogue = Lookup.measure(self._catalogue, "movie_id")
         release.write({name: attach(rows.drop("drawn_first"), catalogue) for name, rows in sets.items()})
         check_sets(ratings, {name: release.table(name) for name in SUBSETS})
 
     def _write_report(self, release: Release) -> None:
-        training, catalogue = self.sets.table("training").select(*RATING_COLUMNS), self.delivery.table("catalogue")
-        pool = training.unionByName(self.sets.table("test").select(*RATING_COLUMNS))
-        of_pool = [name for name in (*REPORT_DIMENSIONS, "genres") if name != "review_hour"]
-        hours = dimensions.dimension_totals(training, None, ["review_hour"])
-        totals = materialise(dimensions.dimension_totals(pool, catalogue, of_pool).unionByName(hours)).frame
-
-        groups = with_mean(totals).withColumn("value", dimensions.group_value())
+        groups = with_mean(self._pool_totals).withColumn("value", dimensions.group_value())
         per_dimension = {name: groups.where(F.col("dimension") == name) for name in REPORT_DIMENSIONS}
-        movies = per_dimension["movie"].withColumnRenamed("number", "movie_id").join(catalogue, "movie_id", "left")
-        movies = movies.select("movie_id", "title", "reviews", "mean_rating")
+        movies = per_dimension["movie"].withColumnRenamed("number", "movie_id")
+        movies = movies.join(self._catalogue, "movie_id", "left").select("movie_id", "title", *MEASURES)
+        genres = dimensions.genre_table(self._ratings(*POOL), self._catalogue)
         release.write(
             {
-                "best_genres": dimensions.best_genres(dimensions.genre_table(pool, catalogue), REPORT_GENRES),
+                "best_genres": dimensions.best_genres(genres, REPORT_GENRES),
                 "best_and_worst_movies": dimensions.both_ends(movies, REPORT_MOVIES),
-                "profile": dimensions.profile_of(totals),
-                **{f"by_{name}": rows.select("value", "reviews", "mean_rating") for name, rows in per_dimension.items()},
+                "profile": dimensions.profile_of(self._pool_totals),
+                **{f"by_{name}": rows.select("value", *MEASURES) for name, rows in per_dimension.items()},
             }
         )
 
     def _write_tuning(self, release: Release) -> None:
-        training, test = (self.sets.table(name).select(*RATING_COLUMNS) for name in ("training", "test"))
-        model = ladder.fit_ladder(training, self.delivery.table("catalogue"), [0, *self.grid])
-        release.write(ladder.tuning_tables(materialise(ladder.ladder_curves(model, test)).frame))
+        model = ladder.fit_ladder(self._ratings("training"), self._catalogue, [0, *self.grid])
+        curves = materialise(ladder.ladder_curves(model, self._ratings("test"))).frame
+        release.write(ladder.tuning_tables(curves))
         write_model(release, model, ladder.lambdas_on(release.table("board")))
 
     def _write_validation(self, release: Release) -> None:
-        model = load_model(self.tuning, ladder.STAGES, ladder.movie_keys(self.delivery.table("catalogue")))
-        validation = self.sets.table("validation").select(*RATING_COLUMNS)
-        release.write({"board": ladder.validate_board(model, self.tuning.table("board"), validation, self.goal)})
+        model = load_model(self.tuning, ladder.STAGES, ladder.movie_keys(self._catalogue))
+        board = ladder.validate_board(model, self.tuning.table("board"), self._ratings("validation"), self.goal)
+        release.write({"board": board})
         release.write({"best_model": release.table("board").where("is_best")})
 
 
+def _lottery(ratings: DataFrame) -> Lottery:
+    return Lottery.by_digest(ratings, DIGEST_KEYS, draws=2)
+
+
 def check_sets(ratings: DataFrame, sets: dict[str, DataFrame]) -> None:
     """Fail unless the sets hold every rating exactly once, and the pool has every validation user and movie.
 
-    The first check compares row counts and sums of row hashes, which takes a scan but no shuffle.
+    The first check compares row counts and two checksums of the row hashes, which takes a scan but no shuffle.
     """
     rows = labelled_union(sets, "subset")
-    row_hash = F.xxhash64(*RATING_COLUMNS).cast("decimal(20, 0)")
     sides = labelled_union({"input": ratings, "sets": rows.select(ratings.columns)}, "side").groupBy("side")
-    checksums = sides.agg(F.count("*"), F.sum(row_hash)).drop("side")
+    row_hash = F.xxhash64(*RATING_COLUMNS)
+    checksums = sides.agg(F.count("*"), F.bit_xor(row_hash), F.sum(row_hash % CHECKSUM_MODULUS)).drop("side")
     ids = rows.unpivot("subset", list(WARM_KEYS), "key", "id").groupBy("key", "id")
     cold = ids.agg(F.every(F.col("subset") == "validation").alias("is_cold")).agg(F.count_if("is_cold"))
 
@@ -156,7 +186,8 @@ def check_sets(ratings: DataFrame, sets: dict[str, DataFrame]) -> None:
 
 def run_study(spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None) -> DataFrame:
     """Run or resume the study, and return the nine models with their test and validation errors."""
-    return Study(ratings_path, movies_path, OutputFolder.for_job(spark, "study", output_dir)).validation.table("board")
+    folder = OutputFolder.for_job(spark, "study", output_dir)
+    return Study(str(ratings_path), str(movies_path), folder).validation.table("board")
 
 
 def full_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -166,7 +197,7 @@ def full_study(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def prepare_study_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every delivered rating with its ``subset``. The draws follow MD5 digests, so anyone can reproduce them."""
-    sets = Study(*delivery_paths(data_dir), OutputFolder.for_job(spark, "study", output_dir)).sets
+    sets = _archived_study(spark, data_dir, output_dir).sets
     return labelled_union({name: sets.table(name) for name in SUBSETS}, "subset")
 
 
@@ -176,6 +207,18 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     Hours are taken from the training set alone, all else from training and test. The report also holds the
     pool's 'profile', its 'best_and_worst_movies' and its 'best_genres'.
     """
-    report = Study(*delivery_paths(data_dir), OutputFolder.for_job(spark, "study", output_dir)).report
+    report = _archived_study(spark, data_dir, output_dir).report
     groups = labelled_union({name: report.table(f"by_{name}") for name in REPORT_DIMENSIONS}, "dimension")
-    return groups.select("dimension", "value", "reviews", "mean_rating")
+    return groups.select("dimension", "value", *MEASURES)
+
+
+def study_figures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The bars, points, trend bands and mean lines of the study's fifteen exploratory figures, in one table.
+
+    It covers the same rows as :func:`exploration_report`. :mod:`halfstar.plans.figures` explains the columns.
+    """
+    return _archived_study(spark, data_dir, output_dir).figures.table("figures")
+
+
+def _archived_study(spark: SparkSession, data_dir: str, output_dir: str | None) -> Study:
+    return Study(*delivery_paths(data_dir), OutputFolder.for_job(spark, "study", output_dir))

@@ -32,21 +32,7 @@ def popularity_rating_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per dimension and review count that occurs, with the ``members`` that have this count and
     their ``mean_of_means``, so that points, curve and band can be drawn from one table. Each member weighs the same.
     """
-    classes = materialise(_popularity_classes(spark, data_dir)).frame
-    columns = PointSums(x="reviews", count="members", total="mean_sum", squares="mean_squares")
-    movies, users = map_concurrently(
-        spark, lambda name: with_spline(classes.where(F.col("dimension") == name), columns), MEMBER_DIMENSIONS
-    )
-    return movies.unionByName(users).selectExpr(
-        "dimension",
-        "reviews",
-        "members",
-        "mean_sum / members AS mean_of_means",
-        "fit",
-        "std_error",
-        "fit - half_width AS band_lower",
-        "fit + half_width AS band_upper",
-    )
+    return popularity_splines(_popularity_classes(spark, data_dir))
 
 
 def time_trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +52,32 @@ def movie_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_at_points(years, ["movie_id"], "review_year", "mean_rating")
 
 
+def popularity_splines(classes: DataFrame) -> DataFrame:
+    """:func:`popularity_rating_spline` from the movies' and users' size classes."""
+    classes = materialise(classes).frame
+    columns = PointSums(x="reviews", count="members", total="mean_sum", squares="mean_squares")
+    per_dimension = (classes.where(F.col("dimension") == name) for name in MEMBER_DIMENSIONS)
+    movies, users = map_concurrently(classes.sparkSession, lambda points: with_spline(points, columns), per_dimension)
+    return movies.unionByName(users).selectExpr(
+        "dimension",
+        "reviews",
+        "members",
+        "mean_sum / members AS mean_of_means",
+        "fit",
+        "std_error",
+        "fit - half_width AS band_lower",
+        "fit + half_width AS band_upper",
+    )
+
+
+def time_series(totals: DataFrame) -> DataFrame:
+    """One point per dimension, measure and known period. The chart of weekly volume numbers its weeks from 0."""
+    points = with_mean(totals).unpivot(["dimension", "number"], ["reviews", "mean_rating"], "measure", "value")
+    from_zero = (F.col("dimension") == "review_week") & (F.col("measure") == "reviews")
+    period = F.col("number") - from_zero.cast("int")
+    return points.where(F.isnotnull("number")).select(*TIME_SERIES, period.alias("period"), "value")
+
+
 def _popularity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_valid_ratings(spark, data_dir)
     members = {name: totals_by(ratings, F.col(f"{name}_id").alias("id")) for name in MEMBER_DIMENSIONS}
@@ -73,9 +85,4 @@ def _popularity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One point per dimension, measure and period. The chart of weekly volume numbers its weeks from 0."""
-    periods = with_mean(dimension_totals(*read_ratings_and_movies(spark, data_dir), TIME_DIMENSIONS))
-    points = periods.unpivot(["dimension", "number"], ["reviews", "mean_rating"], "measure", "value")
-    from_zero = (F.col("dimension") == "review_week") & (F.col("measure") == "reviews")
-    period = F.col("number") - from_zero.cast("int")
-    return points.where(F.isnotnull("number")).select(*TIME_SERIES, period.alias("period"), "value")
+    return time_series(dimension_totals(*read_ratings_and_movies(spark, data_dir), TIME_DIMENSIONS))

@@ -1,8 +1,9 @@
 """Creating a Spark session, reading its settings, and running independent jobs side by side."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One fit of the full model generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # One sketch per genre and year; with more groups than this, Spark sorts the rows instead of hashing them.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 MAX_CONCURRENT_JOBS = 8
 ROWS_PER_TASK = 1_000_000
@@ -33,6 +32,19 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings for the length of a ``with`` block. Whatever the session has chosen itself comes first."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,6 @@
 """Reading the rating feed as a stream, and storing what is made of each micro-batch exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.functions.stars import is_valid_rating, rating_fault
+from halfstar.session import unless_set
 from halfstar.sources import files
 from halfstar.sources.incremental import INITIAL_LOAD, IncrementalTables
 from halfstar.sources.outputs import OutputFolder
@@ -112,22 +112,9 @@ def append_by(events: DataFrame, column: str, folder: OutputFolder, pace: Pace)
 
 def _run(writer: DataStreamWriter, folder: OutputFolder, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _defaults(folder.spark, STATE_SETTINGS):
+    with unless_set(folder.spark, STATE_SETTINGS):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{folder.path}/_stream").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings just long enough for a starting stream to take its copy of the session."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
