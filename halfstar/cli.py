@@ -28,6 +28,7 @@ from halfstar.plans import (
 )
 from halfstar.session import open_session
 from halfstar.sources.outputs import EXPORT_OPTIONS, export
+from halfstar.sources.tables import MOVIE_COLUMNS, schema_text
 from halfstar.streaming import jobs as streams
 
 JOB_MODULES = (
@@ -50,7 +51,7 @@ JOB_MODULES = (
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that takes a session and a data folder, by name."""
+    """Every public function that takes a session and then a data folder or the path of one input, by name."""
     return {
         name: function
         for module in JOB_MODULES
@@ -58,7 +59,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] in (["spark", "data_dir"], ["spark", "path"])
     }
 
 
@@ -69,13 +70,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in available_jobs().items():
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
         return
-    try:
-        job = _bind(options)
-    except (TypeError, ValueError) as error:
-        parser.error(str(error))
+    if options.command == "run":
+        try:
+            options.parameters = _job_parameters(options)
+        except (TypeError, ValueError) as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
-    result = job(SparkSession.getActiveSession() or open_session(options.master))
+    result = options.action(SparkSession.getActiveSession() or open_session(options.master), options)
     if options.export:
         export(result, options.export, options.format)
     else:
@@ -84,38 +86,60 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", help="folder for the tables that the job writes; reuse it to resume")
     shared.add_argument("--export", metavar="PATH", help="write the result to this new folder instead of showing it")
     shared.add_argument("--format", choices=sorted(EXPORT_OPTIONS), default="parquet", help="format of the export")
     shared.add_argument("--rows", type=int, default=25, help="how many rows to show")
     shared.add_argument("--master", help="Spark master, if spark-submit doesn't supply one")
+    writing = argparse.ArgumentParser(add_help=False, parents=[shared])
+    writing.add_argument("--output", help="folder for the tables that the job writes; reuse it to resume")
 
     parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", parents=[shared], help="run one job on a data folder")
+
+    run = commands.add_parser("run", parents=[writing], help="run one job")
     run.add_argument("job", choices=list(available_jobs()), metavar="job")
-    run.add_argument("data_dir")
+    run.add_argument("input", help="the data folder, or for an ingest job the text file")
     run.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="a parameter of the job")
-    whole = commands.add_parser("study", parents=[shared], help="run or resume the whole study on two text files")
+    run.set_defaults(action=_run_job)
+
+    whole = commands.add_parser("study", parents=[writing], help="run or resume the whole study on two text files")
     whole.add_argument("ratings_path")
     whole.add_argument("movies_path")
+    whole.add_argument("--explore", action="store_true", help="also write the report and the figures' data")
+    whole.set_defaults(action=_run_study)
+
+    score = commands.add_parser("score", parents=[shared], help="predict a batch with a published model")
+    score.add_argument("model_dir", help="the output folder of publish_tuned_model")
+    score.add_argument("batch_path", help="a Parquet table with user_id, movie_id and rated_at")
+    score.add_argument("movies_path", help="the catalogue as a Parquet table")
+    score.set_defaults(action=_score)
     return parser
 
 
-def _bind(options: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
-    """The chosen job with its arguments, checked before a session is started."""
-    if options.command == "study":
-        return lambda spark: study.run_study(spark, options.ratings_path, options.movies_path, options.output)
-    job = available_jobs()[options.job]
-    parameters = inspect.signature(job).parameters
+def _job_parameters(options: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments for the chosen job, checked before a session is started."""
+    accepted = inspect.signature(available_jobs()[options.job]).parameters
     chosen: dict[str, Any] = {"output_dir": options.output} if options.output else {}
     for setting in options.set:
         name, _, text = setting.partition("=")
         chosen[name] = json.loads(text)
     for name, value in chosen.items():
-        if name not in parameters:
+        if name not in list(accepted)[2:]:
             raise ValueError(f"{options.job} takes no {name}")
-        if is_dataclass(parameters[name].default):
-            chosen[name] = replace(parameters[name].default, **value)
-    return lambda spark: job(spark, options.data_dir, **chosen)
+        if is_dataclass(accepted[name].default):
+            chosen[name] = replace(accepted[name].default, **value)
+    return chosen
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return available_jobs()[options.job](spark, options.input, **options.parameters)
+
+
+def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return study.run_study(spark, options.ratings_path, options.movies_path, options.output, options.explore)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    movies = spark.read.schema(schema_text(MOVIE_COLUMNS)).parquet(options.movies_path)
+    return scoring.score_batch(spark.read.parquet(options.batch_path), movies, options.model_dir)

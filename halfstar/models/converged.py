@@ -61,7 +61,8 @@ def fit_jointly(
         user_effect = F.expr(f"sum(deviation - effect) / {shrunk_count} AS effect")
         users = matrix.per_user(stored.derive(state)).agg(F.count("*").alias("reviews"), user_effect)
         users = Lookup.store(users, "user_id").frame
-    return JointEffects(mean, state.select("movie_id", "reviews", "effect"), users, iterations, bound, bound <= tolerance)
+    movies = state.select("movie_id", "reviews", "effect")
+    return JointEffects(mean, movies, users, iterations, bound, bound <= tolerance)
 
 
 def _initial_state(matrix: RatingMatrix, shrunk_count: str, lam: float) -> Lookup:

@@ -20,6 +20,7 @@ from halfstar.functions.catalogue import distinct_genres, release_year
 from halfstar.functions.sql import double
 from halfstar.models.effects import EffectModel
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialise
 
 EFFECT_FEATURES = ("movie_effect", "user_effect", "movie_support", "user_support")
@@ -118,7 +119,9 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    return Pipeline(stages=[_assembler(FOREST_FEATURES), forest]).fit(examples.frame)
+    # Growing trees costs far more per row than reading it, so the size of the files is no guide to the tasks needed.
+    spread = examples.frame.repartition(tasks_for(rows.sparkSession, examples.metrics["rows"]))
+    return Pipeline(stages=[_assembler(FOREST_FEATURES), forest]).fit(spread)
 
 
 def _effect_features(model: EffectModel, lam: float) -> dict[str, Column]:

@@ -4,6 +4,7 @@ A lookup table is measured before it is used. If it is small it is broadcast and
 If not, both sides are shuffled, and the rows of hot keys are salted over many tasks.
 """
 
+import re
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,17 +15,18 @@ from pyspark.sql import types as T
 from halfstar.operators.skew import SALT, HotKeys
 from halfstar.sources.scratch import ScratchTable, materialise
 
-BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
+BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+# More than Spark's own default, which has to allow for sizes that are guessed from compressed files.
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 WORD_BYTES = 8
 FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The largest lookup table that is broadcast, in bytes. A session that turns broadcasts off is obeyed."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """The largest lookup table that is broadcast, in bytes: the session's threshold if it sets one."""
+    setting = spark.conf.get(BROADCAST_LIMIT_SETTING, None) or str(DEFAULT_BROADCAST_LIMIT)
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
 @dataclass(frozen=True)

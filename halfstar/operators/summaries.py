@@ -70,7 +70,8 @@ def scale_summary(rows: DataFrame, high_from: float, score: str = "rating") -> D
 
 def mean_of_means(totals: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``: the ``group_count`` and the ``macro_mean``, in which every group weighs the same."""
-    return with_mean(totals).groupBy(by).agg(F.count("*").alias("group_count"), F.avg("mean_rating").alias("macro_mean"))
+    groups = with_mean(totals).groupBy(by)
+    return groups.agg(F.count("*").alias("group_count"), F.avg("mean_rating").alias("macro_mean"))
 
 
 def extreme_groups(totals: DataFrame, by: str, *keys: str) -> DataFrame:

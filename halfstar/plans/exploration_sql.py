@@ -76,7 +76,8 @@ RELEASE_YEAR_STATS = f"SELECT release_year, {_STATS} FROM {DESCRIBED_RATINGS} GR
 
 REVIEW_TIME_STATS = union_all(
     f"""
-    SELECT '{key}' AS dimension, {key} AS period, if('{key}' = 'review_week', {key} - 1, NULL) AS week_from_zero, {_STATS}
+    SELECT '{key}' AS dimension, {key} AS period, if('{key}' = 'review_week', {key} - 1, NULL) AS week_from_zero,
+           {_STATS}
     FROM {DESCRIBED_RATINGS} GROUP BY {key}"""
     for key in ("review_year", "review_week", "review_hour")
 )

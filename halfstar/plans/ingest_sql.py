@@ -15,7 +15,8 @@ _CHECKED_RATING_LINES = rf"""(
 
 _MOVIE_LINES = f"""(
     SELECT line_no,
-           if(regexp_full_match(trim(fields[1], ' '), '[0-9]{{1,18}}'), try_cast(fields[1] AS BIGINT), NULL) AS movie_id,
+           if(regexp_full_match(trim(fields[1], ' '), '[0-9]{{1,18}}'),
+              try_cast(fields[1] AS BIGINT), NULL) AS movie_id,
            coalesce(fields[2], '') AS title,
            coalesce(array_to_string(fields[3:], '::'), '') AS genres
     FROM (SELECT *, {_FIELDS} AS fields FROM movie_lines))"""

@@ -76,7 +76,8 @@ class EffectState:
         model = fit_effects(pairs, MOVIE_AND_USER_STAGES, [lam], score="total", weight="reviews")
         tables = {}
         for stage in MOVIE_AND_USER_STAGES:
-            effects = model.effect_table(stage.name, effect=lam).join(events.groupBy(stage.key).count(), stage.key, "left")
+            arrivals = events.groupBy(stage.key).count()
+            effects = model.effect_table(stage.name, effect=lam).join(arrivals, stage.key, "left")
             tables[stage.name] = effects.selectExpr(
                 f"{stage.key} AS id", "reviews", "coalesce(count, 0) AS new_reviews", "effect"
             )

@@ -76,18 +76,6 @@ class Study:
     def sets(self) -> Release:
         return self._stage("sets", [self.delivery.notes["made_from"], self.share], self._write_sets)
 
-    @cached_property
-    def report(self) -> Release:
-        """Cheap next to the sets that it describes, so every run writes it anew."""
-        release = self.folder.subfolder("report").draft()
-        self._write_report(release)
-        return release.commit()
-
-    @cached_property
-    def figures(self) -> Release:
-        """Written anew by every run, like the report."""
-        return self.folder.subfolder("figures").publish({"figures": figure_layers(self._pool_totals)})
-
     @cached_property
     def tuning(self) -> Release:
         return self._stage("tuning", [self.sets.notes["made_from"], list(self.grid)], self._write_tuning)
@@ -96,6 +84,25 @@ class Study:
     def validation(self) -> Release:
         return self._stage("validation", [self.tuning.notes["made_from"], self.goal], self._write_validation)
 
+    def write_report(self) -> Release:
+        """Describe the pool. That is cheap next to making the sets, so it is done anew on every call."""
+        groups = with_mean(self._pool_totals).withColumn("value", dimensions.group_value())
+        per_dimension = {name: groups.where(F.col("dimension") == name) for name in REPORT_DIMENSIONS}
+        movies = per_dimension["movie"].withColumnRenamed("number", "movie_id")
+        movies = movies.join(self._catalogue, "movie_id", "left").select("movie_id", "title", *MEASURES)
+        genres = dimensions.genre_table(self._ratings(*POOL), self._catalogue)
+        tables = {
+            "best_genres": dimensions.best_genres(genres, REPORT_GENRES),
+            "best_and_worst_movies": dimensions.both_ends(movies, REPORT_MOVIES),
+            "profile": dimensions.profile_of(self._pool_totals),
+            **{f"by_{name}": rows.select("value", *MEASURES) for name, rows in per_dimension.items()},
+        }
+        return self.folder.subfolder("report").publish(tables)
+
+    def write_figures(self) -> Release:
+        """Write the table from which the pool's exploratory figures can be drawn."""
+        return self.folder.subfolder("figures").publish({"figures": figure_layers(self._pool_totals)})
+
     def _stage(self, name: str, inputs: list, write: Callable[[Release], None]) -> Release:
         folder, made_from = self.folder.subfolder(name), hashlib.sha256(json.dumps(inputs).encode()).hexdigest()
         release = folder.latest()
@@ -133,21 +140,6 @@ class Study:
         release.write({name: attach(rows.drop("drawn_first"), catalogue) for name, rows in sets.items()})
         check_sets(ratings, {name: release.table(name) for name in SUBSETS})
 
-    def _write_report(self, release: Release) -> None:
-        groups = with_mean(self._pool_totals).withColumn("value", dimensions.group_value())
-        per_dimension = {name: groups.where(F.col("dimension") == name) for name in REPORT_DIMENSIONS}
-        movies = per_dimension["movie"].withColumnRenamed("number", "movie_id")
-        movies = movies.join(self._catalogue, "movie_id", "left").select("movie_id", "title", *MEASURES)
-        genres = dimensions.genre_table(self._ratings(*POOL), self._catalogue)
-        release.write(
-            {
-                "best_genres": dimensions.best_genres(genres, REPORT_GENRES),
-                "best_and_worst_movies": dimensions.both_ends(movies, REPORT_MOVIES),
-                "profile": dimensions.profile_of(self._pool_totals),
-                **{f"by_{name}": rows.select("value", *MEASURES) for name, rows in per_dimension.items()},
-            }
-        )
-
     def _write_tuning(self, release: Release) -> None:
         model = ladder.fit_ladder(self._ratings("training"), self._catalogue, [0, *self.grid])
         curves = materialise(ladder.ladder_curves(model, self._ratings("test"))).frame
@@ -184,14 +176,22 @@ def check_sets(ratings: DataFrame, sets: dict[str, DataFrame]) -> None:
         raise SplitCheckError(f"{cold_ids} validation users or movies don't occur in the pool")
 
 
-def run_study(spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None) -> DataFrame:
-    """Run or resume the study, and return the nine models with their test and validation errors."""
-    folder = OutputFolder.for_job(spark, "study", output_dir)
-    return Study(str(ratings_path), str(movies_path), folder).validation.table("board")
+def run_study(
+    spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None, explore: bool = False
+) -> DataFrame:
+    """Run or resume the study, and return the nine models with their test and validation errors.
+
+    :param explore: also write the report and the figures, on which no model depends.
+    """
+    study = Study(str(ratings_path), str(movies_path), OutputFolder.for_job(spark, "study", output_dir))
+    if explore:
+        study.write_report()
+        study.write_figures()
+    return study.validation.table("board")
 
 
 def full_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """:func:`run_study` on a data folder's archived delivery."""
+    """The whole study on a data folder's archived delivery: split, tune, validate and name the best model."""
     return run_study(spark, *delivery_paths(data_dir), output_dir)
 
 
@@ -207,7 +207,7 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     Hours are taken from the training set alone, all else from training and test. The report also holds the
     pool's 'profile', its 'best_and_worst_movies' and its 'best_genres'.
     """
-    report = _archived_study(spark, data_dir, output_dir).report
+    report = _archived_study(spark, data_dir, output_dir).write_report()
     groups = labelled_union({name: report.table(f"by_{name}") for name in REPORT_DIMENSIONS}, "dimension")
     return groups.select("dimension", "value", *MEASURES)
 
@@ -217,7 +217,7 @@ def study_figures(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     It covers the same rows as :func:`exploration_report`. :mod:`halfstar.plans.figures` explains the columns.
     """
-    return _archived_study(spark, data_dir, output_dir).figures.table("figures")
+    return _archived_study(spark, data_dir, output_dir).write_figures().table("figures")
 
 
 def _archived_study(spark: SparkSession, data_dir: str, output_dir: str | None) -> Study:

@@ -52,10 +52,12 @@ _TIME_POINTS = union_all(
 
 TIME_TREND_CURVES = f"""
     WITH points AS ({_TIME_POINTS}),
-    ends AS (SELECT dimension, measure, min(period) AS low, max(period) AS high FROM points GROUP BY dimension, measure),
+    ends AS (
+        SELECT dimension, measure, min(period) AS low, max(period) AS high FROM points GROUP BY dimension, measure),
     steps AS (SELECT *, CAST(unnest(range(80)) AS INTEGER) AS step FROM ends),
     pairs AS (
-        SELECT *, low + step * (high - low) / 79 AS x, period - x AS d FROM steps JOIN points USING (dimension, measure))
+        SELECT *, low + step * (high - low) / 79 AS x, period - x AS d
+        FROM steps JOIN points USING (dimension, measure))
     SELECT * FROM ({_local_quadratic("pairs", "dimension, measure, step, x")})"""
 
 MOVIE_RATING_TRENDS = f"""

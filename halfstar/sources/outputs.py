@@ -66,6 +66,10 @@ class Release:
         log.info("published %s: %s %s", self.path, self.metrics, self.notes)
         return self
 
+    @property
+    def number(self) -> int:
+        return int(self.path[-NUMBER_DIGITS:])
+
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -108,15 +112,17 @@ class OutputFolder:
         release.write(tables, metrics)
         return release.commit(**notes)
 
-    def releases(self) -> Iterator[Release]:
-        """The complete releases, newest first."""
-        for number in self._numbers():
-            path = self._release_path(number)
-            if files.exists(self.spark, f"{path}/{COMPLETE_MARK}"):
-                yield Release(self.spark, path, **json.loads(files.read_text(self.spark, f"{path}/{MANIFEST}")))
+    def release(self, number: int) -> Release:
+        """A complete release."""
+        path = self._release_path(number)
+        return Release(self.spark, path, **json.loads(files.read_text(self.spark, f"{path}/{MANIFEST}")))
 
     def latest(self) -> Release | None:
-        return next(self.releases(), None)
+        """The newest complete release, if there is one."""
+        for number in self._numbers():
+            if files.exists(self.spark, f"{self._release_path(number)}/{COMPLETE_MARK}"):
+                return self.release(number)
+        return None
 
     def table(self, name: str) -> DataFrame:
         """A table of the newest complete release."""

@@ -151,10 +151,10 @@ def _numbered(chance: random.Random, lines: list[str]) -> list[tuple]:
 def _feed(chance: random.Random, ratings: list[tuple]) -> list[tuple]:
     epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
     delays = [-500, 2, 3_600, 3_600.001, 50 * 86_400]
-    events = [
-        (5_000_000_000 + index, *row, epoch + timedelta(seconds=min(row[3] or START, 2 * START) + chance.choice(delays)))
-        for index, row in enumerate(ratings)
-    ]
+    events = []
+    for index, row in enumerate(ratings):
+        received = min(row[3] or START, 2 * START) + chance.choice(delays)
+        events.append((5_000_000_000 + index, *row, epoch + timedelta(seconds=received)))
     events += events[:30] + events[:1] * 100
     chance.shuffle(events)
     return events

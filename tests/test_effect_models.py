@@ -48,7 +48,8 @@ def test_blocks_change_the_work_but_not_the_effects(spark):
     rows = spark.range(500, numPartitions=2).selectExpr("id", "sin(id) AS rating", *keys)
 
     def predictions(*blocks):
-        model = fit_effects(rows, [Stage(f"s{number}", f"k{number}", block) for number, block in enumerate(blocks)], [3])
+        stages = [Stage(f"s{number}", f"k{number}", block) for number, block in enumerate(blocks)]
+        model = fit_effects(rows, stages, [3])
         return model.predict(rows, 3).orderBy("id").toPandas().prediction
 
     np.testing.assert_allclose(predictions(None, "a", "b", "b", None), predictions(*[None] * 5), atol=1e-12)

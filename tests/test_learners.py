@@ -27,11 +27,13 @@ def exact_levels(ratings):
     return pd.DataFrame({"reviews": design.sum(), "level": mean + solution})
 
 
-def test_joint_effects_reach_the_exact_minimiser(spark, odd_dir):
-    levels = effects.converged_effects(spark, odd_dir).toPandas().set_index(["stage", "id"]).sort_index()
+def test_joint_effects_reach_the_exact_minimiser(spark, odd_dir, tmp_path):
+    levels = effects.converged_effects(spark, odd_dir, tmp_path).toPandas().set_index(["stage", "id"]).sort_index()
     expected = exact_levels(valid_rows(odd_dir))
     assert levels.reviews.to_dict() == expected.reviews.to_dict()
     np.testing.assert_allclose(levels.level, expected.level, atol=TOLERANCE)
+    report = OutputFolder(spark, str(tmp_path)).latest().notes
+    assert report["settled"] and report["iterations"] > 1
 
 
 def test_a_joint_fit_that_is_cut_short_says_so_and_its_bound_holds(spark, odd_dir, no_broadcasts):
@@ -132,7 +134,8 @@ def test_learners_cope_with_next_to_no_training_rows(spark, tmp_path, probe):
 
 
 @pytest.mark.parametrize(
-    ("job", "rows"), [(effects.converged_effects, 0), (learners.residual_components, 5), (learners.factor_rating_model, 0)]
+    ("job", "rows"),
+    [(effects.converged_effects, 0), (learners.residual_components, 5), (learners.factor_rating_model, 0)],
 )
 def test_iterative_fits_on_empty_tables(spark, empty_dir, job, rows):
     assert job(spark, empty_dir).count() == rows

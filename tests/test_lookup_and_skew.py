@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import skew
-from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, KeyedRows, Lookup, attach
+from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, KeyedRows, Lookup, attach, broadcast_limit
 from halfstar.operators.skew import HotKeys, number_copies
+from halfstar.session import unless_set
 from tests.support import bag, physical_plan
 
 ROWS = 90_000
@@ -56,6 +57,12 @@ def test_size_is_measured_before_compression(spark):
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
 
+@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("512", 512), ("2048b", 2_048), ("3MB", 3 * 2**20)])
+def test_the_sessions_broadcast_threshold_is_obeyed(spark, setting, limit):
+    with unless_set(spark, {BROADCAST_LIMIT_SETTING: setting}):
+        assert broadcast_limit(spark) == limit
+
+
 def test_hot_keys_are_spread_and_other_keys_stay_whole(skewed):
     clustered = HotKeys.find(skewed, "key").cluster(skewed)
     tasks = clustered.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))
@@ -63,6 +70,17 @@ def test_hot_keys_are_spread_and_other_keys_stay_whole(skewed):
     assert largest_share(clustered) < 0.3 < largest_share(skewed.repartition(8, "key"))
 
 
+def test_a_hot_key_is_spread_even_if_it_lies_in_one_file(spark):
+    rows = spark.range(ROWS, numPartitions=1).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    assert largest_share(HotKeys.find(rows, "key").cluster(rows)) < 0.2
+
+
+def test_an_aggregation_treats_hot_keys_apart_but_counts_every_key_once(skewed):
+    counts = HotKeys.find(skewed, "key").aggregate(skewed, lambda rows: rows.groupBy("key").count())
+    assert "Union" in physical_plan(counts)
+    assert bag(counts) == counted(skewed)
+
+
 def test_even_keys_need_no_salt(spark):
     assert HotKeys.find(spark.range(ROWS), "id").salt_columns == []
 

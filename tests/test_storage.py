@@ -71,3 +71,13 @@ def test_increments_merge_once_and_are_compacted(spark, tmp_path):
     assert bag(tables.table("counts")) == dict.fromkeys([(0, 1), (1, 2), (2, 2), (3, 2), (4, 2), (5, 1)], 1)
     assert tables.table("log").count() == 10
     assert {path.split("/")[-3] for path in tables.table("counts").inputFiles()} == {"v00000004", "v00000005"}
+
+
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    tables = IncrementalTables(folder, {"counts": MergeRule.by_column("id", seen="sum")}, max_increments=2)
+    for batch, size in enumerate([1_000, 1, 2, 3, 4]):
+        tables.add(batch, {"counts": spark.range(size, numPartitions=1).selectExpr("id", "1L AS seen")})
+    assert [folder.release(number).rows("counts") for number in range(1, 6)] == [1_000, 1, 2, 3, 4]
+    assert folder.latest().notes["pieces"] == {"counts": [5, 4, 1]}
+    assert bag(tables.table("counts").select("seen")) == {(5,): 1, (4,): 1, (3,): 1, (2,): 1, (1,): 996}

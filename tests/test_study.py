@@ -55,7 +55,12 @@ def test_the_report_describes_the_pool_and_a_rerun_replaces_it(spark, sample_dir
 
 @pytest.mark.parametrize(
     ("training", "validation", "message"),
-    [([0, 1], [], "exactly once"), ([0, 1], [1], "exactly once"), ([], [], "exactly once"), ([0, 1], [2], "in the pool")],
+    [
+        ([0, 1], [], "exactly once"),
+        ([0, 1], [1], "exactly once"),
+        ([], [], "exactly once"),
+        ([0, 1], [2], "in the pool"),
+    ],
 )
 def test_unsound_sets_are_refused(spark, training, validation, message):
     def rows(indices):
