@@ -1 +1 @@
-"""Column expressions: the rating scale, calendar parts, title parts, genres and array helpers."""
+"""Column expressions: the rating scale, calendar parts, title parts, genres and JSON values."""

@@ -8,6 +8,7 @@ The system has positive row sums and no positive entry off its diagonal. For suc
 from the solution than the largest ratio of residual to row sum, so the fit stops on a proven bound.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from halfstar.functions.sql import double
 from halfstar.models.matrix import RatingMatrix
 from halfstar.operators.lookup import Lookup
 
+log = logging.getLogger(__name__)
+
 TOLERANCE = 2e-4
 MAX_ITERATIONS = 200
 
@@ -48,6 +51,7 @@ def fit_jointly(
             progress, bound = state.selectExpr(
                 "sum(residual * residual / diagonal)", "coalesce(max(abs(residual) / row_sum), 0)"
             ).first()
+            log.info("joint fit, iteration %d: every effect is within %.2g stars", iterations, bound)
             if bound <= tolerance or iterations == max_iterations:
                 break
             carry = progress / previous_progress if previous_progress else 0.0

@@ -48,6 +48,7 @@ class Stage:
         return f"{self.name}_effects"
 
     def key_of_row(self) -> Column:
+        """The key as an expression on rows that have ``column``."""
         return self.derive(F.col(self.column)).alias(self.key) if self.derive else F.col(self.column)
 
 
@@ -61,6 +62,7 @@ class FittedStage:
 
     @classmethod
     def from_arrays(cls, stage: Stage, table: Lookup) -> "FittedStage":
+        """A stage whose table holds its effects as an array with one element per lambda."""
         return cls(stage, table, stage.effects + "[{position}]")
 
 

@@ -88,6 +88,8 @@ def paired_gains(errors: DataFrame, pairs: Sequence[tuple[str, str]], cluster: s
 
 
 class RefinedLambda(NamedTuple):
+    """The best lambda on the grid and the best of all, each with its error; no errors without test rows."""
+
     grid_lambda: float
     grid_rmse: float | None
     best_lambda: float

@@ -1,46 +1,79 @@
 """Each user's best unseen movies under the movie and user model, without pairing users with movies.
 
 A user's effect shifts all their predictions alike, so everyone shares one ranking of the movies, and a user's
-picks are the first ranks that they haven't rated. Such a rank is among the first ``count`` of all, or it lies at
-most ``count`` places after a rank that they have rated. Only these few are ever looked at; the result is exact.
+picks are the first *gaps* in the ranks that they have rated. Nearly everyone has enough gaps in a short list of
+the very best movies, which takes no shuffle of the ratings to find. Only for those who have seen almost all of that
+list is the whole ranking worked out and searched. The result is exact either way.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
 from halfstar.models.effects import EffectModel
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.ranking import with_total_before
+from halfstar.operators.ranking import top_k, with_total_before
 from halfstar.operators.summaries import COMPARED_DECIMALS
 
+SHORTLISTED_PER_PICK = 20
+
 
 def best_unseen(ratings: DataFrame, model: EffectModel, lam: float, count: int) -> DataFrame:
     """Up to ``count`` rows per user: ``place``, ``movie_id`` and ``prediction``. Ties go to the smaller id.
 
     ``ratings`` are the rows that the model was fitted on.
     """
+    if count < 1:
+        raise ValueError(f"the number of picks must be at least 1, not {count}")
     movies = model.effect_table("movie", movie_effect=lam).drop("reviews")
-    order = [F.round("movie_effect", COMPARED_DECIMALS).desc(), F.asc("movie_id")]
-    by_id = Lookup.store(with_total_before(movies, order, F.lit(1), "rank"), "movie_id")
-    by_rank = Lookup.measure(by_id.frame, "rank")
-
-    user_stage = model.stage("user")
-    # Someone with n ratings has `count` unseen movies among the first n + count, so later ranks don't matter.
-    seen = attach(ratings, by_id, user_stage.table).where(F.col("rank") < F.col(user_stage.stage.reviews) + count)
-    users = model.effect_table("user", user_effect=lam).join(_first_gaps(seen, count), "user_id", "left")
-    ranks = F.coalesce("ranks", F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+    length = count * SHORTLISTED_PER_PICK
+    ranked = Lookup.store(top_k(movies, _best_first(), length, place="rank"), "movie_id")
+    gaps = _gaps_in_shortlist(ratings, ranked, length, count)
+    if gaps.metrics["exhausted"]:
+        gaps, ranked = _search_whole_ranking(ratings, movies, gaps.frame, count)
+
+    users = attach(model.effect_table("user", user_effect=lam), gaps)
+    ranks = F.coalesce("ranks", F.sequence(F.lit(1), F.lit(count)))
     picks = users.select("user_id", "user_effect", F.posexplode(ranks).alias("position", "rank"))
     return (
-        attach(picks.where(F.col("rank") < by_id.metrics["rows"]), by_rank)
+        attach(picks, ranked.part(ranked.frame, "rank"))
+        .where(F.isnotnull("movie_id"))
         .withColumn("prediction", F.expr(f"{double(model.mean)} + movie_effect + user_effect"))
         .select("user_id", (F.col("position") + 1).alias("place"), "movie_id", "prediction")
     )
 
 
+def _best_first() -> list[Column]:
+    return [F.round("movie_effect", COMPARED_DECIMALS).desc(), F.asc("movie_id")]
+
+
+def _gaps_in_shortlist(ratings: DataFrame, shortlist: Lookup, length: int, count: int) -> Lookup:
+    """The first unseen ``ranks`` of each user who has seen a shortlisted movie; ``exhausted`` if there are too few."""
+    seen = attach(ratings, shortlist).where(F.isnotnull("rank"))
+    unseen = F.array_except(F.sequence(F.lit(1), F.lit(length)), F.collect_set("rank"))
+    gaps = seen.groupBy("user_id").agg(F.slice(unseen, 1, count).alias("ranks"))
+    gaps = gaps.withColumn("exhausted", F.size("ranks") < count)
+    return Lookup.store(gaps, "user_id", exhausted=F.count_if("exhausted"))
+
+
+def _search_whole_ranking(ratings: DataFrame, movies: DataFrame, gaps: DataFrame, count: int) -> tuple[Lookup, Lookup]:
+    """The gaps with those of the exhausted users made complete, and the ranked movies that anyone may be given."""
+    ranking = with_total_before(movies, _best_first(), F.lit(1), "rank").withColumn("rank", F.col("rank") + 1)
+    exhausted = Lookup.measure(gaps.where("exhausted").drop("ranks"), "user_id")
+    seen = attach(attach(ratings, exhausted).where("exhausted"), Lookup.measure(ranking, "movie_id"))
+    complete = gaps.where("NOT exhausted").drop("exhausted").unionByName(_first_gaps(seen, count))
+    complete = Lookup.store(complete, "user_id")
+
+    picked = complete.frame.select(F.explode("ranks").alias("rank")).union(movies.sparkSession.range(1, count + 1))
+    return complete, Lookup.store(ranking.join(picked.distinct(), "rank", "left_semi"), "movie_id")
+
+
 def _first_gaps(seen: DataFrame, count: int) -> DataFrame:
-    """Per user in ``seen``, the ``count`` lowest ``ranks`` that it lacks, in order."""
-    nearby = F.expr(f"concat(sequence(0L, {count - 1}), sequence(rank, rank + {count}))")
+    """Per user in ``seen``, the ``count`` lowest ``ranks`` that it lacks, in order.
+
+    Such a rank is among the first ``count`` of all, or it lies at most ``count`` places after one that was seen.
+    """
+    nearby = F.expr(f"concat(sequence(1L, {count}), sequence(rank, rank + {count}))")
     unseen = (
         seen.select("user_id", "rank", F.explode(nearby).alias("candidate"))
         .groupBy("user_id", "candidate")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import distinct_genres
+from halfstar.functions.sql import double
 from halfstar.models.effects import EffectModel
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.summaries import roll_up, totals_by
@@ -12,11 +13,17 @@ from halfstar.operators.summaries import roll_up, totals_by
 def fit_single_genres(ratings: DataFrame, movies: DataFrame, model: EffectModel, lam: float) -> Lookup:
     """Per listed movie with genres, rated or not, the mean of its genres' effects as ``genre_effect``.
 
-    A genre's effect is the shrunk mean of what ``model`` leaves unexplained in its movies, and 0 if none of
-    them is rated. Residuals are summed per movie first, so the ratings are never repeated per genre.
+    A genre's effect is the shrunk mean of what the movie and user ``model`` leaves unexplained in its movies, and
+    0 if none of them is rated. The ratings meet only the users' effects; all else is joined to one row per movie.
     """
-    residuals = model.attach(ratings).withColumn("residual", F.col("rating") - model.prediction(lam))
-    per_movie = totals_by(residuals, "movie_id", score="residual").join(movies, "movie_id")
+    rows = attach(ratings, model.stage("user").table)
+    rows = rows.withColumn("residual", F.expr(f"rating - {double(model.mean)}") - model.effect("user", lam))
+    per_movie = (
+        totals_by(rows, "movie_id", score="residual")
+        .join(model.effect_table("movie", movie_effect=lam).drop("reviews"), "movie_id")
+        .join(movies, "movie_id")
+        .withColumn("total", F.expr("total - reviews * movie_effect"))
+    )
     genre = F.explode(distinct_genres()).alias("genre")
     per_genre = roll_up(per_movie.select("reviews", "total", genre), "genre")
     effects = per_genre.select("genre", (F.col("total") / (F.col("reviews") + lam)).alias("effect"))

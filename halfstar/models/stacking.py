@@ -43,6 +43,7 @@ class LinearFit:
         return {"intercept": self.intercept, **self.coefficients}
 
     def value(self) -> Column:
+        """The fitted value, for rows that have the features."""
         products = (f"{double(weight)} * {feature}" for feature, weight in self.coefficients.items())
         return F.expr(" + ".join([double(self.intercept), *products]))
 
@@ -53,6 +54,8 @@ class LinearFit:
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The size of the forest. Its trees are shallow, since the baseline leaves little but noise."""
+
     trees: int = 20
     depth: int = 6
     min_leaf_rows: int = 30

@@ -1,11 +1,12 @@
 """Many-to-one left joins that hold at any size and under any skew.
 
 A lookup table is measured before it is used. If it is small it is broadcast and the rows stay where they are.
-If not, both sides are shuffled, and the rows of hot keys are salted over many tasks.
+If not, both sides are shuffled, and the rows of hot keys are salted over many tasks. When only a few rows meet a
+large table, as a micro-batch does, the table is first cut down to their keys.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from halfstar.sources.scratch import ScratchTable, materialise
 BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # More than Spark's own default, which has to allow for sizes that are guessed from compressed files.
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+# Rows count as few if the table is at least this many times as long.
+FEW_ROWS_RATIO = 10
 WORD_BYTES = 8
 FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -31,37 +34,50 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per ``key``, and what was measured about it. Null is a key like any other."""
+    """A table with at most one row per ``key``, and what was measured about it. Null is a key like any other.
+
+    ``rows`` and ``size``, in uncompressed bytes, are never understated. ``metrics`` holds the further aggregates
+    that the caller asked for.
+    """
 
     frame: DataFrame
     key: str
-    metrics: dict[str, Any]
+    rows: int
+    size: int
+    has_null_key: bool
+    metrics: dict[str, Any] = field(default_factory=dict)
     scratch: ScratchTable | None = None
 
     @classmethod
     def store(cls, frame: DataFrame, key: str, **metrics: Column) -> "Lookup":
-        """Compute a derived table once, measuring it (and any further ``metrics``) while it is written."""
+        """Compute a derived table once, measuring it while it is written."""
         scratch = materialise(frame, **_size_metrics(frame, key), **metrics)
-        return cls(scratch.frame, key, scratch.metrics, scratch)
+        return cls._measured(scratch.frame, key, scratch, **scratch.metrics)
 
     @classmethod
     def measure(cls, frame: DataFrame, key: str, **metrics: Column) -> "Lookup":
         """Measure a table that is stored already and so is cheap to read again."""
         named = [metric.alias(name) for name, metric in {**_size_metrics(frame, key), **metrics}.items()]
-        return cls(frame, key, frame.agg(*named).first().asDict())
+        return cls._measured(frame, key, None, **frame.agg(*named).first().asDict())
+
+    @classmethod
+    def _measured(
+        cls, frame: DataFrame, key: str, scratch: ScratchTable | None, rows: int, size: int, null_keys: int, **metrics
+    ) -> "Lookup":
+        return cls(frame, key, rows, size, null_keys > 0, metrics, scratch)
 
     @property
     def is_small(self) -> bool:
-        return self.metrics["bytes"] <= broadcast_limit(self.frame.sparkSession)
+        """Whether the table may be broadcast."""
+        return self.size <= broadcast_limit(self.frame.sparkSession)
 
     def derive(self, frame: DataFrame, values_dropped: int = 0) -> "Lookup":
         """A projection that is narrower by at least so many values a row, and so needs no measuring of its own."""
-        size = self.metrics["bytes"] - values_dropped * WORD_BYTES * self.metrics["rows"]
-        return Lookup(frame, self.key, {**self.metrics, "bytes": size})
+        return replace(self, frame=frame, size=self.size - values_dropped * WORD_BYTES * self.rows, scratch=None)
 
     def part(self, frame: DataFrame, key: str) -> "Lookup":
         """Some of the table's rows and columns under another key. The whole table's size stands in for theirs."""
-        return Lookup(frame, key, {**self.metrics, "null_keys": 1})
+        return Lookup(frame, key, self.rows, self.size, has_null_key=True)
 
     def discard(self) -> None:
         """Free the scratch table behind a stored lookup."""
@@ -73,15 +89,19 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add the columns of each lookup; null where it lacks the key. No row is added or lost.
 
     A lookup's key may be a column that an earlier lookup adds. Joins that shuffle go first where they can, so
-    that the rows are still narrow when they move.
+    that the rows are still narrow when they move. Each of them first scans ``rows`` for hot keys, so rows that
+    are costly to compute should be stored beforehand.
     """
     joined = rows
     for lookup in sorted(lookups, key=lambda lookup: lookup.is_small or lookup.key not in rows.columns):
         if lookup.is_small:
-            joined = _left_join(joined, F.broadcast(lookup.frame), lookup, [])
-        else:
-            hot = HotKeys.find(rows if lookup.key in rows.columns else joined, lookup.key)
-            joined = _shuffle_join(hot.salt(joined), lookup, hot)
+            joined = _join(joined, F.broadcast(lookup.frame), lookup)
+            continue
+        keys = (rows if lookup.key in rows.columns else joined).select(lookup.key)
+        hot = HotKeys.find(keys, lookup.key)
+        if hot.estimated_rows * FEW_ROWS_RATIO <= lookup.rows:
+            lookup = _cut_down(lookup, keys)
+        joined = _shuffle_join(hot.salt(joined), lookup, hot)
     return joined
 
 
@@ -102,6 +122,7 @@ class KeyedRows:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows in their present layout."""
         return self._rows.drop(SALT)
 
     def cluster(self, keep: bool = True) -> None:
@@ -113,29 +134,39 @@ class KeyedRows:
                 self._rows = self._rows.sortWithinPartitions(self._key, *self._hot.salt_columns).persist()
 
     def attach(self, lookup: Lookup) -> DataFrame:
+        """:func:`attach` for a lookup by the rows' key."""
         if lookup.is_small:
             return attach(self.rows, lookup)
         self.cluster()
         return _shuffle_join(self._rows, lookup, self._hot)
 
     def close(self) -> None:
+        """Release the kept rows."""
         if self._hot is not None and self._rows.is_cached:
             self._rows.unpersist()
 
 
+def _cut_down(lookup: Lookup, keys: DataFrame) -> Lookup:
+    """Just the lookup's rows with one of these keys, if the keys are few enough to be broadcast."""
+    wanted = Lookup.measure(keys.distinct(), lookup.key)
+    if not wanted.is_small:
+        return lookup
+    return lookup.derive(_join(lookup.frame, F.broadcast(wanted.frame), wanted, how="left_semi"))
+
+
 def _shuffle_join(salted: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
     # The hint keeps Spark from broadcasting, on the strength of small files, a table that was measured to be large.
-    return _left_join(salted, hot.replicate(lookup.frame).hint("merge"), lookup, hot.salt_columns)
+    return _join(salted, hot.replicate(lookup.frame).hint("merge"), lookup, *hot.salt_columns)
 
 
-def _left_join(rows: DataFrame, table: DataFrame, lookup: Lookup, salts: list[str]) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, lookup: Lookup, *salts: str, how: str = "left") -> DataFrame:
     partners = {name: f"_partner_{name}" for name in (lookup.key, *salts)}
     key, partner = F.col(lookup.key), F.col(partners[lookup.key])
     # Plain equality gives the same rows when the table has no null key, and Spark hashes it faster.
-    condition = key.eqNullSafe(partner) if lookup.metrics["null_keys"] else key == partner
+    condition = key.eqNullSafe(partner) if lookup.has_null_key else key == partner
     for salt in salts:
         condition &= F.col(salt) == F.col(partners[salt])
-    return rows.join(table.withColumnsRenamed(partners), condition, "left").drop(*partners.values(), *salts)
+    return rows.join(table.withColumnsRenamed(partners), condition, how).drop(*partners.values(), *salts)
 
 
 def _size_metrics(frame: DataFrame, key: str) -> dict[str, Column]:
@@ -150,6 +181,6 @@ def _size_metrics(frame: DataFrame, key: str) -> dict[str, Column]:
             raise TypeError(f"can't measure lookup column {column.name} of type {column.dataType.simpleString()}")
     return {
         "rows": F.count("*"),
-        "bytes": F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"),
+        "size": F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"),
         "null_keys": F.count_if(F.isnull(key)),
     }

@@ -56,6 +56,8 @@ def with_descending_ranks(rows: DataFrame, **scores: Column) -> DataFrame:
 
 
 class Quantile(NamedTuple):
+    """A value, and the number of rows that are at most that value."""
+
     value: float
     rows_up_to: int
 

@@ -22,7 +22,7 @@ COPIES_PER_CHUNK = 10_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """How to lay rows out by ``key``: over how many ``tasks``, and which keys are too large for one of them.
+    """How to lay rows out by ``key``: about how many there are, and which keys are too large for one task.
 
     ``spreads`` lists these hot keys, each with its number of salts. Every hot key holds over half a task's rows,
     so there are fewer than two per shuffle partition however large the data is. That bound is what allows the
@@ -30,7 +30,7 @@ class HotKeys:
     """
 
     key: str
-    tasks: int
+    estimated_rows: int
     spreads: DataFrame | None
 
     @classmethod
@@ -43,10 +43,12 @@ class HotKeys:
         largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(1 + most_hot_keys)
 
         sampled = largest.pop(0).size if largest else 0
-        tasks = tasks_for(spark, sampled / SAMPLE_SHARE)
+        estimated_rows = round(sampled / SAMPLE_SHARE)
+        tasks = tasks_for(spark, estimated_rows)
         loads = ((group["_hot"], group.size / sampled * tasks) for group in largest)
         hot = [(value, math.ceil(load / PIECE_TASK_SHARE)) for value, load in loads if load > HOT_TASK_SHARE]
-        return cls(key, tasks, small_table(spark, hot, {**dict(sample.dtypes), "_salts": "int"}) if hot else None)
+        spreads = small_table(spark, hot, {**dict(sample.dtypes), "_salts": "int"}) if hot else None
+        return cls(key, estimated_rows, spreads)
 
     @property
     def salt_columns(self) -> list[str]:
@@ -74,7 +76,7 @@ class HotKeys:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that an ordinary key lies in one partition and a hot key in several."""
-        return self.salt(rows).repartition(self.tasks, self.key, *self.salt_columns)
+        return self._shuffle(self.salt(rows), *self.salt_columns)
 
     def aggregate(self, rows: DataFrame, per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Run an aggregation by the key whose partial results are wider than a usual key's rows.
@@ -82,10 +84,13 @@ class HotKeys:
         Ordinary keys therefore have their rows shuffled, and only hot keys are summed up before their shuffle.
         """
         if self.spreads is None:
-            return per_key(rows.repartition(self.tasks, self.key))
-        ordinary = self._join_spreads(rows, "left_anti").repartition(self.tasks, self.key)
+            return per_key(self._shuffle(rows))
+        ordinary = self._shuffle(self._join_spreads(rows, "left_anti"))
         return per_key(ordinary).unionByName(per_key(self._join_spreads(rows, "left_semi")))
 
+    def _shuffle(self, rows: DataFrame, *salts: str) -> DataFrame:
+        return rows.repartition(tasks_for(rows.sparkSession, self.estimated_rows), self.key, *salts)
+
     def _with_salts(self, frame: DataFrame) -> DataFrame:
         return self._join_spreads(frame, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot")
 

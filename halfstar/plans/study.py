@@ -69,19 +69,23 @@ class Study:
 
     @cached_property
     def delivery(self) -> Release:
-        inputs = [(path, files.listing(self.folder.spark, path)) for path in (self.ratings_path, self.movies_path)]
-        return self._stage("delivery", inputs, self._write_delivery)
+        """The tables 'ratings', 'catalogue', 'rating_quarantine' and 'movie_quarantine'."""
+        paths = (self.ratings_path, self.movies_path)
+        return self._stage("delivery", [paths, files.fingerprint(self.folder.spark, *paths)], self._write_delivery)
 
     @cached_property
     def sets(self) -> Release:
+        """The tables 'training', 'test' and 'validation', published only if they pass :func:`check_sets`."""
         return self._stage("sets", [self.delivery.notes["made_from"], self.share], self._write_sets)
 
     @cached_property
     def tuning(self) -> Release:
+        """The tables 'tuning_curves', the test 'board', and the effect tables at the board's lambdas."""
         return self._stage("tuning", [self.sets.notes["made_from"], list(self.grid)], self._write_tuning)
 
     @cached_property
     def validation(self) -> Release:
+        """The 'board' with both errors, and its 'best_model'."""
         return self._stage("validation", [self.tuning.notes["made_from"], self.goal], self._write_validation)
 
     def write_report(self) -> Release:

@@ -2,15 +2,9 @@
 
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
-
-
-class FileInfo(NamedTuple):
-    name: str
-    size: int
-    modified: int
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str):
@@ -39,14 +33,10 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def listing(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    """The files that match the pattern and the entries of the folders that do, sorted by name."""
-    file_system, location = locate(spark, pattern)
-    return sorted(
-        FileInfo(entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
-        for match in file_system.globStatus(location) or []
-        for entry in file_system.listStatus(match.getPath())
-    )
+def fingerprint(spark: SparkSession, *patterns: str) -> int | None:
+    """A number that changes when an input file is added, removed or rewritten. The files are listed, not read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(patterns))
+    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:

@@ -47,6 +47,15 @@ def test_a_large_lookup_is_joined_with_salt(skewed, table, no_broadcasts):
     assert counted(joined) == counted(plain_join(skewed, table))
 
 
+def test_a_large_lookup_is_cut_down_to_the_keys_of_a_few_rows(spark):
+    table = spark.range(ROWS).selectExpr("nullif(id, 0) AS key", "id * 2 AS value")
+    rows = spark.createDataFrame([(7,), (7,), (None,), (-1,)], "key bigint")
+    with unless_set(spark, {BROADCAST_LIMIT_SETTING: "10k"}):
+        joined = attach(rows, Lookup.measure(table, "key"))
+        assert "LeftSemi" in physical_plan(joined)
+        assert bag(joined) == {(7, 14): 2, (None, 0): 1, (-1, None): 1}
+
+
 def test_size_is_measured_before_compression(spark):
     repetitive = spark.range(100).select("id", F.repeat(F.lit("x"), 10_000).alias("text"))
     spark.conf.set(BROADCAST_LIMIT_SETTING, "500000")
