@@ -81,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.export:
         export(result, options.export, options.format)
     else:
-        result.show(options.rows, truncate=60)
+        result.orderBy(result.columns).show(options.rows, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,13 +5,12 @@ must be trained on other rows than the effects were fitted on: there, an effect
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,10 @@ CONTEXT_FEATURES = ("genres_effect", "genre_count", "release_year", *REVIEW_PERI
 FOREST_FEATURES = ("baseline", *EFFECT_FEATURES, *CONTEXT_FEATURES)
 # Below every real count and period, so that one split of a tree sets the unknown ones apart.
 UNKNOWN = -1
-SOLVER_SETTINGS = {"regParam": 0.0, "tol": 1e-14, "maxIter": 200}
+# Tolerance and iterations matter only where collinear features make MLlib give up the normal equations and iterate.
+LINEAR_SOLVER = {"solver": "normal", "tol": 1e-14, "maxIter": 200}
+# Each Newton step doubles the correct digits, so after a step this small the coefficients are exact.
+LOGISTIC_SOLVER = {"family": "binomial", "tol": 1e-6, "maxIter": 25}
 
 
 @dataclass(frozen=True)
@@ -90,21 +92,12 @@ def with_forest_features(rows: DataFrame, model: EffectModel, context: Lookup, l
 
 def fit_linear(rows: DataFrame, label: Column, features: Sequence[str] = EFFECT_FEATURES) -> LinearFit:
     """Unpenalised least squares."""
-    examples, mean_label = _examples(rows, label, features)
-    if examples is None:
-        return LinearFit(mean_label, dict.fromkeys(features, 0.0))
-    fitted = LinearRegression(solver="normal", **SOLVER_SETTINGS).fit(examples)
-    return LinearFit(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return _regress(LinearRegression(**LINEAR_SOLVER), rows, label, features, link=lambda mean: mean)
 
 
 def fit_logistic(rows: DataFrame, label: Column, features: Sequence[str] = EFFECT_FEATURES) -> LinearFit:
-    """Unpenalised maximum likelihood for a boolean label."""
-    examples, share = _examples(rows, label, features)
-    if examples is None:
-        share = 0.5 if share is None else min(max(share, 1e-9), 1 - 1e-9)
-        return LinearFit(math.log(share / (1 - share)), dict.fromkeys(features, 0.0))
-    fitted = LogisticRegression(**SOLVER_SETTINGS).fit(examples)
-    return LinearFit(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    """Unpenalised maximum likelihood for a boolean label. With few features, Newton's method takes fewest passes."""
+    return _regress(GeneralizedLinearRegression(**LOGISTIC_SOLVER), rows, label, features, link=_log_odds)
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel | None:
@@ -135,16 +128,30 @@ def _effect_features(model: EffectModel, lam: float) -> dict[str, Column]:
     return features
 
 
-def _examples(rows: DataFrame, label: Column, features: Sequence[str]) -> tuple[DataFrame | None, float | None]:
-    """The stored training examples and their mean label. There are none if the label or all features never vary."""
-    varying = " OR ".join(f"min({feature}) < max({feature})" for feature in features)
-    stored = materialise(
-        rows.select(*features, label.cast("double").alias("label")),
-        mean=F.avg("label"),
-        learnable=F.expr(f"min(label) < max(label) AND ({varying})"),
-    )
-    examples = _assembler(features).transform(stored.frame) if stored.metrics["learnable"] else None
-    return examples, stored.metrics["mean"]
+def _regress(
+    learner: Estimator,
+    rows: DataFrame,
+    label: Column,
+    features: Sequence[str],
+    link: Callable[[float | None], float | None],
+) -> LinearFit:
+    """Fit on the features that vary. If none does, or the label doesn't, the intercept is ``link`` of its mean."""
+    varies = {name: F.min(name) < F.max(name) for name in (*features, "label")}
+    examples = materialise(rows.select(*features, label.cast("double").alias("label")), _mean=F.avg("label"), **varies)
+    varying = [name for name in features if examples.metrics[name]]
+    intercept, coefficients = link(examples.metrics["_mean"]), dict.fromkeys(features, 0.0)
+    if varying and examples.metrics["label"]:
+        fitted = learner.fit(_assembler(varying).transform(examples.frame))
+        intercept = fitted.intercept
+        coefficients.update(zip(varying, fitted.coefficients.toArray().tolist()))
+    examples.discard()
+    return LinearFit(intercept, coefficients)
+
+
+def _log_odds(share: float | None) -> float:
+    """Even odds if the share is unknown, and finite ones if it is 0 or 1."""
+    share = 0.5 if share is None else min(max(share, 1e-9), 1 - 1e-9)
+    return math.log(share / (1 - share))
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:

@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and not a whole hour off, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        # On tables this small, Spark spends a good part of its time on describing plans and clearing memory pages.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
     }
     session = open_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 
 from halfstar.models.converged import TOLERANCE, fit_jointly
 from halfstar.models.factors import FactorSettings
+from halfstar.models.stacking import fit_linear
 from halfstar.plans import effects, learners
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import RATING_COLUMNS, read_valid_ratings
@@ -102,6 +103,12 @@ def test_linear_model_is_the_least_squares_fit(spark, odd_dir, tmp_path):
     np.testing.assert_allclose(written.coefficient, weights, atol=1e-9)
 
 
+def test_a_constant_feature_gets_no_weight(spark):
+    rows = spark.range(50).selectExpr("id AS x", "log(7) AS constant", "1 + id / 2 AS y")
+    fit = fit_linear(rows, rows.y, ["constant", "x"])
+    assert fit.terms == pytest.approx({"intercept": 1, "constant": 0, "x": 0.5})
+
+
 def test_classifier_is_the_maximum_likelihood_fit(spark, odd_dir):
     fit, probe = PlainFit(valid_rows(odd_dir)), valid_rows(odd_dir, "probe_ratings")
     features, weights = fit.features(probe), np.zeros(5)
@@ -111,7 +118,15 @@ def test_classifier_is_the_maximum_likelihood_fit(spark, odd_dir):
         weights += np.linalg.solve(curvature, features.T @ ((probe.rating >= 4) - chance))
     rows = learners.liked_rating_classifier(spark, odd_dir).toPandas()
     assert (rows.liked == (rows.rating >= 4)).all()
-    np.testing.assert_allclose(rows.probability, 1 / (1 + np.exp(-fit.features(rows) @ weights)), rtol=1e-7)
+    np.testing.assert_allclose(rows.probability, 1 / (1 + np.exp(-fit.features(rows) @ weights)), rtol=1e-10)
+
+
+@pytest.mark.parametrize("movies", [2, 20], ids=["collinear features", "independent features"])
+def test_classifier_gives_probabilities_when_the_classes_are_separable(spark, tmp_path, movies):
+    rows = [(user, movie, 5.0 if movie % 2 else 1.0, 0) for movie in range(movies) for user in range(movie + 3)]
+    data_dir = write_tables(tmp_path, ratings=rows, probe_ratings=rows, quiz_ratings=rows)
+    scored = learners.liked_rating_classifier(spark, data_dir).toPandas()
+    np.testing.assert_allclose(scored.probability, scored.liked, atol=1e-3)
 
 
 def test_forest_keeps_up_with_the_baseline_and_is_stored(spark, sample_dir, tmp_path):

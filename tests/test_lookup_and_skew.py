@@ -1,3 +1,5 @@
+from contextlib import closing
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ def counted(frame):
     return bag(frame.groupBy(frame.columns).count())
 
 
+def lose_shuffles_and_half_the_cache(spark):
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        for partition in range(0, cached.getNumPartitions(), 2):
+            block = spark._jvm.org.apache.spark.storage.RDDBlockId(cached.id(), partition)
+            environment.blockManager().removeBlock(block, True)
+
+
 def test_a_small_lookup_is_broadcast(skewed, table):
     joined = attach(skewed, Lookup.measure(table, "key"))
     assert "Exchange hashpartitioning" not in physical_plan(joined)
@@ -107,6 +118,14 @@ def test_a_repeated_join_shuffles_its_rows_once(spark, no_broadcasts):
         join.close()
 
 
+def test_kept_rows_survive_a_lost_executor(spark, skewed, table, no_broadcasts):
+    lookup, expected = Lookup.measure(table, "key"), counted(plain_join(skewed, table))
+    with closing(KeyedRows(skewed.repartition(5), "key")) as keyed:
+        assert counted(keyed.attach(lookup)) == expected
+        lose_shuffles_and_half_the_cache(spark)
+        assert counted(keyed.attach(lookup)) == expected
+
+
 def test_copies_are_numbered_without_gaps_by_many_tasks(skewed):
     numbered = number_copies(skewed, "copy")
     summary = numbered.groupBy("key").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"), F.min("copy"))
