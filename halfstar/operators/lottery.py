@@ -42,7 +42,7 @@ class Stratum(NamedTuple):
 
 
 def quartile_strata(rows: DataFrame, outcome: str) -> list[Stratum]:
-    """The ranges between the distinct quartiles of an outcome without nulls. Equal outcomes form one stratum."""
+    """The ranges between an outcome's distinct quartiles. Equal outcomes form one stratum."""
     edges = sorted(set(exact_quantiles(rows, outcome, STRATUM_QUANTILES)))
     strata, counted = [], 0
     for lower, upper in pairwise(edges * 2 if len(edges) == 1 else edges):
@@ -95,7 +95,7 @@ class Lottery:
     def draw(self, number: int, outcome: str, share: float, flag: str) -> DataFrame:
         """All rows, tickets included, with ``flag`` true on exactly ``share`` of each stratum, rounded up.
 
-        A row without an outcome lies in no stratum and is never drawn.
+        A row whose outcome is null or NaN lies in no stratum and is never drawn.
         """
         strata = quartile_strata(self.rows, outcome)
         if not strata:

@@ -63,17 +63,17 @@ class Quantile(NamedTuple):
 
 
 def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[Quantile]:
-    """Linearly interpolated quantiles of the column's non-null values, each with the number of values up to it.
+    """Linearly interpolated quantiles, each with the number of values up to it. Null and NaN don't count.
 
     They are read off the frequency table. A rating scale's is tiny and is collected; that of a continuous
     score is searched where it lies. A column without values has no quantiles.
     """
-    counts = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("value")).count()
-    lowest = counts.orderBy("value").take(MAX_COLLECTED_VALUES + 1)
-    if not lowest:
+    counts = rows.dropna(subset=column).groupBy(F.col(column).alias("value")).count()
+    collected = counts.take(MAX_COLLECTED_VALUES + 1)
+    if not collected:
         return []
-    if len(lowest) <= MAX_COLLECTED_VALUES:
-        values, frequencies = zip(*lowest)
+    if len(collected) <= MAX_COLLECTED_VALUES:
+        values, frequencies = zip(*sorted(collected))
         size, runs = sum(frequencies), list(map(Quantile, values, accumulate(frequencies)))
     else:
         size, runs = _runs_around(counts, shares)

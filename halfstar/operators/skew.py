@@ -39,10 +39,11 @@ class HotKeys:
         spark = rows.sparkSession
         sample = rows.select(F.col(key).alias("_hot")).sample(SAMPLE_SHARE, seed=0)
         sizes = sample.rollup("_hot").agg(F.count("*").alias("size"), F.grouping("_hot").alias("is_total"))
-        most_hot_keys = math.ceil(shuffle_partitions(spark) / HOT_TASK_SHARE)
-        largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(1 + most_hot_keys)
+        # With the most tasks that there can be, this many rows make a key hot. No smaller key is collected.
+        least_hot = sizes.agg(F.max("size")).scalar() * HOT_TASK_SHARE / shuffle_partitions(spark)
+        largest = sorted(sizes.where(F.col("size") > least_hot).collect(), key=lambda group: group.is_total)
 
-        sampled = largest.pop(0).size if largest else 0
+        sampled = largest.pop().size if largest else 0
         estimated_rows = round(sampled / SAMPLE_SHARE)
         tasks = tasks_for(spark, estimated_rows)
         loads = ((group["_hot"], group.size / sampled * tasks) for group in largest)

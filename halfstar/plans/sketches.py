@@ -14,6 +14,8 @@ from halfstar.sources.tables import read_ratings_and_movies
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% would be six of them.
 SKETCH_BITS = 14
+# The tasks' sketches are merged in this many groups first, so that no single task has to merge them all.
+MERGE_GROUPS = 256
 # A task holds one sketch per genre and year. Beyond 128 of them Spark would by default sort the rows instead.
 MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
@@ -22,12 +24,14 @@ def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of ratings, and estimates of their distinct users, movies, pairs and genre combinations."""
     ratings, movies = read_ratings_and_movies(spark, data_dir)
     rated = movies.where(F.isnotnull("genres")).join(ratings.select("movie_id").distinct(), "movie_id")
-    return ratings.agg(
-        F.count("*").alias("reviews"),
-        _estimate("user_id").alias("users"),
-        _estimate("movie_id").alias("movies"),
-        _estimate("user_id", "movie_id").alias("pairs"),
-    ).withColumn("genre_combinations", rated.agg(_estimate("genres")).scalar())
+    sketches = {"users": _sketch("user_id"), "movies": _sketch("movie_id"), "pairs": _sketch("user_id", "movie_id")}
+    groups = ratings.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group").agg(
+        F.count("*").alias("reviews"), *(sketch.alias(name) for name, sketch in sketches.items())
+    )
+    profile = groups.agg(
+        F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"), *(_estimate(name).alias(name) for name in sketches)
+    )
+    return profile.withColumn("genre_combinations", rated.agg(F.hll_sketch_estimate(_sketch("genres"))).scalar())
 
 
 def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +46,7 @@ def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     reach = (
         years.withColumn("period", F.explode(periods))
         .groupBy("genre", "period")
-        .agg(F.sum("reviews").alias("reviews"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
+        .agg(F.sum("reviews").alias("reviews"), _estimate("sketch").alias("users"))
     )
     with unless_set(spark, MANY_SKETCHES):
         return materialise(reach).frame
@@ -52,5 +56,5 @@ def _sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
 
 
-def _estimate(*columns: str) -> Column:
-    return F.hll_sketch_estimate(_sketch(*columns))
+def _estimate(sketches: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

@@ -73,9 +73,10 @@ def test_strata_between_interpolated_quartiles_may_be_empty(spark):
 
 
 def test_rows_without_an_outcome_are_kept_but_never_drawn(spark):
-    rows = spark.range(40).selectExpr("id", "if(id < 10, 3D, NULL) AS rating")
+    rows = spark.range(40).selectExpr("id", "CASE WHEN id < 10 THEN 3D WHEN id < 15 THEN double('NaN') END AS rating")
     drawn = stratified_split(Lottery.seeded(rows, 1, draws=1), "rating", share=1)
-    assert bag(drawn.drop("id")) == {(3.0, True): 10, (None, False): 30}
+    expected = {("3.0", True): 10, ("NaN", False): 5, (None, False): 25}
+    assert bag(drawn.selectExpr("string(rating)", "held_out")) == expected
 
 
 def test_equal_ratings_form_one_stratum(spark):
