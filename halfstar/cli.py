@@ -64,6 +64,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and show or export the table that it returns."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -107,6 +108,10 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("ratings_path")
     whole.add_argument("movies_path")
     whole.add_argument("--explore", action="store_true", help="also write the report and the figures' data")
+    defaults = study.StudySettings()
+    whole.add_argument("--share", type=float, default=defaults.share, help="the share that each draw holds out")
+    whole.add_argument("--grid", type=float, nargs="+", default=defaults.grid, help="the lambdas to try")
+    whole.add_argument("--goal", type=float, default=defaults.goal, help="the validation error to beat")
     whole.set_defaults(action=_run_study)
 
     score = commands.add_parser("score", parents=[shared], help="predict a batch with a published model")
@@ -137,7 +142,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return study.run_study(spark, options.ratings_path, options.movies_path, options.output, options.explore)
+    settings = study.StudySettings(options.share, options.grid, options.goal)
+    return study.run_study(spark, options.ratings_path, options.movies_path, options.output, settings, options.explore)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -58,32 +58,34 @@ def hashed_ticket(*values: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Lottery:
-    """Rows that hold one ticket per draw besides their own ``columns``.
+    """Rows with their own ``columns`` and whatever else their tickets are made from.
 
-    ``tie_breaks`` orders, per draw, rows with the same ticket.
+    For each draw, numbered from 1, ``tickets`` gives a row's ticket and ``tie_breaks`` orders rows with the same one.
     """
 
     rows: DataFrame
     columns: tuple[str, ...]
+    tickets: dict[int, Column]
     tie_breaks: dict[int, list[Column]]
 
     @classmethod
     def seeded(cls, rows: DataFrame, seed: int, draws: int) -> "Lottery":
         """Tickets hashed from the seed and the whole row. Each copy of a repeated row has its own."""
-        numbers = range(1, draws + 1)
-        tickets = {_ticket(draw): hashed_ticket(F.lit(seed), F.lit(draw), "_copy", *rows.columns) for draw in numbers}
-        ticketed = number_copies(rows, "_copy").withColumns(tickets).drop("_copy")
-        return cls(ticketed, tuple(rows.columns), {draw: [] for draw in numbers})
+        identity = F.xxhash64("_copy", *rows.columns).alias("_identity")
+        identified = number_copies(rows, "_copy").select(*rows.columns, identity)
+        tickets = {draw: hashed_ticket(F.lit(seed), F.lit(draw), "_identity") for draw in range(1, draws + 1)}
+        return cls(identified, tuple(rows.columns), tickets, {draw: [] for draw in tickets})
 
     @classmethod
     def by_digest(cls, rows: DataFrame, keys: Sequence[str], draws: int) -> "Lottery":
         """Tickets in the order of the MD5 digest of 'draw|key|key|...', which any other tool can reproduce."""
-        digests = {draw: F.md5(F.concat_ws("|", F.lit(draw), *keys)) for draw in range(1, draws + 1)}
-        tickets = {
-            _ticket(draw): F.conv(F.substring(digest, 1, TICKET_BITS // 4), 16, 10).cast("bigint")
-            for draw, digest in digests.items()
-        }
-        return cls(rows.withColumns(tickets), tuple(rows.columns), {draw: [digest] for draw, digest in digests.items()})
+        ticketed, tickets, tie_breaks = rows, {}, {}
+        for draw in range(1, draws + 1):
+            digest = F.md5(F.concat_ws("|", F.lit(draw), *keys))
+            leading_bits = F.conv(F.substring(digest, 1, TICKET_BITS // 4), 16, 10).cast("bigint")
+            ticketed = ticketed.withColumn(f"ticket_{draw}", leading_bits)
+            tickets[draw], tie_breaks[draw] = F.col(f"ticket_{draw}"), [digest]
+        return cls(ticketed, tuple(rows.columns), tickets, tie_breaks)
 
     def stored(self, table: DataFrame | None = None) -> "Lottery":
         """The same lottery read from a table, so that a draw's several scans don't work the tickets out again.
@@ -93,7 +95,7 @@ class Lottery:
         return replace(self, rows=materialise(self.rows).frame if table is None else table)
 
     def draw(self, number: int, outcome: str, share: float, flag: str) -> DataFrame:
-        """All rows, tickets included, with ``flag`` true on exactly ``share`` of each stratum, rounded up.
+        """All of ``rows``, with ``flag`` true on exactly ``share`` of each stratum, rounded up.
 
         A row whose outcome is null or NaN lies in no stratum and is never drawn.
         """
@@ -101,7 +103,7 @@ class Lottery:
         if not strata:
             return self.rows.withColumn(flag, F.lit(False))
         edges_passed = " + ".join(f"int(`{outcome}` > {double(stratum.upper_edge)})" for stratum in strata)
-        rows = self.rows.withColumns({"_stratum": F.expr(edges_passed), "_ticket": F.col(_ticket(number))})
+        rows = self.rows.withColumns({"_stratum": F.expr(edges_passed), "_ticket": self.tickets[number]})
         cuts = _find_cuts(rows, [_Cut.expected(stratum, share) for stratum in strata])
         ticket, last_ticket = F.col("_ticket"), F.coalesce(_per_stratum([cut.high for cut in cuts]), F.lit(-1))
         marked = rows.withColumn(flag, ticket <= last_ticket)
@@ -182,7 +184,3 @@ def _part_ties(tied: DataFrame, cuts: list[_Cut], order: list[Column | str], fla
 
 def _per_stratum(values: list[int]) -> Column:
     return F.get(array_of(f"{value}L" for value in values), "_stratum")
-
-
-def _ticket(draw: int) -> str:
-    return f"_ticket_{draw}"

@@ -112,6 +112,8 @@ def log_bins(classes: DataFrame, by: str, bins: int = HISTOGRAM_BINS) -> DataFra
     Bins are equally wide and centred on multiples of their width, and the smallest and the largest size lie
     ``bins - 1`` widths apart. If all sizes are equal there is one bin, centred on that size.
     """
+    if bins < 2:
+        raise ValueError(f"a histogram needs at least two bins, not {bins}")
     histogram = Window.partitionBy(by)
     position, width = F.log10("reviews"), F.col("width")
     number = F.when(width == 0, 0).otherwise(F.ceil(F.round(position / width - 0.5, COMPARED_DECIMALS)))

@@ -39,18 +39,24 @@ def delivery_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "rating_lines"), table_path(data_dir, "movie_lines")
 
 
-def load_rated_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the delivered ratings, with their movie's title and genres, as 'rated_movies'.
+def load_delivery(spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None) -> DataFrame:
+    """Store the ratings of two text files, with their movie's title and genres, as 'rated_movies'.
 
-    Both are null for a movie that the catalogue lacks; the manifest counts these ``unlisted_ratings``.
+    Both are null for a movie that the catalogue lacks; the manifest counts these ``unlisted_ratings``. Unusable
+    lines go to 'rating_quarantine' and 'movie_quarantine'.
     """
-    tables = parse_delivery(spark, *delivery_paths(data_dir))
+    tables = parse_delivery(spark, ratings_path, movies_path)
     catalogue = Lookup.store(tables.pop("catalogue"), "movie_id")
     tables["rated_movies"] = attach(tables.pop("ratings"), catalogue)
     metrics = {"rated_movies": {"unlisted_ratings": F.count_if(F.isnull("title"))}}
     return OutputFolder.for_job(spark, "load_rated_movies", output_dir).publish(tables, metrics).table("rated_movies")
 
 
+def load_rated_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A data folder's archived delivery as one stored table of ratings with their titles and genres."""
+    return load_delivery(spark, *delivery_paths(data_dir), output_dir)
+
+
 def rating_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unusable line of the delivered ratings with its number and the reason, so that it can be repaired."""
     return delimited.rejected_rating_lines(read_table(spark, data_dir, "rating_lines"))

@@ -10,7 +10,8 @@ Each stage publishes releases in its own subfolder of the output folder:
     validation  the validation board and the best model
 
 A release records what it was made from. A stage whose newest complete release was made from the same inputs is
-not run again, so a stopped study resumes at the stage that it didn't finish.
+not run again, so a stopped study resumes at the stage that it didn't finish, and a changed setting redoes only the
+stages that depend on it.
 """
 
 import hashlib
@@ -56,6 +57,15 @@ class SplitCheckError(Exception):
     """The written sets are not a sound split of the ratings."""
 
 
+@dataclass(frozen=True)
+class StudySettings:
+    """The ``share`` that each of the two draws holds out, the ``grid`` of lambdas, and the error to beat."""
+
+    share: float = HOLDOUT_SHARE
+    grid: Sequence[float] = LAMBDA_GRID
+    goal: float = RMSE_GOAL
+
+
 @dataclass(frozen=True)
 class Study:
     """Asking for a stage's release runs that stage and the ones before it, as far as they aren't finished."""
@@ -63,9 +73,7 @@ class Study:
     ratings_path: str
     movies_path: str
     folder: OutputFolder
-    share: float = HOLDOUT_SHARE
-    grid: Sequence[float] = LAMBDA_GRID
-    goal: float = RMSE_GOAL
+    settings: StudySettings = StudySettings()
 
     @cached_property
     def delivery(self) -> Release:
@@ -76,17 +84,17 @@ class Study:
     @cached_property
     def sets(self) -> Release:
         """The tables 'training', 'test' and 'validation', published only if they pass :func:`check_sets`."""
-        return self._stage("sets", [self.delivery.notes["made_from"], self.share], self._write_sets)
+        return self._stage("sets", [self.delivery.notes["made_from"], self.settings.share], self._write_sets)
 
     @cached_property
     def tuning(self) -> Release:
         """The tables 'tuning_curves', the test 'board', and the effect tables at the board's lambdas."""
-        return self._stage("tuning", [self.sets.notes["made_from"], list(self.grid)], self._write_tuning)
+        return self._stage("tuning", [self.sets.notes["made_from"], list(self.settings.grid)], self._write_tuning)
 
     @cached_property
     def validation(self) -> Release:
         """The 'board' with both errors, and its 'best_model'."""
-        return self._stage("validation", [self.tuning.notes["made_from"], self.goal], self._write_validation)
+        return self._stage("validation", [self.tuning.notes["made_from"], self.settings.goal], self._write_validation)
 
     def write_report(self) -> Release:
         """Describe the pool. That is cheap next to making the sets, so it is done anew on every call."""
@@ -139,20 +147,22 @@ class Study:
     def _write_sets(self, release: Release) -> None:
         ticketed = self.delivery.table("ratings")
         ratings = ticketed.select(*RATING_COLUMNS)
-        sets = split_three_ways(_lottery(ratings).stored(ticketed), "rating", WARM_KEYS, self.share)
+        lottery = _lottery(ratings).stored(ticketed)
+        sets = split_three_ways(lottery, "rating", WARM_KEYS, self.settings.share)
         catalogue = Lookup.measure(self._catalogue, "movie_id")
         release.write({name: attach(rows.drop("drawn_first"), catalogue) for name, rows in sets.items()})
         check_sets(ratings, {name: release.table(name) for name in SUBSETS})
 
     def _write_tuning(self, release: Release) -> None:
-        model = ladder.fit_ladder(self._ratings("training"), self._catalogue, [0, *self.grid])
+        model = ladder.fit_ladder(self._ratings("training"), self._catalogue, [0, *self.settings.grid])
         curves = materialise(ladder.ladder_curves(model, self._ratings("test"))).frame
         release.write(ladder.tuning_tables(curves))
         write_model(release, model, ladder.lambdas_on(release.table("board")))
 
     def _write_validation(self, release: Release) -> None:
         model = load_model(self.tuning, ladder.STAGES, ladder.movie_keys(self._catalogue))
-        board = ladder.validate_board(model, self.tuning.table("board"), self._ratings("validation"), self.goal)
+        test_board = self.tuning.table("board")
+        board = ladder.validate_board(model, test_board, self._ratings("validation"), self.settings.goal)
         release.write({"board": board})
         release.write({"best_model": release.table("board").where("is_best")})
 
@@ -181,22 +191,29 @@ def check_sets(ratings: DataFrame, sets: dict[str, DataFrame]) -> None:
 
 
 def run_study(
-    spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None, explore: bool = False
+    spark: SparkSession,
+    ratings_path: str,
+    movies_path: str,
+    output_dir: str | None = None,
+    settings: StudySettings = StudySettings(),
+    explore: bool = False,
 ) -> DataFrame:
     """Run or resume the study, and return the nine models with their test and validation errors.
 
     :param explore: also write the report and the figures, on which no model depends.
     """
-    study = Study(str(ratings_path), str(movies_path), OutputFolder.for_job(spark, "study", output_dir))
+    study = Study(str(ratings_path), str(movies_path), OutputFolder.for_job(spark, "study", output_dir), settings)
     if explore:
         study.write_report()
         study.write_figures()
     return study.validation.table("board")
 
 
-def full_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = StudySettings()
+) -> DataFrame:
     """The whole study on a data folder's archived delivery: split, tune, validate and name the best model."""
-    return run_study(spark, *delivery_paths(data_dir), output_dir)
+    return run_study(spark, *delivery_paths(data_dir), output_dir, settings)
 
 
 def prepare_study_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

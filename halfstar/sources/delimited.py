@@ -28,6 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     its file, the split of that file and the row in the split. A path ending in '.parquet' names a delivery
     that was archived as a table of numbered lines.
     """
+    path = str(path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schema_text(LINE_COLUMNS)).parquet(path)
     place = F.struct(

@@ -23,12 +23,14 @@ ARROW_TYPES = {
 
 
 def add_rows(folder, name: str, rows: list[tuple]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table. It appears whole, as a running stream needs it to."""
     schema = pa.schema({column: ARROW_TYPES[data_type] for column, data_type in TABLES[name].items()})
     table_dir = Path(folder, f"{name}.parquet")
     table_dir.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(table, table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet")
+    path = table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet"
+    pq.write_table(table, table_dir / "_arriving")
+    (table_dir / "_arriving").rename(path)
 
 
 def write_tables(folder, **tables: list[tuple]) -> str:

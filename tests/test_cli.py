@@ -45,7 +45,7 @@ def test_a_published_model_scores_a_batch(spark, odd_dir, tmp_path):
 
 
 def test_the_study_runs_from_two_text_files(spark, odd_dir, tmp_path, capsys):
-    run("study", *write_delivery_text(odd_dir, tmp_path), "--explore", "--output", tmp_path / "study")
-    assert "mu+Movie+User+Genre+Time+Reg" in capsys.readouterr().out
+    run("study", *write_delivery_text(odd_dir, tmp_path), "--explore", "--grid", 0.125, "--output", tmp_path / "study")
+    assert "mu+Movie+User+Genre+Time+Reg| 0.125" in capsys.readouterr().out
     finished = {mark.parent.parent.name for mark in (tmp_path / "study").glob("*/*/_COMPLETE")}
     assert finished == {"delivery", "sets", "report", "figures", "tuning", "validation"}

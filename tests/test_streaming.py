@@ -1,4 +1,6 @@
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pytest
@@ -48,6 +50,29 @@ def test_a_feed_may_be_a_single_file(spark, sample_dir):
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
+def test_with_an_interval_a_job_follows_the_feed_until_it_is_stopped(spark, odd_dir, tmp_path):
+    feed = odd_tables()["rating_feed"]
+    data_dir = write_tables(tmp_path / "data", rating_feed=feed[:200])
+    target = IncrementalTables(OutputFolder(spark, str(tmp_path / "out")))
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 120
+        while not (target.holds(batch) or running.done()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_movie_effects, spark, data_dir, tmp_path / "out", Pace(interval="1 second"))
+        try:
+            wait_for(0)
+            add_rows(data_dir, "rating_feed", feed[150:])
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(running.result(), jobs_sql.STREAM_MOVIE_EFFECTS, odd_dir)
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "rating_feed.parquet").mkdir()
     assert jobs.stream_movie_effects(spark, tmp_path).isEmpty()

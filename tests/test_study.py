@@ -4,7 +4,7 @@ import pytest
 
 from halfstar.models import ladder
 from halfstar.plans import study, study_sql
-from halfstar.plans.study import SplitCheckError, Study, check_sets
+from halfstar.plans.study import SplitCheckError, Study, StudySettings, check_sets
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import RATING_COLUMNS, schema_text
 from tests.support import assert_matches_sql, write_delivery_text
@@ -31,6 +31,10 @@ def test_a_stopped_study_resumes_at_the_unfinished_stage(spark, odd_dir, tmp_pat
     assert [folder.subfolder("tuning").latest().rows(name) for name in ("board", "tuning_curves")] == [9, 100]
     assert folder.subfolder("validation").latest().rows("best_model") == 1
 
+    lenient = study.run_study(spark, *paths, output_dir, StudySettings(goal=9))
+    assert lenient.where("meets_goal").count() == 9
+    assert releases(output_dir) == {"delivery": 1, "sets": 1, "tuning": 1, "validation": 3}
+
 
 def test_changed_inputs_are_not_taken_for_finished_work(spark, odd_dir, tmp_path):
     paths, folder = write_delivery_text(odd_dir, tmp_path), OutputFolder(spark, str(tmp_path / "out"))
