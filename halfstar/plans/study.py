@@ -88,7 +88,7 @@ class Study:
 
     @cached_property
     def tuning(self) -> Release:
-        """The tables 'tuning_curves', the test 'board', and the effect tables at the board's lambdas."""
+        """The 'tuning_curves', the test 'board', and the effect tables at the board's lambdas."""
         return self._stage("tuning", [self.sets.notes["made_from"], list(self.settings.grid)], self._write_tuning)
 
     @cached_property
@@ -116,7 +116,9 @@ class Study:
         return self.folder.subfolder("figures").publish({"figures": figure_layers(self._pool_totals)})
 
     def _stage(self, name: str, inputs: list, write: Callable[[Release], None]) -> Release:
-        folder, made_from = self.folder.subfolder(name), hashlib.sha256(json.dumps(inputs).encode()).hexdigest()
+        """The stage's newest release if it was made from these inputs, or else a new one that ``write`` fills."""
+        made_from = hashlib.sha256(json.dumps(inputs).encode()).hexdigest()
+        folder = self.folder.subfolder(name)
         release = folder.latest()
         if release and release.notes.get("made_from") == made_from:
             log.info("stage %s is finished already: %s", name, release.path)

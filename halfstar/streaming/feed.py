@@ -85,6 +85,10 @@ def run_stream(
     The stream's checkpoint lies in the target's folder. After a stop, Spark offers the unfinished batch again
     under the same number, and the target takes it only if it hasn't got it yet.
     """
+    spark = events.sparkSession
+    if target.holds(0) and not files.exists(spark, _checkpoint(target.folder)):
+        # Batches would be numbered from 0 again, and be skipped as if they were stored.
+        raise FileNotFoundError(f"{target.folder.path} holds batches but has lost its stream's checkpoint")
 
     def store(batch: DataFrame, number: int) -> None:
         batch.persist()
@@ -97,7 +101,7 @@ def run_stream(
 
     _run(events.writeStream.foreachBatch(store), target.folder, pace)
     if target.last_batch() is None:
-        target.add(INITIAL_LOAD, tables_of(events.sparkSession.createDataFrame([], events.schema)))
+        target.add(INITIAL_LOAD, tables_of(spark.createDataFrame([], events.schema)))
 
 
 def append_by(events: DataFrame, column: str, folder: OutputFolder, pace: Pace) -> DataFrame:
@@ -110,10 +114,14 @@ def append_by(events: DataFrame, column: str, folder: OutputFolder, pace: Pace)
     return events.sparkSession.read.schema(events.schema).parquet(files.literal_pattern(path))
 
 
+def _checkpoint(folder: OutputFolder) -> str:
+    return f"{folder.path}/_stream"
+
+
 def _run(writer: DataStreamWriter, folder: OutputFolder, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with unless_set(folder.spark, STATE_SETTINGS):
-        query = writer.trigger(**trigger).option("checkpointLocation", f"{folder.path}/_stream").start()
+        query = writer.trigger(**trigger).option("checkpointLocation", _checkpoint(folder)).start()
     try:
         query.awaitTermination()
     finally:

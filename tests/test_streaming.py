@@ -99,6 +99,12 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, tmp_path, monkeypa
     assert_matches_sql(resumed, jobs_sql.STREAM_MOVIE_EFFECTS, data_dir)
 
 
+def test_stored_batches_without_their_checkpoint_are_refused(spark, odd_dir, tmp_path):
+    IncrementalTables(OutputFolder(spark, str(tmp_path))).add(0, {"movies": spark.range(1)})
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        jobs.stream_movie_effects(spark, odd_dir, tmp_path)
+
+
 @pytest.mark.parametrize("job", [jobs.stream_ingest_ratings, jobs.merge_rating_feed], ids=lambda job: job.__name__)
 def test_faulty_events_are_quarantined(spark, odd_dir, tmp_path, job):
     job(spark, odd_dir, tmp_path)
