@@ -1,7 +1,6 @@
 """Spreading hot keys and large groups of copies over many tasks."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -79,15 +78,15 @@ class HotKeys:
         """Shuffle rows so that an ordinary key lies in one partition and a hot key in several."""
         return self._shuffle(self.salt(rows), *self.salt_columns)
 
-    def aggregate(self, rows: DataFrame, per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Run an aggregation by the key whose partial results are wider than a usual key's rows.
+    def set_apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The ordinary keys' rows, shuffled by key, and the hot keys' rows where they are, if there are any.
 
-        Ordinary keys therefore have their rows shuffled, and only hot keys are summed up before their shuffle.
+        This suits work that needs all of a key's rows together. The hot keys are so few that whatever is worked
+        out per hot key can be broadcast back to their rows.
         """
         if self.spreads is None:
-            return per_key(self._shuffle(rows))
-        ordinary = self._shuffle(self._join_spreads(rows, "left_anti"))
-        return per_key(ordinary).unionByName(per_key(self._join_spreads(rows, "left_semi")))
+            return self._shuffle(rows), None
+        return self._shuffle(self._join_spreads(rows, "left_anti")), self._join_spreads(rows, "left_semi")
 
     def _shuffle(self, rows: DataFrame, *salts: str) -> DataFrame:
         return rows.repartition(tasks_for(rows.sparkSession, self.estimated_rows), self.key, *salts)

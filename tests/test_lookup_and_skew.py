@@ -95,10 +95,11 @@ def test_a_hot_key_is_spread_even_if_it_lies_in_one_file(spark):
     assert largest_share(HotKeys.find(rows, "key").cluster(rows)) < 0.2
 
 
-def test_an_aggregation_treats_hot_keys_apart_but_counts_every_key_once(skewed):
-    counts = HotKeys.find(skewed, "key").aggregate(skewed, lambda rows: rows.groupBy("key").count())
-    assert "Union" in physical_plan(counts)
-    assert bag(counts) == counted(skewed)
+def test_hot_keys_can_be_set_apart_without_a_shuffle(skewed):
+    ordinary, hot = HotKeys.find(skewed, "key").set_apart(skewed)
+    assert {key for key, _ in counted(hot)} == {0, None}
+    assert counted(ordinary) + counted(hot) == counted(skewed)
+    assert "Exchange hashpartitioning" not in physical_plan(hot)
 
 
 def test_even_keys_need_no_salt(spark):

@@ -53,6 +53,12 @@ def test_a_small_catalogue_leaves_the_ratings_where_they_are(spark, sample_dir):
     assert "Exchange hashpartitioning" not in physical_plan(features.rating_features(spark, sample_dir))
 
 
+def test_cross_validation_shuffles_the_rows_by_user_and_no_effects(spark, sample_dir):
+    plan = physical_plan(tuning.cross_validated_lambda(spark, sample_dir))
+    assert re.search(r"hashpartitioning\(user_id#\w+, 8\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\((user_id|fitted_user).*ENSURE_REQUIREMENTS", plan)
+
+
 def test_the_whole_ladder_and_grid_take_four_passes_and_leave_nothing_cached(spark, sample_dir, monkeypatch):
     plans, write = [], scratch.write_measured
 
