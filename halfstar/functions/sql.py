@@ -4,6 +4,7 @@ A sweep needs one expression per lambda. Handing them to Spark as one SQL text t
 JVM, where the Column API would take several per operator.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 def double(value: float | None) -> str:
     """A SQL literal that holds exactly this double (a bare 0.25 would be read as a decimal)."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
 
 
 def array_of(terms: Iterable[str]) -> Column:

@@ -104,9 +104,11 @@ class EffectModel:
         return attach(rows, *(fitted.table for fitted in derived))
 
     def predict(self, rows: DataFrame, lam: float) -> DataFrame:
-        """Add the ``prediction``, and whether it ``fell_back`` to the bare mean."""
-        results = (self.prediction(lam).alias("prediction"), self.falls_back().alias("fell_back"))
-        return self.attach(rows).select(*rows.columns, *results)
+        """Add the ``prediction``, and whether it ``fell_back`` to the bare mean. The rows' columns stay unchanged."""
+        added = {name for fitted in self.stages for name in fitted.table.frame.columns if name != fitted.stage.column}
+        given = rows.withColumnsRenamed({name: f"_given_{name}" for name in rows.columns if name in added})
+        scored = self.attach(given).select(*given.columns, self.prediction(lam), self.falls_back())
+        return scored.toDF(*rows.columns, "prediction", "fell_back")
 
     def effect(self, name: str, lam: float) -> Column:
         """The effect of the row's key in one stage; null if the key was never fitted."""

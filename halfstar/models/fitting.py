@@ -8,7 +8,8 @@ Four things keep the work small:
 * One pass serves a whole block of stages: it sums the residuals per *cell*, a combination of the block's
   keys, and the stages are fitted on the cells instead of on the rows.
 
-Seven stages at 25 lambdas thus take four passes over the rows, where fit after fit would take 175.
+Seven stages at 25 lambdas thus take four passes over the rows and a scan of their ids for hot keys, where fit after
+fit would take 175 passes.
 """
 
 import math
@@ -46,6 +47,8 @@ def fit_effects(
     """
     fit = _Fit(tuple(dict.fromkeys(map(float, lambdas))), weight="_weight" if weight else "1")
     _check(stages, fit.lambdas)
+    if attributes is not None:
+        rows = rows.drop(*(column for column in attributes.columns if column != stages[0].key))
     columns = [column for column in dict.fromkeys(stage.column for stage in stages) if column in rows.columns]
     weights = [F.col(weight).alias("_weight")] if weight else []
     rows = rows.select(*columns, F.col(score).cast("double").alias("_score"), *weights)

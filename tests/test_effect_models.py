@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from halfstar.models.effects import Stage
 from halfstar.models.evaluation import refine_lambda
 from halfstar.models.fitting import fit_effects
-from halfstar.models.ladder import LAMBDA_GRID, MOVIE_AND_USER_STAGES, STAGES, fit_movies_and_users
+from halfstar.models.ladder import LAMBDA_GRID, MOVIE_AND_USER_STAGES, STAGES, fit_ladder, fit_movies_and_users
 from halfstar.models.storage import IncompleteModelError, load_model, write_model
-from halfstar.plans import scoring, tuning
+from halfstar.plans import features, scoring, scoring_sql, tuning
 from halfstar.sources.outputs import OutputFolder
-from halfstar.sources.tables import read_valid_ratings
-from tests.support import PlainFit, bag, root_mean_square, valid_rows, write_tables
+from halfstar.sources.tables import read_table, read_valid_ratings
+from tests.support import PlainFit, assert_matches_sql, bag, root_mean_square, valid_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,15 @@ def test_senseless_models_are_refused(meals, stages, lambdas):
         fit_effects(meals, stages, lambdas, score="stars")
 
 
+def test_ratings_may_carry_columns_that_the_model_has_too(spark, odd_dir):
+    movies = read_table(spark, odd_dir, "movies")
+    model = fit_ladder(features.with_genres(read_valid_ratings(spark, odd_dir), movies), movies, [5])
+    own = dict.fromkeys(("genres", "review_year"), F.lit("mine"))
+    scored = model.predict(read_table(spark, odd_dir, "quiz_ratings").withColumns(own), 5)
+    unchanged = scored.where("genres = 'mine' AND review_year = 'mine'").drop(*own)
+    assert_matches_sql(unchanged, scoring_sql.SCORE_WITH_SAVED_MODEL, odd_dir)
+
+
 def test_tied_errors_go_to_the_smallest_lambda(spark, tmp_path):
     data_dir = write_tables(tmp_path, ratings=[(1, 1, 2.0, 0), (2, 2, 4.5, 0)], probe_ratings=[(1, 3, 1.0, 0)])
     best = tuning.tune_movie_model(spark, data_dir).where("is_best")

@@ -1,11 +1,13 @@
 import math
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions import calendar, catalogue, stars
 from halfstar.functions.json import json_integer
 from halfstar.functions.sql import double
+from halfstar.functions.sql import double
 from tests.support import SCALE
 
 
@@ -76,3 +78,8 @@ def test_json_integer_is_strict(spark):
 def test_double_literals_survive_the_trip_through_sql(spark):
     values = [0.1, -3.5235321952462417, 1e-300, 5, None]
     assert list(spark.range(1).selectExpr(*map(double, values)).first()) == values
+
+
+@pytest.mark.parametrize("value", [None, 0.1 + 0.2, -1e-300, 1e22, -math.inf, math.nan])
+def test_a_double_literal_holds_exactly_its_value(spark, value):
+    assert repr(spark.sql(f"SELECT {double(value)}").first()[0]) == repr(value)
