@@ -94,14 +94,15 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """
     joined = rows
     for lookup in sorted(lookups, key=lambda lookup: lookup.is_small or lookup.key not in rows.columns):
+        if not lookup.is_small:
+            keys = (rows if lookup.key in rows.columns else joined).select(lookup.key)
+            hot = HotKeys.find(keys, lookup.key)
+            if hot.estimated_rows * FEW_ROWS_RATIO <= lookup.rows:
+                lookup = _cut_down(lookup, keys)
         if lookup.is_small:
             joined = _join(joined, F.broadcast(lookup.frame), lookup)
-            continue
-        keys = (rows if lookup.key in rows.columns else joined).select(lookup.key)
-        hot = HotKeys.find(keys, lookup.key)
-        if hot.estimated_rows * FEW_ROWS_RATIO <= lookup.rows:
-            lookup = _cut_down(lookup, keys)
-        joined = _shuffle_join(hot.salt(joined), lookup, hot)
+        else:
+            joined = _shuffle_join(hot.salt(joined), lookup, hot)
     return joined
 
 
@@ -147,11 +148,11 @@ class KeyedRows:
 
 
 def _cut_down(lookup: Lookup, keys: DataFrame) -> Lookup:
-    """Just the lookup's rows with one of these keys, if the keys are few enough to be broadcast."""
+    """Just the lookup's rows with one of these keys, measured anew, if the keys are few enough to be broadcast."""
     wanted = Lookup.measure(keys.distinct(), lookup.key)
     if not wanted.is_small:
         return lookup
-    return lookup.derive(_join(lookup.frame, F.broadcast(wanted.frame), wanted, how="left_semi"))
+    return Lookup.store(_join(lookup.frame, F.broadcast(wanted.frame), wanted, how="left_semi"), lookup.key)
 
 
 def _shuffle_join(salted: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
@@ -175,8 +176,8 @@ def _size_metrics(frame: DataFrame, key: str) -> dict[str, Column]:
     for column in frame.schema:
         if isinstance(column.dataType, (T.StringType, T.BinaryType)):
             row_bytes.append(f"coalesce(octet_length(`{column.name}`) + {WORD_BYTES}L, 0)")
-        elif isinstance(column.dataType, T.ArrayType) and isinstance(column.dataType.elementType, FIXED_WIDTH_TYPES):
-            row_bytes.append(f"coalesce((array_size(`{column.name}`) + 2L) * {WORD_BYTES}, 0)")
+        elif isinstance(column.dataType, T.ArrayType) and (words := _element_words(column.dataType.elementType)):
+            row_bytes.append(f"coalesce((array_size(`{column.name}`) * {words}L + 2) * {WORD_BYTES}, 0)")
         elif not isinstance(column.dataType, FIXED_WIDTH_TYPES):
             raise TypeError(f"can't measure lookup column {column.name} of type {column.dataType.simpleString()}")
     return {
@@ -184,3 +185,10 @@ def _size_metrics(frame: DataFrame, key: str) -> dict[str, Column]:
         "size": F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"),
         "null_keys": F.count_if(F.isnull(key)),
     }
+
+
+def _element_words(element: T.DataType) -> int | None:
+    """The words that an array element takes, if it is a fixed-width value or a struct of such values."""
+    if isinstance(element, T.StructType) and all(isinstance(part.dataType, FIXED_WIDTH_TYPES) for part in element):
+        return len(element) + 2
+    return 1 if isinstance(element, FIXED_WIDTH_TYPES) else None

@@ -30,11 +30,15 @@ class HotKeys:
 
     key: str
     estimated_rows: int
+    tasks: int
     spreads: DataFrame | None
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Estimate the keys' sizes from a sample. The sample steers the layout only, never a result."""
+    def find(cls, rows: DataFrame, key: str, wide: bool = False) -> "HotKeys":
+        """Estimate the keys' sizes from a sample. The sample steers the layout only, never a result.
+
+        :param wide: whether a row is so large or costly that even few of them deserve all shuffle partitions.
+        """
         spark = rows.sparkSession
         sample = rows.select(F.col(key).alias("_hot")).sample(SAMPLE_SHARE, seed=0)
         sizes = sample.rollup("_hot").agg(F.count("*").alias("size"), F.grouping("_hot").alias("is_total"))
@@ -44,11 +48,11 @@ class HotKeys:
 
         sampled = largest.pop().size if largest else 0
         estimated_rows = round(sampled / SAMPLE_SHARE)
-        tasks = tasks_for(spark, estimated_rows)
+        tasks = shuffle_partitions(spark) if wide else tasks_for(spark, estimated_rows)
         loads = ((group["_hot"], group.size / sampled * tasks) for group in largest)
         hot = [(value, math.ceil(load / PIECE_TASK_SHARE)) for value, load in loads if load > HOT_TASK_SHARE]
         spreads = small_table(spark, hot, {**dict(sample.dtypes), "_salts": "int"}) if hot else None
-        return cls(key, estimated_rows, spreads)
+        return cls(key, estimated_rows, tasks, spreads)
 
     @property
     def salt_columns(self) -> list[str]:
@@ -67,6 +71,12 @@ class HotKeys:
         position = F.hash(self.key, *numbers).cast("bigint") + F.spark_partition_id()
         return self._with_salts(rows).withColumn(SALT, F.pmod(position, F.col("_salts")).cast("int")).drop("_salts")
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether the row's key is hot."""
+        if self.spreads is None:
+            return rows.withColumn(name, F.lit(False))
+        return self._with_salts(rows).withColumn(name, F.col("_salts") > 1).drop("_salts")
+
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat a lookup table's hot rows once per salt, so that every salted row finds its partner."""
         if self.spreads is None:
@@ -89,7 +99,7 @@ class HotKeys:
         return self._shuffle(self._join_spreads(rows, "left_anti")), self._join_spreads(rows, "left_semi")
 
     def _shuffle(self, rows: DataFrame, *salts: str) -> DataFrame:
-        return rows.repartition(tasks_for(rows.sparkSession, self.estimated_rows), self.key, *salts)
+        return rows.repartition(self.tasks, self.key, *salts)
 
     def _with_salts(self, frame: DataFrame) -> DataFrame:
         return self._join_spreads(frame, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot")

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,8 +62,8 @@ def tasks_for(spark: SparkSession, rows: float) -> int:
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item at once, so that small jobs don't leave the cluster idle.
 
-    The jobs inherit the caller's job group and tags, and so are cancelled with it.
+    The jobs inherit the caller's job group and tags, and so are cancelled with it. They share its scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in pending]

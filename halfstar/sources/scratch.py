@@ -6,6 +6,9 @@ nothing that a lost executor could take with it. The folder is the one named by
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[list["ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +44,11 @@ def _run_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-def write_measured(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
+def write_measured(frame: DataFrame, path: str, *partition_by: str, **metrics: Column) -> dict[str, Any]:
     """Write a new Parquet table, taking its count of ``rows`` and the given aggregates in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
-    frame.observe(observation, *named).write.parquet(path)
+    frame.observe(observation, *named).write.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get
 
 
@@ -55,16 +59,59 @@ class ScratchTable:
     frame: DataFrame
     metrics: dict[str, Any]
     _path: str
+    _catalogue_name: str | None = None
+
+    def __post_init__(self) -> None:
+        if (scope := _SCOPE.get()) is not None:
+            scope.append(self)
 
     def discard(self) -> None:
         """Free the table's space before the run ends. Nothing may read it afterwards."""
-        file_system, location = files.locate(self.frame.sparkSession, self._path)
+        spark = self.frame.sparkSession
+        if self._catalogue_name:
+            spark.sql(f"DROP TABLE IF EXISTS {self._catalogue_name}")
+        file_system, location = files.locate(spark, self._path)
         file_system.delete(location, True)
 
 
-def materialise(frame: DataFrame, **metrics: Column) -> ScratchTable:
-    """Compute ``frame`` once and hand it back as a plain table scan."""
+def materialise(frame: DataFrame, *partition_by: str, **metrics: Column) -> ScratchTable:
+    """Compute ``frame`` once and hand it back as a plain table scan, with a folder per value of ``partition_by``."""
     spark = frame.sparkSession
-    path = f"{_run_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    measured = write_measured(frame, path, **metrics)
+    path = _new_path(spark)
+    measured = write_measured(frame, path, *partition_by, **metrics)
     return ScratchTable(spark.read.schema(frame.schema).parquet(files.literal_pattern(path)), measured, path)
+
+
+def materialise_sorted(frame: DataFrame, key: str, buckets: int) -> ScratchTable:
+    """Store ``frame`` in buckets sorted by ``key``. Tables with equally many buckets join on it without a shuffle.
+
+    Each task writes a file for every bucket that it has rows of, so ``frame`` should be partitioned the same way.
+    """
+    spark = frame.sparkSession
+    path, name = _new_path(spark), f"halfstar_scratch_{uuid.uuid4().hex}"
+    frame.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=path)
+    return ScratchTable(spark.table(name), {}, path, name)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[ScratchTable]]:
+    """Discard the scratch tables made in a ``with`` block when it ends, however it ends.
+
+    Tables appended to the yielded list outlive the block, and pass to the scope around it if there is one.
+    """
+    made, kept = [], []
+    token = _SCOPE.set(made)
+    try:
+        yield kept
+    finally:
+        _SCOPE.reset(token)
+        outer = _SCOPE.get()
+        for table in made:
+            if not any(table is survivor for survivor in kept):
+                table.discard()
+            elif outer is not None:
+                outer.append(table)
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{_run_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
