@@ -1,12 +1,12 @@
-"""A one-layer causal self-attention network in numpy: log probabilities, gradients and Adam steps for one batch.
+"""A one-layer, attention-only causal transformer in numpy: log probabilities, gradients and Adam steps for one batch.
 
 All weights are rows of one matrix, so Spark can average the tasks' updates by row number. A token is predicted in two
 steps, its frequency class and then its place in the class, which costs some 60 logits instead of a vocabulary's 32,000.
 Both steps start from the corpus's token frequencies, so the untrained network is the unigram model.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,9 +14,10 @@ import numpy as np
 
 from halfstar.llm.arrays import bounds_of
 
-LOGITS_AT_ONCE = 2**20
-# Attention scores are clipped to this size, which keeps their exponentials finite without a search for the largest.
-MAX_SCORE = 30
+# A larger class holds tokens too rare to learn about. They share its probability by their frequencies alone.
+LARGEST_LEARNT_CLASS = 1024
+# Logits are limited to this size, which keeps their exponentials finite without a search for the largest.
+MAX_LOGIT = 30
 ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.99), 1e-8
 
 
@@ -27,37 +28,40 @@ class Layers(NamedTuple):
     positions: np.ndarray
     query: np.ndarray
     value: np.ndarray
-    expand: np.ndarray
-    contract: np.ndarray
     classes: np.ndarray
     members: np.ndarray
 
 
 @dataclass(frozen=True)
 class Network:
-    """The fixed parts of the network. Tokens are numbered by falling frequency, so a class is a range of them."""
+    """The fixed parts of the network. Tokens are numbered by falling frequency, so a class is a range of them.
+
+    ``class_priors`` holds each class's share of the corpus, and ``member_priors`` each token's share of its class.
+    """
 
     width: int
     context: int
-    class_bounds: np.ndarray
     class_of: np.ndarray
-    log_counts: np.ndarray
-    class_log_counts: np.ndarray
+    class_priors: np.ndarray
+    member_priors: np.ndarray
+    learnt_bounds: list[int]
 
     @classmethod
     def for_counts(cls, counts: np.ndarray, width: int, context: int, classes: int = 32) -> "Network":
         """Cut falling, positive token counts into classes with equal sums of square roots, the cheapest to evaluate."""
         roots = np.sqrt(counts)
         shares = ((roots.cumsum() - roots) / roots.sum() * classes).astype(int)
-        _, starts, class_of = np.unique(shares, return_index=True, return_inverse=True)
-        logs = (np.log(values).astype(np.float32) for values in (counts, np.add.reduceat(counts, starts)))
-        return cls(width, context, np.append(starts, len(counts)), class_of.astype(np.uint8), *logs)
+        _, class_of, sizes = np.unique(shares, return_inverse=True, return_counts=True)
+        totals = np.bincount(class_of, counts)
+        priors = (values.astype(np.float32) for values in (totals / totals.sum(), counts / totals[class_of]))
+        learnt = sizes[np.maximum.accumulate(sizes) <= LARGEST_LEARNT_CLASS]
+        return cls(width, context, class_of.astype(np.uint8), *priors, bounds_of(learnt).tolist())
 
     def layers(self, matrix: np.ndarray) -> Layers:
-        return Layers(*(matrix[start:end] for start, end in pairwise(self._layer_bounds())))
+        return Layers(*(matrix[start:end] for start, end in pairwise(self._layer_bounds)))
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        shape = (self._layer_bounds()[-1], self.width)
+        shape = (self._layer_bounds[-1], self.width)
         weights = np.random.default_rng(seed).normal(0, self.width**-0.5, shape).astype(np.float32)
         layers = self.layers(weights)
         layers.classes[:], layers.members[:] = 0, 0
@@ -66,88 +70,93 @@ class Network:
     def log_probabilities(
         self, weights: np.ndarray, windows: np.ndarray, scored: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
-        """The natural log probability of ``windows[i, j + 1]`` after ``windows[i, : j + 1]``, wherever ``scored[i, j]``.
+        """The natural log probability of ``windows[i, j + 1]`` after ``windows[i, : j + 1]``; 0 unless ``scored[i, j]``.
 
         The gradient of their negated sum is added to ``gradient``, if that is given.
         """
-        net, inputs, wanted = self.layers(weights), windows[:, :-1], np.flatnonzero(scored)
-        embedded = net.tokens.take(inputs, axis=0) + net.positions
-        keys = _transposed(embedded).copy()
-        queries = _dense(embedded, net.query)
+        net, inputs = self.layers(weights), windows[:, :-1]
+        # Places before the first scored one serve only as context, so they ask no queries.
+        asking = slice(int(scored.any(axis=0).argmax()), None)
+        embedded = net.tokens.take(inputs, axis=0)
+        embedded += net.positions
+        keys, own = _transposed(embedded).copy(), np.ascontiguousarray(embedded[:, asking])
+        queries = _dense(own, net.query)
         attention = queries @ keys
-        np.exp(attention.clip(-MAX_SCORE, MAX_SCORE, out=attention), out=attention)
-        attention *= np.tri(self.context, dtype=weights.dtype)
-        attention *= 1 / _row_sums(attention)
+        np.exp(np.minimum(attention, self._causal_ceiling[asking], out=attention), out=attention)
+        # The 1 lets a token attend to nothing, and keeps the divisor away from 0.
+        attention *= 1 / (1 + _row_sums(attention))
         attended = attention @ embedded
-        mixed = _flat(embedded + _dense(attended, net.value)).take(wanted, axis=0)
-        active = np.maximum(mixed @ net.expand.T, 0)
-        hidden = mixed + active @ net.contract
+        hidden = _dense(attended, net.value)
+        hidden += own
 
-        grad = None if gradient is None else self.layers(gradient)
-        result, d_hidden = self._predict(net, grad, hidden, windows[:, 1:].ravel()[wanted])
+        grad, result = None if gradient is None else self.layers(gradient), np.zeros(scored.shape, weights.dtype)
+        result[:, asking], d_hidden = self._predict(net, grad, hidden, windows[:, 1:][:, asking], scored[:, asking])
         if grad is None:
             return result
 
-        grad.contract[:] += active.T @ d_hidden
-        d_active = (d_hidden @ net.contract.T) * (active > 0)
-        grad.expand[:] += d_active.T @ mixed
-        d_mixed = np.zeros_like(embedded)
-        _flat(d_mixed)[wanted] = d_hidden + d_active @ net.expand
-        grad.value[:] += _flat(attended).T @ _flat(d_mixed)
-        d_attended = _dense(d_mixed, net.value.T)
+        grad.value[:] += _flat(attended).T @ _flat(d_hidden)
+        d_attended = _dense(d_hidden, net.value.T)
         d_scores = d_attended @ keys
         d_scores -= _row_sums(d_attended * attended)
         d_scores *= attention
         d_queries = d_scores @ embedded
-        grad.query[:] += _flat(embedded).T @ _flat(d_queries)
-        d_embedded = d_mixed + _dense(d_queries, net.query.T)
-        d_embedded += _transposed(attention) @ d_attended
+        grad.query[:] += _flat(own).T @ _flat(d_queries)
+        d_embedded = _transposed(attention) @ d_attended
         d_embedded += _transposed(d_scores) @ queries
+        d_embedded[:, asking] += d_hidden + _dense(d_queries, net.query.T)
         grad.positions[:] += d_embedded.sum(axis=0)
-        cells = inputs.reshape(-1, 1) * np.int64(self.width) + np.arange(self.width)
-        np.add.at(grad.tokens.ravel(), cells.ravel(), d_embedded.ravel())
+        rows = inputs.astype(np.intp).ravel()
+        for total, parts in zip(grad.tokens.T, _flat(d_embedded).T):
+            np.add.at(total, rows, parts)
         return result
 
     def used_rows(self, windows: np.ndarray) -> np.ndarray:
-        """The rows of the weight matrix that have a say in these windows."""
-        used = np.ones(self._layer_bounds()[-1], bool)
-        layers = self.layers(used)
-        layers.tokens[:] = np.bincount(windows.ravel(), minlength=len(self.class_of))
-        in_use = np.logical_or.reduceat(layers.tokens, self.class_bounds[:-1])
-        layers.members[:] = np.repeat(in_use, np.diff(self.class_bounds))
+        """The rows of the weight matrix that may have a say in these windows."""
+        used = np.ones(self._layer_bounds[-1], bool)
+        self.layers(used).tokens[:] = False
+        used[windows] = True
         return np.flatnonzero(used)
 
+    @cached_property
     def _layer_bounds(self) -> np.ndarray:
-        tokens, classes, width = len(self.class_of), len(self.class_log_counts), self.width
-        return bounds_of([tokens, self.context, width, width, 2 * width, 2 * width, classes, tokens])
-
-    def _predict(self, net: Layers, grad: Layers | None, hidden: np.ndarray, targets: np.ndarray) -> tuple:
-        """The targets' log probabilities and, with ``grad``, the gradient by ``hidden``."""
-        target_class = self.class_of[targets]
-        order = np.argsort(target_class, kind="stable")
-        hidden, targets, target_class = hidden.take(order, axis=0), targets[order], target_class[order]
-        result, d_hidden = _softmax(net.classes, self.class_log_counts, hidden, target_class, grad and grad.classes)
-        for rows, members in self._class_slabs(target_class):
-            table, prior, d_table = net.members[members], self.log_counts[members], grad and grad.members[members]
-            within, d_within = _softmax(table, prior, hidden[rows], targets[rows] - members.start, d_table)
-            result[rows] += within
+        sizes = [len(self.class_of), self.context, self.width, self.width, len(self.class_priors), self.learnt_bounds[-1]]
+        return bounds_of(sizes)
+
+    @cached_property
+    def _causal_ceiling(self) -> np.ndarray:
+        """The highest score that each place may give each other place: none at all to a later one."""
+        return np.where(np.tri(self.context), MAX_LOGIT, -np.inf).astype(np.float32)
+
+    def _predict(
+        self, net: Layers, grad: Layers | None, hidden: np.ndarray, targets: np.ndarray, scored: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The scored targets' log probabilities and, with ``grad``, the gradient by ``hidden``; both are 0 elsewhere."""
+        groups = np.where(scored, self.class_of[targets], len(self.class_priors)).ravel()
+        order = np.argsort(groups, kind="stable")
+        by_class = order[: np.count_nonzero(scored)]
+        states, tokens, classes = _flat(hidden).take(by_class, axis=0), targets.ravel()[by_class], groups[by_class]
+
+        logs, d_states = _softmax(net.classes, self.class_priors, states, classes.astype(np.intp), grad and grad.classes)
+        edges = np.searchsorted(classes, np.arange(len(self.learnt_bounds), dtype=np.uint8)).tolist()
+        for rows, members in zip(map(slice, edges, edges[1:]), map(slice, self.learnt_bounds, self.learnt_bounds[1:])):
+            places, d_table = tokens[rows] - np.intp(members.start), grad and grad.members[members]
+            within, d_within = _softmax(net.members[members], self.member_priors[members], states[rows], places, d_table)
+            logs[rows] += within
             if grad:
-                d_hidden[rows] += d_within
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return result[back], grad and d_hidden.take(back, axis=0)
+                d_states[rows] += d_within
+        logs[edges[-1] :] += np.log(self.member_priors[tokens[edges[-1] :]])
+
+        back = np.full(len(order), len(by_class))
+        back[by_class] = np.arange(len(by_class))
+
+        def in_place(values: np.ndarray) -> np.ndarray:
+            return np.concatenate([values, np.zeros_like(values[:1])]).take(back.reshape(scored.shape), axis=0)
 
-    def _class_slabs(self, sorted_classes: np.ndarray) -> Iterator[tuple[slice, slice]]:
-        """Ranges of targets that share a class, short enough for their logits to fit in memory, and the class's range."""
-        targets = np.searchsorted(sorted_classes, np.arange(len(self.class_bounds))).tolist()
-        for (start, end), (first, last) in zip(pairwise(targets), pairwise(self.class_bounds.tolist())):
-            step = max(LOGITS_AT_ONCE // (last - first), 1)
-            for slab in range(start, end, step):
-                yield slice(slab, min(slab + step, end)), slice(first, last)
+        return in_place(logs), grad and in_place(d_states)
 
 
 class Adam:
-    """Adam steps on a private copy of the weights. Rows that a batch doesn't use are left alone."""
+    """Adam steps on a private copy of the weights. The embeddings of tokens that a batch lacks are left alone."""
 
     def __init__(self, network: Network, weights: np.ndarray, rate: float):
         self.weights, self.tokens = weights.copy(), 0
@@ -155,8 +164,8 @@ class Adam:
         self._gradient, self._mean, self._square = (np.zeros_like(weights) for _ in range(3))
 
     def step(self, windows: np.ndarray, scored: np.ndarray) -> None:
-        tokens = len(self._network.log_probabilities(self.weights, windows, scored, self._gradient))
-        rows, (slow, slower) = self._network.used_rows(windows), ADAM_DECAYS
+        self._network.log_probabilities(self.weights, windows, scored, self._gradient)
+        rows, tokens, (slow, slower) = self._network.used_rows(windows), int(np.count_nonzero(scored)), ADAM_DECAYS
         gradient, self._gradient[rows] = self._gradient.take(rows, axis=0) / tokens, 0
         self._mean[rows] = mean = slow * self._mean.take(rows, axis=0) + (1 - slow) * gradient
         self._square[rows] = square = slower * self._square.take(rows, axis=0) + (1 - slower) * gradient**2
@@ -166,21 +175,23 @@ class Adam:
 
 
 def _softmax(
-    table: np.ndarray, prior: np.ndarray, hidden: np.ndarray, chosen: np.ndarray, d_table: np.ndarray | None
+    table: np.ndarray, priors: np.ndarray, states: np.ndarray, chosen: np.ndarray, d_table: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each chosen row of ``table``. Logits lie by column, which numpy reduces far faster."""
-    logits = table @ hidden.T
-    logits += prior[:, None]
-    logits -= logits.max(axis=0)
-    cells = chosen * np.int64(len(hidden)) + np.arange(len(hidden))
-    picked = logits.take(cells)
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    """The log probability of each chosen row of ``table``, where a row weighs its prior times e to the logit.
+
+    With ``d_table``, the gradient by the table is added to that, and the gradient by the states is returned too.
+    """
+    odds = table @ states.T
+    cells = chosen * len(states) + np.arange(len(states))
+    picked, own_priors = odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds).take(cells), priors.take(chosen)
+    scale = 1 / (priors @ np.exp(odds, out=odds))
+    logs = picked + np.log(own_priors * scale)
     if d_table is None:
-        return picked - np.log(totals), None
-    logits *= 1 / totals
-    logits.ravel()[cells] -= 1
-    d_table += logits @ hidden
-    return picked - np.log(totals), logits.T @ table
+        return logs, None
+    odds *= scale
+    odds.ravel()[cells] -= 1 / own_priors
+    d_table += priors[:, None] * (odds @ states)
+    return logs, odds.T @ (priors[:, None] * table)
 
 
 def _flat(values: np.ndarray) -> np.ndarray:

@@ -33,6 +33,12 @@ def stored_steps(spark: SparkSession) -> Iterator[list[ScratchTable]]:
         yield kept
 
 
+def store_texts(rows: DataFrame, *partition_by: str) -> ScratchTable:
+    """Store wide rows. A task keeps a file open for each of a few partitions, rather than sort its rows by them."""
+    with unless_set(rows.sparkSession, STEP_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+        return materialise(rows, *partition_by)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """The caller's rows, with the columns renamed by position so that no working column can clash with them.
@@ -68,10 +74,7 @@ class Corpus:
         """Store the rows with a unique ``row`` number, dealt evenly into as many values of ``batch``."""
         rows = self.rows.withColumn("row", F.monotonically_increasing_id())
         rows = rows.withColumn("batch", F.pmod(F.hash("row"), F.lit(batches)))
-        # With a file open for each batch, a task needn't sort its texts by batch first.
-        writers = {"spark.sql.maxConcurrentOutputFileWriters": str(min(batches, 8) + 1)}
-        with unless_set(rows.sparkSession, STEP_SETTINGS | writers):
-            return replace(self, rows=materialise(rows, "batch").frame)
+        return replace(self, rows=store_texts(rows, "batch").frame)
 
     def result(self, frame: DataFrame, **added: Column | str) -> DataFrame:
         """The carried columns of ``frame`` under their own names, then the added ones, which replace namesakes."""

@@ -2,9 +2,10 @@
 
 1. The training texts' words are counted. The counts are a word unigram model, the baseline, and give the frequency of
    every subword once each distinct word has been split.
-2. The network (:mod:`halfstar.llm.attention`) learns from every training token once. The texts are dealt into a few
+2. Every text is stored as subword ids.
+3. The network (:mod:`halfstar.llm.attention`) learns from every training token once. The texts are dealt into a few
    *phases*; in each, all tasks take Adam steps on their own texts, and Spark averages their updates.
-3. Overlapping windows slide over every text. Each scores only the tokens that the window before didn't reach.
+4. Overlapping windows slide over every text. Each scores only the tokens that the window before didn't reach.
 """
 
 import math
@@ -19,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import bounds_of, owners_of, unfold
+from halfstar.llm.arrays import binary_array, bounds_of, owners_of, unfold
 from halfstar.llm.attention import Adam, Network
-from halfstar.llm.corpus import MEGABYTE, Corpus, per_text, stored_steps, text_blocks
+from halfstar.llm.corpus import MEGABYTE, Corpus, per_text, store_texts, stored_steps, text_blocks
 from halfstar.llm.pieces import PieceModel
 from halfstar.llm.terms import Terms, TermTable, count_terms, least_head_count
 from halfstar.llm.words import Words
@@ -57,8 +58,15 @@ class Encoder:
     frequent: Broadcast
     rank: np.ndarray
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The subwords of the texts' lower-cased words, each text between a begin and an end mark, and their bounds."""
+    def encode(self, text: Column) -> Column:
+        """The subwords of a binary text's lower-cased words between a begin and an end mark, packed as bytes."""
+        return per_text(self._encode_block, "ids binary", text, block_bytes=BLOCK_BYTES)["ids"]
+
+    def unpack(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The subwords of some encoded texts in one array, and the texts' bounds in it."""
+        return np.frombuffer(b"".join(packed), self.rank.dtype), bounds_of(list(map(len, packed))) // self.rank.itemsize
+
+    def _encode_block(self, texts: list[bytes]) -> list[pa.Array]:
         words, table = Words(texts, lower=True), self.frequent.value
         encoded = words.array().dictionary_encode()
         entry = pc.index_in(encoded.dictionary, table["term"])
@@ -71,40 +79,38 @@ class Encoder:
         bounds = pieces.offsets.to_numpy()[words.bounds]
         marks = np.tile([self.pieces.processor.bos_id(), self.pieces.processor.eos_id()], len(texts))
         ids = np.insert(pieces.flatten().to_numpy(), np.repeat(bounds, 2)[1:-1], marks)
-        return self.rank[ids], bounds + 2 * np.arange(len(bounds))
+        return [binary_array(self.rank[ids].tobytes(), (bounds + 2 * np.arange(len(bounds))) * self.rank.itemsize)]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network with its weights. Their size follows the subword vocabulary and not the corpus: 4 MB by default."""
+    """A network with its weights. Their size follows the subword vocabulary and not the corpus: 2 MB by default."""
 
     encoder: Encoder
     network: Network
     weights: Broadcast
     settings: Settings
 
-    def trained(self, rows: DataFrame, text: Column) -> "LanguageModel":
-        """The model after one pass over a binary ``text``. The learning rate falls from phase to phase."""
+    def trained(self, rows: DataFrame) -> "LanguageModel":
+        """The model after one pass over the encoded texts ``ids`` of each ``phase``, at a falling learning rate."""
         model, phases = self, self.settings.phases
-        texts = rows.select(text.alias("text"))
         for phase in range(phases):
             rate = self.settings.learning_rate * (1 - phase / (phases + 1))
-            model = model._after_phase(texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == phase), rate)
+            model = model._after_phase(rows.where(F.col("phase") == phase).selectExpr("ids AS text"), rate)
         return model
 
-    def score(self, text: Column) -> Column:
-        """A struct of a binary text's ``log10_probability`` and its number of ``subwords``, the end mark included."""
+    def score(self, ids: Column) -> Column:
+        """A struct of an encoded text's ``log10_probability`` and its number of ``subwords``, the end mark included."""
 
         def score_block(texts: list[bytes]) -> list[np.ndarray]:
             totals, subwords = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
             for owners, windows, scored in self._batches(texts, self.settings.overlap):
                 logs = self.network.log_probabilities(self.weights.value, windows, scored)
-                counts = scored.sum(axis=1)
-                np.add.at(totals, owners, np.add.reduceat(logs, bounds_of(counts)[:-1], dtype=float))
-                np.add.at(subwords, owners, counts)
+                np.add.at(totals, owners, logs.sum(axis=1, dtype=float))
+                np.add.at(subwords, owners, scored.sum(axis=1))
             return [totals / math.log(10), subwords]
 
-        return per_text(score_block, "log10_probability double, subwords bigint", text, block_bytes=BLOCK_BYTES)
+        return per_text(score_block, "log10_probability double, subwords bigint", ids, block_bytes=BLOCK_BYTES)
 
     def _after_phase(self, texts: DataFrame, rate: float) -> "LanguageModel":
         """Let every task train on its texts, and move the weights by the mean of their changes, weighted by tokens."""
@@ -129,13 +135,13 @@ class LanguageModel:
 
     def _batches(self, texts: list[bytes], overlap: int, shuffled: bool = False) -> Iterator[tuple]:
         """Batches of windows: each one's text, its tokens, and which of its predictions count. Each token counts once."""
-        ids, bounds = self.encoder.encode(texts)
+        ids, bounds = self.encoder.unpack(texts)
         places, stride = np.arange(self.settings.context + 1), self.settings.context - overlap
         predictions = np.diff(bounds) - 1
         owners, number = unfold(np.maximum((predictions - overlap + stride - 1) // stride, 1))
         starts = bounds[owners] + number * stride
         first, last = np.where(number > 0, overlap, 0), predictions[owners] - number * stride
-        order = np.random.default_rng(self.settings.seed).permutation(len(owners)) if shuffled else np.arange(len(owners))
+        order = np.random.default_rng(self.settings.seed).permutation(len(first)) if shuffled else np.argsort(first)
         for batch in np.array_split(order, math.ceil(len(order) / self.settings.batch_windows)):
             scored = (places[:-1] >= first[batch, None]) & (places[:-1] < last[batch, None])
             # What follows a text's end in its last window is never scored, and the mask hides it from what is.
@@ -160,7 +166,8 @@ def untrained_model(words: DataFrame, texts: int, pieces: PieceModel, settings:
     counts[seen[0].to_numpy()] += seen[1].to_numpy()
     counts[pieces.processor.eos_id()] += texts
     by_frequency = np.argsort(-counts, kind="stable")
-    encoder = Encoder(pieces, context.broadcast(frequent), np.argsort(by_frequency).astype(np.int32))
+    rank = np.argsort(by_frequency).astype(np.min_scalar_type(len(counts)))
+    encoder = Encoder(pieces, context.broadcast(frequent), rank)
     network = Network.for_counts(counts[by_frequency], settings.width, settings.context)
     return LanguageModel(encoder, network, context.broadcast(network.initial_weights(settings.seed)), settings)
 
@@ -188,7 +195,8 @@ def score_documents(
     :param carry: the input columns that the result is to have, by default all. They are stored and shuffled once.
     """
     spark, corpus = docs.sparkSession, Corpus.of(docs, carry)
-    whole, training = corpus.utf8(text), corpus.rows.where(~corpus.column(held_out).eqNullSafe(True))
+    whole, is_training = corpus.utf8(text), ~corpus.column(held_out).eqNullSafe(True)
+    training = corpus.rows.where(is_training)
     with stored_steps(spark) as kept:
         words = materialise(count_terms(training, whole, _lower_case_words), total=F.sum("count"))
         ends = training.count()
@@ -197,10 +205,15 @@ def score_documents(
         gain = F.log10(1 + F.col("count") / SMOOTHING)
         baseline = TermTable.store(words.frame, gain=gain, known=F.lit(1).cast("bigint"))
         model = untrained_model(words.frame, ends, PieceModel.load(spark, model_path), settings)
-        model = model.trained(training, whole)
-        kept.append(baseline.tail.scratch)
 
-    scores = baseline.sum_per_text(corpus.rows, whole, _lower_case_words, *corpus.carried, model.score(whole).alias("lm"))
+        phase = F.when(is_training, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(settings.phases)))
+        sums, ids = baseline.head_sums(whole, _lower_case_words), model.encoder.encode(whole)
+        encoded = store_texts(corpus.rows.select(*corpus.carried, sums, ids.alias("ids"), phase.alias("phase")), "phase")
+        score = model.trained(encoded.frame).score(F.col("ids"))
+        scored = materialise(encoded.frame.select(*corpus.carried, "sums", score.alias("lm")))
+        kept += [scored, baseline.tail.scratch]
+
+    scores = baseline.add_tail(scored.frame)
     baseline.tail.discard()
     return corpus.result(
         scores,

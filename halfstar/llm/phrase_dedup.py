@@ -82,7 +82,7 @@ def _stretches_of_recurring_seeds(corpus: Corpus, text: Column, window: int) ->
         sites = materialise(map_blocks(corpus.rows.select("row", text.alias("text")), find_sites, schema)).frame
         seeds = sites.groupBy("seed").agg(((F.count("*") > 1) | F.bool_or("periodic")).alias("recurs"))
         wanted = attach(sites, Lookup.store(seeds.where("recurs"), "seed")).where("recurs")
-        kept.append(_store_texts(cut_stretches(corpus, text, wanted, cut)))
+        kept.append(_store_with_size(cut_stretches(corpus, text, wanted, cut)))
     return kept[0]
 
 
@@ -90,7 +90,7 @@ def _confirmed_passages(stretches: DataFrame, window: int) -> ScratchTable:
     """Distinct passages (seed, text) all of whose windows recur. Every recurring window lies in an occurrence of one."""
     count = partial(_count_passages, window=window)
     counted = map_blocks(sort_by_seed(stretches, stretches), count, "seed bigint, text binary, seen int", 2 * MEGABYTE)
-    return _store_texts(counted.groupBy("seed", "text").agg(F.sum("seen").alias("seen")).where("seen > 1").drop("seen"))
+    return _store_with_size(counted.groupBy("seed", "text").agg(F.sum("seen").alias("seen")).where("seen > 1").drop("seen"))
 
 
 def _count_passages(block: pa.RecordBatch, window: int) -> list:
@@ -164,7 +164,7 @@ def _locate(passages: pa.Table, stretches: pa.Table) -> pa.Table:
     return pa.table({"row": found["row"], "start": starts, "end": ends})
 
 
-def _store_texts(frame: DataFrame) -> ScratchTable:
+def _store_with_size(frame: DataFrame) -> ScratchTable:
     return materialise(frame, size=F.coalesce(F.sum(F.length("text")), F.lit(0)))
 
 

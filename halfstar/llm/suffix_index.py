@@ -76,7 +76,7 @@ class SuffixIndex:
             new = Level(self._sort_batch(suffixes.where("leads")), sorted_blocks.metrics["leaders"])
 
             found = [ties.where("tied").select("prefix", "site") for ties in (suffixes, new.table.frame)]
-            found += [_merge_scan(new, level) for level in self.levels]
+            found += [merge_scan(new, level) for level in self.levels]
             matches = materialise(reduce(DataFrame.union, found).select(F.xxhash64("prefix").alias("seed"), "site.*"))
             self.levels.append(new)
             kept += [matches, *(level.table for level in self.levels)]
@@ -106,7 +106,7 @@ class SuffixIndex:
             newer.table.discard()
 
 
-def _merge_scan(new: Level, old: Level) -> DataFrame:
+def merge_scan(new: Level, old: Level) -> DataFrame:
     """Both sides of every match between two levels."""
     pairs = new.suffixes("new").join(old.suffixes("old"), "prefix")
     return pairs.select("prefix", F.explode(F.array("new", "old")).alias("site"))

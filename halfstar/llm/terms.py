@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import runs
-from halfstar.llm.corpus import MEGABYTE, map_blocks, per_text, stored_steps
+from halfstar.llm.corpus import MEGABYTE, map_blocks, per_text, store_texts, stored_steps
 from halfstar.operators.lookup import WORD_BYTES, Lookup, attach
 from halfstar.sources.scratch import materialise
 
@@ -80,21 +80,26 @@ class TermTable:
 
         The texts are read once and stay where they are. Only their tail terms, each with its frequency, are shuffled.
         """
-        types = dict(self.tail.frame.dtypes)
-        term_type = types.pop("term")
-        values = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-        fields = f"length bigint, {values}, tail array<struct<term: {term_type}, frequency: int>>"
-        summed = per_text(partial(_join_head, self.head, split), fields, text, block_bytes=BLOCK_BYTES)
-        rows = rows.select(*carried, summed.alias("head"))
-        names = rows.columns[:-1]
-        with stored_steps(rows.sparkSession) as kept:
-            texts = materialise(rows.select(*names, "head.*", F.monotonically_increasing_id().alias("row")))
-            postings = attach(texts.frame.select("row", F.inline("tail")), self.tail).dropna(subset=list(types))
-            sums = [F.sum(F.col("frequency") * F.col(name)).alias(f"tail_{name}") for name in types]
+        return self.add_tail(store_texts(rows.select(*carried, self.head_sums(text, split))).frame)
+
+    def head_sums(self, text: Column, split: Splitter) -> Column:
+        """The first half of :meth:`sum_per_text`: a column ``sums``, which must be stored before :meth:`add_tail`."""
+        (_, term_type), *values = self.tail.frame.dtypes
+        fields = f"length bigint, {', '.join(map(' '.join, values))}, tail array<struct<term: {term_type}, frequency: int>>"
+        head = per_text(partial(_join_head, self.head, split), fields, text, block_bytes=BLOCK_BYTES)
+        return F.struct(head.alias("head"), F.monotonically_increasing_id().alias("row")).alias("sums")
+
+    def add_tail(self, stored: DataFrame) -> DataFrame:
+        """The second half: replace the column ``sums`` by the text's ``length`` and the complete sums."""
+        names, others = self.tail.frame.columns[1:], stored.drop("sums").columns
+        with stored_steps(stored.sparkSession) as kept:
+            postings = attach(stored.select("sums.row", F.inline("sums.head.tail")), self.tail).dropna(subset=names)
+            sums = [F.sum(F.col("frequency") * F.col(name)).alias(f"tail_{name}") for name in names]
             tail_sums = Lookup.store(postings.groupBy("row").agg(*sums), "row")
-            kept += [texts, tail_sums.scratch]
-        totals = [(F.col(name) + F.coalesce(f"tail_{name}", F.lit(0))).alias(name) for name in types]
-        return attach(texts.frame.drop("tail"), tail_sums).select(*names, "length", *totals)
+            kept.append(tail_sums.scratch)
+        texts = stored.select(*others, "sums.row", *(f"sums.head.{name}" for name in ("length", *names)))
+        totals = [(F.col(name) + F.coalesce(f"tail_{name}", F.lit(0))).alias(name) for name in names]
+        return attach(texts, tail_sums).select(*others, "length", *totals)
 
 
 def _join_head(head: Broadcast, split: Splitter, texts: list[bytes]) -> list:
