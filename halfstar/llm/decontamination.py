@@ -64,8 +64,8 @@ def remove_benchmark_passages(
                 kept.pop(0).discard()
             block = phrases.frame.where(F.pmod(F.xxhash64("phrase", "item"), F.lit(blocks)) == number).toArrow()
             search = partial(_search_shard, spark.sparkContext.broadcast(_encode_phrases(block, window)))
-            so_far = F.col("hits.spans"), F.col("hits.items")
-            rows = rows.withColumn("hits", per_text(search, fields, corpus.utf8(text), *so_far, block_bytes=shard_bytes))
+            given = corpus.utf8(text), F.col("hits.spans"), F.col("hits.items")
+            rows = rows.withColumn("hits", per_text(search, fields, *given, block_bytes=shard_bytes))
 
     return corpus.result(
         rows,
@@ -116,9 +116,9 @@ def _search_shard(phrases: Broadcast, texts: list[bytes], spans_so_far: pa.Array
         items[document] = sorted({*items[document], *items_of_phrase.take(list(matched)).flatten().to_pylist()})
 
     def kept(document: int) -> bytes:
-        first, base = words.bounds[document], words.text_starts[document]
-        cuts = [(words.starts[first + start] - base, words.ends[first + end - 1] - base) for start, end in spans[document]]
-        return b"".join(outside(texts[document], cuts))
+        own = slice(words.bounds[document], words.bounds[document + 1])
+        starts, ends = (edges[own] - words.text_starts[document] for edges in (words.starts, words.ends))
+        return b"".join(outside(texts[document], [(starts[start], ends[end - 1]) for start, end in spans[document]]))
 
     return [words.counts, spans, items, [kept(document) if hit else None for document, hit in enumerate(spans)]]
 

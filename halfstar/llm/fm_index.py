@@ -1,4 +1,4 @@
-"""An FM-index over one shard's word ids. Every operation takes arrays, and so answers all queries of a shard at once."""
+"""An FM-index over one shard's word ids. Every operation takes arrays, and so answers many queries at once."""
 
 import numpy as np
 

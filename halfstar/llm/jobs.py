@@ -51,14 +51,17 @@ def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 200) ->
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
-    """How many of each document's words lie in a benchmark phrase, and the number and digest of the items they are from."""
+    """How many of each document's words lie in a benchmark phrase, and the number and digest of their items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     hits = remove_benchmark_passages(_texts(spark, data_dir), benchmark, window=window)
-    items, digest = F.size("item_ids").cast("bigint"), F.sha2(F.array_join("item_ids", ","), 256)
-    return hits.select("doc_id", "n_words", "n_hit", items.alias("n_items"), digest.alias("items_sha256"), "contaminated")
+    items = F.size("item_ids").cast("bigint").alias("n_items")
+    digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    return hits.select("doc_id", "n_words", "n_hit", items, digest, "contaminated")
 
 
-def source_mixture(spark: SparkSession, data_dir: str, target_entropy: float = 0.95, max_epochs: float = 4) -> DataFrame:
+def source_mixture(
+    spark: SparkSession, data_dir: str, target_entropy: float = 0.95, max_epochs: float = 4
+) -> DataFrame:
     """Every use of a document in a mixture that has as many tokens as the corpus, with the sources evened out."""
     docs = _texts(spark, data_dir, "source")
     return mix_sources(docs, target_entropy=target_entropy, max_epochs=max_epochs).drop("text")

@@ -59,13 +59,13 @@ class KneserNeyModel:
         corpus = Corpus.of(trusted)
         with stored_steps(trusted.sparkSession) as kept:
             grams = _discounted_counts(corpus.rows.select(corpus.utf8(text).alias("text")).distinct(), order)
-            total, size = F.sum("adjusted"), F.count("*").alias("followers")
-            contexts = grams.groupBy("context").agg(total.alias("total"), (F.sum("discount") / total).alias("backoff"), size)
-            contexts = Lookup.store(contexts, "context")
-            special = {row.context: row for row in contexts.frame.where(F.col("context").isin(NO_CONTEXT, START)).collect()}
+            total, followers = F.sum("adjusted"), F.count("*").alias("followers")
+            sums = total.alias("total"), (F.sum("discount") / total).alias("backoff")
+            contexts = Lookup.store(grams.groupBy("context").agg(*sums, followers), "context")
+            fixed = contexts.frame.where(F.col("context").isin(NO_CONTEXT, START)).collect()
+            backoffs = {NO_CONTEXT: 1.0, START: 1.0, **{row.context: row.backoff for row in fixed}}
             # The unigrams back off to a uniform choice among themselves and one unknown word.
-            uniform = 1 / (special[NO_CONTEXT].followers + 1) if special else 1.0
-            backoffs = {context: special[context].backoff if context in special else 1.0 for context in (NO_CONTEXT, START)}
+            uniform = 1 / (1 + sum(row.followers for row in fixed if row.context == NO_CONTEXT))
 
             as_context = contexts.frame.select(F.col("context").alias("term"), "backoff")
             model = _lifts(attach(grams, contexts), order, uniform).join(as_context, "term", "left")
@@ -76,7 +76,7 @@ class KneserNeyModel:
         return cls(order, weights, known, math.log10(backoffs[NO_CONTEXT] * uniform), math.log10(backoffs[START]))
 
     def score(self, rows: DataFrame, text: Column, *carried: Column | str) -> DataFrame:
-        """The ``carried`` columns, the binary text's ``length`` (its words and its end) and its ``log10_probability``."""
+        """The ``carried`` columns, the binary text's ``length`` (words and end mark) and ``log10_probability``."""
         summed = self.weights.sum_per_text(rows, text, partial(_possible_grams, self.known, self.order), *carried)
         log_probability = F.col("weight") + F.col("length") * self.per_token + self.per_text
         return summed.withColumn("log10_probability", log_probability).drop("weight")
@@ -147,7 +147,7 @@ def _possible_grams(known: BlockedBloomFilter, order: int, texts: list[bytes]) -
 
 
 def _discounted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Every n-gram ``term`` with its ``context`` (without the last word), its ``suffix`` (without the first) and counts.
+    """Each ``term`` with its counts, ``context`` (without the last word) and ``suffix`` (without the first).
 
     The ``adjusted`` count is the number of different words before the n-gram. Where none is counted, because the
     n-gram is of the highest order or starts a text, it is the plain ``count``.
@@ -157,7 +157,8 @@ def _discounted_counts(texts: DataFrame, order: int) -> DataFrame:
         columns, shorter = [], None
         for length, grams in enumerate(_grams_by_length(Words(block["text"].to_pylist()), order), start=1):
             suffix = np.full_like(grams.hashes, NO_CONTEXT) if length == 1 else shorter
-            columns.append(np.stack([np.full_like(suffix, length), grams.hashes, np.roll(suffix, 1), suffix])[:, grams.exists])
+            ending_here = np.stack([np.full_like(suffix, length), grams.hashes, np.roll(suffix, 1), suffix])
+            columns.append(ending_here[:, grams.exists])
             shorter = grams.hashes
         return np.hstack(columns)
 
@@ -165,9 +166,10 @@ def _discounted_counts(texts: DataFrame, order: int) -> DataFrame:
     counts = materialise(seen.groupBy(seen.columns).count()).frame
     preceded = counts.groupBy(F.col("suffix").alias("term")).agg(F.count("*").alias("adjusted"))
     grams = counts.join(preceded, "term", "left").withColumn("adjusted", F.coalesce("adjusted", "count"))
-    tallies = {f"n{n}_{c}": F.expr(f"count_if(n = {n} AND adjusted = {c})") for n in range(1, order + 1) for c in range(1, 5)}
-    grams = materialise(grams, **tallies)
-    discounts = [_discounts([grams.metrics[f"n{n}_{c}"] for c in range(1, 5)]) for n in range(1, order + 1)]
+    orders = range(1, order + 1)
+    tally = {f"n{n}_{c}": F.expr(f"count_if(n = {n} AND adjusted = {c})") for n in orders for c in range(1, 5)}
+    grams = materialise(grams, **tally)
+    discounts = [_discounts([grams.metrics[f"n{n}_{c}"] for c in range(1, 5)]) for n in orders]
     return grams.frame.withColumn("discount", F.lit(discounts)[F.col("n") - 1][F.expr("int(least(adjusted, 3)) - 1")])
 
 
@@ -182,7 +184,7 @@ def _discounts(tallies: Sequence[int]) -> list[float]:
 
 
 def _lifts(grams: DataFrame, order: int, uniform: float) -> DataFrame:
-    """Interpolate each order with the one below. An n-gram's ``lift`` is its probability over what backing off gives."""
+    """Interpolate each order with the one below. A ``lift`` is a probability over what backing off would give."""
     own_share = (F.col("adjusted") - F.col("discount")) / F.col("total")
     grams = materialise(grams.select("term", "suffix", "count", "backoff", own_share.alias("own"), "n"), "n").frame
     levels = []

@@ -35,7 +35,7 @@ SMOOTHING = 0.5
 
 @dataclass(frozen=True)
 class Settings:
-    """The network's size and its training. A scored token sees at least ``overlap`` earlier tokens, if it has so many."""
+    """The network's size and its training. Consecutive scoring windows share ``overlap`` tokens."""
 
     width: int = 16
     context: int = 32
@@ -71,8 +71,8 @@ class Encoder:
         encoded = words.array().dictionary_encode()
         entry = pc.index_in(encoded.dictionary, table["term"])
         is_rare = entry.is_null().to_numpy(False)
-        rare = pa.array(self.pieces.encode(encoded.dictionary.filter(is_rare).to_numpy(False).tolist()), table["ids"].type)
-        pieces = pa.concat_arrays([*table["ids"].take(entry.drop_null()).chunks, rare])
+        rare = self.pieces.encode(encoded.dictionary.filter(is_rare).to_numpy(False).tolist())
+        pieces = pa.concat_arrays([*table["ids"].take(entry.drop_null()).chunks, pa.array(rare, table["ids"].type)])
         place = np.where(is_rare, len(is_rare) - len(rare) + is_rare.cumsum(), (~is_rare).cumsum()) - 1
         pieces = pieces.take(place[encoded.indices.to_numpy()])
 
@@ -134,7 +134,7 @@ class LanguageModel:
         return replace(self, weights=texts.sparkSession.sparkContext.broadcast(weights))
 
     def _batches(self, texts: list[bytes], overlap: int, shuffled: bool = False) -> Iterator[tuple]:
-        """Batches of windows: each one's text, its tokens, and which of its predictions count. Each token counts once."""
+        """Batches of windows: each one's text, its tokens, and which predictions count. Each token counts once."""
         ids, bounds = self.encoder.unpack(texts)
         places, stride = np.arange(self.settings.context + 1), self.settings.context - overlap
         predictions = np.diff(bounds) - 1
@@ -207,8 +207,8 @@ def score_documents(
         model = untrained_model(words.frame, ends, PieceModel.load(spark, model_path), settings)
 
         phase = F.when(is_training, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(settings.phases)))
-        sums, ids = baseline.head_sums(whole, _lower_case_words), model.encoder.encode(whole)
-        encoded = store_texts(corpus.rows.select(*corpus.carried, sums, ids.alias("ids"), phase.alias("phase")), "phase")
+        sums, ids = baseline.head_sums(whole, _lower_case_words), model.encoder.encode(whole).alias("ids")
+        encoded = store_texts(corpus.rows.select(*corpus.carried, sums, ids, phase.alias("phase")), "phase")
         score = model.trained(encoded.frame).score(F.col("ids"))
         scored = materialise(encoded.frame.select(*corpus.carried, "sums", score.alias("lm")))
         kept += [scored, baseline.tail.scratch]

@@ -82,7 +82,7 @@ def mix_sources(
 
     :param tokens: a column of token counts; by default the text's words are counted.
     :param budget: the tokens of the whole mixture, by default those of the corpus.
-    :param target_entropy: the weights' entropy as a part of that of equal weights; if None, as even as the limit allows.
+    :param target_entropy: the weights' entropy over that of equal weights; if None, as even as the limit allows.
     :param max_epochs: how often a source may be repeated, or None. It comes before the entropy.
     """
     corpus = Corpus.of(docs)
@@ -155,10 +155,10 @@ def _with_cuts(budgets: Lookup, draws: DataFrame, seed: int) -> Lookup:
     starts = Lookup.store(blocks.groupBy("source").agg(F.min("before").alias("source_start")), "source")
     room = F.expr("budget % size - (before - source_start)")
     last_blocks = attach(blocks, starts, budgets).where((room >= 0) & (room < F.col("tokens")))
-    last_blocks = Lookup.store(last_blocks.select("source", F.col("slot").alias("cut_slot"), room.alias("room")), "source")
+    last_blocks = last_blocks.select("source", F.col("slot").alias("cut_slot"), room.alias("room"))
 
-    edge = attach(placed, last_blocks).where("slot = cut_slot")
+    edge = attach(placed, Lookup.store(last_blocks, "source")).where("slot = cut_slot")
     edge = edge.groupBy(*budgets.frame.columns, "cut_slot", "room", "draw").agg(F.sum("tokens").alias("tokens"))
-    too_late = edge.withColumn("spent", F.sum("tokens").over(Window.partitionBy("source").orderBy("draw")))
-    cuts = too_late.where("spent > room").groupBy(*budgets.frame.columns, "cut_slot").agg(F.min("draw").alias("cut_draw"))
-    return Lookup.store(cuts, "source")
+    spent = F.sum("tokens").over(Window.partitionBy("source").orderBy("draw"))
+    too_late = edge.withColumn("spent", spent).where("spent > room").groupBy(*budgets.frame.columns, "cut_slot")
+    return Lookup.store(too_late.agg(F.min("draw").alias("cut_draw")), "source")

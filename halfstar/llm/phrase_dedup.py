@@ -87,10 +87,11 @@ def _stretches_of_recurring_seeds(corpus: Corpus, text: Column, window: int) ->
 
 
 def _confirmed_passages(stretches: DataFrame, window: int) -> ScratchTable:
-    """Distinct passages (seed, text) all of whose windows recur. Every recurring window lies in an occurrence of one."""
+    """Distinct passages (seed, text) whose windows all recur. Their occurrences cover every recurring window."""
     count = partial(_count_passages, window=window)
     counted = map_blocks(sort_by_seed(stretches, stretches), count, "seed bigint, text binary, seen int", 2 * MEGABYTE)
-    return _store_with_size(counted.groupBy("seed", "text").agg(F.sum("seen").alias("seen")).where("seen > 1").drop("seen"))
+    counted = counted.groupBy("seed", "text").agg(F.sum("seen").alias("seen"))
+    return _store_with_size(counted.where("seen > 1").drop("seen"))
 
 
 def _count_passages(block: pa.RecordBatch, window: int) -> list:
@@ -128,7 +129,8 @@ def _occurrences(passages: ScratchTable, stretches: ScratchTable, automaton_byte
     least_shards = SHARDS_PER_TASK * shuffle_partitions(passages.frame.sparkSession)
     shards = max(least_shards, math.ceil(2 * passages.metrics["size"] / automaton_bytes))
     lane_bytes = min(LANE_BYTES, 2 * stretches.metrics["size"] // shards + 1)
-    patterns, texts = (t.frame.withColumn("shard", F.pmod(F.hash("seed"), F.lit(shards))) for t in (passages, stretches))
+    shard = F.pmod(F.hash("seed"), F.lit(shards))
+    patterns, texts = passages.frame.withColumn("shard", shard), stretches.frame.withColumn("shard", shard)
 
     def pieces(frame: DataFrame, piece_bytes: int, name: str) -> DataFrame:
         return frame.groupBy("shard").agg(F.ceil(F.sum(F.length("text")) / piece_bytes).cast("int").alias(name))

@@ -32,7 +32,7 @@ def strings_at(data: bytes, dtype: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Level:
-    """A sorted table of at most ``size`` suffixes. Of those with equal first bytes, one ``leads`` and stands for all."""
+    """A sorted table of at most ``size`` suffixes. Of those with equal first bytes, one ``leads`` for all."""
 
     table: ScratchTable
     size: int

@@ -85,7 +85,8 @@ class TermTable:
     def head_sums(self, text: Column, split: Splitter) -> Column:
         """The first half of :meth:`sum_per_text`: a column ``sums``, which must be stored before :meth:`add_tail`."""
         (_, term_type), *values = self.tail.frame.dtypes
-        fields = f"length bigint, {', '.join(map(' '.join, values))}, tail array<struct<term: {term_type}, frequency: int>>"
+        values = ", ".join(f"{name} {data_type}" for name, data_type in values)
+        fields = f"length bigint, {values}, tail array<struct<term: {term_type}, frequency: int>>"
         head = per_text(partial(_join_head, self.head, split), fields, text, block_bytes=BLOCK_BYTES)
         return F.struct(head.alias("head"), F.monotonically_increasing_id().alias("row")).alias("sums")
 

@@ -73,16 +73,18 @@ def filter_urls(
     Such entries of the blocklist, and repeated ones, have no effect. ``bits_per_key`` doesn't change the result.
     """
     entries = Corpus.of(blocklist)
-    listed = materialise(entries.rows.select(canonical_url(entries.column(listed_url)).alias("page")).dropna().distinct())
+    listed = entries.rows.select(canonical_url(entries.column(listed_url)).alias("page"))
+    listed = materialise(listed.dropna().distinct())
     sieve = BlockedBloomFilter.build(listed.frame, F.xxhash64("page"), listed.metrics["rows"], bits_per_key)
 
     corpus = Corpus.of(pages)
     address = corpus.column(url)
-    rows = corpus.rows.withColumns({"host": url_host(address), "path": _part(address, 2), "page": canonical_url(address)})
+    rows = corpus.rows.withColumn("page", canonical_url(address))
     possible = F.isnotnull("page") & sieve.may_contain(F.xxhash64("page"))
     hot = HotKeys.find(rows.where(possible), "page")
     exact = hot.replicate(listed.frame.withColumn("listed", F.lit(True))).hint("shuffle_hash")
     checked = hot.salt(rows.where(possible)).join(exact, ["page", *hot.salt_columns], "left")
+    judged = checked.unionByName(rows.where(~possible), allowMissingColumns=True)
 
     is_listed = F.isnotnull("listed")
     winner = F.lit(None).cast("struct<name: string, verdict: string>")
@@ -90,7 +92,7 @@ def filter_urls(
         decision = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
         winner = F.when(rule.fits(F.col("host"), F.col("path")), decision).otherwise(winner)
     return corpus.result(
-        checked.unionByName(rows.where(~possible), allowMissingColumns=True),
+        judged.withColumns({"host": url_host(address), "path": _part(address, 2)}),
         host="host",
         path="path",
         rule=winner["name"],

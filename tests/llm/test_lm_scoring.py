@@ -49,7 +49,7 @@ def test_overlapping_windows_score_each_token_once(spark):
     weights = random_weights(fresh.network)
     model = LanguageModel(fresh.encoder, fresh.network, spark.sparkContext.broadcast(weights), settings)
 
-    docs = documents(spark, [(0, ""), *((size, "be " * size) for size in range(6, 15)), (1, prose(3, 40))], partitions=1)
+    docs = documents(spark, [(0, ""), *((size, "be " * size) for size in range(6, 15)), (1, prose(3, 40))], 1)
     scores = model.score(model.encoder.encode(F.col("text").cast("binary")))
     for text, (score, subwords) in docs.select("text", scores).collect():
         plain = b" ".join(text.encode().lower().split())

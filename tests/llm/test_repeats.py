@@ -112,7 +112,7 @@ def test_levels_merge_geometrically_and_are_scanned_without_a_shuffle(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=60), min_size=1, max_size=5), st.integers(2, 12), st.integers(1, 12))
+@given(st.lists(st.lists(st.integers(0, 2), max_size=60), min_size=1), st.integers(2, 12), st.integers(1, 12))
 def test_every_window_lies_in_one_stretch_and_equal_windows_share_a_seed(texts, window, seed_length):
     seed_length = min(seed_length, window)
     hashes = seed_hashes(np.array([unit for text in texts for unit in text], np.uint64), seed_length)
