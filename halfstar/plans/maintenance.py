@@ -10,7 +10,7 @@ from halfstar.operators.summaries import labelled_union, totals_by
 from halfstar.sources import delimited
 from halfstar.sources.incremental import INITIAL_LOAD, IncrementalTables
 from halfstar.sources.outputs import OutputFolder, Release
-from halfstar.sources.scratch import materialise
+from halfstar.sources.scratch import materialise, scratch_scope
 from halfstar.sources.tables import MOVIE_COLUMNS, read_table, read_valid_ratings
 
 
@@ -84,6 +84,7 @@ class EffectState:
         return folder.publish(tables, mu=model.mean, regularisation=lam)
 
 
+@scratch_scope()
 def refresh_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAMBDA
 ) -> DataFrame:

@@ -5,6 +5,7 @@ Each run of a job writes a new numbered release and marks it complete when every
     <output>/v00000001/<table>/part-*.parquet
     <output>/v00000001/manifest.json      schemas, row counts and the job's notes
     <output>/v00000001/_COMPLETE
+    <output>/_numbers/00/00/00/01         the numbers in use, so that no one has to list all releases
 
 Readers take the newest complete release. A rerun therefore replaces the outputs without doubling rows, and
 a stopped run leaves the earlier release as it was. Nothing is overwritten or deleted, so how long old releases
@@ -14,21 +15,24 @@ stay is up to the folder's owner. One job at a time may write to a folder.
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.session import map_concurrently
 from halfstar.sources import files
+from halfstar.sources.merging import MergeRule
 from halfstar.sources.scratch import shared_folder, write_measured
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "manifest.json"
 COMPLETE_MARK = "_COMPLETE"
+NUMBER_INDEX = "_numbers"
 NUMBER_DIGITS = 8
 EXPORT_OPTIONS = {
     "parquet": {},
@@ -47,6 +51,7 @@ class Release:
     schemas: dict[str, dict] = field(default_factory=dict)
     metrics: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    subfolders: dict[str, str] = field(default_factory=dict)
 
     def write(self, tables: Mapping[str, DataFrame], metrics: Mapping[str, Mapping[str, Column]] | None = None) -> None:
         """Add tables to an unfinished release. ``metrics`` names, per table, aggregates for the manifest."""
@@ -57,10 +62,26 @@ class Release:
         self.metrics.update(zip(tables, map_concurrently(self.spark, write_table, tables)))
         self.schemas.update({name: frame.schema.jsonValue() for name, frame in tables.items()})
 
+    def write_apart(
+        self, rows: DataFrame, label: str, tables: Mapping[str, Sequence[str]], **metrics: Column
+    ) -> dict[str, Any]:
+        """Add several tables in one pass: each row goes to the one that its column ``label`` names.
+
+        ``tables`` lists each table's columns. Returns the given aggregates over all rows.
+        """
+        sizes = {f"_rows_{name}": F.count_if(F.col(label) == name) for name in tables}
+        measured = write_measured(rows, f"{self.path}/by_{label}", label, **sizes, **metrics)
+        for name, columns in tables.items():
+            self.subfolders[name] = f"by_{label}/{label}={name}"
+            files.make_folder(self.spark, self.table_path(name))
+            self.metrics[name] = {"rows": measured[f"_rows_{name}"]}
+            self.schemas[name] = rows.select(*columns).schema.jsonValue()
+        return {name: measured[name] for name in metrics}
+
     def commit(self, **notes: Any) -> "Release":
         """Make the release the one that readers see."""
         self.notes.update(notes)
-        manifest = {"notes": self.notes, "metrics": self.metrics, "schemas": self.schemas}
+        manifest = {part: getattr(self, part) for part in ("notes", "metrics", "schemas", "subfolders")}
         files.create_text(self.spark, f"{self.path}/{MANIFEST}", json.dumps(manifest, indent=1))
         files.create_text(self.spark, f"{self.path}/{COMPLETE_MARK}", "")
         log.info("published %s: %s %s", self.path, self.metrics, self.notes)
@@ -71,7 +92,7 @@ class Release:
         return int(self.path[-NUMBER_DIGITS:])
 
     def table_path(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return f"{self.path}/{self.subfolders.get(name, name)}"
 
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self.schemas[name])
@@ -100,9 +121,10 @@ class OutputFolder:
 
     def draft(self) -> Release:
         """Start a release. It is numbered after all others, so it never meets a stopped run's leftovers."""
-        path = self._release_path(next(self._numbers(), 0) + 1)
-        files.make_folder(self.spark, path)
-        return Release(self.spark, path)
+        number = next(self._numbers(), 0) + 1
+        files.create_text(self.spark, self._index_path(f"{number:0{NUMBER_DIGITS}d}"), "")
+        files.make_folder(self.spark, self._release_path(number))
+        return Release(self.spark, self._release_path(number))
 
     def publish(
         self, tables: Mapping[str, DataFrame], metrics: Mapping[str, Mapping[str, Column]] | None = None, **notes: Any
@@ -125,16 +147,42 @@ class OutputFolder:
         return None
 
     def table(self, name: str) -> DataFrame:
-        """A table of the newest complete release."""
+        """A table as of the newest complete release. One that grows batch by batch is put together from its pieces."""
         release = self.latest()
-        if release is None:
-            raise FileNotFoundError(f"{self.path} holds no complete release")
-        return release.table(name)
+        if release is None or name not in release.notes.get("pieces", release.schemas):
+            raise FileNotFoundError(f"{self.path} holds no complete release with table {name}")
+        if "pieces" not in release.notes:
+            return release.table(name)
+        numbers, rules = release.notes["pieces"][name], release.notes["rules"]
+        if name not in rules:
+            return self.pieces(name, numbers)
+        rule, oldest = MergeRule(**rules[name]), self.pieces(name, numbers[-1:])
+        return rule.show(rule.update(oldest, self.pieces(name, numbers[:-1])) if len(numbers) > 1 else oldest)
+
+    def pieces(self, name: str, numbers: Sequence[int]) -> DataFrame:
+        """The rows that some releases hold under one table's name, as they were written."""
+        paths = (files.literal_pattern(f"{self._release_path(number)}/{name}") for number in numbers)
+        return self.spark.read.schema(self.release(numbers[0]).schema(name)).parquet(*paths)
 
     def _numbers(self) -> Iterator[int]:
-        """The numbers of all releases, complete or not, highest first."""
+        """The numbers of all releases, complete or not, highest first.
+
+        The releases themselves are listed only after the index has run out, as it does in a folder copied without it.
+        """
+        yield from self._indexed_numbers("")
         pattern = f"{files.literal_pattern(self.path)}/v{'[0-9]' * NUMBER_DIGITS}"
-        return (int(name[1:]) for name in files.names_from_last(self.spark, pattern))
+        yield from (int(name[1:]) for name in files.names_from_last(self.spark, pattern))
+
+    def _indexed_numbers(self, digits: str) -> Iterator[int]:
+        """The numbers that start with these digits. A folder of the index has a hundred entries at most."""
+        if len(digits) == NUMBER_DIGITS:
+            yield int(digits)
+            return
+        for pair in files.names_from_last(self.spark, f"{files.literal_pattern(self._index_path(digits))}/[0-9][0-9]"):
+            yield from self._indexed_numbers(digits + pair)
+
+    def _index_path(self, digits: str) -> str:
+        return "/".join([self.path, NUMBER_INDEX, *(digits[start : start + 2] for start in range(0, len(digits), 2))])
 
     def _release_path(self, number: int) -> str:
         return f"{self.path}/v{number:0{NUMBER_DIGITS}d}"

@@ -97,7 +97,8 @@ def materialise_sorted(frame: DataFrame, key: str, buckets: int) -> ScratchTable
 def scratch_scope() -> Iterator[list[ScratchTable]]:
     """Discard the scratch tables made in a ``with`` block when it ends, however it ends.
 
-    Tables appended to the yielded list outlive the block, and pass to the scope around it if there is one.
+    Tables appended to the yielded list outlive the block, and pass to the scope around it if there is one. As a
+    decorator it suits a function whose result reads no scratch table.
     """
     made, kept = [], []
     token = _SCOPE.set(made)

@@ -13,6 +13,7 @@ from halfstar.session import unless_set
 from halfstar.sources import files
 from halfstar.sources.incremental import INITIAL_LOAD, IncrementalTables
 from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import FEED_COLUMNS, schema_text, table_path
 
 # Every event id is remembered for good, which is more than a heap holds. A session's own choices come first.
@@ -90,12 +91,14 @@ def run_stream(
         # Batches would be numbered from 0 again, and be skipped as if they were stored.
         raise FileNotFoundError(f"{target.folder.path} holds batches but has lost its stream's checkpoint")
 
+    @scratch_scope()
     def store(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
             # Also for a batch that is stored already: reading it through is what commits the stream's state.
             batch.count()
-            target.add(number, tables_of(batch))
+            if not target.holds(number):
+                target.add(number, tables_of(batch))
         finally:
             batch.unpersist()
 

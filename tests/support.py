@@ -1,6 +1,9 @@
 """Writing small tables, and comparing results with SQL or with a plain pandas fit."""
 
+import os
+import uuid
 from collections import Counter
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -8,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.tables import RATING_COLUMNS, TABLES
 
@@ -30,6 +33,9 @@ def add_rows(folder, name: str, rows: list[tuple]) -> None:
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     path = table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet"
     pq.write_table(table, table_dir / "_arriving")
+    # A stream takes files in the order of their times, which must differ by more than the clock resolves.
+    arrival = max(file.stat().st_mtime for file in table_dir.iterdir()) + 1
+    os.utime(table_dir / "_arriving", (arrival, arrival))
     (table_dir / "_arriving").rename(path)
 
 
@@ -83,6 +89,26 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def work_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The number of Spark jobs that an action runs, and of the rows that they read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    # Spark soon forgets the stages that it skipped, which read nothing.
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    return len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("halfstar-scratch-*/*"))
+
+
 def valid_rows(data_dir: str, name: str = "ratings") -> pd.DataFrame:
     rows = pd.read_parquet(f"{data_dir}/{name}.parquet")
     return rows[rows.rating.isin(SCALE)].reset_index(drop=True)
@@ -97,6 +123,33 @@ def root_mean_square(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
 
 
+def with_model_keys(rows: pd.DataFrame, data_dir: str) -> pd.DataFrame:
+    """The ratings with the key of each of the seven stages as text, so that a null is a key like any other."""
+    rows = rows.merge(pd.read_parquet(f"{data_dir}/movies.parquet"), how="left")
+    time = pd.to_datetime(rows.rated_at.astype("Int64").to_numpy("int64", na_value=-(2**63)).view("datetime64[s]"))
+    keys = {
+        "movie": rows.movie_id,
+        "user": rows.user_id,
+        "genres": rows.genres,
+        "release_year": rows.title.str.extract(r"(?s)([0-9]{4}).\Z")[0],
+        "review_year": time.year.astype("Int64"),
+        "review_week": (time.dayofyear.astype("Int64") + 6) // 7,
+        "review_hour": time.hour.astype("Int64"),
+    }
+    return pd.DataFrame(keys).astype("string").fillna("<null>").assign(rating=rows.rating)
+
+
+def stagewise_predictions(training: pd.DataFrame, stages: Sequence[str], lam: float, rows: pd.DataFrame) -> pd.Series:
+    """The effect model of the given key columns, straight from its definition; NaN where a key is unknown."""
+    mean = training.rating.mean()
+    left, predictions = training.rating - mean, pd.Series(mean, rows.index)
+    for stage in stages:
+        groups = left.groupby(training[stage])
+        effects = groups.sum() / (groups.size() + lam)
+        left, predictions = left - training[stage].map(effects), predictions + rows[stage].map(effects)
+    return predictions
+
+
 class PlainFit:
     """The movie and user model, straight from its definition."""
 

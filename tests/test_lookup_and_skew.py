@@ -58,12 +58,14 @@ def test_a_large_lookup_is_joined_with_salt(skewed, table, no_broadcasts):
     assert counted(joined) == counted(plain_join(skewed, table))
 
 
-def test_a_large_lookup_is_cut_down_to_the_keys_of_a_few_rows(spark):
+def test_a_large_lookup_is_cut_down_to_the_keys_of_a_few_rows_and_then_broadcast(spark):
     table = spark.range(ROWS).selectExpr("nullif(id, 0) AS key", "id * 2 AS value")
     rows = spark.createDataFrame([(7,), (7,), (None,), (-1,)], "key bigint")
     with unless_set(spark, {BROADCAST_LIMIT_SETTING: "10k"}):
-        joined = attach(rows, Lookup.measure(table, "key"))
-        assert "LeftSemi" in physical_plan(joined)
+        lookup = Lookup.measure(table, "key")
+        joined = attach(rows, lookup)
+        assert not lookup.is_small
+        assert "BroadcastHashJoin" in physical_plan(joined) and "Exchange hashpartitioning" not in physical_plan(joined)
         assert bag(joined) == {(7, 14): 2, (None, 0): 1, (-1, None): 1}
 
 

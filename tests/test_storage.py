@@ -1,12 +1,15 @@
+import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.sources import scratch
-from halfstar.sources.incremental import IncrementalTables, MergeRule
+from halfstar.session import map_concurrently
+from halfstar.sources import files, scratch
+from halfstar.sources.incremental import IncrementalTables
+from halfstar.sources.merging import MergeRule
 from halfstar.sources.outputs import EXPORT_OPTIONS, OutputFolder, export
-from tests.support import bag
+from tests.support import bag, scratch_tables
 
 
 def failing_table(spark):
@@ -19,6 +22,16 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in table.frame.inputFiles())
 
 
+def test_a_scope_frees_its_tables_but_those_that_it_keeps(spark):
+    before = scratch_tables(spark)
+    with pytest.raises(InterruptedError), scratch.scratch_scope():
+        with scratch.scratch_scope() as kept:
+            kept.append(map_concurrently(spark, scratch.materialise, [spark.range(1), spark.range(2)])[1])
+        assert kept[0].frame.count() == 2 and len(scratch_tables(spark) - before) == 1
+        raise InterruptedError
+    assert scratch_tables(spark) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -43,6 +56,40 @@ def test_a_stopped_run_is_never_read(spark, tmp_path):
     assert folder.publish({"numbers": spark.range(4)}).path.endswith("v00000003")
 
 
+def test_one_pass_writes_several_tables_even_empty_ones(spark, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    rows = spark.range(5).selectExpr("id", "if(id < 2, 'low', 'high') AS side")
+    release = folder.draft()
+    release.commit(**release.write_apart(rows, "side", dict.fromkeys(["low", "high", "none"], ["id"]), top=F.max("id")))
+    assert [folder.table(name).count() for name in ("low", "high", "none")] == [2, 3, 0]
+    assert (folder.latest().rows("high"), folder.latest().notes) == (3, {"top": 4})
+
+
+def test_neither_a_batch_nor_a_reader_lists_all_releases(spark, tmp_path, monkeypatch):
+    folder = OutputFolder(spark, str(tmp_path))
+    for _ in range(130):
+        folder.draft()
+    IncrementalTables(folder).add(0, {"log": spark.range(1)})
+    sizes, names_from_last = [], files.names_from_last
+
+    def record(spark, pattern):
+        names = list(names_from_last(spark, pattern))
+        sizes.append(len(names))
+        return iter(names)
+
+    monkeypatch.setattr(files, "names_from_last", record)
+    IncrementalTables(folder).add(1, {"log": spark.range(1)})
+    assert (folder.table("log").count(), folder.latest().number) == (2, 132)
+    assert max(sizes) == 33
+
+
+def test_releases_copied_without_their_index_are_still_found(spark, tmp_path):
+    OutputFolder(spark, str(tmp_path / "first")).publish({"numbers": spark.range(3)})
+    shutil.copytree(tmp_path / "first" / "v00000001", tmp_path / "copy" / "v00000001")
+    copy = OutputFolder(spark, str(tmp_path / "copy"))
+    assert (copy.draft().number, copy.table("numbers").count()) == (2, 3)
+
+
 def test_a_folder_without_releases_has_no_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         OutputFolder(spark, str(tmp_path / "nothing")).table("numbers")

@@ -1,18 +1,21 @@
 import math
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from halfstar.models.effects import EffectModel
 from halfstar.plans.common_sql import FEED_EVENTS
 from halfstar.sources.incremental import IncrementalTables
 from halfstar.sources.outputs import OutputFolder, Release
 from halfstar.streaming import jobs, jobs_sql
 from halfstar.streaming.feed import STATE_SETTINGS, Pace, without_nearby_copies
 from tests.odd_data import odd_tables
-from tests.support import SCALE, add_rows, assert_matches_sql, bag, write_tables
+from tests.support import SCALE, add_rows, assert_matches_sql, bag, scratch_tables, write_tables
 
 STATEMENTS = {
     jobs.stream_ingest_ratings: jobs_sql.STREAM_INGEST_RATINGS,
@@ -22,6 +25,7 @@ STATEMENTS = {
     jobs.stream_cold_start_keys: jobs_sql.STREAM_COLD_START_KEYS,
     jobs.merge_rating_feed: jobs_sql.MERGE_RATING_FEED,
 }
+TABLES = dict(zip(STATEMENTS, ("ratings", "movies", "hours", "days", "cold_ids", "current")))
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
@@ -36,13 +40,42 @@ def run_as_the_feed_arrives(spark, job, tmp_path):
     return job(spark, data_dir, tmp_path / "out", FILE_BY_FILE)
 
 
+@contextmanager
+def stop_at_the_second_batch(monkeypatch, stored_first):
+    commit = Release.commit
+
+    def commit_or_stop(release, **notes):
+        if notes.get("batch") != 1:
+            return commit(release, **notes)
+        if stored_first:
+            commit(release, **notes)
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patch.setattr(Release, "commit", commit_or_stop)
+        yield
+
+
 def stored(spark, output_dir, name):
-    return IncrementalTables(OutputFolder(spark, str(output_dir))).table(name)
+    return OutputFolder(spark, str(output_dir)).table(name)
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_batches_restarts_and_redeliveries_leave_no_trace(spark, odd_dir, tmp_path, job):
-    assert_matches_sql(run_as_the_feed_arrives(spark, job, tmp_path), STATEMENTS[job], odd_dir)
+def test_batches_stops_and_redeliveries_leave_no_trace_for_job_or_reader(spark, odd_dir, tmp_path, monkeypatch, job):
+    tables, output_dir, before = odd_tables(), tmp_path / "out", scratch_tables(spark)
+    feed = tables.pop("rating_feed")
+    early_dir = write_tables(tmp_path / "early", **tables, rating_feed=feed[:150])
+    data_dir = write_tables(tmp_path / "data", **tables, rating_feed=feed[:150])
+    add_rows(data_dir, "rating_feed", feed[350:])
+    add_rows(data_dir, "rating_feed", feed[100:350])
+    with stop_at_the_second_batch(monkeypatch, stored_first=False):
+        job(spark, data_dir, output_dir, FILE_BY_FILE)
+    assert_matches_sql(stored(spark, output_dir, TABLES[job]), STATEMENTS[job], early_dir)
+
+    assert_matches_sql(job(spark, data_dir, output_dir, FILE_BY_FILE), STATEMENTS[job], odd_dir)
+    assert_matches_sql(stored(spark, output_dir, TABLES[job]), STATEMENTS[job], odd_dir)
+    assert OutputFolder(spark, str(output_dir)).latest().notes["batch"] == 2
+    assert scratch_tables(spark) == before
 
 
 def test_a_feed_may_be_a_single_file(spark, sample_dir):
@@ -84,16 +117,7 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, tmp_path, monkeypa
     data_dir = write_tables(tmp_path / "data", rating_feed=feed[:200])
     add_rows(data_dir, "rating_feed", feed[150:400])
     add_rows(data_dir, "rating_feed", feed[100:])
-    commit = Release.commit
-
-    def stop_at_the_second_batch(release, **notes):
-        if notes["batch"] != 1 or stored_first:
-            commit(release, **notes)
-        if notes["batch"] == 1:
-            raise RuntimeError("stopped on purpose")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(Release, "commit", stop_at_the_second_batch)
+    with stop_at_the_second_batch(monkeypatch, stored_first):
         jobs.stream_movie_effects(spark, data_dir, tmp_path / "out", FILE_BY_FILE)
     resumed = jobs.stream_movie_effects(spark, data_dir, tmp_path / "out", FILE_BY_FILE)
     assert_matches_sql(resumed, jobs_sql.STREAM_MOVIE_EFFECTS, data_dir)
@@ -125,6 +149,14 @@ def test_each_event_is_scored_once_and_by_the_first_runs_model(spark, tmp_path):
     assert bag(predictions) == {(0, 2.0): 1, (1, 2.0): 1}
 
 
+def test_a_batch_is_scored_once_for_both_of_its_tables(spark, odd_dir, tmp_path, monkeypatch):
+    scored, predict = spark.sparkContext.accumulator(0), EffectModel.predict
+    count_row = F.udf(lambda: scored.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(EffectModel, "predict", lambda *arguments: predict(*arguments).where(count_row()))
+    jobs.stream_prediction_errors(spark, odd_dir, tmp_path)
+    assert scored.value == stored(spark, tmp_path, "predictions").count() > 0
+
+
 def test_subsets_do_not_depend_on_how_the_feed_arrives(spark, odd_dir, tmp_path):
     routed = run_as_the_feed_arrives(spark, jobs.stream_split_assignment, tmp_path)
     assert_matches_sql(routed.drop("subset"), f"SELECT * EXCLUDE (received_at) FROM {FEED_EVENTS}", odd_dir)
