@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
-from halfstar.models.matrix import RatingMatrix
+from halfstar.models.matrix import RatingMatrix, UnsettledFitError
 from halfstar.operators.lookup import Lookup
 
 log = logging.getLogger(__name__)
@@ -33,13 +33,15 @@ class JointEffects:
     users: DataFrame
     iterations: int
     error_bound: float
-    settled: bool
 
 
 def fit_jointly(
     ratings: DataFrame, lam: float, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
 ) -> JointEffects:
-    """Iterate until every effect is provably within ``tolerance`` stars of the optimum."""
+    """Iterate until every effect is provably within ``tolerance`` stars of the optimum.
+
+    Raises :class:`UnsettledFitError` if ``max_iterations`` don't suffice.
+    """
     if lam <= 0:
         raise ValueError("lambda must be above 0, or the effects are not unique")
     mean = ratings.agg(F.avg("rating")).first()[0]
@@ -52,8 +54,10 @@ def fit_jointly(
                 "sum(residual * residual / diagonal)", "coalesce(max(abs(residual) / row_sum), 0)"
             ).first()
             log.info("joint fit, iteration %d: every effect is within %.2g stars", iterations, bound)
-            if bound <= tolerance or iterations == max_iterations:
+            if bound <= tolerance:
                 break
+            if iterations == max_iterations:
+                raise UnsettledFitError(f"after {iterations} iterations an effect may be off by {bound:.2g} stars")
             carry = progress / previous_progress if previous_progress else 0.0
             state = state.withColumn("direction", F.expr(f"residual / diagonal + {double(carry)} * direction"))
             previous, stored = stored, _with_image(matrix, stored.derive(state), shrunk_count)
@@ -66,7 +70,7 @@ def fit_jointly(
         users = matrix.per_user(stored.derive(state)).agg(F.count("*").alias("reviews"), user_effect)
         users = Lookup.store(users, "user_id").frame
     movies = state.select("movie_id", "reviews", "effect")
-    return JointEffects(mean, movies, users, iterations, bound, bound <= tolerance)
+    return JointEffects(mean, movies, users, iterations, bound)
 
 
 def _initial_state(matrix: RatingMatrix, shrunk_count: str, lam: float) -> Lookup:

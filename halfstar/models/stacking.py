@@ -35,10 +35,12 @@ LOGISTIC_SOLVER = {"family": "binomial", "tol": 1e-6, "maxIter": 25}
 
 @dataclass(frozen=True)
 class LinearFit:
-    """An intercept and a coefficient per feature."""
+    """An intercept and a coefficient per feature. With separable classes there is no optimum to converge to."""
 
     intercept: float | None
     coefficients: dict[str, float]
+    iterations: int
+    converged: bool
 
     @property
     def terms(self) -> dict[str, float | None]:
@@ -139,13 +141,14 @@ def _regress(
     varies = {name: F.min(name) < F.max(name) for name in (*features, "label")}
     examples = materialise(rows.select(*features, label.cast("double").alias("label")), _mean=F.avg("label"), **varies)
     varying = [name for name in features if examples.metrics[name]]
-    intercept, coefficients = link(examples.metrics["_mean"]), dict.fromkeys(features, 0.0)
+    intercept, coefficients, iterations = link(examples.metrics["_mean"]), dict.fromkeys(features, 0.0), 0
     if varying and examples.metrics["label"]:
         fitted = learner.fit(_assembler(varying).transform(examples.frame))
-        intercept = fitted.intercept
+        intercept, summary = fitted.intercept, fitted.summary
+        iterations = summary.totalIterations if isinstance(learner, LinearRegression) else summary.numIterations
         coefficients.update(zip(varying, fitted.coefficients.toArray().tolist()))
     examples.discard()
-    return LinearFit(intercept, coefficients)
+    return LinearFit(intercept, coefficients, iterations, converged=iterations < learner.getMaxIter())
 
 
 def _log_odds(share: float | None) -> float:

@@ -126,19 +126,24 @@ class KeyedRows:
         """The rows in their present layout."""
         return self._rows.drop(SALT)
 
-    def cluster(self, keep: bool = True) -> None:
-        """Shuffle the rows by the key without waiting for a large lookup. Don't ``keep`` them for a single use."""
+    def cluster(self, keep: bool = True, sort: bool = False) -> None:
+        """Shuffle the rows by the key without waiting for a large lookup. Don't ``keep`` them for a single use.
+
+        :param sort: keep them sorted, which pays only if merge joins are sure to follow, or may follow many times.
+        """
         if self._hot is None:
             self._hot = HotKeys.find(self._keys_from, self._key)
             self._rows = self._hot.cluster(self._rows)
+            if sort:
+                self._rows = self._rows.sortWithinPartitions(self._key, *self._hot.salt_columns)
             if keep:
-                self._rows = self._rows.sortWithinPartitions(self._key, *self._hot.salt_columns).persist()
+                self._rows = self._rows.persist()
 
     def attach(self, lookup: Lookup) -> DataFrame:
         """:func:`attach` for a lookup by the rows' key."""
         if lookup.is_small:
             return attach(self.rows, lookup)
-        self.cluster()
+        self.cluster(sort=True)
         return _shuffle_join(self._rows, lookup, self._hot)
 
     def close(self) -> None:

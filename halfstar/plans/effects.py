@@ -3,7 +3,6 @@
 ``effect_plain`` comes from a fit without regularisation, ``effect_shrunk`` from one with ``lam`` in every stage.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,18 +10,16 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.json import json_integer
 from halfstar.functions.sql import double
-from halfstar.models.converged import fit_jointly
+from halfstar.models.converged import MAX_ITERATIONS, fit_jointly
 from halfstar.models.effects import EffectModel, Stage
 from halfstar.models.fitting import fit_effects
 from halfstar.models.ladder import DEFAULT_LAMBDA, FULL_MODEL, GENRE_MODEL, MOVIE_MODEL, USER_MODEL, fit_ladder
 from halfstar.operators.summaries import labelled_union
 from halfstar.plans.dimensions import TIME_DIMENSIONS
 from halfstar.sources.outputs import OutputFolder
-from halfstar.sources.scratch import materialise
+from halfstar.sources.scratch import materialise, scratch_scope
 from halfstar.sources.tables import read_ratings_and_movies, read_table, read_valid_ratings
 
-log = logging.getLogger(__name__)
-
 
 def movie_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """How far each rated movie lies above or below the overall mean."""
@@ -45,20 +42,24 @@ def time_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA
     return model.stacked_effects(TIME_DIMENSIONS, "period", "int", effect_plain=0, effect_shrunk=lam)
 
 
+@scratch_scope()
 def converged_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAMBDA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lam: float = DEFAULT_LAMBDA,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each movie's and user's ``level`` (mean plus effect) from a joint fit, in which neither side goes first.
 
     Writes 'levels'. The manifest reports the iterations used, whether the fit settled, and its error bound.
+    A fit that doesn't settle within ``max_iterations`` fails and publishes nothing.
     """
-    fit = fit_jointly(read_valid_ratings(spark, data_dir), lam)
-    if not fit.settled:
-        log.warning("the joint fit didn't settle: an effect may be off by %.2g stars", fit.error_bound)
+    fit = fit_jointly(read_valid_ratings(spark, data_dir), lam, max_iterations=max_iterations)
     movies, users = fit.movies.withColumnRenamed("movie_id", "id"), fit.users.withColumnRenamed("user_id", "id")
     levels = labelled_union({"movie": movies, "user": users}, "stage")
     levels = levels.selectExpr("stage", "id", "reviews", f"{double(fit.mean)} + effect AS level")
-    report = {"mu": fit.mean, "iterations": fit.iterations, "settled": fit.settled, "error_bound": fit.error_bound}
+    report = {"mu": fit.mean, "iterations": fit.iterations, "settled": True, "error_bound": fit.error_bound}
     folder = OutputFolder.for_job(spark, "converged_effects", output_dir)
     return folder.publish({"levels": levels}, **report).table("levels")
 

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
+from halfstar.models.components import leading_components
 from halfstar.models.converged import TOLERANCE, fit_jointly
 from halfstar.models.factors import FactorSettings
-from halfstar.models.stacking import fit_linear
+from halfstar.models.matrix import RatingMatrix, UnsettledFitError
+from halfstar.models.stacking import fit_linear, fit_logistic
 from halfstar.plans import effects, learners
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import RATING_COLUMNS, read_valid_ratings
@@ -37,9 +39,9 @@ def test_joint_effects_reach_the_exact_minimiser(spark, odd_dir, tmp_path):
     assert report["settled"] and report["iterations"] > 1
 
 
-def test_a_joint_fit_that_is_cut_short_says_so_and_its_bound_holds(spark, odd_dir, no_broadcasts):
-    fit = fit_jointly(read_valid_ratings(spark, odd_dir), 5, max_iterations=1)
-    assert (fit.iterations, fit.settled) == (1, False)
+def test_the_bound_of_a_rough_joint_fit_holds(spark, odd_dir, no_broadcasts):
+    fit = fit_jointly(read_valid_ratings(spark, odd_dir), 5, tolerance=0.5)
+    assert fit.iterations and TOLERANCE < fit.error_bound <= 0.5
     levels = fit.mean + fit.movies.toPandas().set_index("movie_id").effect
     assert (levels - exact_levels(valid_rows(odd_dir)).level["movie"]).abs().max() <= fit.error_bound
 
@@ -58,6 +60,29 @@ def test_components_match_a_dense_decomposition(spark, odd_dir, tmp_path):
     assert release.notes["settled"]
 
 
+@pytest.mark.parametrize("job", [effects.converged_effects, learners.residual_components])
+def test_a_fit_that_does_not_settle_publishes_nothing(spark, odd_dir, tmp_path, job):
+    with pytest.raises(UnsettledFitError):
+        job(spark, odd_dir, tmp_path, max_iterations=1)
+    assert not list(tmp_path.iterdir())
+
+
+def test_hit_movies_do_not_hide_a_broad_component(spark, tmp_path):
+    hits = [(m * 10**6 + n, m, 1.0 + 4 * (n % 2), 0) for m in range(5) for n in range(20_000 + 1_000 * m)]
+    bulk = [(-account, 10 + n, 1.0 + 4 * ((n + account) % 2), 0) for account in (1, 2) for n in range(20_000)]
+    values = learners.residual_components(spark, write_tables(tmp_path, ratings=hits + bulk)).orderBy("component")
+    np.testing.assert_allclose(values.toPandas().singular_value, [400.00, 258.20, 252.76, 247.21, 241.52], rtol=1e-4)
+
+
+def test_closely_spaced_components_are_told_from_the_rest(spark):
+    strengths = np.linspace(100, 70, 80)
+    users, movies = (np.linalg.qr(np.random.default_rng(size).normal(size=(size, 80)))[0] for size in (100, 80))
+    cells = pd.DataFrame(users * strengths @ movies.T).stack().rename_axis(["user_id", "movie_id"])
+    with RatingMatrix(spark.createDataFrame(cells.reset_index(name="value"))) as matrix:
+        scores = np.stack(leading_components(matrix, 5, seed=1).users.toPandas().scores)
+    np.testing.assert_allclose(np.linalg.norm(scores, axis=0), strengths[:5], rtol=2e-3)
+
+
 def test_components_beyond_the_rank_are_zero(spark, tmp_path):
     data_dir = write_tables(tmp_path, ratings=TINY)
     values = learners.residual_components(spark, data_dir).orderBy("component").toPandas().singular_value
@@ -101,6 +126,7 @@ def test_linear_model_is_the_least_squares_fit(spark, odd_dir, tmp_path):
     np.testing.assert_allclose(rows.prediction, fit.features(rows) @ weights, atol=1e-9)
     written = OutputFolder(spark, str(tmp_path)).table("coefficients").toPandas()
     np.testing.assert_allclose(written.coefficient, weights, atol=1e-9)
+    assert OutputFolder(spark, str(tmp_path)).latest().notes["converged"]
 
 
 def test_a_constant_feature_gets_no_weight(spark):
@@ -109,6 +135,12 @@ def test_a_constant_feature_gets_no_weight(spark):
     assert fit.terms == pytest.approx({"intercept": 1, "constant": 0, "x": 0.5})
 
 
+def test_regressions_report_whether_they_converged(spark):
+    rows = spark.range(50).selectExpr("id AS x", "id % 3 = 0 AS mixed", "id > 20 AS separable")
+    assert fit_linear(rows, rows.mixed, ["x"]).converged and fit_logistic(rows, rows.mixed, ["x"]).converged
+    assert not fit_logistic(rows, rows.separable, ["x"]).converged
+
+
 def test_classifier_is_the_maximum_likelihood_fit(spark, odd_dir):
     fit, probe = PlainFit(valid_rows(odd_dir)), valid_rows(odd_dir, "probe_ratings")
     features, weights = fit.features(probe), np.zeros(5)
