@@ -1,11 +1,15 @@
 """The rating scale: half a star to five stars, in half-star steps."""
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
+SCALE = tuple(halves / 2 for halves in range(1, 11))
 
 
 def is_valid_rating(rating: str = "rating") -> Column:
@@ -20,6 +24,16 @@ def rating_fault(rating: str = "rating") -> Column:
     return F.when(F.isnull(rating), "null_rating").when(~is_valid_rating(rating), "off_scale")
 
 
+def star_counts(rating: str = "rating") -> dict[str, Column]:
+    """Aggregates that count each value of the scale, to be taken while a table is written."""
+    return {f"stars_{index}": F.count_if(F.col(rating) == stars) for index, stars in enumerate(SCALE)}
+
+
+def star_frequencies(measured: Mapping[str, int]) -> Counter:
+    """The values that occur, with their counts, from the results of :func:`star_counts`."""
+    return +Counter({stars: measured[f"stars_{index}"] for index, stars in enumerate(SCALE)})
+
+
 def clip_to_scale(prediction: Column) -> Column:
     """Pull a prediction that lies beyond the scale back to its nearest end."""
     too_low, too_high = prediction < LOWEST_RATING, prediction > HIGHEST_RATING

@@ -6,6 +6,7 @@ tickets in narrow ranges around the place where it is expected; after that, draw
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -41,9 +42,9 @@ class Stratum(NamedTuple):
         return math.ceil(Fraction(str(share)) * self.size)
 
 
-def quartile_strata(rows: DataFrame, outcome: str) -> list[Stratum]:
+def quartile_strata(rows: DataFrame, outcome: str, frequencies: Counter | None = None) -> list[Stratum]:
     """The ranges between an outcome's distinct quartiles. Equal outcomes form one stratum."""
-    edges = sorted(set(exact_quantiles(rows, outcome, STRATUM_QUANTILES)))
+    edges = sorted(set(exact_quantiles(rows, outcome, STRATUM_QUANTILES, frequencies)))
     strata, counted = [], 0
     for lower, upper in pairwise(edges * 2 if len(edges) == 1 else edges):
         strata.append(Stratum(lower.value, upper.value, upper.rows_up_to - counted))
@@ -61,12 +62,14 @@ class Lottery:
     """Rows with their own ``columns`` and whatever else their tickets are made from.
 
     For each draw, numbered from 1, ``tickets`` gives a row's ticket and ``tie_breaks`` orders rows with the same one.
+    The outcome's ``frequencies``, where they are known, spare a draw one scan.
     """
 
     rows: DataFrame
     columns: tuple[str, ...]
     tickets: dict[int, Column]
     tie_breaks: dict[int, list[Column]]
+    frequencies: Counter | None = None
 
     @classmethod
     def seeded(cls, rows: DataFrame, seed: int, draws: int) -> "Lottery":
@@ -87,19 +90,20 @@ class Lottery:
             tickets[draw], tie_breaks[draw] = F.col(f"ticket_{draw}"), [digest]
         return cls(ticketed, tuple(rows.columns), tickets, tie_breaks)
 
-    def stored(self, table: DataFrame | None = None) -> "Lottery":
+    def stored(self, table: DataFrame | None = None, frequencies: Counter | None = None) -> "Lottery":
         """The same lottery read from a table, so that a draw's several scans don't work the tickets out again.
 
         :param table: ``rows``, if the caller has written them already.
+        :param frequencies: how often each outcome occurs, if that was counted while they were written.
         """
-        return replace(self, rows=materialise(self.rows).frame if table is None else table)
+        return replace(self, rows=materialise(self.rows).frame if table is None else table, frequencies=frequencies)
 
     def draw(self, number: int, outcome: str, share: float, flag: str) -> DataFrame:
         """All of ``rows``, with ``flag`` true on exactly ``share`` of each stratum, rounded up.
 
         A row whose outcome is null or NaN lies in no stratum and is never drawn.
         """
-        strata = quartile_strata(self.rows, outcome)
+        strata = quartile_strata(self.rows, outcome, self.frequencies)
         if not strata:
             return self.rows.withColumn(flag, F.lit(False))
         edges_passed = " + ".join(f"int(`{outcome}` > {double(stratum.upper_edge)})" for stratum in strata)

@@ -1,6 +1,7 @@
 """Ordering without sending a table through one task: running totals, ranks, quantiles and top-k."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -62,21 +63,30 @@ class Quantile(NamedTuple):
     rows_up_to: int
 
 
-def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[Quantile]:
+def few_frequencies(rows: DataFrame, column: str) -> Counter | None:
+    """How often each value occurs, null and NaN aside. None if there are too many different values to collect."""
+    collected = _value_counts(rows, column).take(MAX_COLLECTED_VALUES + 1)
+    return Counter(dict(collected)) if len(collected) <= MAX_COLLECTED_VALUES else None
+
+
+def exact_quantiles(
+    rows: DataFrame, column: str, shares: Sequence[float], frequencies: Counter | None = None
+) -> list[Quantile]:
     """Linearly interpolated quantiles, each with the number of values up to it. Null and NaN don't count.
 
-    They are read off the frequency table. A rating scale's is tiny and is collected; that of a continuous
-    score is searched where it lies. A column without values has no quantiles.
+    They are read off the frequency table. A rating scale's is tiny and is collected, unless the caller has these
+    ``frequencies`` already; that of a continuous score is searched where it lies. A column without values has no
+    quantiles.
     """
-    counts = rows.dropna(subset=column).groupBy(F.col(column).alias("value")).count()
-    collected = counts.take(MAX_COLLECTED_VALUES + 1)
-    if not collected:
-        return []
-    if len(collected) <= MAX_COLLECTED_VALUES:
-        values, frequencies = zip(*sorted(collected))
-        size, runs = sum(frequencies), list(map(Quantile, values, accumulate(frequencies)))
+    if frequencies is None:
+        frequencies = few_frequencies(rows, column)
+    if frequencies is None:
+        size, runs = _runs_around(_value_counts(rows, column), shares)
+    elif frequencies:
+        values, counts = zip(*sorted(frequencies.items()))
+        size, runs = sum(counts), list(map(Quantile, values, accumulate(counts)))
     else:
-        size, runs = _runs_around(counts, shares)
+        return []
 
     def quantile_at(position: float) -> Quantile:
         below = next(run for run in runs if math.floor(position) < run.rows_up_to)
@@ -86,6 +96,10 @@ def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> li
     return [quantile_at(share * (size - 1)) for share in shares]
 
 
+def _value_counts(rows: DataFrame, column: str) -> DataFrame:
+    return rows.dropna(subset=column).groupBy(F.col(column).alias("value")).count()
+
+
 def _runs_around(counts: DataFrame, shares: Sequence[float]) -> tuple[int, list[Quantile]]:
     """The number of rows, and of a long frequency table just the two values on either side of each share."""
     runs = with_total_before(counts, [F.asc("value")], F.col("count"), "start")

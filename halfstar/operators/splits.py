@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.lottery import TICKET_BITS, Lottery, hashed_ticket, quartile_strata
+from halfstar.operators.ranking import few_frequencies
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialise
 from halfstar.sources.tables import small_table
@@ -56,20 +57,30 @@ def warm_split(lottery: Lottery, outcome: str, keys: Sequence[str], share: float
     return rows.where("NOT drawn").withColumn("subset", F.lit("pool")).unionByName(drawn)
 
 
-def split_three_ways(
-    lottery: Lottery, outcome: str, keys: Sequence[str], share: float = HOLDOUT_SHARE
-) -> dict[str, DataFrame]:
-    """The training, test and validation sets by name; ``drawn_first`` marks the rows of the first draw.
+def label_three_ways(lottery: Lottery, outcome: str, keys: Sequence[str], share: float = HOLDOUT_SHARE) -> DataFrame:
+    """Every row once, with ``drawn_first`` on those of the first draw, and one of :data:`SUBSETS` as ``subset``.
 
     Validation is drawn as in :func:`warm_split`. Test is a second draw from the pool, with the pool's own
     strata and without a guard against cold starts.
     """
-    rows = lottery.draw(1, outcome, share, "drawn_first")
-    drawn = materialise(_mark_cold(rows.where("drawn_first"), rows, "drawn_first", keys)).frame
-    pool = rows.where("NOT drawn_first").unionByName(drawn.where("cold").select(rows.columns))
-    pool = replace(lottery, rows=pool).draw(2, outcome, share, "_test")
-    sets = (pool.where("NOT _test"), pool.where("_test"), drawn.where("NOT cold"))
-    return {name: members.select(*lottery.columns, "drawn_first") for name, members in zip(SUBSETS, sets)}
+    frequencies = few_frequencies(lottery.rows, outcome) if lottery.frequencies is None else lottery.frequencies
+    rows = replace(lottery, frequencies=frequencies).draw(1, outcome, share, "drawn_first")
+    drawn = materialise(_mark_cold(rows.where("drawn_first"), rows, "drawn_first", keys), "cold").frame
+    validation, given_back = (drawn.where(side).select(rows.columns) for side in ("NOT cold", "cold"))
+    if frequencies is not None:
+        frequencies = frequencies - few_frequencies(validation, outcome)
+    pool = replace(lottery, rows=rows.where("NOT drawn_first").union(given_back), frequencies=frequencies)
+    pool = pool.draw(2, outcome, share, "_test").withColumn("subset", F.expr("if(_test, 'test', 'training')"))
+    labelled = pool.drop("_test").unionByName(validation.withColumn("subset", F.lit("validation")))
+    return labelled.select(*lottery.columns, "drawn_first", "subset")
+
+
+def split_three_ways(
+    lottery: Lottery, outcome: str, keys: Sequence[str], share: float = HOLDOUT_SHARE
+) -> dict[str, DataFrame]:
+    """The training, test and validation sets of :func:`label_three_ways`, by name."""
+    labelled = label_three_ways(lottery, outcome, keys, share)
+    return {name: labelled.where(F.col("subset") == name).drop("subset") for name in SUBSETS}
 
 
 def hashed_subset(keys: Sequence[str], seed: int, share: float = HOLDOUT_SHARE) -> Column:
@@ -84,10 +95,13 @@ def hashed_subset(keys: Sequence[str], seed: int, share: float = HOLDOUT_SHARE)
 
 def _mark_cold(holdout: DataFrame, all_rows: DataFrame, held_out: str, keys: Sequence[str]) -> DataFrame:
     """It looks up the cold keys, not the known ones: they are far fewer, so the join rarely needs a shuffle."""
+    flags = {key: f"cold_{key}" for key in keys}
+    is_cold = [((F.grouping(key) == 0) & F.every(held_out)).alias(flags[key]) for key in keys]
+    groups = all_rows.groupingSets([[key] for key in keys], *keys).agg(*is_cold)
+    cold = materialise(groups.where(" OR ".join(flags.values()))).frame
 
     def cold_keys(key: str) -> Lookup:
-        return Lookup.store(all_rows.groupBy(key).agg(F.every(held_out).alias(flags[key])).where(flags[key]), key)
+        return Lookup.measure(cold.where(flags[key]).select(key, flags[key]), key)
 
-    flags = {key: f"cold_{key}" for key in keys}
     marked = attach(holdout, *map_concurrently(holdout.sparkSession, cold_keys, keys))
     return marked.fillna(False, list(flags.values())).withColumn("cold", F.expr(" OR ".join(flags.values())))

@@ -1,4 +1,4 @@
-"""The exploratory figures as one table that any charting tool can draw.
+"""The study's figures as one table that any charting tool can draw.
 
 A figure is a ``dimension`` and a ``measure``:
 
@@ -6,10 +6,11 @@ A figure is a ``dimension`` and a ``measure``:
     movie, user       members, mean_rating    how many have each review count, and how they are rated
     genre             reviews, mean_rating
     the four periods  reviews, mean_rating
+    model_2 to 5      rmse                    the test error at each lambda
 
 Each row belongs to a ``layer`` of its figure and has its place in ``x`` (for a genre, in ``label``) and ``y``:
 
-    bars, points      the measured values
+    bars, points      the measured values; movies or users that fall on the same point are counted in ``members``
     trend             the smooth line, with its 95% band from ``y_low`` to ``y_high``
     mean_line         the mean of the groups' means at ``y``; for star values, the overall mean at ``x``
 """
@@ -24,11 +25,18 @@ from halfstar.operators.summaries import log_bins, mean_of_means, roll_up, size_
 from halfstar.plans.dimensions import TIME_DIMENSIONS, group_value
 from halfstar.plans.trends import MEMBER_DIMENSIONS, TIME_SERIES, popularity_splines, time_series
 
-PLACE_COLUMNS = {"x": "double", "label": "string", "y": "double", "y_low": "double", "y_high": "double"}
+PLACE_COLUMNS = {
+    "x": "double",
+    "label": "string",
+    "y": "double",
+    "y_low": "double",
+    "y_high": "double",
+    "members": "bigint",
+}
 
 
 def figure_layers(totals: DataFrame) -> DataFrame:
-    """All layers of all figures, from stored :func:`~halfstar.plans.dimensions.dimension_totals`.
+    """All layers of the exploratory figures, from stored :func:`~halfstar.plans.dimensions.dimension_totals`.
 
     Groups without a value, such as the ratings of unknown year, have no place on an axis and are not drawn.
     """
@@ -48,6 +56,12 @@ def figure_layers(totals: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, layers)
 
 
+def tuning_layers(curves: DataFrame) -> DataFrame:
+    """The figures of test error against lambda, from the ``rmse`` per ``model`` and ``lambda``."""
+    named = curves.withColumn("dimension", F.concat_ws("_", F.lit("model"), "model"))
+    return _layer(named, F.lit("rmse"), "points", x="`lambda`", y="rmse")
+
+
 def _rating_layers(totals: DataFrame) -> list[DataFrame]:
     return [
         _layer(totals, F.lit("reviews"), "bars", x="text", y="reviews"),
@@ -56,12 +70,12 @@ def _rating_layers(totals: DataFrame) -> list[DataFrame]:
 
 
 def _popularity_layers(totals: DataFrame) -> list[DataFrame]:
-    """One point stands for all movies or users with the same review count; a point for each would be billions."""
     classes = size_classes(totals, "dimension")
+    points = with_mean(totals).groupBy("dimension", "reviews", "mean_rating").agg(F.count("*").alias("members"))
     splines = popularity_splines(classes)
     return [
         _layer(log_bins(classes, "dimension"), F.lit("members"), "bars", x="centre_reviews", y="members"),
-        _layer(splines, F.lit("mean_rating"), "points", x="reviews", y="mean_of_means"),
+        _layer(points, F.lit("mean_rating"), "points", x="reviews", y="mean_rating", members="members"),
         _layer(splines, F.lit("mean_rating"), "trend", x="reviews", y="fit", y_low="band_lower", y_high="band_upper"),
     ]
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.stars import star_counts, star_frequencies
 from halfstar.operators import splits
 from halfstar.operators.lottery import Lottery
-from halfstar.operators.splits import HOLDOUT_SHARE
+from halfstar.operators.splits import HOLDOUT_SHARE, SUBSETS
 from halfstar.operators.summaries import labelled_union
 from halfstar.sources.outputs import OutputFolder
-from halfstar.sources.scratch import materialise
+from halfstar.sources.scratch import materialise, scratch_scope
 from halfstar.sources.tables import read_valid_ratings
 
 # A model can say nothing about a movie or a user that it has never seen.
@@ -30,21 +31,23 @@ def warm_holdout(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHAR
     return splits.warm_split(_lottery(spark, data_dir, seed, draws=1), "rating", WARM_KEYS, share)
 
 
+@scratch_scope()
 def three_way_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = HOLDOUT_SHARE, seed: int = 1
 ) -> DataFrame:
     """Write the tables 'training', 'test' and 'validation', and return every rating with its ``subset``.
 
-    The manifest gives each set's size, and how many of its rows were ``given_back`` from the validation draw.
+    The manifest gives each set's size, and how many rows were ``given_back`` from the validation draw.
     """
-    sets = splits.split_three_ways(_lottery(spark, data_dir, seed, draws=2), "rating", WARM_KEYS, share)
-    metrics = {name: {"given_back": F.count_if("drawn_first")} for name in ("training", "test")}
+    rows = splits.label_three_ways(_lottery(spark, data_dir, seed, draws=2), "rating", WARM_KEYS, share)
+    given_back = F.count_if(F.col("drawn_first") & (F.col("subset") != "validation"))
     release = OutputFolder.for_job(spark, "three_way_split", output_dir).draft()
-    release.write(sets, metrics)
-    release.commit(given_back=sum(release.metrics[name]["given_back"] for name in metrics))
-    return labelled_union({name: release.table(name) for name in sets}, "subset")
+    tables = dict.fromkeys(SUBSETS, rows.drop("subset").columns)
+    release.commit(**release.write_apart(rows, "subset", tables, given_back=given_back))
+    return labelled_union({name: release.table(name) for name in SUBSETS}, "subset")
 
 
+@scratch_scope()
 def return_cold_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Free the quiz ratings of cold starts by moving those with an unknown user or movie into the training pool.
 
@@ -62,4 +65,6 @@ def return_cold_rows(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _lottery(spark: SparkSession, data_dir: str, seed: int, draws: int) -> Lottery:
-    return Lottery.seeded(read_valid_ratings(spark, data_dir), seed, draws).stored()
+    lottery = Lottery.seeded(read_valid_ratings(spark, data_dir), seed, draws)
+    table = materialise(lottery.rows, **star_counts())
+    return lottery.stored(table.frame, star_frequencies(table.metrics))

@@ -1,19 +1,22 @@
 """From the delivered text files to typed tables. No line makes a job fail: unusable ones are set aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.sources import delimited
-from halfstar.sources.outputs import OutputFolder
-from halfstar.sources.tables import MOVIE_COLUMNS, read_table, table_path
+from halfstar.sources.outputs import OutputFolder, Release
+from halfstar.sources.scratch import scratch_scope
+from halfstar.sources.tables import LINE_COLUMNS, MOVIE_COLUMNS, read_table, table_path
 
 
 def ingest_ratings(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Store a ratings file as the typed table 'ratings', and every other line with its reason as 'quarantine'."""
-    lines = delimited.read_lines(spark, path)
-    tables = {"ratings": delimited.parse_ratings(lines), "quarantine": delimited.rejected_rating_lines(lines)}
-    return OutputFolder.for_job(spark, "ingest_ratings", output_dir).publish(tables).table("ratings")
+    release = OutputFolder.for_job(spark, "ingest_ratings", output_dir).draft()
+    write_rating_lines(release, read_rating_lines(spark, path), "ratings", "quarantine")
+    return release.commit().table("ratings")
 
 
 def ingest_movies(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
@@ -23,15 +26,23 @@ def ingest_movies(spark: SparkSession, path: str, output_dir: str | None = None)
     return OutputFolder.for_job(spark, "ingest_movies", output_dir).publish({"movies": movies}, metrics).table("movies")
 
 
-def parse_delivery(spark: SparkSession, ratings_path: str, movies_path: str) -> dict[str, DataFrame]:
-    """Both files as tables: 'ratings', the 'catalogue' with one row per id, and a quarantine for each file."""
-    rating_lines, movie_lines = (delimited.read_lines(spark, path) for path in (ratings_path, movies_path))
-    return {
-        "ratings": delimited.parse_ratings(rating_lines),
-        "catalogue": delimited.latest_movies(movie_lines),
-        "rating_quarantine": delimited.rejected_rating_lines(rating_lines),
-        "movie_quarantine": delimited.rejected_movie_lines(movie_lines),
-    }
+def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a ratings file, either as a typed rating or with the ``reason`` why it isn't one."""
+    return delimited.judge_rating_lines(delimited.read_lines(spark, path))
+
+
+def write_rating_lines(release: Release, lines: DataFrame, good: str, bad: str, **metrics: Column) -> dict[str, Any]:
+    """Write :func:`read_rating_lines` as two tables by one scan. Columns that were added to it go with the ratings."""
+    rejected = [*LINE_COLUMNS, "reason"]
+    routed = lines.withColumn("kind", F.when(F.isnull("reason"), good).otherwise(bad))
+    return release.write_apart(routed, "kind", {good: lines.drop(*rejected).columns, bad: rejected}, **metrics)
+
+
+def write_catalogue(release: Release, path: str) -> None:
+    """Write a catalogue file as 'catalogue', with one row per id, and its unusable lines as 'movie_quarantine'."""
+    lines = delimited.read_lines(release.spark, path)
+    catalogue, rejected = delimited.latest_movies(lines), delimited.rejected_movie_lines(lines)
+    release.write({"catalogue": catalogue, "movie_quarantine": rejected})
 
 
 def delivery_paths(data_dir: str) -> tuple[str, str]:
@@ -39,17 +50,20 @@ def delivery_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "rating_lines"), table_path(data_dir, "movie_lines")
 
 
+@scratch_scope()
 def load_delivery(spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None) -> DataFrame:
     """Store the ratings of two text files, with their movie's title and genres, as 'rated_movies'.
 
     Both are null for a movie that the catalogue lacks; the manifest counts these ``unlisted_ratings``. Unusable
     lines go to 'rating_quarantine' and 'movie_quarantine'.
     """
-    tables = parse_delivery(spark, ratings_path, movies_path)
-    catalogue = Lookup.store(tables.pop("catalogue"), "movie_id")
-    tables["rated_movies"] = attach(tables.pop("ratings"), catalogue)
-    metrics = {"rated_movies": {"unlisted_ratings": F.count_if(F.isnull("title"))}}
-    return OutputFolder.for_job(spark, "load_rated_movies", output_dir).publish(tables, metrics).table("rated_movies")
+    release = OutputFolder.for_job(spark, "load_rated_movies", output_dir).draft()
+    write_catalogue(release, movies_path)
+    lines = attach(read_rating_lines(spark, ratings_path), Lookup.measure(release.table("catalogue"), "movie_id"))
+    unlisted = F.count_if(F.isnull("reason") & F.isnull("title"))
+    measured = write_rating_lines(release, lines, "rated_movies", "rating_quarantine", unlisted_ratings=unlisted)
+    release.metrics["rated_movies"].update(measured)
+    return release.commit().table("rated_movies")
 
 
 def load_rated_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ Each stage publishes releases in its own subfolder of the output folder:
     delivery    the parsed ratings with their tickets for the two draws, the catalogue and the quarantined lines
     sets        training, test and validation, with titles and genres
     report      counts and means along every dimension, the profile, and the best and worst movies and genres
-    figures     everything that the exploratory figures show, trend lines and bands included
+    figures     everything that the exploratory and the tuning figures show, trend lines and bands included
     tuning      the tuning curves, the test board and the models at their tuned lambdas
     validation  the validation board and the best model
 
@@ -17,32 +17,34 @@ stages that depend on it.
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.stars import star_counts, star_frequencies
 from halfstar.models import ladder
 from halfstar.models.ladder import LAMBDA_GRID, RMSE_GOAL
 from halfstar.models.storage import load_model, write_model
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.lottery import Lottery
-from halfstar.operators.splits import HOLDOUT_SHARE, SUBSETS, split_three_ways
+from halfstar.operators.splits import HOLDOUT_SHARE, SUBSETS, label_three_ways
 from halfstar.operators.summaries import labelled_union, with_mean
 from halfstar.plans import dimensions
-from halfstar.plans.figures import figure_layers
+from halfstar.plans.figures import figure_layers, tuning_layers
 from halfstar.plans.holdouts import WARM_KEYS
-from halfstar.plans.ingest import delivery_paths, parse_delivery
-from halfstar.session import map_concurrently
+from halfstar.plans.ingest import delivery_paths, read_rating_lines, write_catalogue, write_rating_lines
 from halfstar.sources import files
 from halfstar.sources.outputs import OutputFolder, Release
-from halfstar.sources.scratch import materialise
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.scratch import materialise, scratch_scope
+from halfstar.sources.tables import RATING_COLUMNS, collected
 
 log = logging.getLogger(__name__)
 
+# Rises when the delivery stage writes something new, so that an older release isn't taken for finished work.
+DELIVERY_LAYOUT = 2
 DIGEST_KEYS = ("user_id", "movie_id", "rated_at")
 REPORT_DIMENSIONS = ("rating", "movie", "user", "genre", *dimensions.TIME_DIMENSIONS)
 REPORT_MOVIES, REPORT_GENRES = 5, 10
@@ -79,7 +81,8 @@ class Study:
     def delivery(self) -> Release:
         """The tables 'ratings', 'catalogue', 'rating_quarantine' and 'movie_quarantine'."""
         paths = (self.ratings_path, self.movies_path)
-        return self._stage("delivery", [paths, files.fingerprint(self.folder.spark, *paths)], self._write_delivery)
+        inputs = [DELIVERY_LAYOUT, paths, files.fingerprint(self.folder.spark, *paths)]
+        return self._stage("delivery", inputs, self._write_delivery)
 
     @cached_property
     def sets(self) -> Release:
@@ -112,8 +115,9 @@ class Study:
         return self.folder.subfolder("report").publish(tables)
 
     def write_figures(self) -> Release:
-        """Write the table from which the pool's exploratory figures can be drawn."""
-        return self.folder.subfolder("figures").publish({"figures": figure_layers(self._pool_totals)})
+        """Write the table from which the pool's exploratory figures and the four tuning curves can be drawn."""
+        layers = figure_layers(self._pool_totals).unionByName(tuning_layers(self.tuning.table("tuning_curves")))
+        return self.folder.subfolder("figures").publish({"figures": layers})
 
     def _stage(self, name: str, inputs: list, write: Callable[[Release], None]) -> Release:
         """The stage's newest release if it was made from these inputs, or else a new one that ``write`` fills."""
@@ -124,7 +128,8 @@ class Study:
             log.info("stage %s is finished already: %s", name, release.path)
             return release
         release = folder.draft()
-        write(release)
+        with scratch_scope():
+            write(release)
         return release.commit(made_from=made_from)
 
     def _ratings(self, *subsets: str) -> DataFrame:
@@ -143,55 +148,61 @@ class Study:
         return materialise(totals.unionByName(hours)).frame
 
     def _write_delivery(self, release: Release) -> None:
-        tables = parse_delivery(release.spark, self.ratings_path, self.movies_path)
-        release.write({**tables, "ratings": _lottery(tables["ratings"]).rows})
+        write_catalogue(release, self.movies_path)
+        lines = _lottery(read_rating_lines(release.spark, self.ratings_path)).rows
+        measures = {**star_counts(), **checksums()}
+        release.notes["ratings"] = write_rating_lines(release, lines, "ratings", "rating_quarantine", **measures)
 
     def _write_sets(self, release: Release) -> None:
-        ticketed = self.delivery.table("ratings")
-        ratings = ticketed.select(*RATING_COLUMNS)
-        lottery = _lottery(ratings).stored(ticketed)
-        sets = split_three_ways(lottery, "rating", WARM_KEYS, self.settings.share)
-        catalogue = Lookup.measure(self._catalogue, "movie_id")
-        release.write({name: attach(rows.drop("drawn_first"), catalogue) for name, rows in sets.items()})
-        check_sets(ratings, {name: release.table(name) for name in SUBSETS})
+        ticketed, measured = self.delivery.table("ratings"), self.delivery.notes["ratings"]
+        lottery = _lottery(ticketed.select(*RATING_COLUMNS)).stored(ticketed, star_frequencies(measured))
+        rows = label_three_ways(lottery, "rating", WARM_KEYS, self.settings.share).drop("drawn_first")
+        rows = attach(rows, Lookup.measure(self._catalogue, "movie_id"))
+        release.write_apart(rows, "subset", dict.fromkeys(SUBSETS, rows.drop("subset").columns))
+        check_sets(measured, {name: release.table(name) for name in SUBSETS})
 
     def _write_tuning(self, release: Release) -> None:
         model = ladder.fit_ladder(self._ratings("training"), self._catalogue, [0, *self.settings.grid])
-        curves = materialise(ladder.ladder_curves(model, self._ratings("test"))).frame
+        curves = collected(ladder.ladder_curves(model, self._ratings("test")))
         release.write(ladder.tuning_tables(curves))
         write_model(release, model, ladder.lambdas_on(release.table("board")))
 
     def _write_validation(self, release: Release) -> None:
         model = load_model(self.tuning, ladder.STAGES, ladder.movie_keys(self._catalogue))
-        test_board = self.tuning.table("board")
-        board = ladder.validate_board(model, test_board, self._ratings("validation"), self.settings.goal)
-        release.write({"board": board})
-        release.write({"best_model": release.table("board").where("is_best")})
+        test_board = collected(self.tuning.table("board"))
+        board = collected(ladder.validate_board(model, test_board, self._ratings("validation"), self.settings.goal))
+        release.write({"board": board, "best_model": board.where("is_best")})
 
 
 def _lottery(ratings: DataFrame) -> Lottery:
     return Lottery.by_digest(ratings, DIGEST_KEYS, draws=2)
 
 
-def check_sets(ratings: DataFrame, sets: dict[str, DataFrame]) -> None:
+def checksums() -> dict[str, Column]:
+    """Aggregates that tell one bag of ratings from another. Rows without a rating don't count."""
+    row_hash = F.when(F.isnotnull("rating"), F.xxhash64(*RATING_COLUMNS))
+    return {"size": F.count(row_hash), "parity": F.bit_xor(row_hash), "residue": F.sum(row_hash % CHECKSUM_MODULUS)}
+
+
+def check_sets(expected: Mapping[str, int | None], sets: dict[str, DataFrame]) -> None:
     """Fail unless the sets hold every rating exactly once, and the pool has every validation user and movie.
 
-    The first check compares row counts and two checksums of the row hashes, which takes a scan but no shuffle.
+    One scan of the sets serves both checks.
+
+    :param expected: the :func:`checksums` of the ratings, which were taken while these were written.
     """
-    rows = labelled_union(sets, "subset")
-    sides = labelled_union({"input": ratings, "sets": rows.select(ratings.columns)}, "side").groupBy("side")
-    row_hash = F.xxhash64(*RATING_COLUMNS)
-    checksums = sides.agg(F.count("*"), F.bit_xor(row_hash), F.sum(row_hash % CHECKSUM_MODULUS)).drop("side")
-    ids = rows.unpivot("subset", list(WARM_KEYS), "key", "id").groupBy("key", "id")
-    cold = ids.agg(F.every(F.col("subset") == "validation").alias("is_cold")).agg(F.count_if("is_cold"))
-
-    checksums, [[cold_ids]] = map_concurrently(ratings.sparkSession, lambda check: check.collect(), [checksums, cold])
-    if len(checksums) == 1 or len(set(checksums)) > 1:
+    is_cold = F.every(F.col("subset") == "validation").alias("is_cold")
+    ids = labelled_union(sets, "subset").groupingSets([[key] for key in WARM_KEYS], *WARM_KEYS)
+    ids = ids.agg(F.grouping_id().alias("key"), is_cold, *(value.alias(name) for name, value in checksums().items()))
+    totals = ids.groupBy("key").agg(F.count_if("is_cold"), F.sum("size"), F.bit_xor("parity"), F.sum("residue"))
+    totals = totals.collect()
+    if (totals[0][2:] if totals else (0, None, None)) != tuple(expected[name] for name in checksums()):
         raise SplitCheckError("the sets don't hold every rating exactly once")
-    if cold_ids:
+    if cold_ids := sum(cold for _, cold, *_ in totals):
         raise SplitCheckError(f"{cold_ids} validation users or movies don't occur in the pool")
 
 
+@scratch_scope()
 def run_study(
     spark: SparkSession,
     ratings_path: str,
@@ -224,6 +235,7 @@ def prepare_study_sets(spark: SparkSession, data_dir: str, output_dir: str | Non
     return labelled_union({name: sets.table(name) for name in SUBSETS}, "subset")
 
 
+@scratch_scope()
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Review count and mean rating along each dimension of the study's figures, without a look at validation.
 
@@ -235,10 +247,12 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     return groups.select("dimension", "value", *MEASURES)
 
 
+@scratch_scope()
 def study_figures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The bars, points, trend bands and mean lines of the study's fifteen exploratory figures, in one table.
+    """The bars, points, trend bands and mean lines of the study's nineteen figures, in one table.
 
-    It covers the same rows as :func:`exploration_report`. :mod:`halfstar.plans.figures` explains the columns.
+    Fifteen cover the same rows as :func:`exploration_report`, and four are the tuning curves.
+    :mod:`halfstar.plans.figures` explains the columns.
     """
     return _archived_study(spark, data_dir, output_dir).write_figures().table("figures")
 

@@ -7,7 +7,7 @@ plain lines and split by expression: a CSV reader would act on quotes and skip e
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.tables import LINE_COLUMNS, RATING_COLUMNS, conform, schema_text
+from halfstar.sources.tables import LINE_COLUMNS, RATING_COLUMNS, schema_text
 
 SEPARATOR = "::"
 
@@ -41,9 +41,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """The well-formed lines of a ratings file as a typed table. Repeats stay."""
-    accepted = lines.where(_is_rating_line()).select(_fields().alias("fields"))
-    texts = accepted.select([F.trim(F.get("fields", index)).alias(name) for index, name in enumerate(RATING_COLUMNS)])
-    return conform(texts, RATING_COLUMNS)
+    return judge_rating_lines(lines).where(F.isnull("reason")).select(*RATING_COLUMNS)
+
+
+def judge_rating_lines(lines: DataFrame) -> DataFrame:
+    """:func:`parse_ratings` and :func:`rejected_rating_lines` in one scan. A row is null in the other's columns."""
+    rows = lines.withColumns({"is_rating": _is_rating_line(), "fields": _fields()})
+    is_rating = F.col("is_rating")
+    values = (
+        F.when(is_rating, F.trim(F.get("fields", index)).try_cast(data_type)).alias(name)
+        for index, (name, data_type) in enumerate(RATING_COLUMNS.items())
+    )
+    rejected = (F.when(~is_rating, F.col(name)).alias(name) for name in lines.columns)
+    return rows.select(*values, *rejected, F.when(~is_rating, _reason()).alias("reason"))
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:
@@ -51,12 +61,8 @@ def rejected_rating_lines(lines: DataFrame) -> DataFrame:
 
     The reasons are 'blank', 'field_count', and then the name of the first malformed field.
     """
-    field_count = F.size("fields")
-    reason = F.when((field_count == 1) & (F.trim(F.get("fields", 0)) == ""), "blank")
-    reason = reason.when(field_count != len(RATING_COLUMNS), "field_count")
-    for index, (name, pattern) in enumerate(RATING_FIELD_PATTERNS.items()):
-        reason = reason.when(~_matches(F.get("fields", index), pattern), name)
-    return lines.where(~_is_rating_line()).withColumn("fields", _fields()).withColumn("reason", reason).drop("fields")
+    rejected = lines.where(~_is_rating_line()).withColumn("fields", _fields())
+    return rejected.withColumn("reason", _reason()).drop("fields")
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:
@@ -91,6 +97,15 @@ def _fields(limit: int = -1) -> Column:
     return F.split(without_return, SEPARATOR, limit)
 
 
+def _reason() -> Column:
+    field_count = F.size("fields")
+    reason = F.when(F.isnull("fields") | (field_count == 1) & (F.trim(F.get("fields", 0)) == ""), "blank")
+    reason = reason.when(field_count != len(RATING_COLUMNS), "field_count")
+    for index, (name, pattern) in enumerate(RATING_FIELD_PATTERNS.items()):
+        reason = reason.when(~_matches(F.get("fields", index), pattern), name)
+    return reason
+
+
 def _matches(field: Column, pattern: str) -> Column:
     return field.rlike(rf"\A *{pattern} *\z")
 
@@ -98,4 +113,4 @@ def _matches(field: Column, pattern: str) -> Column:
 def _is_rating_line() -> Column:
     """All field checks as one match, so that a good line is scanned once and split once."""
     padded_fields = SEPARATOR.join(f" *{pattern} *" for pattern in RATING_FIELD_PATTERNS.values())
-    return F.col("line").rlike(rf"\A{padded_fields}\r?\z")
+    return F.isnotnull("line") & F.col("line").rlike(rf"\A{padded_fields}\r?\z")

@@ -71,6 +71,11 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
+def collected(frame: DataFrame) -> DataFrame:
+    """Compute a table of small, fixed size, such as a tuning curve, and keep it as a :func:`small_table`."""
+    return small_table(frame.sparkSession, frame.collect(), dict(frame.dtypes))
+
+
 def conform(frame: DataFrame, columns: Mapping[str, str], **source_names: str) -> DataFrame:
     """Give any table the declared names and types; a value that can't be converted becomes null.
 

@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
 
-from halfstar.plans import exploration_sql, trends_sql
+from halfstar.models.ladder import LAMBDA_GRID
+from halfstar.plans import exploration_sql, study_sql, trends_sql
 from halfstar.plans.dimensions import TIME_DIMENSIONS, dimension_totals
 from halfstar.plans.figures import figure_layers
-from halfstar.plans.study import REPORT_DIMENSIONS
+from halfstar.plans.study import REPORT_DIMENSIONS, study_figures
 from halfstar.sources.scratch import materialise
 from halfstar.sources.tables import read_ratings_and_movies
 from tests.support import run_sql, valid_rows
@@ -56,5 +57,23 @@ def test_trends_are_the_local_fits_and_lie_inside_their_bands(layers, odd_dir):
     np.testing.assert_allclose(trends[trends.dimension.isin(TIME_DIMENSIONS)][["x", "y"]], fits[["x", "fit"]])
 
 
+def test_the_studys_figures_show_every_member_of_the_pool_and_the_tuning_curves(spark, sample_dir):
+    figures = study_figures(spark, sample_dir).toPandas()
+    pool = run_sql(study_sql.PREPARE_STUDY_SETS, sample_dir).to_pandas().query("subset != 'validation'")
+    bars = figures.query("dimension == 'rating' and layer == 'bars'")
+    assert bars.set_index("x").y.to_dict() == pool.rating.value_counts().to_dict()
+    points = figures[figures.layer == "points"].set_index("dimension")
+    for side in ("movie", "user"):
+        members = pool.groupby(f"{side}_id").rating.agg(["size", "mean"])
+        assert points.loc[side].set_index(["x", "y"]).members.to_dict() == members.value_counts().to_dict()
+        assert (points.y[side].min(), points.y[side].max()) == (members["mean"].min(), members["mean"].max())
+
+    board = run_sql(study_sql.FULL_STUDY, sample_dir).to_pandas().query("model > 1")
+    assert len(board) == 8
+    for model, lam, error in zip(board.model, board["lambda"], board.test_rmse):
+        curve = points.loc[f"model_{model}"].set_index("x").y
+        assert sorted(curve.index) == list(LAMBDA_GRID) and curve[lam] == pytest.approx(error)
+
+
 def test_no_ratings_give_no_figures(spark, empty_dir):
     assert layers_of(spark, empty_dir).empty

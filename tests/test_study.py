@@ -4,7 +4,7 @@ import pytest
 
 from halfstar.models import ladder
 from halfstar.plans import study, study_sql
-from halfstar.plans.study import SplitCheckError, Study, StudySettings, check_sets
+from halfstar.plans.study import SplitCheckError, Study, StudySettings, check_sets, checksums
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import RATING_COLUMNS, schema_text
 from tests.support import assert_matches_sql, write_delivery_text
@@ -71,5 +71,6 @@ def test_unsound_sets_are_refused(spark, training, validation, message):
         ratings = [(1, 1, 4.0, 0), (2, 1, 3.0, 0), (1, 2, 5.0, 0)]
         return spark.createDataFrame([ratings[index] for index in indices], schema_text(RATING_COLUMNS))
 
+    expected = rows([0, 1, 2]).agg(*(value.alias(name) for name, value in checksums().items())).first()
     with pytest.raises(SplitCheckError, match=message):
-        check_sets(rows([0, 1, 2]), {"training": rows(training), "validation": rows(validation)})
+        check_sets(expected, {"training": rows(training), "validation": rows(validation)})
