@@ -20,6 +20,7 @@ from halfstar.plans import (
     ingest,
     learners,
     maintenance,
+    promotion,
     scoring,
     sketches,
     study,
@@ -46,6 +47,7 @@ JOB_MODULES = (
     learners,
     study,
     maintenance,
+    promotion,
     streams,
 )
 
@@ -91,20 +93,21 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--format", choices=sorted(EXPORT_OPTIONS), default="parquet", help="format of the export")
     shared.add_argument("--rows", type=int, default=25, help="how many rows to show")
     shared.add_argument("--master", help="Spark master, if spark-submit doesn't supply one")
-    writing = argparse.ArgumentParser(add_help=False, parents=[shared])
-    writing.add_argument("--output", help="folder for the tables that the job writes; reuse it to resume")
+    output_help = "folder for the tables that the job writes; reuse it to resume"
 
     parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[writing], help="run one job")
+    run = commands.add_parser("run", parents=[shared], help="run one job")
+    run.add_argument("--output", help=f"{output_help}; required for a job that writes")
     run.add_argument("job", choices=list(available_jobs()), metavar="job")
     run.add_argument("input", help="the data folder, or for an ingest job the text file")
     run.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="a parameter of the job")
     run.set_defaults(action=_run_job)
 
-    whole = commands.add_parser("study", parents=[writing], help="run or resume the whole study on two text files")
+    whole = commands.add_parser("study", parents=[shared], help="run or resume the whole study on two text files")
+    whole.add_argument("--output", required=True, help=output_help)
     whole.add_argument("ratings_path")
     whole.add_argument("movies_path")
     whole.add_argument("--explore", action="store_true", help="also write the report and the figures' data")
@@ -126,6 +129,8 @@ def _job_parameters(options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for the chosen job, checked before a session is started."""
     accepted = inspect.signature(available_jobs()[options.job]).parameters
     chosen: dict[str, Any] = {"output_dir": options.output} if options.output else {}
+    if "output_dir" in accepted and not options.output:
+        raise ValueError(f"{options.job} writes tables, so it needs --output")
     for setting in options.set:
         name, _, text = setting.partition("=")
         chosen[name] = json.loads(text)

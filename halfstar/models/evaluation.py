@@ -23,10 +23,13 @@ def rmse(error: Column | str) -> Column:
     return F.sqrt(F.avg(F.pow(error, 2)))
 
 
-def error_curves(model: EffectModel, rows: DataFrame, depths: Mapping[int, int], score: str = "rating") -> DataFrame:
+def error_curves(
+    model: EffectModel, rows: DataFrame, depths: Mapping[int, int], score: str = "rating", subsets: Sequence[str] = ()
+) -> DataFrame:
     """``rmse`` and ``fallback_rows`` per ``model`` and ``lambda``, all from one pass over the rows.
 
     :param depths: for each model number, how many of the fitted stages it uses.
+    :param subsets: the values of the rows' column ``subset``, if each is to have curves of its own.
     """
     results = []
     for number, depth in depths.items():
@@ -37,15 +40,17 @@ def error_curves(model: EffectModel, rows: DataFrame, depths: Mapping[int, int],
             F.struct(F.lit(number).alias("model"), rmse(error).alias("rmse"), fallbacks.alias("fallback_rows"))
         )
     # A row of nulls counts for nothing, but it keeps every lambda in the result when there are no others.
-    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    by = ["subset"] if subsets else []
+    labels = [F.explode(F.lit(list(subsets))).alias(name) for name in by]
+    blank = rows.sparkSession.range(1, numPartitions=1).select(labels)
     return (
         model.attach(rows)
         .unionByName(blank, allowMissingColumns=True)
         .select("*", F.posexplode(array_of(map(double, model.lambdas))).alias("_position", "_lambda"))
-        .groupBy("_position")
+        .groupBy(*by, "_position")
         .agg(F.first("_lambda").alias("lambda"), F.array(results).alias("results"))
-        .select("lambda", F.inline("results"))
-        .select("model", "lambda", "rmse", "fallback_rows")
+        .select(*by, "lambda", F.inline("results"))
+        .select(*by, "model", "lambda", "rmse", "fallback_rows")
     )
 
 

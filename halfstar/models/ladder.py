@@ -86,11 +86,15 @@ def tuning_tables(curves: DataFrame) -> dict[str, DataFrame]:
 
 
 def validate_board(model: EffectModel, board: DataFrame, validation: DataFrame, goal: float = RMSE_GOAL) -> DataFrame:
-    """A board with each contender's ``test_rmse`` and ``validation_rmse``; nothing is refitted or retuned.
+    """:func:`with_validation_errors`, measured at just the board's lambdas; nothing is refitted or retuned."""
+    return with_validation_errors(board, error_curves(model.at(lambdas_on(board)), validation, STAGES_PER_MODEL), goal)
+
+
+def with_validation_errors(board: DataFrame, errors: DataFrame, goal: float = RMSE_GOAL) -> DataFrame:
+    """A board with each contender's ``test_rmse``, and its ``validation_rmse`` from the curves in ``errors``.
 
     ``is_best`` marks the lowest validation error, the simpler model on ties. Model 1 has no lambda.
     """
-    errors = error_curves(model.at(lambdas_on(board)), validation, STAGES_PER_MODEL)
     errors = errors.select("model", "lambda", F.col("rmse").alias("validation_rmse"))
     error, nine_rows = F.col("validation_rmse"), Window.partitionBy()
     place = F.row_number().over(nine_rows.orderBy("_behind", "model", "regularised"))

@@ -23,28 +23,33 @@ def best_unseen(ratings: DataFrame, model: EffectModel, lam: float, count: int)
 
     ``ratings`` are the rows that the model was fitted on.
     """
+    users, movies = model.effect_table("user", user_effect=lam), model.effect_table("movie", movie_effect=lam)
+    picks = first_unseen(ratings, users.drop("reviews"), movies, highest_effect_first(), count)
+    prediction = F.expr(f"{double(model.mean)} + movie_effect + user_effect AS prediction")
+    return picks.select("user_id", "place", "movie_id", prediction)
+
+
+def highest_effect_first() -> list[Column]:
+    return [F.round("movie_effect", COMPARED_DECIMALS).desc(), F.asc("movie_id")]
+
+
+def first_unseen(ratings: DataFrame, users: DataFrame, movies: DataFrame, order: list[Column], count: int) -> DataFrame:
+    """Each of the ``users`` with the first ``count`` of the ``movies`` that they haven't rated, by ``place``.
+
+    ``order`` is the same for everyone and must leave no ties.
+    """
     if count < 1:
         raise ValueError(f"the number of picks must be at least 1, not {count}")
-    movies = model.effect_table("movie", movie_effect=lam).drop("reviews")
     length = count * SHORTLISTED_PER_PICK
-    ranked = Lookup.store(top_k(movies, _best_first(), length, place="rank"), "movie_id")
+    ranked = Lookup.store(top_k(movies, order, length, place="rank"), "movie_id")
     gaps = _gaps_in_shortlist(ratings, ranked, length, count)
     if gaps.metrics["exhausted"]:
-        gaps, ranked = _search_whole_ranking(ratings, movies, gaps.frame, count)
+        gaps, ranked = _search_whole_ranking(ratings, movies, order, gaps.frame, count)
 
-    users = attach(model.effect_table("user", user_effect=lam), gaps)
     ranks = F.coalesce("ranks", F.sequence(F.lit(1), F.lit(count)))
-    picks = users.select("user_id", "user_effect", F.posexplode(ranks).alias("position", "rank"))
-    return (
-        attach(picks, ranked.part(ranked.frame, "rank"))
-        .where(F.isnotnull("movie_id"))
-        .withColumn("prediction", F.expr(f"{double(model.mean)} + movie_effect + user_effect"))
-        .select("user_id", (F.col("position") + 1).alias("place"), "movie_id", "prediction")
-    )
-
-
-def _best_first() -> list[Column]:
-    return [F.round("movie_effect", COMPARED_DECIMALS).desc(), F.asc("movie_id")]
+    picks = attach(users, gaps).select(*users.columns, F.posexplode(ranks).alias("position", "rank"))
+    picks = attach(picks, ranked.part(ranked.frame, "rank")).where(F.isnotnull("movie_id"))
+    return picks.select(*users.columns, (F.col("position") + 1).alias("place"), *movies.columns)
 
 
 def _gaps_in_shortlist(ratings: DataFrame, shortlist: Lookup, length: int, count: int) -> Lookup:
@@ -56,9 +61,11 @@ def _gaps_in_shortlist(ratings: DataFrame, shortlist: Lookup, length: int, count
     return Lookup.store(gaps, "user_id", exhausted=F.count_if("exhausted"))
 
 
-def _search_whole_ranking(ratings: DataFrame, movies: DataFrame, gaps: DataFrame, count: int) -> tuple[Lookup, Lookup]:
+def _search_whole_ranking(
+    ratings: DataFrame, movies: DataFrame, order: list[Column], gaps: DataFrame, count: int
+) -> tuple[Lookup, Lookup]:
     """The gaps with those of the exhausted users made complete, and the ranked movies that anyone may be given."""
-    ranking = with_total_before(movies, _best_first(), F.lit(1), "rank").withColumn("rank", F.col("rank") + 1)
+    ranking = with_total_before(movies, order, F.lit(1), "rank").withColumn("rank", F.col("rank") + 1)
     exhausted = Lookup.measure(gaps.where("exhausted").drop("ranks"), "user_id")
     seen = attach(attach(ratings, exhausted).where("exhausted"), Lookup.measure(ranking, "movie_id"))
     complete = gaps.where("NOT exhausted").drop("exhausted").unionByName(_first_gaps(seen, count))

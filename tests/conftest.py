@@ -7,6 +7,11 @@ from tests.odd_data import odd_tables
 from tests.support import write_tables
 
 
+def pytest_configure(config):
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001 and sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -29,7 +29,8 @@ def test_a_job_takes_parameters_and_exports_its_result(spark, odd_dir, tmp_path)
         ["user_stats", "data", "--output", "out"],
         ["movie_effects", "data", "--set", "lam=five"],
         ["movie_effects", "data", "--set", "spark=1"],
-        ["merge_rating_feed", "data", "--set", 'pace={"speed": 1}'],
+        ["merge_rating_feed", "data", "--output", "out", "--set", 'pace={"speed": 1}'],
+        ["merge_rating_feed", "data"],
     ],
 )
 def test_wrong_arguments_are_refused_before_any_work(arguments):
@@ -37,6 +38,11 @@ def test_wrong_arguments_are_refused_before_any_work(arguments):
         run("run", *arguments)
 
 
+def test_the_study_needs_an_output_folder():
+    with pytest.raises(SystemExit, match="2"):
+        run("study", "ratings.txt", "movies.txt")
+
+
 def test_a_published_model_scores_a_batch(spark, odd_dir, tmp_path):
     run("run", "publish_tuned_model", odd_dir, "--set", "grid=[5]", "--output", tmp_path / "model")
     inputs = (f"{odd_dir}/{name}.parquet" for name in ("quiz_ratings", "movies"))
