@@ -1,28 +1,34 @@
 """A series effect in front of the movie effect, so that a barely rated sequel borrows from the other parts.
 
-The movie effect is then fitted on what the series leaves. Regularisation thus pulls a movie towards its series
-and no longer towards the overall mean.
+A movie's series effect is the regularised mean distance of the *other* parts' ratings from the overall mean. Its own
+effect is fitted on what that leaves, so regularisation pulls a movie towards its series and no longer towards the
+overall mean. A movie whose siblings have no ratings keeps its plain effect.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import series_name
-from halfstar.models.effects import EffectModel, Stage
-from halfstar.models.fitting import fit_effects
+from halfstar.models.effects import EffectModel
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.sources.scratch import materialise
 
-STAGES = (Stage("series", "series_id"), Stage("movie_after_series", "movie_id"), Stage("user_after_series", "user_id"))
 
+def series_shifts(movies: DataFrame, model: EffectModel, lam: float) -> Lookup:
+    """For each listed movie that shares its series name with another, the ``series_shift`` of its prediction.
 
-def series_of_movies(movies: DataFrame) -> Lookup:
-    """The listed movies that share their series name with another, each with the smallest id as ``series_id``."""
+    That is the series effect times the part of the movie's effect that regularisation leaves open: all of it for an
+    unrated movie, and next to none for a hit.
+    """
     named = movies.select("movie_id", series_name().alias("series")).where(F.isnotnull("series"))
-    series = named.groupBy("series").agg(F.min("movie_id").alias("series_id"), F.count("*").alias("parts"))
-    members = attach(named, Lookup.store(series.where(F.col("parts") > 1), "series")).where(F.isnotnull("series_id"))
-    return Lookup.store(members.select("movie_id", "series_id"), "movie_id")
-
-
-def fit_with_series(ratings: DataFrame, series: Lookup, lam: float) -> EffectModel:
-    """Fit series, movie and user effects. All movies outside a series share the null series."""
-    return fit_effects(attach(ratings, series), STAGES, [lam])
+    rated = named.join(model.effect_table("movie", effect=lam), "movie_id", "left").fillna(0, ["reviews", "effect"])
+    own = materialise(rated.withColumn("deviation", F.col("effect") * (F.col("reviews") + lam))).frame
+    series = own.groupBy("series").agg(
+        F.count("*").alias("parts"), F.sum("reviews").alias("all_reviews"), F.sum("deviation").alias("all_deviation")
+    )
+    members = attach(own, Lookup.store(series.where("parts > 1"), "series")).where(F.isnotnull("parts"))
+
+    reviews, others = F.col("reviews"), F.col("all_reviews") - F.col("reviews")
+    effect = F.when(others > 0, (F.col("all_deviation") - F.col("deviation")) / (others + lam)).otherwise(0.0)
+    left_open = F.when(reviews > 0, lam / (reviews + lam)).otherwise(1.0)
+    return Lookup.store(members.select("movie_id", (effect * left_open).alias("series_shift")), "movie_id")

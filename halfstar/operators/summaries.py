@@ -68,10 +68,10 @@ def scale_summary(rows: DataFrame, high_from: float, score: str = "rating") -> D
     )
 
 
-def mean_of_means(totals: DataFrame, by: str) -> DataFrame:
+def mean_of_means(totals: DataFrame, by: str, *other_aggregates: Column) -> DataFrame:
     """Per value of ``by``: the ``group_count`` and the ``macro_mean``, in which every group weighs the same."""
-    groups = with_mean(totals).groupBy(by)
-    return groups.agg(F.count("*").alias("group_count"), F.avg("mean_rating").alias("macro_mean"))
+    macro_mean = F.avg(F.col("total") / F.col("reviews")).alias("macro_mean")
+    return totals.groupBy(by).agg(F.count("*").alias("group_count"), macro_mean, *other_aggregates)
 
 
 def extreme_groups(totals: DataFrame, by: str, *keys: str) -> DataFrame:

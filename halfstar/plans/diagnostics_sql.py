@@ -4,6 +4,7 @@ from halfstar.plans.common_sql import (
     DESCRIBED_PROBE,
     DESCRIBED_RATINGS,
     EACH_GENRE,
+    GRID,
     MODEL_DEPTHS,
     PROBE,
     RATINGS,
@@ -11,6 +12,7 @@ from halfstar.plans.common_sql import (
     fitted,
     prediction,
     scored,
+    tuned_ladder,
     union_all,
 )
 
@@ -23,7 +25,7 @@ def _support_from(side: str) -> str:
     return f"coalesce(CAST(pow(2, floor(log2({side}_reviews + 0.5))) AS BIGINT), 0) AS support_from"
 
 
-def _gain(model: int, compared_with: str, rival: int, rival_lambda: int) -> str:
+def _gain(model: int, compared_with: str, rival: int, lam: str) -> str:
     before, after = (f"sum(pow(rating - {prediction(MODEL_DEPTHS[number])}, 2))" for number in (rival, model))
     return f"""
         SELECT {model} AS model, '{compared_with}' AS compared_with,
@@ -34,8 +36,8 @@ def _gain(model: int, compared_with: str, rival: int, rival_lambda: int) -> str:
         FROM (
             SELECT *, sum(before - after) OVER () / sum(n) OVER () AS mean_drop
             FROM (
-                SELECT count(*) FILTER (lam = 5) AS n, {before} FILTER (lam = {rival_lambda}) AS before,
-                       {after} FILTER (lam = 5) AS after
+                SELECT count(*) FILTER (lam = 0) AS n, {before} FILTER (lam = 0) AS before,
+                       {after} FILTER (lam = {lam}) AS after
                 FROM probe GROUP BY user_id))"""
 
 
@@ -84,12 +86,14 @@ YEARLY_BACKTEST = f"""
          LEFT JOIN movie_fit USING (review_year, movie_id) LEFT JOIN user_fit USING (review_year, user_id)
     GROUP BY review_year, training_rows"""
 
+_TUNED = "(SELECT board.lam FROM board WHERE regularised AND board.model = {})"
+
 GAIN_SIGNIFICANCE = f"""
-    WITH {fitted(DESCRIBED_RATINGS, "[0, 5]", 7)},
-    probe AS MATERIALIZED {scored(DESCRIBED_PROBE, "[0, 5]", 7)}
-    {union_all(_gain(model, "previous_model", model - 1, 5) for model in range(2, 6))}
+    WITH {tuned_ladder(DESCRIBED_RATINGS, DESCRIBED_PROBE)},
+    probe AS MATERIALIZED {scored(DESCRIBED_PROBE, GRID, 7)}
+    {union_all(_gain(model, "previous_model", model - 1, "0") for model in range(2, 6))}
     UNION ALL
-    {union_all(_gain(model, "unregularised", model, 0) for model in range(2, 6))}"""
+    {union_all(_gain(model, "unregularised", model, _TUNED.format(model)) for model in range(2, 6))}"""
 
 SERIES_EFFECT_GAIN = f"""
     WITH {fitted(RATINGS, "[5]", 2)},
@@ -97,20 +101,17 @@ SERIES_EFFECT_GAIN = f"""
         SELECT movie_id, {SERIES} AS series FROM movies WHERE series IS NOT NULL
         QUALIFY count(*) OVER (PARTITION BY series) > 1),
     by_series AS (
-        SELECT *, sum(residual) OVER same / (count(*) OVER same + 5) AS of_series
-        FROM left_0 LEFT JOIN parts USING (movie_id) WINDOW same AS (PARTITION BY series)),
+        SELECT own.movie_id, sum(residual) / (count(*) + 5) AS of_series
+        FROM parts own JOIN parts other ON own.series = other.series AND own.movie_id <> other.movie_id
+             JOIN left_0 ON left_0.movie_id = other.movie_id
+        GROUP BY own.movie_id),
     by_movie AS (
-        SELECT *, sum(residual - of_series) OVER same / (count(*) OVER same + 5) AS of_movie
-        FROM by_series WINDOW same AS (PARTITION BY movie_id)),
-    by_user AS (
-        SELECT *, sum(residual - of_series - of_movie) OVER same / (count(*) OVER same + 5) AS of_user
-        FROM by_movie WINDOW same AS (PARTITION BY user_id))
-    SELECT parts.series IS NOT NULL AS in_series, {_support_from("movie")}, count(*) AS reviews,
+        SELECT movie_id, sum(residual - coalesce(of_series, 0)) / (count(*) + 5) AS of_movie
+        FROM left_0 LEFT JOIN by_series USING (movie_id) GROUP BY movie_id)
+    SELECT series IS NOT NULL AS in_series, {_support_from("movie")}, count(*) AS reviews,
            sqrt(avg(pow(rating - mu - coalesce(movie_effect, 0) - coalesce(user_effect, 0), 2))) AS rmse_without_series,
-           sqrt(avg(pow(rating - mu - coalesce(of_series, 0) - coalesce(of_movie, 0) - coalesce(of_user, 0), 2)))
+           sqrt(avg(pow(rating - mu - coalesce(of_series, 0) - coalesce(of_movie, 0) - coalesce(user_effect, 0), 2)))
                AS rmse_with_series
     FROM {scored(PROBE, "[5]", 2)} LEFT JOIN parts USING (movie_id)
-         LEFT JOIN (SELECT DISTINCT movie_id, of_movie FROM by_movie) USING (movie_id)
-         LEFT JOIN (SELECT DISTINCT user_id, of_user FROM by_user) USING (user_id)
-         LEFT JOIN (SELECT DISTINCT series, of_series FROM by_series) s ON s.series IS NOT DISTINCT FROM parts.series
+         LEFT JOIN by_series USING (movie_id) LEFT JOIN by_movie USING (movie_id)
     GROUP BY in_series, support_from"""

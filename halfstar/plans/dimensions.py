@@ -58,13 +58,13 @@ def dimension_totals(ratings: DataFrame, movies: DataFrame | None, dimensions: S
     parts = []
     if per_movie:
         parts.append(_regroup(movie_totals(ratings, movies), F.concat(*per_movie)))
-    if periods:
-        calendar = totals_by(ratings.withColumns(periods), *periods)
-        parts.append(_regroup(calendar, F.array([_group(name, number=F.col(name)) for name in periods])))
+    few_valued = {name: _group(name, number=F.col(name)) for name in periods}
+    if "rating" in dimensions:
+        few_valued["rating"] = _group("rating", text=F.col("rating"))
+    if few_valued:
+        parts.append(_regroup(totals_by(ratings.withColumns(periods), *few_valued), F.array(*few_valued.values())))
     if "user" in dimensions:
         parts.append(_label(totals_by(ratings, "user_id"), F.array(_group("user", number=F.col("user_id")))))
-    if "rating" in dimensions:
-        parts.append(_label(totals_by(ratings, "rating"), F.array(_group("rating", text=F.col("rating")))))
     return reduce(DataFrame.unionByName, parts)
 
 

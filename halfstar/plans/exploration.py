@@ -1,6 +1,6 @@
 """Descriptive statistics of the ratings: overall, and by movie, user, genre and time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import REVIEW_PERIODS
@@ -122,8 +122,11 @@ def review_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension, the unweighted mean of its groups' means. A gap to the overall mean shows that size matters."""
-    overall_mean = read_valid_ratings(spark, data_dir).agg(F.avg("rating")).scalar()
-    return summaries.mean_of_means(_named_groups(spark, data_dir), "dimension").withColumn("overall_mean", overall_mean)
+    # Every rating has a movie, so the movies' totals add up to the overall mean, and it takes no scan of its own.
+    own_mean = (F.sum("total") / F.sum("reviews")).alias("own_mean")
+    means = summaries.mean_of_means(_named_groups(spark, data_dir), "dimension", own_mean)
+    overall_mean = F.max(F.when(F.col("dimension") == "movie", F.col("own_mean"))).over(Window.partitionBy())
+    return means.withColumn("overall_mean", overall_mean).drop("own_mean")
 
 
 def group_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

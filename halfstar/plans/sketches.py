@@ -25,7 +25,7 @@ def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, movies = read_ratings_and_movies(spark, data_dir)
     rated = movies.where(F.isnotnull("genres")).join(ratings.select("movie_id").distinct(), "movie_id")
     sketches = {"users": _sketch("user_id"), "movies": _sketch("movie_id"), "pairs": _sketch("user_id", "movie_id")}
-    groups = ratings.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group").agg(
+    groups = in_merge_groups(ratings).groupBy("group").agg(
         F.count("*").alias("reviews"), *(sketch.alias(name) for name, sketch in sketches.items())
     )
     profile = groups.agg(
@@ -40,7 +40,7 @@ def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     The overall figure is the union of the yearly sketches, in which a user of several years counts once.
     """
     rows = per_single_genre(*read_ratings_and_movies(spark, data_dir))
-    years = rows.groupBy("genre", utc_year(F.col("rated_at")).alias("year"))
+    years = in_merge_groups(rows).groupBy("genre", utc_year(F.col("rated_at")).alias("year"), "group")
     years = years.agg(F.count("*").alias("reviews"), _sketch("user_id").alias("sketch"))
     periods = F.array(F.coalesce(F.col("year").cast("string"), F.lit("unknown")), F.lit("all"))
     reach = (
@@ -52,6 +52,11 @@ def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialise(reach).frame
 
 
+def in_merge_groups(rows: DataFrame) -> DataFrame:
+    """Add the ``group`` in which the sketches of the row's task are merged first."""
+    return rows.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+
+
 def _sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
 

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from halfstar.models.ladder import LAMBDA_GRID, fit_ladder
-from halfstar.plans import audits, exploration, features, trends, tuning
+from halfstar.plans import audits, diagnostics, exploration, features, holdouts, ingest, sketches, study, trends, tuning
 from halfstar.session import unless_set
 from halfstar.sources import scratch
-from halfstar.sources.tables import read_ratings_and_movies
-from tests.support import physical_plan
+from halfstar.sources.tables import read_ratings_and_movies, read_table
+from tests.support import physical_plan, scratch_tables, work_of
 
 SINGLE_QUERY_JOBS = (
     audits.rating_quality_audit,
@@ -31,6 +31,19 @@ def whole_plan_text(spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan of every scratch table that the test writes."""
+    plans, write = [], scratch.write_measured
+
+    def record(frame, *place, **metrics):
+        plans.append(physical_plan(frame))
+        return write(frame, *place, **metrics)
+
+    monkeypatch.setattr(scratch, "write_measured", record)
+    return plans
+
+
 def test_scans_are_pruned_and_filtered(spark, sample_dir):
     plan = physical_plan(exploration.genre_combination_stats(spark, sample_dir))
     read = set(re.findall("ReadSchema: struct<(.*?)>", plan))
@@ -59,14 +72,45 @@ def test_cross_validation_shuffles_the_rows_by_user_and_no_effects(spark, sample
     assert not re.search(r"hashpartitioning\((user_id|fitted_user).*ENSURE_REQUIREMENTS", plan)
 
 
-def test_the_whole_ladder_and_grid_take_four_passes_and_leave_nothing_cached(spark, sample_dir, monkeypatch):
-    plans, write = [], scratch.write_measured
-
-    def record(frame, path, **metrics):
-        plans.append(physical_plan(frame))
-        return write(frame, path, **metrics)
-
-    monkeypatch.setattr(scratch, "write_measured", record)
+def test_the_whole_ladder_and_grid_take_four_passes_and_leave_nothing_cached(spark, sample_dir, stored_plans):
     fit_ladder(*read_ratings_and_movies(spark, sample_dir), LAMBDA_GRID)
-    assert ["InMemoryTableScan" in plan for plan in plans] == [False, True, True, True]
+    assert ["InMemoryTableScan" in plan for plan in stored_plans] == [False, True, True, True]
+    assert not any("Sort [user_id" in plan for plan in stored_plans)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_the_tasks_sketches_are_merged_in_groups_first(spark, sample_dir, stored_plans):
+    quantiles = physical_plan(diagnostics.approx_error_quantiles(spark, sample_dir))
+    sketches.approx_genre_reach(spark, sample_dir)
+    for plan in (quantiles, stored_plans[-1]):
+        second, first = re.findall(r"Exchange (?:SinglePartition|hashpartitioning).*", plan)
+        assert "group#" in first and "group#" not in second
+
+
+@pytest.mark.parametrize("job", [exploration.dataset_profile, exploration.macro_means, exploration.group_extremes])
+def test_overviews_scan_the_ratings_for_movies_users_and_all_the_rest(spark, sample_dir, job):
+    assert physical_plan(job(spark, sample_dir)).count("/ratings.parquet") == 3
+
+
+def test_a_three_way_split_reads_about_six_times_its_input(spark, sample_dir):
+    _, rows = work_of(spark, lambda: holdouts.three_way_split(spark, sample_dir))
+    assert rows < 6.3 * read_table(spark, sample_dir, "ratings").count()
+
+
+def test_a_ratings_file_is_read_once_for_its_good_and_its_bad_lines(spark, sample_dir):
+    _, rows = work_of(spark, lambda: ingest.ingest_ratings(spark, f"{sample_dir}/rating_lines.parquet"))
+    assert rows == read_table(spark, sample_dir, "rating_lines").count()
+
+
+def test_the_validation_board_takes_few_jobs(spark, odd_dir):
+    jobs, _ = work_of(spark, lambda: tuning.validation_board(spark, odd_dir))
+    assert jobs <= 42
+
+
+@pytest.mark.parametrize(
+    "job", [tuning.validation_board, tuning.refined_lambda, holdouts.three_way_split, study.full_study]
+)
+def test_a_finished_job_leaves_no_scratch_table(spark, odd_dir, job):
+    before = scratch_tables(spark)
+    result = job(spark, odd_dir)
+    assert scratch_tables(spark) == before and result.collect()
