@@ -3,8 +3,12 @@
 A stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given, with ``text`` cleaned and ``n_chars`` brought up to date. A document that is
 left without a word goes. Ids, languages and sources may be null, and an empty table stays empty.
+
+    python corpus_pipeline.py /data/corpus /data/mixture
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from halfstar.llm.line_rules import clean_lines
 from halfstar.llm.mixing import mix_sources
 from halfstar.llm.simhash import find_near_duplicates
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
+from halfstar.session import open_session
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import materialise
 
 
@@ -71,7 +77,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline and publish its result as the table 'mixture'."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, decontaminate and mix a text corpus.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="the folder that gets a new release")
+    options, spark = parser.parse_args(), open_session()
+    release = OutputFolder(spark, options.output_dir).publish({"mixture": run(spark, options.data_dir)})
+    print(f"{release.rows('mixture')} rows in {release.table_path('mixture')}")
+
+
 def _with_kept_text(corpus: Corpus, judged: DataFrame) -> DataFrame:
     text = F.col("kept_text")
     cleaned = {corpus.working_name("text"): text, corpus.working_name("n_chars"): F.length(text).cast("bigint")}
     return corpus.result(judged.where(text.rlike(r"\S")).withColumns(cleaned))
+
+
+if __name__ == "__main__":
+    main()
