@@ -18,6 +18,8 @@ from halfstar.operators.ranking import exact_quantiles
 KNOTS = 10
 CONFIDENCE = 0.95
 SMOOTHNESS_CANDIDATES = 400
+# A shrunk slope is penalised this much, relative to the gentlest bend (Marra and Wood, 2011).
+SLOPE_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -30,10 +32,12 @@ class PointSums:
     squares: str
 
 
-def with_spline(points: DataFrame, columns: PointSums, knots: int = KNOTS) -> DataFrame:
+def with_spline(points: DataFrame, columns: PointSums, knots: int = KNOTS, shrink_slope: bool = False) -> DataFrame:
     """Add the spline's ``fit``, its ``std_error`` and the ``half_width`` of the 95% band at each row's x.
 
     All three are null if there is just one x. The last two are null if too few points are left to show the noise.
+
+    :param shrink_slope: penalise the slope too, so that the smoothest curve is a level line and not a sloping one.
     """
     shares = np.linspace(0, 1, points.limit(knots).count())
     edges = np.array([quantile.value for quantile in exact_quantiles(points, columns.x, shares.tolist())], dtype=float)
@@ -44,6 +48,9 @@ def with_spline(points: DataFrame, columns: PointSums, knots: int = KNOTS) -> Da
     placed = points.withColumn("_interval", interval).withColumn("_offset", offset)
 
     cubics, roughness = _basis(edges)
+    if shrink_slope and len(roughness):
+        slope, gentlest = edges - edges.mean(), np.linalg.svd(roughness, compute_uv=False)[-1]
+        roughness = np.vstack([roughness, SLOPE_PENALTY**0.5 * gentlest * slope / np.linalg.norm(slope)])
     values, covariance = _solve(*_normal_equations(placed, columns, cubics), roughness)
     std_error = F.expr(double(None))
     if covariance is not None:
@@ -96,7 +103,7 @@ def _solve(
     """The values at the knots and their covariance.
 
     In the basis that makes both the data term and the penalty diagonal, a smoothness merely shrinks each
-    coordinate, so hundreds of candidates cost next to nothing. The last two coordinates, a line, go free.
+    coordinate, so hundreds of candidates cost next to nothing. The last coordinates, a line or a level, go free.
     """
     whitening = np.linalg.inv(np.linalg.cholesky(gram)).T
     _, singular_values, rotation = np.linalg.svd(roughness @ whitening)
@@ -105,10 +112,11 @@ def _solve(
     unexplained = max(squares - coordinates @ coordinates, np.finfo(float).eps * squares)
     kept = np.ones(len(gram))
     if len(stiffness):
+        free = len(gram) - len(stiffness)
         candidates = np.geomspace(1e-4 / stiffness.max(), 1e4 / stiffness.min(), SMOOTHNESS_CANDIDATES)
         lost = 1 / (1 + 1 / np.outer(candidates, stiffness))
-        criterion = (count - 2) * np.log(unexplained + lost @ coordinates[:-2] ** 2) - np.log(lost).sum(axis=1)
-        kept[:-2] -= lost[criterion.argmin()]
+        criterion = (count - free) * np.log(unexplained + lost @ coordinates[:-free] ** 2) - np.log(lost).sum(axis=1)
+        kept[:-free] -= lost[criterion.argmin()]
     values = basis @ (kept * coordinates)
     if count - kept.sum() < 1:
         return values, None

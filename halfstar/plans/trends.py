@@ -1,5 +1,7 @@
 """The data behind the charts of popularity and of change over time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,14 @@ def popularity_rating_bins(spark: SparkSession, data_dir: str, bins: int = HISTO
     return log_bins(_popularity_classes(spark, data_dir), "dimension", bins)
 
 
-def popularity_rating_spline(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_rating_spline(spark: SparkSession, data_dir: str, shrink_slope: bool = True) -> DataFrame:
     """A smooth curve of mean rating against review count, over all movies and over all users, with its 95% band.
 
     There is one row per dimension and review count that occurs, with the ``members`` that have this count and
     their ``mean_of_means``, so that points, curve and band can be drawn from one table. Each member weighs the same.
+    With ``shrink_slope`` the curve is level where popularity says nothing about the rating.
     """
-    return popularity_splines(_popularity_classes(spark, data_dir))
+    return popularity_splines(_popularity_classes(spark, data_dir), shrink_slope)
 
 
 def time_trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +55,13 @@ def movie_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_at_points(years, ["movie_id"], "review_year", "mean_rating")
 
 
-def popularity_splines(classes: DataFrame) -> DataFrame:
+def popularity_splines(classes: DataFrame, shrink_slope: bool = True) -> DataFrame:
     """:func:`popularity_rating_spline` from the movies' and users' size classes."""
     classes = materialise(classes).frame
     columns = PointSums(x="reviews", count="members", total="mean_sum", squares="mean_squares")
     per_dimension = (classes.where(F.col("dimension") == name) for name in MEMBER_DIMENSIONS)
-    movies, users = map_concurrently(classes.sparkSession, lambda points: with_spline(points, columns), per_dimension)
+    fit = partial(with_spline, columns=columns, shrink_slope=shrink_slope)
+    movies, users = map_concurrently(classes.sparkSession, fit, per_dimension)
     return movies.unionByName(users).selectExpr(
         "dimension",
         "reviews",

@@ -1,11 +1,12 @@
 """Reading the rating feed as a stream, and storing what is made of each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.functions.stars import is_valid_rating, rating_fault
@@ -57,15 +58,16 @@ def without_nearby_copies(feed: DataFrame) -> DataFrame:
     """Drop the copies of an event that lie in the same Arrow batch, before any shuffle.
 
     On a stream, ``dropDuplicates`` has no such step of its own: a sender stuck in a retry loop would have every
-    one of its copies shuffled to the one task that remembers the event.
+    one of its copies shuffled to the one task that remembers the event. Only the ids leave the JVM.
     """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(ids), bool)
+        firsts[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(firsts)
 
-    return feed.mapInArrow(first_of_each, feed.schema)
+    return feed.where(is_first.asNondeterministic()("event_id"))
 
 
 def valid_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -24,9 +24,9 @@ def series(spark, **named):
     return spark.createDataFrame(rows, "name string, x0 double, y double")
 
 
-def fit_spline(spark, xs, ys):
+def fit_spline(spark, xs, ys, **options):
     points = pd.DataFrame({"x": xs, "count": 1, "total": ys, "squares": np.square(ys)}).groupby("x", as_index=False)
-    return with_spline(spark.createDataFrame(points.sum()), POINT_SUMS).toPandas().sort_values("x")
+    return with_spline(spark.createDataFrame(points.sum()), POINT_SUMS, **options).toPandas().sort_values("x")
 
 
 @pytest.mark.parametrize(
@@ -73,10 +73,11 @@ def test_spline_basis_is_smooth_and_measures_curvature():
     assert np.sum((roughness @ values) ** 2) == pytest.approx(bending)
 
 
-def test_spline_recovers_a_curve_within_its_band(spark):
+@pytest.mark.parametrize("shrink_slope", [False, True])
+def test_spline_recovers_a_curve_within_its_band(spark, shrink_slope):
     chance = np.random.default_rng(3)
     xs = chance.integers(1, 300, 6_000)
-    curve = fit_spline(spark, xs, 3 + np.sin(xs / 50) + chance.normal(0, 0.5, len(xs)))
+    curve = fit_spline(spark, xs, 3 + np.sin(xs / 50) + chance.normal(0, 0.5, len(xs)), shrink_slope=shrink_slope)
     misses = np.abs(curve.fit - 3 - np.sin(curve.x / 50))
     assert misses.max() < 0.1 and curve.half_width.max() < 0.1
     assert (misses < curve.half_width).mean() > 0.85
@@ -91,20 +92,28 @@ def test_spline_through_a_noisy_line_is_the_regression_line(spark):
     np.testing.assert_allclose(curve.std_error, np.sqrt(0.09 * 80 / 78 * leverage), rtol=1e-3)
 
 
+def test_shrinking_removes_a_slope_that_the_noise_could_explain(spark):
+    xs = np.repeat(np.arange(40), 2)
+    ys = 2 + xs / 1000 + np.tile([0.3, -0.3], 40)
+    np.testing.assert_allclose(fit_spline(spark, xs, ys, shrink_slope=True).fit, ys.mean(), atol=1e-5)
+
+
 def test_spline_with_too_few_points(spark):
     assert fit_spline(spark, [1, 1], [2.0, 3.0]).fit.isna().all()
     line = fit_spline(spark, [1, 4], [2.0, 3.0])
     assert line.fit.tolist() == pytest.approx([2, 3]) and line.std_error.isna().all()
 
 
-def test_popularity_spline_uses_every_movie_and_user(spark, odd_dir):
-    curves, ratings = trends.popularity_rating_spline(spark, odd_dir).toPandas(), valid_rows(odd_dir)
+@pytest.mark.parametrize("shrink_slope", [False, True])
+def test_popularity_spline_uses_every_movie_and_user(spark, odd_dir, shrink_slope):
+    curves, ratings = trends.popularity_rating_spline(spark, odd_dir, shrink_slope).toPandas(), valid_rows(odd_dir)
     for dimension in ("movie", "user"):
         curve = curves[curves.dimension == dimension].set_index("reviews")
         members = ratings.groupby(f"{dimension}_id").rating.agg(["size", "mean"])
         residuals = members["mean"] - members["size"].map(curve.fit)
         assert curve.members.sum() == len(members)
-        assert [residuals.sum(), residuals @ members["size"]] == pytest.approx([0, 0], abs=1e-5)
+        assert residuals.sum() == pytest.approx(0, abs=1e-5)
+        assert shrink_slope or residuals @ members["size"] == pytest.approx(0, abs=1e-5)
         assert ((curve.band_lower < curve.fit) & (curve.fit < curve.band_upper)).all()
 
 
