@@ -82,17 +82,25 @@ def materialise(frame: DataFrame, *partition_by: str, **metrics: Column) -> Scra
     return ScratchTable(spark.read.schema(frame.schema).parquet(files.literal_pattern(path)), measured, path)
 
 
-def materialise_sorted(frame: DataFrame, key: str, buckets: int) -> ScratchTable:
-    """Store ``frame`` in buckets sorted by ``key``. Tables with equally many buckets join on it without a shuffle.
+def materialise_bucketed(
+    frame: DataFrame, key: str, buckets: int, *partition_by: str, sort: bool = False
+) -> ScratchTable:
+    """Store ``frame`` in buckets by ``key``, so that it joins on that key without being shuffled.
 
-    Each task writes a file for every bucket that it has rows of, so ``frame`` should be partitioned the same way.
+    Each task writes a file for every bucket that it has rows of, so it should have rows of only a few.
     """
     spark = frame.sparkSession
     path, name = _new_path(spark), f"halfstar_scratch_{uuid.uuid4().hex}"
-    frame.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=path)
+    writer = frame.write.format("parquet").option("path", path).bucketBy(buckets, key)
+    (writer.sortBy(key) if sort else writer).saveAsTable(name, partitionBy=list(partition_by) or None)
     return ScratchTable(spark.table(name), {}, path, name)
 
 
+def materialise_sorted(frame: DataFrame, key: str, buckets: int) -> ScratchTable:
+    """Store ``frame`` in buckets that are sorted too. Two such tables with equally many buckets merge in one read."""
+    return materialise_bucketed(frame, key, buckets, sort=True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[list[ScratchTable]]:
     """Discard the scratch tables made in a ``with`` block when it ends, however it ends.
