@@ -16,9 +16,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.session import unless_set
 from halfstar.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_IN_CATALOGUE = "spark.sql.hive.manageFilesourcePartitions"
 _SCOPE: ContextVar[list["ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,7 +61,6 @@ class ScratchTable:
     frame: DataFrame
     metrics: dict[str, Any]
     _path: str
-    _catalogue_name: str | None = None
 
     def __post_init__(self) -> None:
         if (scope := _SCOPE.get()) is not None:
@@ -67,10 +68,7 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Free the table's space before the run ends. Nothing may read it afterwards."""
-        spark = self.frame.sparkSession
-        if self._catalogue_name:
-            spark.sql(f"DROP TABLE IF EXISTS {self._catalogue_name}")
-        file_system, location = files.locate(spark, self._path)
+        file_system, location = files.locate(self.frame.sparkSession, self._path)
         file_system.delete(location, True)
 
 
@@ -92,8 +90,13 @@ def materialise_bucketed(
     spark = frame.sparkSession
     path, name = _new_path(spark), f"halfstar_scratch_{uuid.uuid4().hex}"
     writer = frame.write.format("parquet").option("path", path).bucketBy(buckets, key)
-    (writer.sortBy(key) if sort else writer).saveAsTable(name, partitionBy=list(partition_by) or None)
-    return ScratchTable(spark.table(name), {}, path, name)
+    # Only the catalogue can describe buckets. Once the scan is resolved it needs no entry there, so none is left.
+    with unless_set(spark, {PARTITIONS_IN_CATALOGUE: "false"}):
+        (writer.sortBy(key) if sort else writer).saveAsTable(name, partitionBy=list(partition_by) or None)
+        stored = spark.table(name)
+        if not partition_by or spark.conf.get(PARTITIONS_IN_CATALOGUE) == "false":
+            spark.sql(f"DROP TABLE {name}")
+    return ScratchTable(stored, {}, path)
 
 
 def materialise_sorted(frame: DataFrame, key: str, buckets: int) -> ScratchTable:

@@ -9,7 +9,7 @@ from halfstar.sources import files, scratch
 from halfstar.sources.incremental import IncrementalTables
 from halfstar.sources.merging import MergeRule
 from halfstar.sources.outputs import EXPORT_OPTIONS, OutputFolder, export
-from tests.support import bag, scratch_tables
+from tests.support import bag, physical_plan, scratch_tables
 
 
 def failing_table(spark):
@@ -32,6 +32,14 @@ def test_a_scope_frees_its_tables_but_those_that_it_keeps(spark):
     assert scratch_tables(spark) == before
 
 
+def test_bucketed_tables_join_without_a_shuffle_and_leave_the_catalogue_empty(spark, no_broadcasts):
+    rows = spark.range(100).withColumn("parity", F.col("id") % 2)
+    left, right = scratch.materialise_bucketed(rows, "id", 4, "parity"), scratch.materialise_sorted(rows, "id", 4)
+    joined = left.frame.where("parity = 1").join(right.frame, "id")
+    assert "Exchange" not in physical_plan(joined) and joined.count() == 50
+    assert spark.catalog.listTables() == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
