@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.session import unless_set
-from halfstar.sources.scratch import ScratchTable, materialise, scratch_scope
+from halfstar.session import shuffle_partitions, unless_set
+from halfstar.sources.scratch import ScratchTable, materialise, materialise_bucketed, scratch_scope
 
 MEGABYTE = 2**20
 STEP_SETTINGS = {
@@ -24,6 +24,10 @@ STEP_SETTINGS = {
     # Lets a merge join read sorted buckets as they are, without sorting them again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
+# A task that stores texts keeps a file open for each of its few folders and buckets, rather than sort its rows by them.
+TEXT_SETTINGS = {**STEP_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Consecutive rows of one task are stored together as a *shelf*, 2 to the power of this many at most.
+SHELF_BITS = 14
 
 
 @contextmanager
@@ -34,8 +38,8 @@ def stored_steps(spark: SparkSession) -> Iterator[list[ScratchTable]]:
 
 
 def store_texts(rows: DataFrame, *partition_by: str) -> ScratchTable:
-    """Store wide rows. A task keeps a file open for each of a few partitions, rather than sort its rows by them."""
-    with unless_set(rows.sparkSession, STEP_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+    """Store wide rows, with a folder per value of ``partition_by``."""
+    with unless_set(rows.sparkSession, TEXT_SETTINGS):
         return materialise(rows, *partition_by)
 
 
@@ -73,8 +77,21 @@ class Corpus:
     def numbered(self, batches: int = 1) -> "Corpus":
         """Store the rows with a unique ``row`` number, dealt evenly into as many values of ``batch``."""
         rows = self.rows.withColumn("row", F.monotonically_increasing_id())
-        rows = rows.withColumn("batch", F.pmod(F.hash("row"), F.lit(batches)))
-        return replace(self, rows=store_texts(rows, "batch").frame)
+        rows = rows.withColumns({"shelf": _shelf(), "batch": F.pmod(F.hash("row"), F.lit(batches))})
+        with unless_set(rows.sparkSession, TEXT_SETTINGS):
+            stored = materialise_bucketed(rows, "shelf", shuffle_partitions(rows.sparkSession), "batch")
+        return replace(self, rows=stored.frame)
+
+    def joined(self, findings: DataFrame) -> DataFrame:
+        """The :meth:`numbered` rows with the columns of ``findings``, which has at most one entry per ``row``.
+
+        The texts aren't shuffled. They are bucketed by shelf, and the findings travel to them as one map per shelf.
+        """
+        entry = F.struct("row", F.struct(findings.drop("row").columns))
+        maps = findings.groupBy(_shelf().alias("shelf")).agg(F.map_from_entries(F.collect_list(entry)).alias("by_row"))
+        # A generator takes the row's entry right at the join, so that no later step gets a copy of the map.
+        own = F.inline(F.array(F.col("by_row")[F.col("row")]))
+        return self.rows.join(maps.hint("merge"), "shelf", "left").select(*self.rows.columns, own)
 
     def result(self, frame: DataFrame, **added: Column | str) -> DataFrame:
         """The carried columns of ``frame`` under their own names, then the added ones, which replace namesakes."""
@@ -86,6 +103,10 @@ class Corpus:
         )
 
 
+def _shelf() -> Column:
+    return F.shiftright("row", SHELF_BITS)
+
+
 def text_blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that a block's ``text`` exceeds ``block_bytes`` by one text at most."""
     numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // block_bytes

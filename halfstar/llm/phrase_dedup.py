@@ -52,12 +52,12 @@ def remove_repeated_phrases(
     with stored_steps(docs.sparkSession) as kept:
         stretches = _stretches_of_recurring_seeds(corpus, corpus.utf8(text), window)
         passages = _confirmed_passages(stretches.frame, window)
-        repeats = per_document(_occurrences(passages, stretches, automaton_bytes), "repeats")
-        kept.append(repeats.scratch)
+        repeats = materialise(per_document(_occurrences(passages, stretches, automaton_bytes), "repeats"))
+        kept.append(repeats)
 
     cut = per_text(_cut, f"n_words bigint, spans {SPANS}, text binary", corpus.utf8(text), F.col("repeats"))
     return corpus.result(
-        attach(corpus.rows, repeats).withColumn("cut", cut),
+        corpus.joined(repeats.frame).withColumn("cut", cut),
         n_words="cut.n_words",
         n_removed=total_length("cut.spans"),
         removed_spans="cut.spans",

@@ -11,6 +11,7 @@ most one of the high half. That makes about 170 replicas and loses no pair.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import combinations, repeat
 from operator import xor
@@ -55,15 +56,15 @@ def find_near_duplicates(
     Adds ``fingerprint`` (signed), ``component_id`` (the group's least id, null if it has none) and
     ``is_representative``, which is true for exactly one row of each group, one that has that id.
 
-    :param carry: the input columns that the result is to have, by default all. They are stored and shuffled once.
+    :param carry: the input columns that the result is to have, by default all. They are stored, not shuffled.
     """
     corpus = Corpus.of(docs, carry)
     fingerprint = per_text(partial(_fingerprints, shingle_words), "value bigint", corpus.utf8(text))["value"]
     rows = corpus.rows.select(*corpus.carried, corpus.column(doc_id).alias("id"), fingerprint.alias("node"))
+    corpus = replace(corpus, rows=rows).numbered()
     with stored_steps(docs.sparkSession) as kept:
-        stored = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
         first = F.min(F.struct(F.isnull("id").alias("nameless"), "id", "row")).alias("first")
-        nodes = materialise(stored.frame.groupBy("node").agg(first, F.count("*").alias("copies"))).frame
+        nodes = materialise(corpus.rows.groupBy("node").agg(first, F.count("*").alias("copies"))).frame
         roots = connected_components(link_fingerprints(nodes.select("node"), max_distance))
 
         grouped = attach(nodes, roots).where("copies > 1 OR root IS NOT NULL")
@@ -71,10 +72,11 @@ def find_near_duplicates(
         leaders = grouped.groupBy("root").agg(F.min("first").alias("first"))
         leaders = Lookup.store(leaders.selectExpr("root", "first.id AS leader_id", "first.row AS leader_row"), "root")
         groups = Lookup.store(attach(grouped, leaders).select("node", "leader_id", "leader_row"), "node")
-        kept += [stored, groups.scratch]
+        members = materialise(attach(corpus.rows.select("row", "node"), groups).dropna(subset="leader_row"))
+        kept.append(members)
 
     return corpus.result(
-        attach(stored.frame, groups),
+        corpus.joined(members.frame.drop("node")),
         fingerprint="node",
         component_id=F.coalesce("leader_id", "id"),
         is_representative=F.coalesce("leader_row", "row") == F.col("row"),

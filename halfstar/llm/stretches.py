@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import runs, scramble
 from halfstar.llm.corpus import Corpus, map_blocks
 from halfstar.llm.spans import Span
-from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.skew import SALT, HotKeys
 
 # A text that repeats itself with a short period has one seed throughout. Its stretches end after so many windows.
@@ -70,10 +69,9 @@ def find_stretches(hashes: np.ndarray, bounds: np.ndarray, window: int, seed_len
     return Stretches(owner[lead], start[lead], end[after - 1], anchor[lead], seed[lead], after - lead > 1)
 
 
-def per_document(sites: DataFrame, name: str) -> Lookup:
-    """Store, per ``row``, the distinct values of the other columns as an array. A text's length bounds its array."""
-    others = F.struct(*[column for column in sites.columns if column != "row"])
-    return Lookup.store(sites.groupBy("row").agg(F.collect_set(others).alias(name)), "row")
+def per_document(sites: DataFrame, name: str) -> DataFrame:
+    """Per ``row``, the distinct values of the other columns as an array. A text's length bounds its array."""
+    return sites.groupBy("row").agg(F.collect_set(F.struct(sites.drop("row").columns)).alias(name))
 
 
 def cut_stretches(
@@ -90,7 +88,7 @@ def cut_stretches(
         return [block["row"].take(block["sites"].value_parent_indices()), seeds, starts, pieces]
 
     wanted = per_document(sites.select("row", "seed", "start", "end"), "sites")
-    texts = attach(corpus.rows.select("row", text.alias("text")), wanted).where(F.isnotnull("sites"))
+    texts = corpus.joined(wanted).select("row", text.alias("text"), "sites").where(F.isnotnull("sites"))
     return map_blocks(texts, cut_block, "row bigint, seed bigint, start int, text binary")
 
 

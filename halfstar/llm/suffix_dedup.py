@@ -19,7 +19,6 @@ from halfstar.llm.corpus import MEGABYTE, Corpus, map_blocks, per_text, stored_s
 from halfstar.llm.spans import SPANS, merge_spans, outside, span_lists, total_length
 from halfstar.llm.stretches import SeedGroups, cut_stretches, per_document, sort_by_seed
 from halfstar.llm.suffix_index import SuffixIndex, strings_at
-from halfstar.operators.lookup import attach
 from halfstar.sources.scratch import materialise
 
 # The most memory that a block's suffixes take when they are written out to their full length for sorting.
@@ -40,14 +39,14 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", min_bytes: int =
     corpus = Corpus.of(docs).numbered(batches)
     whole = corpus.utf8(text)
     with stored_steps(docs.sparkSession) as kept:
-        repeats = per_document(_repeated_spans(corpus, whole, min_bytes, batches), "repeats")
-        kept.append(repeats.scratch)
+        repeats = materialise(per_document(_repeated_spans(corpus, whole, min_bytes, batches), "repeats"))
+        kept.append(repeats)
 
     touched = F.isnotnull("repeats")
     fields = f"spans {SPANS}, bytes binary, text string"
     cut = per_text(_cut, fields, F.when(touched, whole).otherwise(F.lit(b"")), F.col("repeats"))
     return corpus.result(
-        attach(corpus.rows, repeats).withColumn("cut", cut),
+        corpus.joined(repeats.frame).withColumn("cut", cut),
         n_bytes=F.length(whole).cast("bigint"),
         n_removed=total_length("cut.spans"),
         removed_spans="cut.spans",

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm.corpus import SHELF_BITS, Corpus
 from halfstar.llm.decontamination import remove_benchmark_passages
 from halfstar.llm.kneser_ney import KneserNeyModel, filter_by_perplexity
 from halfstar.llm.line_rules import clean_lines
@@ -14,6 +15,7 @@ from halfstar.llm.suffix_dedup import remove_repeated_bytes
 from halfstar.llm.token_counts import count_tokens
 from halfstar.llm.url_filter import filter_urls
 from tests.llm.texts import CLASHING_NAMES, documents, prose
+from tests.support import physical_plan
 
 # Each operator, under the name of one of its result columns.
 OPERATORS = {
@@ -52,6 +54,16 @@ def test_an_empty_table_gives_an_empty_result(spark, column):
     assert column in result.columns and result.collect() == []
 
 
+def test_findings_reach_their_rows_without_a_shuffle_of_the_texts(spark):
+    size = 3 * 2**SHELF_BITS
+    corpus = Corpus.of(spark.range(size, numPartitions=2)).numbered(batches=2)
+    number = corpus.column("id")
+    joined = corpus.joined(corpus.rows.where(number % 3 == 0).select("row", (number * 2).alias("twice")))
+    assert joined.where(F.col("twice").eqNullSafe(F.when(number % 3 == 0, number * 2))).count() == size
+    plan = physical_plan(joined)
+    assert plan.count("Exchange") == 1 and plan.index("Bucketed: true") < plan.index("Exchange")
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="no column 'body'"):
         clean_lines(documents(spark, []), text="body")
