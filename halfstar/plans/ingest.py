@@ -15,7 +15,7 @@ from halfstar.sources.tables import LINE_COLUMNS, MOVIE_COLUMNS, read_table, tab
 def ingest_ratings(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Store a ratings file as the typed table 'ratings', and every other line with its reason as 'quarantine'."""
     release = OutputFolder.for_job(spark, "ingest_ratings", output_dir).draft()
-    write_rating_lines(release, read_rating_lines(spark, path), "ratings", "quarantine")
+    write_rating_lines(release, delimited.read_rating_lines(spark, path), "ratings", "quarantine")
     return release.commit().table("ratings")
 
 
@@ -26,13 +26,8 @@ def ingest_movies(spark: SparkSession, path: str, output_dir: str | None = None)
     return OutputFolder.for_job(spark, "ingest_movies", output_dir).publish({"movies": movies}, metrics).table("movies")
 
 
-def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a ratings file, either as a typed rating or with the ``reason`` why it isn't one."""
-    return delimited.judge_rating_lines(delimited.read_lines(spark, path))
-
-
 def write_rating_lines(release: Release, lines: DataFrame, good: str, bad: str, **metrics: Column) -> dict[str, Any]:
-    """Write :func:`read_rating_lines` as two tables by one scan. Columns that were added to it go with the ratings."""
+    """Write judged rating lines as two tables by one scan. Columns that were added to them go with the ratings."""
     rejected = [*LINE_COLUMNS, "reason"]
     routed = lines.withColumn("kind", F.when(F.isnull("reason"), good).otherwise(bad))
     return release.write_apart(routed, "kind", {good: lines.drop(*rejected).columns, bad: rejected}, **metrics)
@@ -59,7 +54,8 @@ def load_delivery(spark: SparkSession, ratings_path: str, movies_path: str, outp
     """
     release = OutputFolder.for_job(spark, "load_rated_movies", output_dir).draft()
     write_catalogue(release, movies_path)
-    lines = attach(read_rating_lines(spark, ratings_path), Lookup.measure(release.table("catalogue"), "movie_id"))
+    catalogue = Lookup.measure(release.table("catalogue"), "movie_id")
+    lines = attach(delimited.read_rating_lines(spark, ratings_path), catalogue)
     unlisted = F.count_if(F.isnull("reason") & F.isnull("title"))
     measured = write_rating_lines(release, lines, "rated_movies", "rating_quarantine", unlisted_ratings=unlisted)
     release.metrics["rated_movies"].update(measured)

@@ -35,8 +35,9 @@ from halfstar.operators.summaries import labelled_union, with_mean
 from halfstar.plans import dimensions
 from halfstar.plans.figures import figure_layers, tuning_layers
 from halfstar.plans.holdouts import WARM_KEYS
-from halfstar.plans.ingest import delivery_paths, read_rating_lines, write_catalogue, write_rating_lines
+from halfstar.plans.ingest import delivery_paths, write_catalogue, write_rating_lines
 from halfstar.sources import files
+from halfstar.sources.delimited import read_rating_lines
 from halfstar.sources.outputs import OutputFolder, Release
 from halfstar.sources.scratch import materialise, scratch_scope
 from halfstar.sources.tables import RATING_COLUMNS, collected

@@ -39,6 +39,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(place.alias("line_no"), F.col("value").alias("line"))
 
 
+def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a ratings file, either as a typed rating or with the ``reason`` why it isn't one."""
+    return judge_rating_lines(read_lines(spark, path))
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """The well-formed lines of a ratings file as a typed table. Repeats stay."""
     return judge_rating_lines(lines).where(F.isnull("reason")).select(*RATING_COLUMNS)
