@@ -5,6 +5,7 @@ steps, its frequency class and then its place in the class, which costs some 60
 Both steps start from the corpus's token frequencies, so the untrained network is the unigram model.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -18,6 +19,8 @@ from halfstar.llm.arrays import bounds_of
 LARGEST_LEARNT_CLASS = 1024
 # Logits are limited to this size, which keeps their exponentials finite without a search for the largest.
 MAX_LOGIT = 30
+# How a 32-bit float stores its exponent.
+FLOAT_EXPONENT_UNIT, FLOAT_EXPONENT_BIAS = 2**23, 127
 ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.99), 1e-8
 
 
@@ -70,7 +73,7 @@ class Network:
     def log_probabilities(
         self, weights: np.ndarray, windows: np.ndarray, scored: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
-        """The natural log probability of ``windows[i, j + 1]`` after ``windows[i, : j + 1]``; 0 unless ``scored[i, j]``.
+        """The natural log probability of ``windows[i, j + 1]`` after the tokens before it; 0 unless ``scored[i, j]``.
 
         The gradient of their negated sum is added to ``gradient``, if that is given.
         """
@@ -81,8 +84,8 @@ class Network:
         embedded += net.positions
         keys, own = _transposed(embedded).copy(), np.ascontiguousarray(embedded[:, asking])
         queries = _dense(own, net.query)
-        attention = queries @ keys
-        np.exp(np.minimum(attention, self._causal_ceiling[asking], out=attention), out=attention)
+        attention = _exponentiate(queries @ keys)
+        attention *= np.tri(self.context, dtype=weights.dtype)[asking]
         # The 1 lets a token attend to nothing, and keeps the divisor away from 0.
         attention *= 1 / (1 + _row_sums(attention))
         attended = attention @ embedded
@@ -118,35 +121,28 @@ class Network:
         return np.flatnonzero(used)
 
     @cached_property
-    def _layer_bounds(self) -> np.ndarray:
-        sizes = [len(self.class_of), self.context, self.width, self.width, len(self.class_priors), self.learnt_bounds[-1]]
-        return bounds_of(sizes)
-
-    @cached_property
-    def _causal_ceiling(self) -> np.ndarray:
-        """The highest score that each place may give each other place: none at all to a later one."""
-        return np.where(np.tri(self.context), MAX_LOGIT, -np.inf).astype(np.float32)
+    def _layer_bounds(self) -> list[int]:
+        tokens, classes = len(self.class_of), len(self.class_priors)
+        return bounds_of([tokens, self.context, self.width, self.width, classes, self.learnt_bounds[-1]]).tolist()
 
     def _predict(
         self, net: Layers, grad: Layers | None, hidden: np.ndarray, targets: np.ndarray, scored: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The scored targets' log probabilities and, with ``grad``, the gradient by ``hidden``; both are 0 elsewhere."""
-        groups = np.where(scored, self.class_of[targets], len(self.class_priors)).ravel()
-        order = np.argsort(groups, kind="stable")
-        by_class = order[: np.count_nonzero(scored)]
-        states, tokens, classes = _flat(hidden).take(by_class, axis=0), targets.ravel()[by_class], groups[by_class]
+        """The scored targets' log probabilities and, with ``grad``, the gradient by ``hidden``; 0 elsewhere."""
+        groups = np.where(scored, self.class_of.take(targets), len(self.class_priors)).ravel()
+        by_class = np.argsort(groups, kind="stable")[: np.count_nonzero(scored)]
+        states, tokens, classes = _flat(hidden).take(by_class, axis=0), targets.take(by_class), groups.take(by_class)
 
-        logs, d_states = _softmax(net.classes, self.class_priors, states, classes.astype(np.intp), grad and grad.classes)
+        among_classes = _Choice(net.classes, self.class_priors, [0, len(net.classes)], [0, len(states)])
+        logs, d_states = among_classes.log_probabilities(states, classes, grad and grad.classes)
         edges = np.searchsorted(classes, np.arange(len(self.learnt_bounds), dtype=np.uint8)).tolist()
-        for rows, members in zip(map(slice, edges, edges[1:]), map(slice, self.learnt_bounds, self.learnt_bounds[1:])):
-            places, d_table = tokens[rows] - np.intp(members.start), grad and grad.members[members]
-            within, d_within = _softmax(net.members[members], self.member_priors[members], states[rows], places, d_table)
-            logs[rows] += within
-            if grad:
-                d_states[rows] += d_within
-        logs[edges[-1] :] += np.log(self.member_priors[tokens[edges[-1] :]])
-
-        back = np.full(len(order), len(by_class))
+        within_class, learnt = _Choice(net.members, self.member_priors, self.learnt_bounds, edges), edges[-1]
+        more, d_more = within_class.log_probabilities(states[:learnt], tokens[:learnt], grad and grad.members)
+        logs += np.concatenate([more, np.log(self.member_priors[tokens[learnt:]])])
+        if grad:
+            d_states[:learnt] += d_more
+
+        back = np.full(len(groups), len(by_class))
         back[by_class] = np.arange(len(by_class))
 
         def in_place(values: np.ndarray) -> np.ndarray:
@@ -174,24 +170,66 @@ class Adam:
         self.weights[rows] = self.weights.take(rows, axis=0) - rate * mean / (np.sqrt(square) + ADAM_EPSILON)
 
 
-def _softmax(
-    table: np.ndarray, priors: np.ndarray, states: np.ndarray, chosen: np.ndarray, d_table: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each chosen row of ``table``, where a row weighs its prior times e to the logit.
+class _Choice(NamedTuple):
+    """Several softmaxes at once. The states between two ``edges`` choose among the rows between two ``bounds``.
+
+    A row of the ``table`` weighs its prior times e to its logit. All logits share one buffer, so only the matrix
+    products take a call per softmax.
+    """
+
+    table: np.ndarray
+    priors: np.ndarray
+    bounds: list[int]
+    edges: list[int]
 
-    With ``d_table``, the gradient by the table is added to that, and the gradient by the states is returned too.
+    def log_probabilities(
+        self, states: np.ndarray, chosen: np.ndarray, d_table: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Those of the ``chosen`` rows. With ``d_table``, adds to that and returns the states' gradient too."""
+        heights, widths = np.diff(self.bounds), np.diff(self.edges)
+        offsets = bounds_of(heights * widths)
+        odds, totals = np.empty(offsets[-1], states.dtype), np.empty(len(states), states.dtype)
+        parts = [
+            (slice(*rows), slice(*columns), odds[start:end].reshape(rows[1] - rows[0], -1))
+            for rows, columns, (start, end) in zip(*map(pairwise, (self.bounds, self.edges, offsets.tolist())))
+        ]
+        cells = np.repeat((offsets - self.edges)[:-1] - np.array(self.bounds)[:-1] * widths, widths)
+        cells += chosen * np.repeat(widths, widths) + np.arange(len(states))
+
+        for rows, columns, block in parts:
+            np.matmul(self.table[rows], states[columns].T, out=block)
+        picked, own_priors = _exponentiate(odds).take(cells), self.priors.take(chosen)
+        for rows, columns, block in parts:
+            np.matmul(self.priors[rows], block, out=totals[columns])
+        logs = np.log(picked / totals) + np.log(own_priors)
+        if d_table is None:
+            return logs, None
+
+        odds[cells] -= totals / own_priors
+        priors = self.priors[: len(self.table), None]
+        weighted, d_weighted, d_states = priors * self.table, np.empty_like(self.table), np.empty_like(states)
+        for rows, columns, block in parts:
+            block /= totals[columns]
+            np.matmul(block, states[columns], out=d_weighted[rows])
+            np.matmul(block.T, weighted[rows], out=d_states[columns])
+        d_table += priors * d_weighted
+        return logs, d_states
+
+
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    """Replace logits by their exponentials.
+
+    In single precision the result is written straight into the floats' bits (Schraudolph, 1999), which is three times
+    as fast and up to 6% too high. The model is trained with that function, and its probabilities still sum to 1.
     """
-    odds = table @ states.T
-    cells = chosen * len(states) + np.arange(len(states))
-    picked, own_priors = odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds).take(cells), priors.take(chosen)
-    scale = 1 / (priors @ np.exp(odds, out=odds))
-    logs = picked + np.log(own_priors * scale)
-    if d_table is None:
-        return logs, None
-    odds *= scale
-    odds.ravel()[cells] -= 1 / own_priors
-    d_table += priors[:, None] * (odds @ states)
-    return logs, odds.T @ (priors[:, None] * table)
+    values = logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits).ravel()
+    if values.dtype == np.float32:
+        values *= FLOAT_EXPONENT_UNIT / math.log(2)
+        values += FLOAT_EXPONENT_UNIT * FLOAT_EXPONENT_BIAS
+        np.copyto(values.view(np.int32), values, casting="unsafe")
+    else:
+        np.exp(values, out=values)
+    return logits
 
 
 def _flat(values: np.ndarray) -> np.ndarray:

@@ -29,6 +29,7 @@ from halfstar.llm.words import Words
 from halfstar.sources.scratch import materialise
 
 BLOCK_BYTES = 6 * MEGABYTE
+SCORING_WINDOWS = 1024
 # Added to every word's and every subword's count, so that unseen ones have a probability too.
 SMOOTHING = 0.5
 
@@ -104,7 +105,7 @@ class LanguageModel:
 
         def score_block(texts: list[bytes]) -> list[np.ndarray]:
             totals, subwords = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-            for owners, windows, scored in self._batches(texts, self.settings.overlap):
+            for owners, windows, scored in self._batches(texts, self.settings.overlap, SCORING_WINDOWS):
                 logs = self.network.log_probabilities(self.weights.value, windows, scored)
                 np.add.at(totals, owners, logs.sum(axis=1, dtype=float))
                 np.add.at(subwords, owners, scored.sum(axis=1))
@@ -112,14 +113,15 @@ class LanguageModel:
 
         return per_text(score_block, "log10_probability double, subwords bigint", ids, block_bytes=BLOCK_BYTES)
 
-    def _after_phase(self, texts: DataFrame, rate: float) -> "LanguageModel":
+    def _after_phase(self, encoded: DataFrame, rate: float) -> "LanguageModel":
         """Let every task train on its texts, and move the weights by the mean of their changes, weighted by tokens."""
         names = ["row", "tokens", *(f"change_{column}" for column in range(self.settings.width))]
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             adam = Adam(self.network, self.weights.value, rate)
             for block in chain.from_iterable(text_blocks(batch, BLOCK_BYTES) for batch in batches):
-                for _, windows, scored in self._batches(block["text"].to_pylist(), overlap=0, shuffled=True):
+                texts = block["text"].to_pylist()
+                for _, windows, scored in self._batches(texts, 0, self.settings.batch_windows, shuffled=True):
                     adam.step(windows, scored)
             rows = np.flatnonzero((adam.weights != self.weights.value).any(axis=1))
             changes = (adam.weights[rows] - self.weights.value[rows]).astype(float) * adam.tokens
@@ -127,13 +129,13 @@ class LanguageModel:
             yield pa.record_batch([rows, adam.tokens * (np.arange(len(rows)) == 0), *changes.T], names=names)
 
         schema = "row bigint, tokens bigint, " + ", ".join(f"{name} double" for name in names[2:])
-        summed = texts.mapInArrow(train, schema).groupBy("row").sum(*names[1:]).toArrow()
+        summed = encoded.mapInArrow(train, schema).groupBy("row").sum(*names[1:]).toArrow()
         rows, tokens, *changes = (column.to_numpy() for column in summed.columns)
         weights = self.weights.value.copy()
         weights[rows] += np.column_stack(changes) / max(tokens.sum(), 1)
-        return replace(self, weights=texts.sparkSession.sparkContext.broadcast(weights))
+        return replace(self, weights=encoded.sparkSession.sparkContext.broadcast(weights))
 
-    def _batches(self, texts: list[bytes], overlap: int, shuffled: bool = False) -> Iterator[tuple]:
+    def _batches(self, texts: list[bytes], overlap: int, size: int, shuffled: bool = False) -> Iterator[tuple]:
         """Batches of windows: each one's text, its tokens, and which predictions count. Each token counts once."""
         ids, bounds = self.encoder.unpack(texts)
         places, stride = np.arange(self.settings.context + 1), self.settings.context - overlap
@@ -142,7 +144,7 @@ class LanguageModel:
         starts = bounds[owners] + number * stride
         first, last = np.where(number > 0, overlap, 0), predictions[owners] - number * stride
         order = np.random.default_rng(self.settings.seed).permutation(len(first)) if shuffled else np.argsort(first)
-        for batch in np.array_split(order, math.ceil(len(order) / self.settings.batch_windows)):
+        for batch in np.array_split(order, math.ceil(len(order) / size)):
             scored = (places[:-1] >= first[batch, None]) & (places[:-1] < last[batch, None])
             # What follows a text's end in its last window is never scored, and the mask hides it from what is.
             yield owners[batch], ids.take(starts[batch, None] + places, mode="clip"), scored

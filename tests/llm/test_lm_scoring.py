@@ -32,16 +32,26 @@ def test_gradients_equal_finite_differences(first_scored):
     assert set(np.flatnonzero(gradient.any(axis=1))) <= set(NETWORK.used_rows(windows))
 
 
-def test_predictions_sum_to_one_and_see_only_the_past(monkeypatch):
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_predictions_sum_to_one_and_see_only_the_past(monkeypatch, precision):
     monkeypatch.setattr(attention, "LARGEST_LEARNT_CLASS", 5)
     network = Network.for_counts(np.arange(20, 0, -1.0), width=4, context=5, classes=4)
     assert 0 < network.learnt_bounds[-1] < 20
     windows = np.array([[3, 1, 4, token, (token * 7) % 20, 9] for token in range(20)])
-    logs = network.log_probabilities(random_weights(network), windows, np.ones((20, 5), bool))
+    logs = network.log_probabilities(random_weights(network).astype(precision), windows, np.ones((20, 5), bool))
     assert np.exp(logs[:, 2]).sum() == pytest.approx(1)
     assert np.allclose(logs[:, :2], logs[0, :2])
 
 
+def test_single_precision_stays_close_to_double():
+    windows, scored = np.random.default_rng(3).integers(0, 20, (50, 6)), np.ones((50, 5), bool)
+    exact, fast = (random_weights(NETWORK).astype(precision) for precision in (np.float64, np.float32))
+    gradients = np.zeros_like(exact), np.zeros_like(fast)
+    logs = [NETWORK.log_probabilities(own, windows, scored, into) for own, into in zip((exact, fast), gradients)]
+    assert np.abs(logs[0] - logs[1]).mean() < 0.03
+    assert np.linalg.norm(gradients[0] - gradients[1]) < 0.03 * np.linalg.norm(gradients[0])
+
+
 def test_overlapping_windows_score_each_token_once(spark):
     settings, pieces = Settings(width=4, context=8, overlap=3), PieceModel.load(spark)
     words = spark.createDataFrame([(b"an", 9), (b"be", 4), (b"ka", 1)], "term binary, count bigint")
