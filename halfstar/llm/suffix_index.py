@@ -7,6 +7,7 @@ without going back to the texts. All levels are cut into the same buckets and so
 merge-scan or a merge one sequential read of each bucket, without a shuffle.
 """
 
+import uuid
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,9 +20,11 @@ from halfstar.llm.arrays import binary_array, bounds_of, runs, unfold
 from halfstar.llm.corpus import map_blocks, stored_steps
 from halfstar.llm.stretches import find_stretches, seed_hashes
 from halfstar.session import shuffle_partitions
+from halfstar.sources.outputs import OutputFolder, Release
 from halfstar.sources.scratch import ScratchTable, materialise, materialise_sorted
 
 LANE_BYTES = 8
+LEVEL_COLUMNS = "prefix binary, site struct<row: bigint, start: int, end: int>, leads boolean"
 
 
 def strings_at(data: bytes, dtype: str) -> np.ndarray:
@@ -30,11 +33,32 @@ def strings_at(data: bytes, dtype: str) -> np.ndarray:
     return np.ndarray(count, dtype, data, strides=(1,)) if count else np.empty(0, dtype)
 
 
+@dataclass(frozen=True)
+class SavedTable:
+    """A level's table at ``path`` within an output folder."""
+
+    frame: DataFrame
+    path: str
+
+    @classmethod
+    def read(cls, folder: OutputFolder, path: str, buckets: int) -> "SavedTable":
+        """Only the catalogue can describe buckets, so the files are entered there until their scan is resolved."""
+        name, location = _table_name(), f"{folder.path}/{path}".replace("\\", "\\\\").replace("'", "\\'")
+        layout = f"CLUSTERED BY (prefix) SORTED BY (prefix) INTO {buckets} BUCKETS"
+        folder.spark.sql(f"CREATE TABLE {name} ({LEVEL_COLUMNS}) USING parquet {layout} LOCATION '{location}'")
+        frame = folder.spark.table(name)
+        folder.spark.sql(f"DROP TABLE {name}")
+        return cls(frame, path)
+
+    def discard(self) -> None:
+        """The files stay, because the release that they belong to does."""
+
+
 @dataclass(frozen=True)
 class Level:
     """A sorted table of at most ``size`` suffixes. Of those with equal first bytes, one ``leads`` for all."""
 
-    table: ScratchTable
+    table: ScratchTable | SavedTable
     size: int
 
     @property
@@ -50,15 +74,43 @@ class SuffixIndex:
     """Finds, batch by batch, every place where ``min_bytes`` bytes may equal those at another place.
 
     There is at most one level per tier besides the newest, so a batch is scanned against logarithmically many levels
-    and a suffix is rewritten logarithmically often. The levels are scratch tables and end with the application.
+    and a suffix is rewritten logarithmically often. New levels are scratch tables until :meth:`save` writes them out.
     """
 
-    def __init__(self, spark: SparkSession, min_bytes: int = 200, depth: int = 32):
+    def __init__(self, spark: SparkSession, min_bytes: int = 200, depth: int = 32, buckets: int | None = None):
         if min(min_bytes, depth) < LANE_BYTES:
             raise ValueError(f"min_bytes and depth must be at least {LANE_BYTES}")
         self.levels: list[Level] = []
         self._sort_block = partial(_block_suffix_array, min_bytes=min_bytes, depth=min(depth, min_bytes))
-        self._buckets = shuffle_partitions(spark)
+        self._buckets = buckets or shuffle_partitions(spark)
+        self._layout = {"min_bytes": min_bytes, "depth": depth, "buckets": self._buckets}
+
+    @classmethod
+    def open(cls, folder: OutputFolder, min_bytes: int = 200) -> "SuffixIndex":
+        """The index as of the folder's newest complete release, or an empty one."""
+        release = folder.latest()
+        if release is None:
+            return cls(folder.spark, min_bytes)
+        layout, levels = release.notes["layout"], release.notes["levels"]
+        if layout["min_bytes"] != min_bytes:
+            raise ValueError(f"the index in {folder.path} was built for min_bytes={layout['min_bytes']}")
+        index = cls(folder.spark, **layout)
+        index.levels = [Level(SavedTable.read(folder, path, layout["buckets"]), size) for path, size in levels]
+        return index
+
+    def save(self, draft: Release) -> None:
+        """Add the new levels to a draft in the folder that the index came from. The others are only listed."""
+        levels = []
+        for number, level in enumerate(self.levels):
+            if isinstance(level.table, SavedTable):
+                levels.append((level.table.path, level.size))
+                continue
+            name, path = _table_name(), draft.table_path(f"level_{number}")
+            writer = level.table.frame.write.bucketBy(self._buckets, "prefix").sortBy("prefix")
+            writer.saveAsTable(name, format="parquet", path=path)
+            draft.spark.sql(f"DROP TABLE {name}")
+            levels.append(("/".join(path.split("/")[-2:]), level.size))
+        draft.notes.update(layout=self._layout, levels=levels)
 
     def add(self, batch: DataFrame) -> ScratchTable:
         """Index new texts, given as a unique ``row`` number and a binary ``text``, and return the new matches.
@@ -112,6 +164,10 @@ def merge_scan(new: Level, old: Level) -> DataFrame:
     return pairs.select("prefix", F.explode(F.array("new", "old")).alias("site"))
 
 
+def _table_name() -> str:
+    return f"halfstar_level_{uuid.uuid4().hex}"
+
+
 def _block_suffix_array(block: pa.RecordBatch, min_bytes: int, depth: int) -> list:
     """The seeds' suffixes of a block in the order of their first bytes, with the ties among them marked."""
     texts = block["text"].to_pylist()
