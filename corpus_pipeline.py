@@ -20,8 +20,10 @@ from halfstar.llm.mixing import mix_sources
 from halfstar.llm.simhash import find_near_duplicates
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
 from halfstar.session import open_session
-from halfstar.sources.outputs import OutputFolder
+from halfstar.sources import files
+from halfstar.sources.outputs import OutputFolder, Release
 from halfstar.sources.scratch import materialise
+from halfstar.sources.tables import table_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,14 +79,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, Release]:
+    """Apply the stages, and keep each one's result as the table ``documents`` in ``<output_dir>/<stage>``.
+
+    A stage that has a complete release of its present input is skipped. So a stopped run resumes where it stopped,
+    and a changed benchmark repeats only the last two stages. Each manifest counts the rows and bytes that are left.
+    """
+    docs, releases = read_corpus_table(spark, data_dir, "documents"), {}
+    inputs = {"documents": files.fingerprint(spark, table_path(data_dir, "documents"))}
+    size = {"text_bytes": F.coalesce(F.sum(F.octet_length("text")), F.lit(0))}
+    for name, stage in STAGES:
+        if stage is cut_benchmark_passages:
+            inputs = {**inputs, "benchmark": files.fingerprint(spark, table_path(data_dir, "benchmark"))}
+        folder = OutputFolder(spark, output_dir).subfolder(name)
+        release = folder.latest()
+        if release is None or release.notes["inputs"] != inputs:
+            with stored_steps(spark):
+                result = stage(spark, docs, data_dir)
+                release = folder.publish({"documents": result}, {"documents": size}, inputs=inputs)
+        docs, inputs, releases[name] = release.table("documents"), {**inputs, name: release.number}, release
+    return releases
+
+
 def main() -> None:
-    """Run the pipeline and publish its result as the table 'mixture'."""
+    """Run or resume the pipeline, and show what each stage left."""
     parser = argparse.ArgumentParser(description="Clean, deduplicate, decontaminate and mix a text corpus.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output_dir", help="the folder that gets a new release")
+    parser.add_argument("output_dir", help="the folder that gets a subfolder for each stage")
     options, spark = parser.parse_args(), open_session()
-    release = OutputFolder(spark, options.output_dir).publish({"mixture": run(spark, options.data_dir)})
-    print(f"{release.rows('mixture')} rows in {release.table_path('mixture')}")
+    for name, release in publish(spark, options.data_dir, options.output_dir).items():
+        left = release.metrics["documents"]
+        print(f"{name}: {left['rows']:,} rows with {left['text_bytes']:,} bytes in {release.table_path('documents')}")
 
 
 def _with_kept_text(corpus: Corpus, judged: DataFrame) -> DataFrame:

@@ -48,3 +48,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
 def test_a_corpus_that_the_first_stage_empties_runs_through(spark, data_dir):
     documents(spark, [(1, None), (None, "Too short.")]).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_stopped_run_resumes_and_a_new_benchmark_repeats_only_the_last_stages(spark, data_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    documents(spark, list(PLANTED.items())).write.parquet(f"{data_dir}/documents.parquet")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], ("simhash_near_dedup", stop)])
+        corpus_pipeline.publish(spark, data_dir, f"{data_dir}/out")
+    resumed = corpus_pipeline.publish(spark, data_dir, f"{data_dir}/out").values()
+    assert [(release.number, release.rows("documents")) for release in resumed] == [(1, 8), *[(1, 6)] * 4]
+
+    added = spark.createDataFrame([(2, CLEAN)], "item_id bigint, text string")
+    added.write.parquet(f"{data_dir}/benchmark.parquet", mode="append")
+    again = corpus_pipeline.publish(spark, data_dir, f"{data_dir}/out")
+    assert [release.number for release in again.values()] == [1, 1, 1, 2, 2]
+    assert by_id(again["source_mixing"].table("documents"))[1001].text == "."
