@@ -9,7 +9,7 @@
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -30,6 +30,7 @@ from halfstar.sources.scratch import materialise
 
 BLOCK_BYTES = 6 * MEGABYTE
 SCORING_WINDOWS = 1024
+FIRST_BATCH_WINDOWS = 8
 # Added to every word's and every subword's count, so that unseen ones have a probability too.
 SMOOTHING = 0.5
 
@@ -50,6 +51,10 @@ class Settings:
         if not 0 <= self.overlap < self.context:
             raise ValueError("the overlap must be shorter than the context")
 
+    def batch_size(self, tokens_seen: int) -> int:
+        """The windows of the next step. Early gradients need little averaging, so batches start small and grow."""
+        return min(max(math.isqrt(tokens_seen // self.context), FIRST_BATCH_WINDOWS), self.batch_windows)
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -91,6 +96,7 @@ class LanguageModel:
     network: Network
     weights: Broadcast
     settings: Settings
+    tokens_seen: int = 0
 
     def trained(self, rows: DataFrame) -> "LanguageModel":
         """The model after one pass over the encoded texts ``ids`` of each ``phase``, at a falling learning rate."""
@@ -105,7 +111,7 @@ class LanguageModel:
 
         def score_block(texts: list[bytes]) -> list[np.ndarray]:
             totals, subwords = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-            for owners, windows, scored in self._batches(texts, self.settings.overlap, SCORING_WINDOWS):
+            for owners, windows, scored in self._batches(texts, self.settings.overlap, lambda: SCORING_WINDOWS):
                 logs = self.network.log_probabilities(self.weights.value, windows, scored)
                 np.add.at(totals, owners, logs.sum(axis=1, dtype=float))
                 np.add.at(subwords, owners, scored.sum(axis=1))
@@ -119,9 +125,12 @@ class LanguageModel:
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             adam = Adam(self.network, self.weights.value, rate)
+
+            def next_size() -> int:
+                return self.settings.batch_size(self.tokens_seen + adam.tokens)
+
             for block in chain.from_iterable(text_blocks(batch, BLOCK_BYTES) for batch in batches):
-                texts = block["text"].to_pylist()
-                for _, windows, scored in self._batches(texts, 0, self.settings.batch_windows, shuffled=True):
+                for _, windows, scored in self._batches(block["text"].to_pylist(), 0, next_size, shuffled=True):
                     adam.step(windows, scored)
             rows = np.flatnonzero((adam.weights != self.weights.value).any(axis=1))
             changes = (adam.weights[rows] - self.weights.value[rows]).astype(float) * adam.tokens
@@ -133,9 +142,12 @@ class LanguageModel:
         rows, tokens, *changes = (column.to_numpy() for column in summed.columns)
         weights = self.weights.value.copy()
         weights[rows] += np.column_stack(changes) / max(tokens.sum(), 1)
-        return replace(self, weights=encoded.sparkSession.sparkContext.broadcast(weights))
+        shared = encoded.sparkSession.sparkContext.broadcast(weights)
+        return replace(self, weights=shared, tokens_seen=self.tokens_seen + int(tokens.sum()))
 
-    def _batches(self, texts: list[bytes], overlap: int, size: int, shuffled: bool = False) -> Iterator[tuple]:
+    def _batches(
+        self, texts: list[bytes], overlap: int, next_size: Callable[[], int], shuffled: bool = False
+    ) -> Iterator[tuple]:
         """Batches of windows: each one's text, its tokens, and which predictions count. Each token counts once."""
         ids, bounds = self.encoder.unpack(texts)
         places, stride = np.arange(self.settings.context + 1), self.settings.context - overlap
@@ -144,7 +156,9 @@ class LanguageModel:
         starts = bounds[owners] + number * stride
         first, last = np.where(number > 0, overlap, 0), predictions[owners] - number * stride
         order = np.random.default_rng(self.settings.seed).permutation(len(first)) if shuffled else np.argsort(first)
-        for batch in np.array_split(order, math.ceil(len(order) / size)):
+        while len(order):
+            batches_left = math.ceil(len(order) / next_size())
+            batch, order = np.split(order, [len(order) // batches_left])
             scored = (places[:-1] >= first[batch, None]) & (places[:-1] < last[batch, None])
             # What follows a text's end in its last window is never scored, and the mask hides it from what is.
             yield owners[batch], ids.take(starts[batch, None] + places, mode="clip"), scored

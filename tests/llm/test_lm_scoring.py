@@ -80,3 +80,9 @@ def test_training_learns_to_attend_to_earlier_words(spark):
     model, baseline, tokens = scores.agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
     best_from_last_word_alone = -math.log10(len(names)) * tokens / 2
     assert baseline < best_from_last_word_alone < 2 * model < 0
+
+
+def test_batches_grow_with_the_tokens_seen_up_to_their_limit():
+    settings = Settings(context=32, batch_windows=256)
+    assert [settings.batch_size(32 * windows) for windows in (0, 100, 10_000, 10**12)] == [8, 10, 100, 256]
+    assert Settings(batch_windows=2).batch_size(0) == 2
