@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import attention
-from halfstar.llm.attention import Network
+from halfstar.llm.attention import ADAM_DECAYS, Adam, Network
 from halfstar.llm.lm_scoring import LanguageModel, Settings, score_documents, untrained_model
 from halfstar.llm.pieces import PieceModel
 from tests.llm.texts import documents, prose
@@ -52,6 +52,24 @@ def test_single_precision_stays_close_to_double():
     assert np.linalg.norm(gradients[0] - gradients[1]) < 0.03 * np.linalg.norm(gradients[0])
 
 
+@pytest.mark.parametrize("width", [3, 4])
+def test_adam_follows_the_textbook_and_leaves_unused_tokens_alone(width):
+    network = Network.for_counts(np.arange(20, 0, -1.0), width, context=5, classes=4)
+    windows, scored = np.random.default_rng(4).integers(0, 14, (6, 6)), np.ones((6, 5), bool)
+    start, (slow, slower) = random_weights(network), ADAM_DECAYS
+    adam, expected, mean, square = Adam(network, start, rate=0.01), start.copy(), 0, 0
+    for step in (1, 2, 3):
+        adam.step(windows, scored)
+        gradient = np.zeros_like(start)
+        network.log_probabilities(expected, windows, scored, gradient)
+        mean = slow * mean + (1 - slow) * gradient / scored.size
+        square = slower * square + (1 - slower) * (gradient / scored.size) ** 2
+        expected -= 0.01 * mean / (1 - slow**step) / (np.sqrt(square / (1 - slower**step)) + 1e-7)
+    assert adam.weights == pytest.approx(expected, abs=1e-4)
+    assert (adam.weights[windows[:, :-1]] != start[windows[:, :-1]]).all()
+    assert (adam.weights[14:20] == start[14:20]).all()
+
+
 def test_overlapping_windows_score_each_token_once(spark):
     settings, pieces = Settings(width=4, context=8, overlap=3), PieceModel.load(spark)
     words = spark.createDataFrame([(b"an", 9), (b"be", 4), (b"ka", 1)], "term binary, count bigint")
