@@ -11,11 +11,12 @@ from the solution than the largest ratio of residual to row sum, so the fit stop
 import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
-from halfstar.models.matrix import RatingMatrix, UnsettledFitError
+from halfstar.models.matrix import RatingMatrix, UnsettledFitError, UserStep
 from halfstar.operators.lookup import Lookup
 
 log = logging.getLogger(__name__)
@@ -45,9 +46,8 @@ def fit_jointly(
     if lam <= 0:
         raise ValueError("lambda must be above 0, or the effects are not unique")
     mean = ratings.agg(F.avg("rating")).first()[0]
-    shrunk_count = f"(count(*) + {double(lam)})"
-    with RatingMatrix(ratings.selectExpr("user_id", "movie_id", f"rating - {double(mean)} AS deviation")) as matrix:
-        stored = _initial_state(matrix, shrunk_count, lam)
+    with RatingMatrix(ratings.selectExpr("user_id", "movie_id", f"rating - {double(mean)} AS value")) as matrix:
+        stored = _initial_state(matrix, lam)
         state, previous_progress, iterations = stored.frame, None, 0
         while True:
             progress, bound = state.selectExpr(
@@ -60,39 +60,54 @@ def fit_jointly(
                 raise UnsettledFitError(f"after {iterations} iterations an effect may be off by {bound:.2g} stars")
             carry = progress / previous_progress if previous_progress else 0.0
             state = state.withColumn("direction", F.expr(f"residual / diagonal + {double(carry)} * direction"))
-            previous, stored = stored, _with_image(matrix, stored.derive(state), shrunk_count)
+            previous, stored = stored, _with_image(matrix, state, lam)
             previous.discard()
             step = double(progress / stored.metrics["curvature"])
             moved = {"effect": F.expr(f"effect + {step} * direction"), "residual": F.expr(f"residual - {step} * image")}
             state, previous_progress = stored.frame.withColumns(moved).drop("image"), progress
             iterations += 1
-        user_effect = F.expr(f"sum(deviation - effect) / {shrunk_count} AS effect")
-        users = matrix.per_user(stored.derive(state)).agg(F.count("*").alias("reviews"), user_effect)
+        users = matrix.per_user(state.selectExpr("movie_id", "array(effect) AS vector"), _user_effects(lam))
+        users = users.selectExpr("user_id", "CAST(vector[0] AS bigint) AS reviews", "vector[1] AS effect")
         users = Lookup.store(users, "user_id").frame
     movies = state.select("movie_id", "reviews", "effect")
     return JointEffects(mean, movies, users, iterations, bound)
 
 
-def _initial_state(matrix: RatingMatrix, shrunk_count: str, lam: float) -> Lookup:
-    """Per movie, starting from an effect of 0: the system's residual, its row sum and an estimate of its diagonal."""
-    users = matrix.cells.groupBy("user_id").agg(
-        F.expr(f"sum(deviation) / {shrunk_count} AS user_effect"), F.expr(f"1 / {shrunk_count} AS user_share")
+def _user_effects(lam: float) -> UserStep:
+    """From the movies' effects, each user's number of rows and best effect."""
+    return UserStep(
+        lambda deviations, effects: _counted(deviations - effects),
+        lambda sums: np.column_stack([sums[:, 0], sums[:, 1] / (sums[:, 0] + lam)]),
     )
-    movies = matrix.per_movie(Lookup.store(users, "user_id")).agg(
-        F.count("*").alias("reviews"),
-        F.expr("sum(deviation - user_effect) AS residual"),
-        F.expr(f"{double(lam)} * (1 + sum(user_share)) AS row_sum"),
-        F.expr(f"{shrunk_count} - sum(user_share) AS diagonal"),
+
+
+def _counted(*terms: np.ndarray) -> np.ndarray:
+    """Columns of terms behind one of ones, which sums to the number of rows."""
+    return np.hstack([np.ones_like(terms[0]), *terms])
+
+
+def _initial_state(matrix: RatingMatrix, lam: float) -> Lookup:
+    """Per movie, starting from an effect of 0: the system's residual, its row sum and an estimate of its diagonal."""
+
+    def residuals_and_shares(deviations: np.ndarray, users: np.ndarray) -> np.ndarray:
+        return _counted(deviations - users[:, 1:], 1 / (users[:, :1] + lam))
+
+    start = matrix.movies.withColumn("vector", F.array(F.lit(0.0)))
+    movies = matrix.per_movie(start, _user_effects(lam), residuals_and_shares, 3).selectExpr(
+        "movie_id",
+        "CAST(sums[0] AS bigint) AS reviews",
+        "sums[1] AS residual",
+        f"{double(lam)} * (1 + sums[2]) AS row_sum",
+        f"sums[0] + {double(lam)} - sums[2] AS diagonal",
     )
     return Lookup.store(movies.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), "movie_id")
 
 
-def _with_image(matrix: RatingMatrix, state: Lookup, shrunk_count: str) -> Lookup:
+def _with_image(matrix: RatingMatrix, state: DataFrame, lam: float) -> Lookup:
     """Add the system's product with ``direction``: what the movies would gain, less what their users take back."""
-    responses = matrix.per_user(state).agg(F.expr(f"sum(direction) / {shrunk_count} AS response"))
-    responses = Lookup.store(responses, "user_id")
-    sums = matrix.per_movie(responses).agg(F.expr(f"{shrunk_count} AS gain"), F.sum("response").alias("taken_back"))
-    product = state.frame.join(sums, "movie_id").withColumn("image", F.expr("gain * direction - taken_back"))
-    stored = Lookup.store(product.drop("gain", "taken_back"), "movie_id", curvature=F.expr("sum(direction * image)"))
-    responses.discard()
-    return stored
+    respond = UserStep(lambda _, directions: _counted(directions), lambda sums: sums[:, 1:] / (sums[:, :1] + lam))
+    directions = state.selectExpr("movie_id", "array(direction) AS vector")
+    taken_back = matrix.per_movie(directions, respond, lambda _, responses: responses, 1)
+    image = F.expr(f"(reviews + {double(lam)}) * direction - sums[0]")
+    product = state.join(taken_back.hint("merge"), "movie_id").withColumn("image", image)
+    return Lookup.store(product.drop("sums"), "movie_id", curvature=F.expr("sum(direction * image)"))

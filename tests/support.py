@@ -59,9 +59,8 @@ def write_delivery_text(data_dir: str, folder: Path) -> tuple[str, str]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -91,6 +90,16 @@ def physical_plan(frame: DataFrame) -> str:
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
     """The number of Spark jobs that an action runs, and of the rows that they read from files."""
+    jobs, stages = _run_measured(spark, action)
+    return jobs, sum(stage.inputRecords() for stage in stages)
+
+
+def shuffles_of(spark: SparkSession, action: Callable[[], object], least_rows: int) -> int:
+    """How many of an action's shuffles move at least so many rows."""
+    return sum(stage.shuffleWriteRecords() >= least_rows for stage in _run_measured(spark, action)[1])
+
+
+def _run_measured(spark: SparkSession, action: Callable[[], object]) -> tuple[int, list]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -102,7 +111,7 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int
     jobs = tracker.getJobIdsForGroup(group)
     # Spark soon forgets the stages that it skipped, which read nothing.
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-    return len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return len(jobs), [store.lastStageAttempt(stage) for stage in stages]
 
 
 def scratch_tables(spark: SparkSession) -> set[Path]:
