@@ -6,14 +6,19 @@ the very best movies, which takes no shuffle of the ratings to find. Only for th
 list is the whole ranking worked out and searched. The result is exact either way.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
 from halfstar.models.effects import EffectModel
+from halfstar.operators.blocks import blocks_for
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ranking import top_k, with_total_before
 from halfstar.operators.summaries import COMPARED_DECIMALS
+from halfstar.session import ROWS_PER_TASK
 
 SHORTLISTED_PER_PICK = 20
 
@@ -52,6 +57,24 @@ def first_unseen(ratings: DataFrame, users: DataFrame, movies: DataFrame, order:
     return picks.select(*users.columns, (F.col("position") + 1).alias("place"), *movies.columns)
 
 
+def unrated_pairs(pairs: DataFrame, ratings: DataFrame, reviews: int) -> DataFrame:
+    """The distinct pairs of user and movie that none of the ``reviews`` rows of ``ratings`` has.
+
+    Nearly all rated pairs differ, so a table of them would grow with all that a task reads. Copies are thinned out
+    batch by batch instead, and the number of tasks that then sort the pairs grows with the rows.
+    """
+    pair, tasks = ["user_id", "movie_id"], blocks_for(ratings.sparkSession, reviews, ROWS_PER_TASK)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(pair, use_threads=False).aggregate([]).to_batches()
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(thin_out, rows.schema).repartition(tasks, *pair)
+
+    return spread(pairs.select(pair)).join(spread(ratings.select(pair)).hint("merge"), pair, "left_anti").distinct()
+
+
 def _gaps_in_shortlist(ratings: DataFrame, shortlist: Lookup, length: int, count: int) -> Lookup:
     """The first unseen ``ranks`` of each user who has seen a shortlisted movie; ``exhausted`` if there are too few."""
     seen = attach(ratings, shortlist).where(F.isnotnull("rank"))
