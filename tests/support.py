@@ -99,6 +99,11 @@ def shuffles_of(spark: SparkSession, action: Callable[[], object], least_rows: i
     return sum(stage.shuffleWriteRecords() >= least_rows for stage in _run_measured(spark, action)[1])
 
 
+def writes_of(spark: SparkSession, action: Callable[[], object], rows: int) -> int:
+    """How many tables of just so many rows an action writes."""
+    return sum(stage.outputRecords() == rows for stage in _run_measured(spark, action)[1])
+
+
 def _run_measured(spark: SparkSession, action: Callable[[], object]) -> tuple[int, list]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
