@@ -9,7 +9,9 @@ from the solution than the largest ratio of residual to row sum, so the fit stop
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -43,6 +45,15 @@ def fit_jointly(
 
     Raises :class:`UnsettledFitError` if ``max_iterations`` don't suffice.
     """
+    with open_joint_fit(ratings, lam, tolerance, max_iterations) as fit:
+        return replace(fit, users=Lookup.store(fit.users, "user_id").frame)
+
+
+@contextmanager
+def open_joint_fit(
+    ratings: DataFrame, lam: float, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+) -> Iterator[JointEffects]:
+    """:func:`fit_jointly` for the length of a ``with`` block. The users' effects are worked out when they are read."""
     if lam <= 0:
         raise ValueError("lambda must be above 0, or the effects are not unique")
     mean = ratings.agg(F.avg("rating")).first()[0]
@@ -68,9 +79,7 @@ def fit_jointly(
             iterations += 1
         users = matrix.per_user(state.selectExpr("movie_id", "array(effect) AS vector"), _user_effects(lam))
         users = users.selectExpr("user_id", "CAST(vector[0] AS bigint) AS reviews", "vector[1] AS effect")
-        users = Lookup.store(users, "user_id").frame
-    movies = state.select("movie_id", "reviews", "effect")
-    return JointEffects(mean, movies, users, iterations, bound)
+        yield JointEffects(mean, state.select("movie_id", "reviews", "effect"), users, iterations, bound)
 
 
 def _user_effects(lam: float) -> UserStep:

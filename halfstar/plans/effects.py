@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.json import json_integer
 from halfstar.functions.sql import double
-from halfstar.models.converged import MAX_ITERATIONS, fit_jointly
+from halfstar.models.converged import MAX_ITERATIONS, open_joint_fit
 from halfstar.models.effects import EffectModel, Stage
 from halfstar.models.fitting import fit_effects
 from halfstar.models.ladder import DEFAULT_LAMBDA, FULL_MODEL, GENRE_MODEL, MOVIE_MODEL, USER_MODEL, fit_ladder
@@ -55,13 +55,13 @@ def converged_effects(
     Writes 'levels'. The manifest reports the iterations used, whether the fit settled, and its error bound.
     A fit that doesn't settle within ``max_iterations`` fails and publishes nothing.
     """
-    fit = fit_jointly(read_valid_ratings(spark, data_dir), lam, max_iterations=max_iterations)
-    movies, users = fit.movies.withColumnRenamed("movie_id", "id"), fit.users.withColumnRenamed("user_id", "id")
-    levels = labelled_union({"movie": movies, "user": users}, "stage")
-    levels = levels.selectExpr("stage", "id", "reviews", f"{double(fit.mean)} + effect AS level")
-    report = {"mu": fit.mean, "iterations": fit.iterations, "settled": True, "error_bound": fit.error_bound}
-    folder = OutputFolder.for_job(spark, "converged_effects", output_dir)
-    return folder.publish({"levels": levels}, **report).table("levels")
+    with open_joint_fit(read_valid_ratings(spark, data_dir), lam, max_iterations=max_iterations) as fit:
+        movies, users = fit.movies.withColumnRenamed("movie_id", "id"), fit.users.withColumnRenamed("user_id", "id")
+        levels = labelled_union({"movie": movies, "user": users}, "stage")
+        levels = levels.selectExpr("stage", "id", "reviews", f"{double(fit.mean)} + effect AS level")
+        report = {"mu": fit.mean, "iterations": fit.iterations, "settled": True, "error_bound": fit.error_bound}
+        folder = OutputFolder.for_job(spark, "converged_effects", output_dir)
+        return folder.publish({"levels": levels}, **report).table("levels")
 
 
 def effects_of_any_table(
