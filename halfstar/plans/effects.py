@@ -13,7 +13,7 @@ from halfstar.functions.sql import double
 from halfstar.models.converged import MAX_ITERATIONS, open_joint_fit
 from halfstar.models.effects import EffectModel, Stage
 from halfstar.models.fitting import fit_effects
-from halfstar.models.ladder import DEFAULT_LAMBDA, FULL_MODEL, GENRE_MODEL, MOVIE_MODEL, USER_MODEL, fit_ladder
+from halfstar.models.ladder import DEFAULT_LAMBDA, GENRE_MODEL, MOVIE_MODEL, USER_MODEL, fit_ladder, open_ladder
 from halfstar.operators.summaries import labelled_union
 from halfstar.plans.dimensions import TIME_DIMENSIONS
 from halfstar.sources.outputs import OutputFolder
@@ -38,8 +38,8 @@ def genre_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBD
 
 def time_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """What release year, review year, week and hour each add after the movie, user and genre effects."""
-    model = _fit(spark, data_dir, lam, FULL_MODEL)
-    return model.stacked_effects(TIME_DIMENSIONS, "period", "int", effect_plain=0, effect_shrunk=lam)
+    with open_ladder(*read_ratings_and_movies(spark, data_dir), [0, lam]) as model:
+        return model.stacked_effects(TIME_DIMENSIONS, "period", "int", effect_plain=0, effect_shrunk=lam)
 
 
 @scratch_scope()
