@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.skew import SALT, HotKeys
@@ -76,9 +77,7 @@ class BlockedRows:
                 others.append(lookup)
                 continue
             if lookup.frame not in self._sent:
-                wanted = self.rows.select(BLOCK, lookup.key).distinct()
-                entries = _join(wanted, lookup.frame.hint("merge"), lookup.key, how="inner")
-                self._sent[lookup.frame] = self.keep(self.deliver(entries))
+                self._sent[lookup.frame] = self._send(lookup, self.rows)
             rows = _join(rows, self._sent[lookup.frame].hint("shuffle_hash"), lookup.key, BLOCK)
         return attach(rows, *others)
 
@@ -97,6 +96,21 @@ class BlockedRows:
         while self._kept:
             self._kept.pop().unpersist()
 
+    def _send(self, lookup: Lookup, rows: DataFrame) -> DataFrame:
+        """Bring each of the table's entries to the blocks in which ``rows`` name it.
+
+        Entries with equal texts and counts travel side by side, so that the shuffle compresses what they share.
+        They are put in that order while there is still one of each, and only then repeated for their blocks.
+        """
+        key, table = lookup.key, lookup.frame.hint("merge")
+        wanted = rows.select(BLOCK, key).distinct().repartition(self.count, key)
+        routes = wanted.groupBy(key).agg(F.collect_list(BLOCK).alias(BLOCK))
+        # A null-safe join would shuffle the routes once more.
+        entries = _join(routes, table, key, how="inner") if lookup.has_null_key else routes.join(table, key)
+        values = table.drop(key).schema
+        alike = [part.name for kind in (StringType, IntegralType) for part in values if isinstance(part.dataType, kind)]
+        return self.keep(self.deliver(entries.sortWithinPartitions(*alike, key).withColumn(BLOCK, F.explode(BLOCK))))
+
 
 @dataclass(frozen=True)
 class BlockedTable:

@@ -99,6 +99,11 @@ def shuffles_of(spark: SparkSession, action: Callable[[], object], least_rows: i
     return sum(stage.shuffleWriteRecords() >= least_rows for stage in _run_measured(spark, action)[1])
 
 
+def shuffle_sizes(spark: SparkSession, action: Callable[[], object]) -> list[tuple[int, int]]:
+    """The rows and the bytes that each of an action's stages shuffles."""
+    return [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in _run_measured(spark, action)[1]]
+
+
 def writes_of(spark: SparkSession, action: Callable[[], object], rows: int) -> int:
     """How many tables of just so many rows an action writes."""
     return sum(stage.outputRecords() == rows for stage in _run_measured(spark, action)[1])
