@@ -7,6 +7,7 @@ blocks instead, each getting just the entries that its rows name: once per block
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ class BlockedRows:
         spark, keys = rows.sparkSession, rows if keys_from is None else keys_from
         hot = HotKeys.find(keys, key, tasks_of=lambda count: blocks_for(spark, count, rows_per_block))
         self.key, self.count, self.has_hot_keys = key, hot.tasks, hot.spreads is not None
+        self.is_open = True
         self._kept: list[DataFrame] = []
         self._sent: dict[DataFrame, DataFrame] = {}
         self._key_type = rows.select(key).schema[0].dataType
@@ -81,6 +83,10 @@ class BlockedRows:
             rows = _join(rows, self._sent[lookup.frame].hint("shuffle_hash"), lookup.key, BLOCK)
         return attach(rows, *others)
 
+    def supply(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
+        """Add a large table's columns to other rows that were dealt to these blocks, without moving them again."""
+        return _join(rows, self._send(lookup, rows).hint("shuffle_hash"), lookup.key, BLOCK)
+
     def per_key(self, rows: DataFrame, aggregates: Iterable[Column], keep: bool = True) -> "BlockedTable":
         """Each key's aggregates over these rows. Only hot keys' sums are shuffled.
 
@@ -93,6 +99,7 @@ class BlockedRows:
 
     def close(self) -> None:
         """Release the rows and whatever was kept with them."""
+        self.is_open = False
         while self._kept:
             self._kept.pop().unpersist()
 
@@ -129,13 +136,20 @@ class BlockedTable:
         """Add the table's columns to the blocks' own rows."""
         return self._attach(rows, self.hot)
 
-    def receive(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Add the table's columns to other rows by moving those, not the table. ``keys`` is scanned for hot ones."""
+    def receive(self, rows: DataFrame, keys: DataFrame, *followers: Lookup) -> DataFrame:
+        """Add the table's columns to other rows by moving those, not the table. ``keys`` is scanned for hot ones.
+
+        :param followers: large tables by other keys, whose columns the rows get once they are in the blocks.
+        """
         hot = HotKeys.find(keys, self.blocks.key, tasks_of=lambda _: self.blocks.count)
         everywhere = self.hot
         if hot.spreads is not None:
             everywhere = self._and_hot(hot.mark(self.ordinary, IS_HOT).where(IS_HOT).drop(IS_HOT))
-        return self._attach(self.blocks.deal(rows, hot), everywhere).drop(BLOCK)
+        if followers and self.blocks.is_open:
+            dealt = reduce(self.blocks.supply, followers, self.blocks.keep(self.blocks.deal(rows, hot)))
+        else:
+            dealt = self.blocks.deal(attach(rows, *followers), hot)
+        return self._attach(dealt, everywhere).drop(BLOCK)
 
     def _and_hot(self, entries: DataFrame) -> DataFrame:
         return entries.drop(BLOCK) if self.hot is None else entries.drop(BLOCK).unionByName(self.hot)

@@ -39,7 +39,7 @@ class Lookup:
 
     ``rows`` and ``size``, in uncompressed bytes, are never understated. ``metrics`` holds the further aggregates
     that the caller asked for. A table that stays in the tasks that worked it out has a join of its own, ``receive``,
-    which takes the rows and a table of their keys.
+    which takes the rows, a table of their keys, and any large lookups that are to meet the rows in those tasks.
     """
 
     frame: DataFrame
@@ -49,7 +49,7 @@ class Lookup:
     has_null_key: bool
     metrics: dict[str, Any] = field(default_factory=dict)
     scratch: ScratchTable | None = None
-    receive: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    receive: Callable[..., DataFrame] | None = None
 
     @classmethod
     def store(cls, frame: DataFrame, key: str, **metrics: Column) -> "Lookup":
@@ -95,8 +95,14 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     A lookup's key may be a column that an earlier lookup adds. Joins that shuffle go first where they can, so
     that the rows are still narrow when they move. Each of them first scans ``rows`` for hot keys, so rows that
     are costly to compute should be stored beforehand.
+
+    Rows that have to go to a table's own tasks move only that once: the other large tables follow them there.
     """
-    joined = rows
+    joined, large = rows, [lookup for lookup in lookups if not lookup.is_small and lookup.key in rows.columns]
+    if host := next((lookup for lookup in large if lookup.receive), None):
+        followers = [lookup for lookup in large if not lookup.receive]
+        joined = host.receive(rows, rows.select(host.key), *followers)
+        lookups = [lookup for lookup in lookups if lookup not in (host, *followers)]
     for lookup in sorted(lookups, key=lambda lookup: lookup.is_small or lookup.key not in rows.columns):
         if not lookup.is_small:
             keys = (rows if lookup.key in rows.columns else joined).select(lookup.key)
