@@ -84,8 +84,16 @@ class BlockedRows:
         return attach(rows, *others)
 
     def supply(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
-        """Add a large table's columns to other rows that were dealt to these blocks, without moving them again."""
-        return _join(rows, self._send(lookup, rows).hint("shuffle_hash"), lookup.key, BLOCK)
+        """Add a large table's columns to other rows that were dealt to these blocks, without moving them again.
+
+        A block is sent only the entries that it didn't get for its own rows.
+        """
+        key, held = lookup.key, self._sent.get(lookup.frame)
+        if held is None:
+            return _join(rows, self._send(lookup, rows).hint("shuffle_hash"), key, BLOCK)
+        lacking = _join(rows, held.select(key, BLOCK).hint("shuffle_hash"), key, BLOCK, how="left_anti")
+        joined = _join(rows, held.hint("shuffle_hash"), key, BLOCK)
+        return _fill_in(joined, self._send(lookup, lacking).hint("shuffle_hash"), key, BLOCK)
 
     def per_key(self, rows: DataFrame, aggregates: Iterable[Column], keep: bool = True) -> "BlockedTable":
         """Each key's aggregates over these rows. Only hot keys' sums are shuffled.
@@ -110,7 +118,7 @@ class BlockedRows:
         They are put in that order while there is still one of each, and only then repeated for their blocks.
         """
         key, table = lookup.key, lookup.frame.hint("merge")
-        wanted = rows.select(BLOCK, key).distinct().repartition(self.count, key)
+        wanted = rows.select(BLOCK, key).distinct().repartition(key)
         routes = wanted.groupBy(key).agg(F.collect_list(BLOCK).alias(BLOCK))
         # A null-safe join would shuffle the routes once more.
         entries = _join(routes, table, key, how="inner") if lookup.has_null_key else routes.join(table, key)
@@ -158,12 +166,14 @@ class BlockedTable:
         """Join within each block, and broadcast the entries that are needed ``everywhere``."""
         key = self.blocks.key
         joined = _join(rows, self.ordinary.hint("shuffle_hash"), key, BLOCK)
-        if everywhere is None:
-            return joined
-        spares = {name: f"_hot_{name}" for name in everywhere.columns if name != key}
-        joined = _join(joined, F.broadcast(everywhere.withColumnsRenamed(spares)), key)
-        joined = joined.withColumns({name: F.coalesce(name, spare) for name, spare in spares.items()})
-        return joined.drop(*spares.values())
+        return joined if everywhere is None else _fill_in(joined, F.broadcast(everywhere), key)
+
+
+def _fill_in(rows: DataFrame, entries: DataFrame, key: str, *places: str) -> DataFrame:
+    """Join further entries of a table to rows that have its columns from an earlier join."""
+    spares = {name: f"_spare_{name}" for name in entries.columns if name not in (key, *places)}
+    joined = _join(rows, entries.withColumnsRenamed(spares), key, *places)
+    return joined.withColumns({name: F.coalesce(name, spare) for name, spare in spares.items()}).drop(*spares.values())
 
 
 def _join(rows: DataFrame, table: DataFrame, key: str, *places: str, how: str = "left") -> DataFrame:
