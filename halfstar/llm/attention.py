@@ -6,6 +6,7 @@ Both steps start from the corpus's token frequencies, so the untrained network i
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -22,6 +23,9 @@ MAX_LOGIT = 30
 # How a 32-bit float stores its exponent.
 FLOAT_EXPONENT_UNIT, FLOAT_EXPONENT_BIAS = 2**23, 127
 ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.99), 1e-8
+# Attention is worked out in tiles of about this many logits. Their arrays stay in the processor's cache, and are
+# small enough for the allocator to reuse rather than hand back to the system.
+TILE_LOGITS = 2**16
 
 
 class Layers(NamedTuple):
@@ -80,37 +84,30 @@ class Network:
         net, inputs = self.layers(weights), windows[:, :-1]
         # Places before the first scored one serve only as context, so they ask no queries.
         asking = slice(int(scored.any(axis=0).argmax()), None)
-        embedded = net.tokens.take(inputs, axis=0)
-        embedded += net.positions
-        keys, own = _transposed(embedded).copy(), np.ascontiguousarray(embedded[:, asking])
-        queries = _dense(own, net.query)
-        attention = _exponentiate(queries @ keys)
-        attention *= np.tri(self.context, dtype=weights.dtype)[asking]
-        # The 1 lets a token attend to nothing, and keeps the divisor away from 0.
-        attention *= 1 / (1 + _row_sums(attention))
-        attended = attention @ embedded
-        hidden = _dense(attended, net.value)
-        hidden += own
-
         grad, result = None if gradient is None else self.layers(gradient), np.zeros(scored.shape, weights.dtype)
-        result[:, asking], d_hidden = self._predict(net, grad, hidden, windows[:, 1:][:, asking], scored[:, asking])
+        mask, tiles = np.tri(self.context, dtype=weights.dtype)[asking], []
+
+        def attend() -> np.ndarray:
+            hidden = np.empty((len(windows), len(mask), self.width), weights.dtype)
+            for tile in _tiles(len(windows), mask.size):
+                forward = _Attention.over(net, inputs[tile], mask)
+                _dense(forward.attended, net.value, out=hidden[tile])
+                hidden[tile] += forward.own
+                if grad:
+                    tiles.append((tile, forward))
+            return hidden
+
+        result[:, asking], d_hidden = self._predict(net, grad, attend(), windows[:, 1:][:, asking], scored[:, asking])
         if grad is None:
             return result
 
-        grad.value[:] += _flat(attended).T @ _flat(d_hidden)
-        d_attended = _dense(d_hidden, net.value.T)
-        d_scores = d_attended @ keys
-        d_scores -= _row_sums(d_attended * attended)
-        d_scores *= attention
-        d_queries = d_scores @ embedded
-        grad.query[:] += _flat(own).T @ _flat(d_queries)
-        d_embedded = _transposed(attention) @ d_attended
-        d_embedded += _transposed(d_scores) @ queries
-        d_embedded[:, asking] += d_hidden + _dense(d_queries, net.query.T)
+        d_queries, d_embedded = np.empty_like(d_hidden), np.empty((*inputs.shape, self.width), weights.dtype)
+        for tile, forward in tiles:
+            forward.backward(net, d_hidden[tile], d_queries[tile], d_embedded[tile])
+            _add_rows(grad.tokens, inputs[tile].ravel(), _flat(d_embedded[tile]))
+        grad.value[:] += _flat(np.concatenate([forward.attended for _, forward in tiles])).T @ _flat(d_hidden)
+        grad.query[:] += _flat(np.concatenate([forward.own for _, forward in tiles])).T @ _flat(d_queries)
         grad.positions[:] += d_embedded.sum(axis=0)
-        rows = inputs.astype(np.intp).ravel()
-        for total, parts in zip(grad.tokens.T, _flat(d_embedded).T):
-            np.add.at(total, rows, parts)
         return result
 
     def used_rows(self, windows: np.ndarray) -> np.ndarray:
@@ -132,6 +129,7 @@ class Network:
         groups = np.where(scored, self.class_of.take(targets), len(self.class_priors)).ravel()
         by_class = np.argsort(groups, kind="stable")[: np.count_nonzero(scored)]
         states, tokens, classes = _flat(hidden).take(by_class, axis=0), targets.take(by_class), groups.take(by_class)
+        del hidden
 
         among_classes = _Choice(net.classes, self.class_priors, [0, len(net.classes)], [0, len(states)])
         logs, d_states = among_classes.log_probabilities(states, classes, grad and grad.classes)
@@ -142,13 +140,12 @@ class Network:
         if grad:
             d_states[:learnt] += d_more
 
-        back = np.full(len(groups), len(by_class))
-        back[by_class] = np.arange(len(by_class))
-
         def in_place(values: np.ndarray) -> np.ndarray:
-            return np.concatenate([values, np.zeros_like(values[:1])]).take(back.reshape(scored.shape), axis=0)
+            placed = np.zeros((len(groups), values.shape[1]), values.dtype)
+            _put_rows(placed, by_class, values)
+            return placed.reshape(*scored.shape, -1)
 
-        return in_place(logs), grad and in_place(d_states)
+        return in_place(logs[:, None])[..., 0], grad and in_place(d_states)
 
 
 class Adam:
@@ -162,12 +159,56 @@ class Adam:
     def step(self, windows: np.ndarray, scored: np.ndarray) -> None:
         self._network.log_probabilities(self.weights, windows, scored, self._gradient)
         rows, tokens, (slow, slower) = self._network.used_rows(windows), int(np.count_nonzero(scored)), ADAM_DECAYS
-        gradient, self._gradient[rows] = self._gradient.take(rows, axis=0) / tokens, 0
-        self._mean[rows] = mean = slow * self._mean.take(rows, axis=0) + (1 - slow) * gradient
-        self._square[rows] = square = slower * self._square.take(rows, axis=0) + (1 - slower) * gradient**2
         self._steps, self.tokens = self._steps + 1, self.tokens + tokens
         rate = self._rate * (1 - slower**self._steps) ** 0.5 / (1 - slow**self._steps)
-        self.weights[rows] = self.weights.take(rows, axis=0) - rate * mean / (np.sqrt(square) + ADAM_EPSILON)
+        matrices = self.weights, self._gradient, self._mean, self._square
+        weights, gradient, mean, square = used = [matrix.take(rows, axis=0) for matrix in matrices]
+        gradient /= tokens
+        mean *= slow
+        mean += (1 - slow) * gradient
+        square *= slower
+        square += (1 - slower) * gradient**2
+        weights -= rate * mean / (np.sqrt(square) + ADAM_EPSILON)
+        gradient[:] = 0
+        for matrix, values in zip(matrices, used):
+            _put_rows(matrix, rows, values)
+
+
+class _Attention(NamedTuple):
+    """The attention layer's pass over some windows, with all that their gradient needs."""
+
+    embedded: np.ndarray
+    keys: np.ndarray
+    own: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    attended: np.ndarray
+
+    @classmethod
+    def over(cls, net: Layers, inputs: np.ndarray, mask: np.ndarray) -> "_Attention":
+        """The ``mask`` has a row for each of the last places, which ask the queries."""
+        embedded = net.tokens.take(inputs, axis=0)
+        embedded += net.positions
+        keys, own = _transposed(embedded).copy(), np.ascontiguousarray(embedded[:, -len(mask) :])
+        queries = _dense(own, net.query)
+        attention = _exponentiate(queries @ keys)
+        attention *= mask
+        # The 1 lets a token attend to nothing, and keeps the divisor away from 0.
+        attention *= 1 / (1 + _row_sums(attention))
+        return cls(embedded, keys, own, queries, attention, attention @ embedded)
+
+    def backward(self, net: Layers, d_hidden: np.ndarray, d_queries: np.ndarray, d_embedded: np.ndarray) -> None:
+        """Fill in ``d_queries`` and ``d_embedded``."""
+        d_attended = _dense(d_hidden, net.value.T.copy())
+        d_scores = d_attended @ self.keys
+        d_scores -= _row_sums(d_attended * self.attended)
+        d_scores *= self.attention
+        np.matmul(d_scores, self.embedded, out=d_queries)
+        np.matmul(_transposed(self.attention), d_attended, out=d_embedded)
+        d_embedded += _transposed(d_scores) @ self.queries
+        d_own = _dense(d_queries, net.query.T.copy(), out=d_attended)
+        d_own += d_hidden
+        d_embedded[:, -d_own.shape[1] :] += d_own
 
 
 class _Choice(NamedTuple):
@@ -186,6 +227,9 @@ class _Choice(NamedTuple):
         self, states: np.ndarray, chosen: np.ndarray, d_table: np.ndarray | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Those of the ``chosen`` rows. With ``d_table``, adds to that and returns the states' gradient too."""
+        if d_table is None:
+            return np.log(self._odds_over_totals(states, chosen)) + np.log(self.priors.take(chosen)), None
+
         heights, widths = np.diff(self.bounds), np.diff(self.edges)
         offsets = bounds_of(heights * widths)
         odds, totals = np.empty(offsets[-1], states.dtype), np.empty(len(states), states.dtype)
@@ -202,8 +246,6 @@ class _Choice(NamedTuple):
         for rows, columns, block in parts:
             np.matmul(self.priors[rows], block, out=totals[columns])
         logs = np.log(picked / totals) + np.log(own_priors)
-        if d_table is None:
-            return logs, None
 
         odds[cells] -= totals / own_priors
         priors = self.priors[: len(self.table), None]
@@ -215,6 +257,34 @@ class _Choice(NamedTuple):
         d_table += priors * d_weighted
         return logs, d_states
 
+    def _odds_over_totals(self, states: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The chosen rows' probabilities over their priors, worked out one softmax at a time."""
+        ratios = np.empty(len(states), states.dtype)
+        for (first, last), (start, end) in zip(pairwise(self.bounds), pairwise(self.edges)):
+            odds, width = _exponentiate(self.table[first:last] @ states[start:end].T), end - start
+            cells = (chosen[start:end].astype(np.intp) - first) * width + np.arange(width)
+            ratios[start:end] = odds.take(cells) / (self.priors[first:last] @ odds)
+        return ratios
+
+
+def _tiles(windows: int, logits_each: int) -> Iterator[slice]:
+    size = max(TILE_LOGITS // logits_each, 1)
+    return (slice(first, first + size) for first in range(0, windows, size))
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Set ``matrix[rows]``, moving each row as one item."""
+    row = np.dtype((np.void, matrix.strides[0]))
+    matrix.view(row).put(rows, values.view(row))
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to ``matrix[rows]``, where rows may repeat. Two columns go as one complex column, which halves the steps."""
+    item = matrix.dtype if matrix.shape[1] % 2 else np.result_type(matrix, np.complex64)
+    rows = rows.astype(np.intp)
+    for total, parts in zip(matrix.view(item).T, values.view(item).T):
+        np.add.at(total, rows, parts)
+
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
     """Replace logits by their exponentials.
@@ -236,8 +306,8 @@ def _flat(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
-def _dense(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_flat(values) @ matrix).reshape(*values.shape[:-1], -1)
+def _dense(values: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    return np.matmul(_flat(values), matrix, out=None if out is None else _flat(out)).reshape(*values.shape[:-1], -1)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 1. The training texts' words are counted. The counts are a word unigram model, the baseline, and give the frequency of
    every subword once each distinct word has been split.
-2. Every text is stored as subword ids.
+2. Every text is stored as subword ids. The pass that looks its words up for the baseline gives these too.
 3. The network (:mod:`halfstar.llm.attention`) learns from every training token once. The texts are dealt into a few
    *phases*; in each, all tasks take Adam steps on their own texts, and Spark averages their updates.
 4. Overlapping windows slide over every text. Each scores only the tokens that the window before didn't reach.
@@ -17,14 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import binary_array, bounds_of, owners_of, unfold
 from halfstar.llm.attention import Adam, Network
 from halfstar.llm.corpus import MEGABYTE, Corpus, per_text, store_texts, stored_steps, text_blocks
 from halfstar.llm.pieces import PieceModel
-from halfstar.llm.terms import Terms, TermTable, count_terms, least_head_count
+from halfstar.llm.terms import Packer, Terms, TermTable, count_terms, least_head_count
+from halfstar.llm.vocabulary import Vocabulary
 from halfstar.llm.words import Words
 from halfstar.sources.scratch import materialise
 
@@ -72,20 +73,24 @@ class Encoder:
         """The subwords of some encoded texts in one array, and the texts' bounds in it."""
         return np.frombuffer(b"".join(packed), self.rank.dtype), bounds_of(list(map(len, packed))) // self.rank.itemsize
 
-    def _encode_block(self, texts: list[bytes]) -> list[pa.Array]:
-        words, table = Words(texts, lower=True), self.frequent.value
-        encoded = words.array().dictionary_encode()
-        entry = pc.index_in(encoded.dictionary, table["term"])
-        is_rare = entry.is_null().to_numpy(False)
-        rare = self.pieces.encode(encoded.dictionary.filter(is_rare).to_numpy(False).tolist())
-        pieces = pa.concat_arrays([*table["ids"].take(entry.drop_null()).chunks, pa.array(rare, table["ids"].type)])
-        place = np.where(is_rare, len(is_rare) - len(rare) + is_rare.cumsum(), (~is_rare).cumsum()) - 1
-        pieces = pieces.take(place[encoded.indices.to_numpy()])
+    def split(self, words: pa.Array) -> pa.Array:
+        """Each word's subwords, packed as bytes."""
+        (rows, rare), known = self.frequent.value.encode(words), self.frequent.value.table["ids"]
+        fresh = pa.array(self.pieces.encode(rare.to_numpy(False).tolist()), known.type)
+        pieces = pa.concat_arrays([*known.chunks, fresh]).take(rows)
+        ranks = self.rank.take(pieces.flatten().to_numpy())
+        return binary_array(ranks.tobytes(), pieces.offsets.to_numpy() * ranks.itemsize)
+
+    def join(self, subwords: pa.Array, bounds: np.ndarray) -> pa.Array:
+        """The encoded texts, given the :meth:`split` words of all of them and the texts' bounds among those."""
+        marks = self.rank[[self.pieces.processor.bos_id(), self.pieces.processor.eos_id()]]
+        _, offsets, data = subwords.buffers()
+        bodies = binary_array(data, np.frombuffer(offsets, np.int32)[subwords.offset + bounds])
+        return pc.binary_join_element_wise(marks[:1].tobytes(), bodies, marks[1:].tobytes(), b"")
 
-        bounds = pieces.offsets.to_numpy()[words.bounds]
-        marks = np.tile([self.pieces.processor.bos_id(), self.pieces.processor.eos_id()], len(texts))
-        ids = np.insert(pieces.flatten().to_numpy(), np.repeat(bounds, 2)[1:-1], marks)
-        return [binary_array(self.rank[ids].tobytes(), (bounds + 2 * np.arange(len(bounds))) * self.rank.itemsize)]
+    def _encode_block(self, texts: list[bytes]) -> list[pa.Array]:
+        words = Words(texts, lower=True)
+        return [self.join(self.split(words.array()), words.bounds)]
 
 
 @dataclass(frozen=True)
@@ -183,7 +188,7 @@ def untrained_model(words: DataFrame, texts: int, pieces: PieceModel, settings:
     counts[pieces.processor.eos_id()] += texts
     by_frequency = np.argsort(-counts, kind="stable")
     rank = np.argsort(by_frequency).astype(np.min_scalar_type(len(counts)))
-    encoder = Encoder(pieces, context.broadcast(frequent), rank)
+    encoder = Encoder(pieces, context.broadcast(Vocabulary(frequent)), rank)
     network = Network.for_counts(counts[by_frequency], settings.width, settings.context)
     return LanguageModel(encoder, network, context.broadcast(network.initial_weights(settings.seed)), settings)
 
@@ -223,13 +228,15 @@ def score_documents(
         model = untrained_model(words.frame, ends, PieceModel.load(spark, model_path), settings)
 
         phase = F.when(is_training, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(settings.phases)))
-        sums, ids = baseline.head_sums(whole, _lower_case_words), model.encoder.encode(whole).alias("ids")
-        encoded = store_texts(corpus.rows.select(*corpus.carried, sums, ids, phase.alias("phase")), "phase")
-        score = model.trained(encoded.frame).score(F.col("ids"))
-        scored = materialise(encoded.frame.select(*corpus.carried, "sums", score.alias("lm")))
-        kept += [scored, baseline.tail.scratch]
-
-    scores = baseline.add_tail(scored.frame)
+        sums = baseline.head_sums(whole, _lower_case_words, _subword_packer(spark, baseline, model.encoder))
+        encoded = store_texts(corpus.rows.select(*corpus.carried, sums, phase.alias("phase")), "phase")
+        rows = encoded.frame.withColumn("ids", F.col("sums.head.packed"))
+        score = model.trained(rows).score(F.col("ids"))
+        scored = materialise(rows.select(*corpus.carried, baseline.without_tail_terms(), score.alias("lm")))
+        kept += [encoded, scored, baseline.tail.scratch]
+
+    scores = baseline.add_tail(encoded.frame, scored.frame)
+    encoded.discard()
     baseline.tail.discard()
     return corpus.result(
         scores,
@@ -242,6 +249,17 @@ def score_documents(
     )
 
 
+def _subword_packer(spark: SparkSession, baseline: TermTable, encoder: Encoder) -> Packer:
+    """Encodes texts from their words' rows in the baseline's head, whose words are split once for all texts."""
+    head = spark.sparkContext.broadcast(encoder.split(baseline.head.value.table["term"].combine_chunks()))
+
+    def pack(words: Terms, rows: np.ndarray, others: pa.Array) -> pa.Array:
+        subwords = pa.concat_arrays([head.value, encoder.split(others)]).take(rows)
+        return encoder.join(subwords, bounds_of(words.lengths - 1))
+
+    return pack
+
+
 def _lower_case_words(texts: list[bytes]) -> Terms:
     words = Words(texts, lower=True)
     return Terms(words.array(), owners_of(words.counts), words.counts + 1)

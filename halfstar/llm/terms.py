@@ -8,13 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import runs
 from halfstar.llm.corpus import MEGABYTE, map_blocks, per_text, store_texts, stored_steps
+from halfstar.llm.vocabulary import Vocabulary
 from halfstar.operators.lookup import WORD_BYTES, Lookup, attach
 from halfstar.sources.scratch import materialise
 
@@ -31,6 +31,8 @@ class Terms(NamedTuple):
 
 
 Splitter = Callable[[list[bytes]], Terms]
+# Gets a block's terms and what the head's Vocabulary.encode makes of them. Returns some bytes for each text.
+Packer = Callable[[Terms, np.ndarray, pa.Array], pa.Array]
 
 
 def count_terms(rows: DataFrame, text: Column, split: Splitter) -> DataFrame:
@@ -73,7 +75,7 @@ class TermTable:
             head = table.where(in_head).drop("count").toArrow().combine_chunks()
             tail = Lookup.store(table.where(~in_head).drop("count"), "term")
             kept.append(tail.scratch)
-        return cls(frame.sparkSession.sparkContext.broadcast(head), tail)
+        return cls(frame.sparkSession.sparkContext.broadcast(Vocabulary(head)), tail)
 
     def sum_per_text(self, rows: DataFrame, text: Column, split: Splitter, *carried: Column | str) -> DataFrame:
         """The ``carried`` columns, the text's ``length`` and each value's sum over its terms; an unknown term adds 0.
@@ -82,40 +84,51 @@ class TermTable:
         """
         return self.add_tail(store_texts(rows.select(*carried, self.head_sums(text, split))).frame)
 
-    def head_sums(self, text: Column, split: Splitter) -> Column:
-        """The first half of :meth:`sum_per_text`: a column ``sums``, which must be stored before :meth:`add_tail`."""
+    def head_sums(self, text: Column, split: Splitter, pack: Packer | None = None) -> Column:
+        """The first half of :meth:`sum_per_text`: a column ``sums``, which must be stored before :meth:`add_tail`.
+
+        :param pack: more work on the same terms, which saves splitting the texts again. It gives ``sums.head.packed``.
+        """
         (_, term_type), *values = self.tail.frame.dtypes
         values = ", ".join(f"{name} {data_type}" for name, data_type in values)
         fields = f"length bigint, {values}, tail array<struct<term: {term_type}, frequency: int>>"
-        head = per_text(partial(_join_head, self.head, split), fields, text, block_bytes=BLOCK_BYTES)
+        fields += ", packed binary" if pack else ""
+        head = per_text(partial(_join_head, self.head, split, pack=pack), fields, text, block_bytes=BLOCK_BYTES)
         return F.struct(head.alias("head"), F.monotonically_increasing_id().alias("row")).alias("sums")
 
-    def add_tail(self, stored: DataFrame) -> DataFrame:
-        """The second half: replace the column ``sums`` by the text's ``length`` and the complete sums."""
-        names, others = self.tail.frame.columns[1:], stored.drop("sums").columns
+    def without_tail_terms(self) -> Column:
+        """The stored column ``sums`` less its bulk, for a step between the two halves to carry."""
+        head = F.struct(*(f"sums.head.{name}" for name in ("length", *self.tail.frame.columns[1:])))
+        return F.struct(head.alias("head"), "sums.row").alias("sums")
+
+    def add_tail(self, stored: DataFrame, derived: DataFrame | None = None) -> DataFrame:
+        """The second half: replace the column ``sums`` by the text's ``length`` and the complete sums.
+
+        :param derived: rows made from the stored ones :meth:`without_tail_terms`, to be completed in their place.
+        """
+        rows = stored if derived is None else derived
+        names, others = self.tail.frame.columns[1:], rows.drop("sums").columns
         with stored_steps(stored.sparkSession) as kept:
             postings = attach(stored.select("sums.row", F.inline("sums.head.tail")), self.tail).dropna(subset=names)
             sums = [F.sum(F.col("frequency") * F.col(name)).alias(f"tail_{name}") for name in names]
             tail_sums = Lookup.store(postings.groupBy("row").agg(*sums), "row")
             kept.append(tail_sums.scratch)
-        texts = stored.select(*others, "sums.row", *(f"sums.head.{name}" for name in ("length", *names)))
+        texts = rows.select(*others, "sums.row", *(f"sums.head.{name}" for name in ("length", *names)))
         totals = [(F.col(name) + F.coalesce(f"tail_{name}", F.lit(0))).alias(name) for name in names]
         return attach(texts, tail_sums).select(*others, "length", *totals)
 
 
-def _join_head(head: Broadcast, split: Splitter, texts: list[bytes]) -> list:
+def _join_head(head: Broadcast, split: Splitter, texts: list[bytes], pack: Packer | None = None) -> list:
     """Per text: its length, the sums over its head terms, and its other distinct terms with their frequencies."""
-    terms, table = split(texts), head.value
-    encoded = terms.values.dictionary_encode()
-    pairs = np.sort(terms.owners << 32 | encoded.indices.to_numpy())
+    terms, table = split(texts), head.value.table
+    rows, others = head.value.encode(terms.values)
+    values = (np.append(column.fill_null(0).to_numpy(), 0).take(rows, mode="clip") for column in table.columns[1:])
+    sums = [np.bincount(terms.owners, value, len(texts)).astype(value.dtype) for value in values]
+
+    rest = np.flatnonzero(rows >= len(table))
+    pairs = np.sort(terms.owners[rest] << 32 | rows[rest] - len(table))
     first, last = runs(pairs)
-    owner, term, frequency = pairs[first] >> 32, pairs[first] & 0xFFFFFFFF, last - first
-
-    entry = pc.index_in(encoded.dictionary, table["term"])
-    values = (column.take(entry).fill_null(0).to_numpy() for column in table.columns[1:])
-    sums = [np.bincount(owner, frequency * value[term], len(texts)).astype(value.dtype) for value in values]
-    rest = np.flatnonzero(entry.is_null().to_numpy(False)[term])
-    postings = [encoded.dictionary.take(term[rest]), frequency[rest].astype(np.int32)]
-    bounds = np.searchsorted(owner[rest], np.arange(len(texts) + 1))
+    postings = [others.take(pairs[first] & 0xFFFFFFFF), (last - first).astype(np.int32)]
+    bounds = np.searchsorted(pairs[first] >> 32, np.arange(len(texts) + 1))
     tail = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(postings, ["term", "frequency"]))
-    return [terms.lengths, *sums, tail]
+    return [terms.lengths, *sums, tail] + ([pack(terms, rows, others)] if pack else [])

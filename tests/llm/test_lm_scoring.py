@@ -1,11 +1,12 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import attention
+from halfstar.llm import attention, lm_scoring, terms
 from halfstar.llm.attention import ADAM_DECAYS, Adam, Network
 from halfstar.llm.lm_scoring import LanguageModel, Settings, score_documents, untrained_model
 from halfstar.llm.pieces import PieceModel
@@ -70,6 +71,49 @@ def test_adam_follows_the_textbook_and_leaves_unused_tokens_alone(width):
     assert (adam.weights[14:20] == start[14:20]).all()
 
 
+def test_scoring_never_holds_the_attention_of_a_whole_batch():
+    network = Network.for_counts(1e6 / np.arange(1, 2001), width=16, context=32)
+    weights, windows = network.initial_weights(0), np.random.default_rng(5).integers(0, 2000, (1024, 33))
+    tracemalloc.start()
+    try:
+        logs = network.log_probabilities(weights, windows, np.ones((1024, 32), bool))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * network.width * logs.nbytes
+
+
+@pytest.mark.parametrize("tile_logits", [1, 60])
+def test_tiles_change_neither_probabilities_nor_gradients(monkeypatch, tile_logits):
+    rng, weights = np.random.default_rng(6), random_weights(NETWORK)
+    windows, scored = rng.integers(0, 20, (23, 6)), rng.random((23, 5)) < 0.8
+    whole, tiled, scored[:, 0] = np.zeros_like(weights), np.zeros_like(weights), False
+    expected = NETWORK.log_probabilities(weights, windows, scored, whole)
+    monkeypatch.setattr(attention, "TILE_LOGITS", tile_logits)
+    assert NETWORK.log_probabilities(weights, windows, scored) == pytest.approx(expected)
+    assert NETWORK.log_probabilities(weights, windows, scored, tiled) == pytest.approx(expected)
+    assert tiled == pytest.approx(whole)
+
+
+def test_one_pass_gives_the_baseline_and_the_subwords(spark, monkeypatch):
+    per_text, passes = terms.per_text, []
+
+    def recorded(function, fields, *columns, **options):
+        passes.append(fields)
+        return per_text(function, fields, *columns, **options)
+
+    for module in (terms, lm_scoring):
+        monkeypatch.setattr(module, "per_text", recorded)
+    # Made-up texts with frequent, rare, unseen and very long words.
+    texts = [None, " ", prose(1, 80), prose(2, 80), "Once " + "uncharacteristically " * 3, "never seen: naïve 字"]
+    docs = documents(spark, list(enumerate(texts)), 2).withColumn("unseen", F.col("doc_id") == 5)
+    rows = score_documents(docs, "unseen", settings=Settings(phases=1)).orderBy("doc_id").collect()
+    processor = PieceModel.load(spark).processor
+    plain = [b" ".join((text or "").encode().lower().split()) for text in texts]
+    assert [row.n_subwords for row in rows] == [len(processor.encode(text)) + 1 for text in plain]
+    assert len(passes) == 2
+
+
 def test_overlapping_windows_score_each_token_once(spark):
     settings, pieces = Settings(width=4, context=8, overlap=3), PieceModel.load(spark)
     words = spark.createDataFrame([(b"an", 9), (b"be", 4), (b"ka", 1)], "term binary, count bigint")
